@@ -78,6 +78,11 @@ def extend(df: DataFrame, /, **computed: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in computed.items()})
 
 
+def extend_once(df: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column as a generator's output, which Catalyst won't copy into later filters."""
+    return df.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
+
+
 def aggregate(df: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     """One row of ``measures`` per value of ``keys``, or one row in all without keys."""
     grouped = df.groupBy(*(F.expr(quoted(key)) for key in keys))

@@ -27,9 +27,9 @@ def build_customer_features(
     files.require_apart(spark, input_path, output_path)
     transactions = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
     features = checkpointed(customer_features(transactions))
-    customers = write_table(features, output_path, output_format)
+    write_table(features, output_path, output_format)
     logger.info("Read %d transactions from %s", transactions.count(), input_path)
-    logger.info("Wrote %d customers to %s", customers, output_path)
+    logger.info("Wrote %d customers to %s", features.count(), output_path)
     return features
 
 
@@ -64,6 +64,6 @@ def build_labelled_dataset(
     files.require_apart(spark, input_path, output_path)
     transactions = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
     dataset = labelled_dataset(transactions, snapshot, segments, seed)
-    customers = write_table(dataset, output_path, output_format)
-    logger.info("Wrote %d customers to %s", customers, output_path)
+    write_table(dataset, output_path, output_format)
+    logger.info("Wrote the labelled dataset to %s", output_path)
     return dataset

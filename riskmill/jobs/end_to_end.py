@@ -86,7 +86,8 @@ class TransactionsToScores:
         customers = read_labelled_dataset(self.spark, f"{self.work_dir}/dataset", "parquet")
         decided = score(customers.withColumnRenamed(LABEL, "proxy_label"), model)
         scores = project(decided, CUSTOMER, *RFM_FEATURES, "proxy_label", *DECISION_COLUMNS)
-        logger.info("Scored %d customers", write_table(scores, f"{self.work_dir}/scores", "parquet"))
+        write_table(scores, f"{self.work_dir}/scores", "parquet")
+        logger.info("Scored all customers with %s", model.version)
 
     def _receipt_path(self, stage: str) -> str:
         return f"{self.work_dir}/receipts/{stage}.json"

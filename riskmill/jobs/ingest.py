@@ -2,17 +2,24 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.sources.export_lines import accepted_rows, parse_lines, quarantined_lines
-from riskmill.sources.tables import publish, write_table
+from riskmill.sources import export_lines, files
+from riskmill.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
 
+def ingest_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """``ingest_lines`` for the CSV files at ``input_path``; a file's id is its path."""
+    files.require_apart(spark, input_path, f"{output_dir}/transactions", f"{output_dir}/quarantine")
+    located = export_lines.located_lines(spark.read.text(input_path))
+    return ingest_lines(export_lines.numbered_lines(located), output_dir)
+
+
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write Parquet ``transactions`` and ``quarantine`` from numbered lines; returns the first."""
-    parsed = parse_lines(lines)
-    quarantined = write_table(quarantined_lines(parsed), f"{output_dir}/quarantine", "parquet")
-    logger.info("Quarantined %d lines", quarantined)
-    return publish(accepted_rows(parsed), f"{output_dir}/transactions")
+    parsed = export_lines.parse_lines(lines)
+    quarantine = publish(export_lines.quarantined_lines(parsed), f"{output_dir}/quarantine")
+    logger.info("Quarantined %d lines", quarantine.count())
+    return publish(export_lines.accepted_rows(parsed), f"{output_dir}/transactions")

@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.sql import extend, project
+from riskmill.functions.sql import aggregate, extend, project
 from riskmill.operators.features import FEATURE_INPUTS, model_features
 from riskmill.operators.models import load_model
 from riskmill.operators.scoring import (
@@ -42,8 +42,9 @@ def score_requests(
     # Stored so that the bodies are parsed once for both outputs.
     answers = checkpointed(answer_requests(requests, model))
     answered = responses(answers).drop("requested_at")
-    logger.info("Answered %d requests", write_table(answered, response_path, "json"))
-    logger.info("Rejected %d requests", write_table(rejections(answers), rejection_path, "json"))
+    write_table(answered, response_path, "json")
+    write_table(rejections(answers), rejection_path, "json")
+    _log_outcomes(answers)
     return answered
 
 
@@ -70,8 +71,9 @@ def score_customer_book(
     counted = extend(book, violation_count="size(violations)")
     scores = project(counted, CUSTOMER, "violation_count", *DECISION_COLUMNS)
     refusals = project(rejected(book), CUSTOMER, "violations")
-    logger.info("Wrote %d customers", write_table(scores, score_path, "parquet"))
-    logger.info("Refused %d of them", write_table(refusals, refusal_path, "parquet"))
+    write_table(scores, score_path, "parquet")
+    write_table(refusals, refusal_path, "parquet")
+    _log_outcomes(book)
     return scores
 
 
@@ -79,3 +81,8 @@ def score_table(customers: DataFrame, model_path: str) -> DataFrame:
     """The decision for every row of a feature table. Gaps are filled and nothing is refused."""
     model = load_model(customers.sparkSession, model_path)
     return project(score(customers, model), CUSTOMER, *DECISION_COLUMNS)
+
+
+def _log_outcomes(decided: DataFrame) -> None:
+    (found,) = aggregate(decided, records="count(1)", scored="count(risk_label)").collect()
+    logger.info("Scored %d records and refused %d", found.scored, found.records - found.scored)

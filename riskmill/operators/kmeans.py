@@ -59,21 +59,22 @@ def is_point(columns: Sequence[str]) -> str:
     return " AND ".join(is_finite(quoted(name)) for name in columns)
 
 
-def squared_distances(columns: Sequence[str], centres: np.ndarray) -> str:
-    """A row's squared distance to each centre, as an array."""
-
-    def to(centre: np.ndarray) -> str:
-        gaps = (f"({quoted(name)} - {literal(float(x))})" for name, x in zip(columns, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def with_nearest_centre(
+    df: DataFrame, columns: Sequence[str], centres: np.ndarray, name: str
+) -> DataFrame:
+    """Add the number of a row's nearest centre, the lowest on a tie; null if it is no point."""
+    measured = extend(df, to_centres=squared_distances(columns, centres))
+    nearest = "int(array_position(to_centres, array_min(to_centres))) - 1"
+    assigned = extend(measured, **{name: f"IF({is_point(columns)}, {nearest}, NULL)"})
+    return assigned.drop("to_centres")
 
-    return f"CAST({array_of(map(to, centres))} AS ARRAY<DOUBLE>)"
 
-
-def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> str:
-    """The number of a row's nearest centre, the lowest on a tie; null if it is no point."""
-    distances = squared_distances(columns, centres)
-    nearest = f"int(array_position({distances}, array_min({distances}))) - 1"
-    return f"IF({is_point(columns)}, {nearest}, NULL)"
+def squared_distances(columns: Sequence[str], centres: np.ndarray) -> str:
+    """A row's squared distance to each centre, as an array."""
+    constants = array_of(array_of(map(literal, centre)) for centre in centres)
+    gaps = (f"({quoted(name)} - centre[{i}])" for i, name in enumerate(columns))
+    distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    return f"transform(CAST({constants} AS ARRAY<ARRAY<DOUBLE>>), centre -> {distance})"
 
 
 def fit_kmeans(

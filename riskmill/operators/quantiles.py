@@ -64,7 +64,10 @@ def values_at_ranks(
         candidates = _values_inside(values, cells, by, bits)
         if cells.facts.largest_mixed <= sortable:
             break
-    singles = _cells_holding(ranks, candidates, by, DOUBLE_BITS)
+    if cells.facts.largest_mixed == 0:
+        singles = cells.table
+    else:
+        singles = _cells_holding(ranks, candidates, by, DOUBLE_BITS)
     picks = {name: f"max(IF({_holds(rank)}, low, NULL))" for name, rank in ranks.items()}
     return aggregate(singles, *by, value_count="max(value_count)", **picks)
 

@@ -1,11 +1,11 @@
-"""Risk decisions from a model. Nothing here shuffles, and all of it applies to streams."""
+"""Risk decisions from a model, for tables and streams alike."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskmill.functions.numbers import rounded
-from riskmill.functions.sql import array_of, extend, literal, project, struct_of
+from riskmill.functions.numbers import logistic, rounded
+from riskmill.functions.sql import array_of, extend, extend_once, literal, project, struct_of
 from riskmill.operators.models import LogisticModel, RiskModel
 from riskmill.operators.validation import IS_VALID, accepted, rejected, validate_requests
 from riskmill.schema import CUSTOMER, require_columns
@@ -70,20 +70,30 @@ def top_reasons(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """For each high-risk record, the features that raised its score most, largest first."""
-    high_risk = score(df, model, threshold).where("is_high_risk")
     terms = [term for term in model.terms if term.feature in model.features]
-    candidates = array_of(
+    scored = extend_once(df, "log_odds", model.log_odds())
+    high_risk = scored.where(f"{logistic('log_odds')} >= {literal(float(threshold))}")
+    inputs = project(high_risk, *keys, inputs=array_of(map(model.value, terms)))
+
+    constants = array_of(
         struct_of(
-            lowered=f"-({model.contribution(term)})",
-            position=str(position),
             feature=literal(term.feature),
-            value=model.value(term),
+            weight=literal(term.weight),
+            centre=literal(term.centre),
+            spread=literal(term.spread or 1.0),
         )
-        for position, term in enumerate(terms)
+        for term in terms
+    )
+    candidate = struct_of(
+        lowered="-(term.weight * (inputs[i] - term.centre) / term.spread)",
+        position="i",
+        feature="term.feature",
+        value="inputs[i]",
     )
-    strongest = f"posexplode(slice(sort_array({candidates}), 1, {reasons})) AS (place, reason)"
+    ranked = f"sort_array(transform({constants}, (term, i) -> {candidate}))"
+    strongest = f"posexplode(slice({ranked}, 1, {reasons})) AS (place, reason)"
     return project(
-        high_risk.selectExpr(*keys, strongest).where("reason.lowered < 0"),
+        inputs.selectExpr(*keys, strongest).where("reason.lowered < 0"),
         *keys,
         reason_no="place + 1",
         feature="reason.feature",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from riskmill.functions.numbers import as_double, rounded
+from riskmill.functions.numbers import as_double, ratio, rounded
 from riskmill.functions.sql import aggregate, array_of, extend, inline_table, literal, over, project
 from riskmill.operators import kmeans
 from riskmill.operators.preprocessing import Scaler
@@ -78,7 +78,7 @@ def with_segments(
     scaled = with_scaled_features(rfm)
     points = kmeans.points_of(scaled, SCALED_FEATURES)
     (best,) = kmeans.fit_kmeans(points, [(segments, seed)], starts)
-    assigned = extend(scaled, **{SEGMENT: kmeans.nearest_centre(SCALED_FEATURES, best.centres)})
+    assigned = kmeans.with_nearest_centre(scaled, SCALED_FEATURES, best.centres, SEGMENT)
     return assigned.drop(*SCALED_FEATURES)
 
 
@@ -141,10 +141,8 @@ def segments_from_centres(rfm: DataFrame, centres: Sequence[Sequence[float]]) ->
     scaled = with_scaled_features(rfm)
     points = kmeans.points_of(scaled, SCALED_FEATURES)
     (fit,) = kmeans.iterate(points, [np.array(centres, dtype=float)], kmeans.UNCHANGED)
-    assigned = extend(
-        scaled.where(kmeans.is_point(SCALED_FEATURES)),
-        **{SEGMENT: kmeans.nearest_centre(SCALED_FEATURES, fit.centres)},
-    )
+    timed = scaled.where(kmeans.is_point(SCALED_FEATURES))
+    assigned = kmeans.with_nearest_centre(timed, SCALED_FEATURES, fit.centres, SEGMENT)
     distances = kmeans.squared_distances(SCALED_FEATURES, fit.means)
     return project(assigned, CUSTOMER, SEGMENT, distance=f"sqrt({distances}[{SEGMENT}])")
 
@@ -182,20 +180,21 @@ def label_stability(rfm: DataFrame, seeds: Sequence[int], segments: int = SEGMEN
     scaled = with_scaled_features(rfm)
     points = kmeans.points_of(scaled, SCALED_FEATURES)
     fits = kmeans.fit_kmeans(points, [(segments, seed) for seed in seeds])
-    assigned = extend(
-        scaled, segments=array_of(kmeans.nearest_centre(SCALED_FEATURES, f.centres) for f in fits)
-    )
-    per_run = assigned.selectExpr(*RFM_FEATURES, f"posexplode(segments) AS (run_no, {SEGMENT})")
-    riskiest = segment_profile(per_run, ["run_no"]).where("is_riskiest").collect()
-    flags = [f"IF(segments[{row.run_no}] = {row[SEGMENT]}, 1, 0)" for row in riskiest]
+    assigned, runs = scaled, [f"segment_{run_no}" for run_no in range(len(fits))]
+    for name, fit in zip(runs, fits):
+        assigned = kmeans.with_nearest_centre(assigned, SCALED_FEATURES, fit.centres, name)
+    each_run = f"posexplode({array_of(runs)}) AS (run_no, {SEGMENT})"
+    profiles = segment_profile(assigned.selectExpr(*RFM_FEATURES, each_run), ["run_no"])
+    riskiest = profiles.where("is_riskiest").collect()
+    flags = [f"IF({runs[row.run_no]} = {row[SEGMENT]}, 1, 0)" for row in riskiest]
     counted = project(
         assigned,
         CUSTOMER,
-        run_count=f"IF(segments[0] IS NULL, 0, {len(seeds)})",
+        run_count=f"IF({runs[0]} IS NULL, 0, {len(seeds)})",
         flagged_count=" + ".join(["0", *flags]),
     )
     return extend(
         counted,
-        flagged_share="flagged_count / nullif(run_count, 0)",
+        flagged_share=ratio("flagged_count", "run_count"),
         is_stable="IF(run_count > 0, flagged_count IN (0, run_count), NULL)",
     )

@@ -156,7 +156,8 @@ class Forest:
             seed=self.seed,
         )
         vectors = training.vectors(training.rows, balanced_weight(training.class_counts), 4_000)
-        return TreeModel(first_version(self), training.medians, learner.fit(vectors))
+        # The copy has no training summary, which would otherwise travel with every scoring task.
+        return TreeModel(first_version(self), training.medians, learner.fit(vectors).copy())
 
 
 @dataclass(frozen=True)

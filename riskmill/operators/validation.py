@@ -3,13 +3,13 @@
 Validation is a projection: it works alike on tables and streams and never fails on bad input.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import as_double, is_finite
-from riskmill.functions.sql import array_of, extend, literal, project, struct_of
+from riskmill.functions.sql import array_of, extend, extend_once, literal, project, struct_of
+from riskmill.parallel import on_all_cores
 from riskmill.schema import camel_case
 
 
@@ -70,29 +70,50 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
     or 'maximum'. A body that is no strict JSON object has the one violation 'malformed'. Strings
     that spell a number count as that number, and a default covers an absent key but not a null.
     """
-    parsed = _with_body_fields(requests, body)
-    texts = {rule: f"body_fields.{rule.key}" for rule in FIELD_RULES}
-    numbers = {
-        rule.column: f"IF({text} RLIKE r'{_JSON_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
-        for rule, text in texts.items()
-    }
-
-    def is_absent(rule: FieldRule) -> str:
-        return f"{texts[rule]} IS NULL AND NOT array_contains(body_keys, {literal(rule.key)})"
+    spelled = f"IF(text RLIKE r'{_JSON_NUMBER}', try_cast(text AS DOUBLE), NULL)"
+    parsed = extend(
+        _with_field_texts(on_all_cores(requests), body),
+        field_numbers=f"transform(field_texts, text -> {spelled})",
+    )
+    found = _violations(
+        is_absent="field_texts[i] IS NULL AND NOT array_contains(body_keys, rule.key)",
+        fits_64_bits="try_cast(field_texts[i] AS BIGINT) IS NOT NULL",
+    )
+    malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
+    checked = extend_once(parsed, "violations", f"IF(field_texts IS NULL, {malformed}, {found})")
 
-    checked = _checked(extend(parsed, **numbers), is_absent, texts.get, "body_fields IS NULL")
-    return checked.drop("body_fields", "body_keys")
+    features = {}
+    for i, rule in enumerate(FIELD_RULES):
+        value = f"field_numbers[{i}]"
+        if rule.kind == "bigint":
+            # Beyond 2 ** 53 a double drops digits that the text still has.
+            exact = f"try_cast(IF(abs({value}) < 9e15, NULL, field_texts[{i}]) AS BIGINT)"
+            value = f"coalesce({exact}, try_cast({value} AS BIGINT))"
+        features[rule.column] = value
+    typed = extend(checked, **features).drop("field_texts", "field_numbers", "body_keys")
+    return apply_defaults(typed)
 
 
 def validate_features(df: DataFrame) -> DataFrame:
     """Apply the defaults and add ``violations`` to a typed table, in which null means absent."""
     present = set(df.columns)
-    given = {r: f"given_{r.column}" for r in FIELD_RULES}
-    originals = {name: r.column if r.column in present else "NULL" for r, name in given.items()}
-    numbers = {rule.column: as_double(name) for rule, name in given.items()}
-    prepared = extend(extend(df, **originals), **numbers)
-    checked = _checked(prepared, lambda rule: f"{numbers[rule.column]} IS NULL", given.get, "false")
-    return checked.drop(*given.values())
+    absent = {r.column: f"CAST(NULL AS {r.kind})" for r in FIELD_RULES if r.column not in present}
+    numbers = array_of(as_double(rule.column) for rule in FIELD_RULES)
+    prepared = extend(apply_defaults(extend(df, **absent)), field_numbers=numbers)
+    found = _violations(is_absent="field_numbers[i] IS NULL", fits_64_bits="false")
+    return extend_once(prepared, "violations", found).drop("field_numbers")
+
+
+def apply_defaults(df: DataFrame) -> DataFrame:
+    """Give each optional feature its default where it is null or NaN, or not a column at all."""
+    present = set(df.columns)
+    filled = {}
+    for name, kind, _, _, default in FIELD_RULES:
+        if default is not None:
+            value = f"CAST({default} AS {kind})"
+            kept = f"IF({name} IS NULL OR isnan({name}), {value}, {name})"
+            filled[name] = kept if name in present else value
+    return extend(df, **filled)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -110,13 +131,8 @@ def violation_rows(validated: DataFrame, *kept: str) -> DataFrame:
     return validated.selectExpr(*kept, "inline(violations)")
 
 
-def _once(df: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column as a generator's output, which Catalyst won't copy into later filters."""
-    return df.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
-def _with_body_fields(requests: DataFrame, body: str) -> DataFrame:
-    """Add the text of each field as ``body_fields``, null if malformed, and ``body_keys``."""
+def _with_field_texts(requests: DataFrame, body: str) -> DataFrame:
+    """Add the ``field_texts`` in rule order, null if the body is malformed, and ``body_keys``."""
     # from_json ignores whatever follows the first value. So the body is parsed as the first of two
     # list items, the second holding its hash, which is reached only if the body is one whole value.
     item = ", ".join(f"{rule.key}: STRING" for rule in FIELD_RULES)
@@ -124,50 +140,40 @@ def _with_body_fields(requests: DataFrame, body: str) -> DataFrame:
     items = f"from_json({sealed}, 'ARRAY<STRUCT<{item}, seal: STRING>>', {_STRICT_JSON})"
     is_whole = f"array_size(items) = 2 AND get(items, 1).seal = string(xxhash64({body}))"
     is_object = rf"{body} RLIKE r'^[ \t\r\n]*+\{{'"
+    texts = array_of(f"items[0].{rule.key}" for rule in FIELD_RULES)
     # The keys only tell a null from an absent field, so most bodies need no second reading.
     keys = f"IF(contains({body}, 'null'), json_object_keys({body}), NULL)"
     return project(
-        _once(requests, "items", items),
+        extend_once(requests, "items", items),
         *requests.columns,
-        body_fields=f"IF({is_whole} AND {is_object}, get(items, 0), NULL)",
+        field_texts=f"IF({is_whole} AND {is_object}, {texts}, NULL)",
         body_keys=f"coalesce({keys}, array())",
     )
 
 
-def _checked(
-    numbers: DataFrame,
-    is_absent: Callable[[FieldRule], str],
-    as_given: Callable[[FieldRule], str],
-    is_malformed: str,
-) -> DataFrame:
-    """Type and judge the features, which ``numbers`` holds as doubles or null."""
-    values, verdicts = {}, []
-    for rule in FIELD_RULES:
-        value = _typed(rule, as_given(rule))
-        if rule.default is not None:
-            value = f"IF({is_absent(rule)}, CAST({rule.default} AS {rule.kind}), {value})"
-        values[rule.column] = value
-        broken = f"""CASE
-            WHEN {rule.column} IS NULL THEN IF({is_absent(rule)}, 'missing', 'type')
-            WHEN {rule.column} < {literal(rule.minimum)} THEN 'minimum'
-            WHEN {rule.column} > {literal(rule.maximum)} THEN 'maximum'
-        END"""
-        verdicts.append(struct_of(field=literal(rule.key), rule=broken))
-    malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
-    found = f"filter({array_of(verdicts)}, verdict -> verdict.rule IS NOT NULL)"
-    return _once(extend(numbers, **values), "violations", f"IF({is_malformed}, {malformed}, {found})")
-
-
-def _typed(rule: FieldRule, given: str) -> str:
-    """The field's double as its declared type, or null if it is no such value."""
-    number = rule.column
-    if rule.kind == "double":
-        return f"IF({is_finite(number)}, {number}, NULL)"
-    # Beyond 2 ** 53 a double drops digits that the given value may still have.
-    return f"""CASE
-        WHEN {number} != rint({number}) THEN NULL
-        WHEN abs({number}) < {literal(2.0**53)} THEN bigint({number})
-        WHEN abs({number}) < {literal(2.0**63)}
-            THEN coalesce(try_cast({given} AS BIGINT), bigint({number}))
-        WHEN {number} IS NOT NULL THEN try_cast(string({given}) AS BIGINT)
+def _violations(is_absent: str, fits_64_bits: str) -> str:
+    """The violations of ``field_numbers``. The conditions may use the ``rule`` and its index ``i``.
+
+    One loop over a table of rules, not 25 copies of the checks: those would make a generated method
+    too long for the JVM to compile.
+    """
+    rules = array_of(
+        struct_of(
+            key=literal(rule.key),
+            is_whole=literal(rule.kind == "bigint"),
+            is_optional=literal(rule.default is not None),
+            minimum=f"double({literal(rule.minimum)})",
+            maximum=f"double({literal(rule.maximum)})",
+        )
+        for rule in FIELD_RULES
+    )
+    x = "field_numbers[i]"
+    is_whole = f"{x} = rint({x}) AND (abs({x}) < {literal(2.0**63)} OR {fits_64_bits})"
+    broken = f"""CASE
+        WHEN {is_absent} THEN IF(rule.is_optional, NULL, 'missing')
+        WHEN {x} IS NULL OR NOT {is_finite(x)} OR rule.is_whole AND NOT ({is_whole}) THEN 'type'
+        WHEN {x} < rule.minimum THEN 'minimum'
+        WHEN {x} > rule.maximum THEN 'maximum'
     END"""
+    verdicts = f"transform({rules}, (rule, i) -> {struct_of(field='rule.key', rule=broken)})"
+    return f"filter({verdicts}, verdict -> verdict.rule IS NOT NULL)"

@@ -23,6 +23,15 @@ def few_partitions(df: DataFrame) -> DataFrame:
     return df.coalesce(TASKS_PER_CORE * cluster_width(df.sparkSession))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a micro-batch or of a few files, ahead of costly work on each row.
+
+    A table of more files than cores is left alone, so a large input is never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.isStreaming or 0 < len(df.inputFiles()) < cores else df
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks can be expected to run at once, also before executors have started."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,10 @@ on its own and bound to its file's header by a join, so a file of any size sprea
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import is_finite, total
-from riskmill.functions.sql import aggregate, array_of, extend, literal, project
+from riskmill.functions.sql import aggregate, array_of, extend, extend_once, literal, over, project
 from riskmill.functions.times import parse_time
 from riskmill.schema import RECEIVED_AT, START_TIME, TRANSACTION_TYPES
-from riskmill.sources.scratch import measured
+from riskmill.sources.scratch import measured, staged
 
 EXPORT_TYPES = {name: kind for name, kind in TRANSACTION_TYPES.items() if name != RECEIVED_AT}
 
@@ -21,6 +21,24 @@ _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"^[+-]?\d++\z"
 
 
+def located_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or stream, with their file and its split."""
+    place = {"file_id": "_metadata.file_path", "split_start": "_metadata.file_block_start"}
+    return project(text, **place, line_text="value")
+
+
+def numbered_lines(located: DataFrame) -> DataFrame:
+    """Number ``located_lines`` within their files: a split's lines follow all earlier splits'."""
+    # Stored because row ids hold only for one particular reading of the files.
+    lines = staged(extend(located, row_id="monotonically_increasing_id()"))
+    keys = ["file_id", "split_start"]
+    splits = aggregate(lines, *keys, last_id="max(row_id)", size="count(1)")
+    lines_so_far = f"sum(size) {over(['file_id'], 'split_start')}"
+    shifts = measured(project(splits, *keys, shift=f"{lines_so_far} - last_id"))
+    shifted = lines.join(shifts.join_side, keys)
+    return project(shifted, "file_id", line_no="row_id + shift", line_text="line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge and type every line of ``file_id, line_no, line_text`` but the headers.
 
@@ -29,10 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     headers = measured(_headers(lines))
     body = lines.where("line_no != 1").join(headers.join_side, "file_id", "left")
-    # As a generator's output, the fields are split once however later filters use them.
-    split = body.selectExpr("*", f"explode(array({_fields('line_text')})) AS fields")
     judged = extend(
-        split,
+        extend_once(body, "fields", _fields("line_text")),
         reason="""CASE
             WHEN line_text = '' THEN NULL
             WHEN width IS NULL OR line_no < 1 THEN 'no header'

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskmill import schema
 from riskmill.functions.sql import extend, quoted
@@ -106,20 +105,14 @@ def _read(
     return rows
 
 
-def write_table(df: DataFrame, path: str, file_format: str = "csv") -> int:
-    """Write ``df`` as a folder of CSV, JSON or Parquet parts, replacing earlier output.
-
-    Returns the number of rows written.
-    """
+def write_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Write ``df`` as a folder of CSV, JSON or Parquet parts, replacing earlier output."""
     if file_format not in WRITE_OPTIONS:
         raise ValueError(f"the format must be one of {list(WRITE_OPTIONS)}, not {file_format!r}")
-    written = Observation()
-    counted = df.observe(written, F.expr("count(1) AS row_total"))
-    counted.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format])
-    return written.get.get("row_total", 0)
+    df.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format])
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing earlier output, and return the written table."""
-    df.write.parquet(path, mode="overwrite")
+    write_table(df, path, "parquet")
     return df.sparkSession.read.schema(df.schema).parquet(path)

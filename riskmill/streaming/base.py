@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from riskmill.schema import ddl
 from riskmill.sources import files
@@ -15,7 +15,7 @@ from riskmill.sources.keyed_table import KeyedTable
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """Reads the Parquet files that land at ``source_path`` and writes under ``output_dir``.
+    """Reads the Parquet or JSON files that land at ``source_path``; writes under ``output_dir``.
 
     The checkpoint lies in ``output_dir`` too, so starting a job with the same folder resumes it.
     """
@@ -25,6 +25,7 @@ class StreamJob(ABC):
     spark: SparkSession
     source_path: str
     output_dir: str
+    source_format: str = field(default="parquet", kw_only=True)
     max_files_per_batch: int | None = field(default=None, kw_only=True)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -46,15 +47,18 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, source: DataFrame) -> DataStreamWriter: ...
 
+    def _read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        return reader.load(path, self.source_format, ddl(self.source_types))
+
     def _source(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(self.source_types))
+        reader = self.spark.readStream
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         path = self.source_path
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        return self._read(reader, path)
 
 
 @dataclass(frozen=True)

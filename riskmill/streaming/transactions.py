@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from riskmill.functions.sql import project
 from riskmill.operators.portfolio import daily_fraud_totals
@@ -66,8 +66,9 @@ class PreprocessStream(StreamJob):
 
 @dataclass(frozen=True)
 class ExportIngestStream(AppendingStreamJob):
-    """Loads CSV exports that land as numbered lines, each export whole within one source file.
+    """Loads CSV exports as they land, each of them whole.
 
+    With the ``source_format`` 'csv' they land as they are, otherwise as tables of numbered lines.
     The outputs are ``transactions``, ``quarantine`` and the ``accounts`` of all files.
     """
 
@@ -76,10 +77,17 @@ class ExportIngestStream(AppendingStreamJob):
     def result(self) -> DataFrame:
         return self.output("accounts")
 
+    def _read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        if self.source_format == "csv":
+            return export_lines.located_lines(reader.text(path))
+        return super()._read(reader, path)
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._load)
 
     def _load(self, lines: DataFrame, batch_no: int) -> None:
+        if self.source_format == "csv":
+            lines = export_lines.numbered_lines(lines)
         parsed = export_lines.parse_lines(lines).persist()
         outputs = {
             "transactions": export_lines.accepted_rows(parsed),
