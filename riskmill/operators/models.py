@@ -164,8 +164,9 @@ class TreeModel(RiskModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         predicted = self.ensemble.transform(with_feature_vector(dataset, self.fill_values))
-        high_risk = vector_to_array(F.col(ENSEMBLE_OUTPUTS["probabilityCol"]))[1]
-        scored = predicted.withColumn("probability", high_risk)
+        by_class = vector_to_array(F.col(ENSEMBLE_OUTPUTS["probabilityCol"]))
+        # A forest that saw no high-risk customer has no entry for that class.
+        scored = predicted.withColumn("probability", F.coalesce(F.get(by_class, 1), F.lit(0.0)))
         return scored.drop(FEATURE_VECTOR, *ENSEMBLE_OUTPUTS.values())
 
     def _state(self, path: str) -> dict[str, Any]:

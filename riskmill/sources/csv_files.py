@@ -38,11 +38,11 @@ def read_csv(
     parts = []
     for multiline, files in _files_by_layout(spark, path):
         text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(files)
-        text = with_declared_names(text, types)
-        require_columns(text.columns, required, files[0])
-        parts.append(text)
+        if text.columns:
+            parts.append(with_declared_names(text, types))
+            require_columns(parts[-1].columns, required, files[0])
     if not parts:
-        raise FileNotFoundError(f"no CSV files at {path}")
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
 
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     columns = rows.columns

@@ -10,10 +10,10 @@ from riskmill.operators.models import load_model
 from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet, feature_columns
 from riskmill.plans import training
 from riskmill.schema import BEHAVIOUR_FEATURES, LABELLED_TYPES, MODEL_FEATURES
-from riskmill.sources.tables import read_table, table_path, transaction_table
+from riskmill.sources.tables import read_table, table_path
 from tests.support.brute_force import ExactLogistic, pair_auc
-from tests.support.compare import assert_same, by_key
-from tests.support.rows import NAN, customer, frame
+from tests.support.compare import assert_rows, assert_same
+from tests.support.rows import NAN, customer, frame, payment, transactions
 
 
 @pytest.fixture(scope="module")
@@ -136,15 +136,28 @@ def test_the_best_model_is_reported_first_and_saved(spark, small_dir, tmp_path):
     assert len(record["class_balance"]) == 6 and set(record["runs"]) == set(written["model_name"])
 
 
-def test_out_of_time_validation_tests_on_the_customers_of_each_period(spark, data_dir):
-    transactions = transaction_table(spark, data_dir)
-    result = model_checks.out_of_time_validation(transactions, "2024-02-01", [Forest(trees=20)])
-    found = by_key(result, "test_set")
-
-    rows = transactions.select("customer_id", "transaction_start_time").toArrow().to_pandas().dropna()
-    is_later = rows["transaction_start_time"] >= pd.Timestamp("2024-02-01", tz="UTC")
-    earlier, later = (set(rows["customer_id"][side]) for side in (~is_later, is_later))
-    assert found["hold-out"].customer_count == -(-len(earlier) // 5)
-    assert found["later period"].customer_count == len(later)
-    assert found["forward"].customer_count == len(earlier & later)
-    assert found["hold-out"].roc_auc > 0.95 and found["later period"].roc_auc > 0.9
+def test_out_of_time_validation_tells_describing_from_foretelling(spark):
+    # Three plain kinds of customer in both months, but the active and the lapsed swap places.
+    days = {"active": range(1, 29, 2), "occasional": (20, 22, 24), "lapsed": (1,)}
+    amounts = {"active": 9000.0, "occasional": 300.0, "lapsed": 2.0}
+    careers = [("active", "lapsed"), ("occasional", "occasional"), ("lapsed", "active")] * 10
+    payments = [
+        payment(f"c{number}", amounts[kind] + number, f"2024-{month:02}-{day:02}T00:00:00Z")
+        for number, career in enumerate(careers)
+        for month, kind in enumerate(career, start=1)
+        for day in days[kind]
+    ]
+    payments += [payment("new", 2.0, "2024-02-01T00:00:00Z"), payment("untimed", time=None)]
+
+    result = model_checks.out_of_time_validation(
+        transactions(spark, payments), "2024-02-01", [Logistic()]
+    )
+
+    assert_rows(
+        result.select("test_set", "customer_count", "tp", "fp", "fn", "tn", "roc_auc"),
+        [
+            ("forward", 30, 0, 10, 10, 10, 0),
+            ("hold-out", 6, 2, 0, 0, 4, 1),
+            ("later period", 31, 11, 0, 0, 20, 1),
+        ],
+    )
