@@ -15,7 +15,6 @@ from riskmill.jobs.ingest import ingest_files
 from riskmill.jobs.profiling import write_profile_report
 from riskmill.jobs.scoring import score_customer_book, score_requests
 from riskmill.jobs.training import train_and_select
-from riskmill.operators.features import FEATURE_INPUTS
 from riskmill.operators.segmentation import SEED, SEGMENTS
 from riskmill.operators.training import TRAINERS
 from riskmill.plans import (
@@ -31,7 +30,7 @@ from riskmill.plans import (
 )
 from riskmill.session import build_session
 from riskmill.sources import files
-from riskmill.sources.tables import WRITE_OPTIONS, read_transactions, write_table
+from riskmill.sources.tables import WRITE_OPTIONS, read_feature_inputs, write_table
 from riskmill.streaming.base import StreamJob
 from riskmill.streaming.requests import LatestScoreStream, ScoringMonitorStream, ScoringStream
 from riskmill.streaming.transactions import (
@@ -41,7 +40,17 @@ from riskmill.streaming.transactions import (
     RfmStream,
 )
 
-_PLANS = (customers, estimates, evaluation, preparation, profiles, scoring, segments, streams, training)
+_PLANS = (
+    customers,
+    estimates,
+    evaluation,
+    preparation,
+    profiles,
+    scoring,
+    segments,
+    streams,
+    training,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -80,7 +89,7 @@ def _deliver(
     spark: SparkSession, input_path: str, table_dir: str, delivered_on: str, input_format: str
 ) -> None:
     """Merge one delivery of transactions into a stored table of customer features."""
-    delivery = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
+    delivery = read_feature_inputs(spark, input_path, input_format)
     FeatureTable(spark, table_dir).apply(delivery, utc_instant(delivered_on).date())
 
 

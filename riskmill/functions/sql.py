@@ -25,7 +25,7 @@ def name_list(names: Iterable[str]) -> str:
 
 
 def literal(value: object) -> str:
-    """A Python value as an exact SQL constant. A datetime must carry its zone."""
+    """A Python value as an exact SQL constant."""
     if value is None:
         return "NULL"
     if isinstance(value, (bool, int)):
@@ -34,6 +34,8 @@ def literal(value: object) -> str:
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, Decimal):
         return f"({value:f}BD)"
+    if isinstance(value, datetime) and value.tzinfo is None:
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
     if isinstance(value, datetime):
         return f"timestamp_micros({(value - EPOCH) // timedelta(microseconds=1)})"
     if isinstance(value, date):

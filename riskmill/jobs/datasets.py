@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import project
 from riskmill.functions.times import Moment, utc_date
-from riskmill.operators.features import FEATURE_INPUTS, customer_features, model_features
+from riskmill.operators.features import customer_features, model_features
 from riskmill.operators.segmentation import SEED, SEGMENTS, risk_labels
 from riskmill.schema import LABELLED_TYPES
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_transactions, write_table
+from riskmill.sources.tables import read_feature_inputs, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def build_customer_features(
 ) -> DataFrame:
     """Write the 22 behavioural features of every customer, and return them."""
     files.require_apart(spark, input_path, output_path)
-    transactions = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
+    transactions = read_feature_inputs(spark, input_path, input_format)
     features = checkpointed(customer_features(transactions))
     write_table(features, output_path, output_format)
     logger.info("Read %d transactions from %s", transactions.count(), input_path)
@@ -62,7 +62,7 @@ def build_labelled_dataset(
 ) -> DataFrame:
     """Write every customer's features, segment and proxy risk label, and return them."""
     files.require_apart(spark, input_path, output_path)
-    transactions = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
+    transactions = read_feature_inputs(spark, input_path, input_format)
     dataset = labelled_dataset(transactions, snapshot, segments, seed)
     write_table(dataset, output_path, output_format)
     logger.info("Wrote the labelled dataset to %s", output_path)

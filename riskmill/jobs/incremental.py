@@ -6,10 +6,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.sql import inline_table, literal, project
+from riskmill.functions.sql import extend, inline_table, literal, project
 from riskmill.functions.times import utc_date, utc_instant
-from riskmill.operators.features import FEATURE_INPUTS, customer_aggregates
-from riskmill.schema import BEHAVIOUR_FEATURES, BEHAVIOUR_TYPES, CUSTOMER, RECEIVED_AT
+from riskmill.operators.features import customer_aggregates
+from riskmill.schema import BEHAVIOUR_TYPES, CUSTOMER, FEATURE_INPUTS, RECEIVED_AT
 from riskmill.sources.keyed_table import KeyedTable
 from riskmill.sources.tables import publish
 
@@ -50,11 +50,12 @@ class FeatureTable:
 
         rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
         arrived = publish(rows, self._history(version))
-        history = self.spark.read.schema(rows.schema).parquet(*map(self._history, [*applied, version]))
+        deliveries = map(self._history, [*applied, version])
+        history = self.spark.read.schema(rows.schema).parquet(*deliveries)
         touched = project(arrived, CUSTOMER).distinct() if applied else None
         customers = customer_aggregates(history, only=touched)
-        changes = project(customers, CUSTOMER, *BEHAVIOUR_FEATURES, last_delivery=literal(delivered_on))
-        self._features.upsert(changes, version)
+        features = project(customers, CUSTOMER, *BEHAVIOUR_TYPES)
+        self._features.upsert(extend(features, last_delivery=literal(delivered_on)), version)
         logger.info("Applied the delivery of %s", delivered_on)
 
     def apply_monthly(self, transactions: DataFrame) -> None:

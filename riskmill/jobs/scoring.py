@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import aggregate, extend, project
-from riskmill.operators.features import FEATURE_INPUTS, model_features
+from riskmill.operators.features import model_features
 from riskmill.operators.models import load_model
 from riskmill.operators.scoring import (
     DECISION_COLUMNS,
@@ -21,7 +21,7 @@ from riskmill.operators.validation import rejected, validate_features
 from riskmill.schema import CUSTOMER, REQUEST_TYPES, ddl
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_transactions, write_table
+from riskmill.sources.tables import read_feature_inputs, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def score_customer_book(
     model = load_model(spark, model_path, model_version)
     score_path, refusal_path = f"{output_dir}/scores", f"{output_dir}/refusals"
     files.require_apart(spark, input_path, score_path, refusal_path)
-    transactions = read_transactions(spark, input_path, input_format, FEATURE_INPUTS)
+    transactions = read_feature_inputs(spark, input_path, input_format)
     decided = score(validate_features(model_features(transactions)), model)
     book = checkpointed(project(decided, CUSTOMER, "violations", *DECISION_COLUMNS))
 

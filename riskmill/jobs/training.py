@@ -7,11 +7,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.sql import array_of, extend, literal, over, project, quoted
+from riskmill.functions.sql import array_of, extend, literal, over, project
 from riskmill.operators import evaluation
-from riskmill.operators.distributions import stacked
 from riskmill.operators.models import RiskModel, with_probabilities
 from riskmill.operators.splitting import SEED, TEST_SHARE, label_distribution, stratified_split
+from riskmill.operators.stacking import named, numeric_values
 from riskmill.operators.training import TRAINERS, Trainer, TrainingSet, feature_columns
 from riskmill.parallel import map_concurrently
 from riskmill.schema import CUSTOMER, LABEL
@@ -37,15 +37,15 @@ class Experiment:
 
     def predictions(self, model: RiskModel) -> DataFrame:
         """A model's probability and prediction for training and test customers."""
-        kept = (CUSTOMER, LABEL, "split", "probability")
-        return project(model.transform(self.split), *kept, prediction=f"int({evaluation.PREDICTED})")
+        scored = project(model.transform(self.split), CUSTOMER, LABEL, "split", "probability")
+        return extend(scored, prediction=f"int({evaluation.PREDICTED})")
 
 
 def evaluate_models(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """Each model's metrics on labelled ``rows`` by ``model_name``, all from one scan."""
-    scored = stacked(with_probabilities(rows, models), {name: quoted(name) for name in models}, LABEL)
-    named = project(scored, LABEL, model_name="column_name", probability="value")
-    return evaluation.evaluate(named, ["model_name"])
+    scored = numeric_values(with_probabilities(rows, models), list(models), LABEL)
+    metrics = evaluation.evaluate(scored.withColumnRenamed("value", "probability"), ["column_no"])
+    return named(metrics, list(models), "model_name")
 
 
 def run_experiment(

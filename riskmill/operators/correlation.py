@@ -1,25 +1,34 @@
-"""Pearson correlations, each over the rows where both columns have a value."""
+"""Pearson correlations, each over the rows where both columns have a value.
 
-from collections.abc import Sequence
+As SQL aggregates, 26 columns need thousands of running values per row, and MLlib's correlation
+cannot skip nulls pair by pair. So each task reduces its rows with a few matrix products, and Spark
+pools the tasks' moments.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskmill.functions.numbers import as_double, ratio, rounded
-from riskmill.functions.sql import (
-    aggregate,
-    array_of,
-    extend,
-    inline_table,
-    literal,
-    over,
-    project,
-    quoted,
-)
+from riskmill.functions.sql import aggregate, extend, inline_table, literal, over, project, quoted
+from riskmill.parallel import few_partitions
+from riskmill.schema import ddl
 
 PLACES = 2
 
+_PAIR = {"column_a": "string", "column_b": "string"}
+_MOMENTS = {
+    **_PAIR,
+    "n": "double",
+    "products": "double",
+    **{f"{name}_{side}": "double" for side in "ab" for name in ("mean", "squares", "low", "high")},
+}
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``pair_count`` and the rounded ``correlation`` of each pair of columns, in one scan.
@@ -27,40 +36,68 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     A correlation is null where either column is constant on the pair's rows.
     """
     columns = sorted({name for pair in pairs for name in pair})
-    distinct_pairs = sorted({tuple(sorted(pair)) for pair in pairs})
-    pair_no = {pair: number for number, pair in enumerate(distinct_pairs)}
-    positions = array_of(
-        f"{len(columns) * columns.index(a) + columns.index(b)}" for a, b in distinct_pairs
-    )
-
-    vectors = project(df, vector=array_of(as_double(quoted(name)) for name in columns))
-    points = project(
-        vectors.selectExpr("vector", f"posexplode({positions}) AS (pair_no, position)"),
-        "pair_no",
-        x=f"vector[int(position DIV {len(columns)})]",
-        y=f"vector[position % {len(columns)}]",
+    numbers = project(df, **{name: f"double({quoted(name)})" for name in columns})
+    moments = few_partitions(numbers).mapInArrow(_task_moments(columns, pairs), ddl(_MOMENTS))
+    every_pair = inline_table(df.sparkSession, _PAIR, pairs)
+
+    def offset(mean: str) -> str:
+        by_pair = over(list(_PAIR))
+        return f"{mean} - {ratio(f'sum(n * {mean}) {by_pair}', f'sum(n) {by_pair}')}"
+
+    tasks = moments.unionByName(every_pair, allowMissingColumns=True)
+    pearson = ratio(
+        "sum(products + n * offset_a * offset_b)",
+        " * ".join(f"sqrt(sum(squares_{s} + n * offset_{s} * offset_{s}))" for s in "ab"),
     )
-    pearson = ratio("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    measured_pairs = aggregate(
-        points.where("x IS NOT NULL AND y IS NOT NULL"),
-        "pair_no",
-        pair_count="count(1)",
-        correlation=f"IF(min(x) < max(x) AND min(y) < max(y), {rounded(pearson, PLACES)}, NULL)",
-    )
-    asked = inline_table(
-        df.sparkSession,
-        {"column_a": "string", "column_b": "string", "pair_no": "int"},
-        [(*pair, pair_no[tuple(sorted(pair))]) for pair in pairs],
-    )
-    return project(
-        asked.join(F.broadcast(measured_pairs), "pair_no", "left"),
-        "column_a",
-        "column_b",
-        pair_count="coalesce(pair_count, 0)",
-        correlation="correlation",
+    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
+    return aggregate(
+        extend(tasks, offset_a=offset("mean_a"), offset_b=offset("mean_b")),
+        *_PAIR,
+        pair_count="bigint(coalesce(sum(n), 0))",
+        correlation=f"IF({both_vary}, {as_double(rounded(pearson, PLACES))}, NULL)",
     )
 
 
+def _task_moments(
+    columns: Sequence[str], pairs: Sequence[tuple[str, str]]
+) -> Callable[[Batches], Batches]:
+    """The function that reduces one task's rows to a row of centred moments per pair."""
+    names_a, names_b = map(list, zip(*pairs))
+    a, b = (np.array([columns.index(name) for name in names]) for names in (names_a, names_b))
+
+    def reduce_task(batches: Batches) -> Batches:
+        # Entry [i, j] describes column i on the rows where column j has a value.
+        counts, sums, squares, products = np.zeros((4, len(columns), len(columns)))
+        low, high = np.full_like(counts, np.inf), np.full_like(counts, -np.inf)
+        # Values are summed relative to an early mean, so that large ones keep their differences.
+        origin = np.zeros(len(columns))
+        for batch in filter(len, batches):
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(values)
+            is_first = (counts.diagonal() == 0) & present.any(axis=1)
+            origin[is_first] = np.nanmean(values[is_first], axis=1)
+            shifted, ones = np.where(present, values - origin[:, None], 0), present.astype(float)
+            counts += ones @ ones.T
+            sums += shifted @ ones.T
+            squares += np.square(shifted) @ ones.T
+            products += shifted @ shifted.T
+            for j in np.flatnonzero(present.any(axis=1)):
+                rows = values if present[j].all() else values.compress(present[j], axis=1)
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(rows, axis=1))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(rows, axis=1))
+
+        means = sums / np.maximum(counts, 1)
+        found = {"column_a": names_a, "column_b": names_b, "n": counts[a, b]}
+        found["products"] = (products - means * sums.T)[a, b]
+        for side, entries in (("a", (a, b)), ("b", (b, a))):
+            found[f"mean_{side}"] = (means + origin[:, None])[entries]
+            found[f"squares_{side}"] = (squares - means * sums)[entries]
+            found[f"low_{side}"], found[f"high_{side}"] = low[entries], high[entries]
+        yield pa.record_batch(found)
+
+    return reduce_task
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ordered pair of ``columns``, each also with itself."""
     return correlations(df, list(product(columns, repeat=2)))

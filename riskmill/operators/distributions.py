@@ -4,7 +4,6 @@ Every operator handles all of its columns in the same passes over the table.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from riskmill.functions.numbers import as_double, ratio, rounded
 from riskmill.functions.sql import aggregate, extend, inline_table, literal, project, quoted
 from riskmill.operators.quantiles import QUARTILES, exact_quantiles
+from riskmill.operators.stacking import named, numbered, numeric_values, stacked, with_every_column
 
 STATISTICS = ("mean", "std", "minimum", *QUARTILES, "maximum")
 FENCES = ("lower_fence", "upper_fence")
@@ -23,27 +23,11 @@ FENCE_DISTANCE = 1.5
 SKEW_LIMIT = 1
 
 
-def stacked(df: DataFrame, values: Mapping[str, str], *kept: str) -> DataFrame:
-    """One row of ``column_name, value`` per input row and named expression."""
-    pairs = ", ".join(f"{literal(name)}, {sql}" for name, sql in values.items())
-    rows = f"stack({len(values)}, {pairs}) AS (column_name, value)"
-    return df.selectExpr(*map(quoted, kept), rows)
-
-
-def numeric_values(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """The numeric ``columns`` stacked as doubles, with NaN as null."""
-    return stacked(df, {name: as_double(quoted(name)) for name in columns}, *kept)
-
-
-def with_every_column(
-    values: DataFrame, columns: Sequence[str], groups: Mapping[str, Sequence] | None = None
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Add a row without a value per column and group, so that an aggregate lists them all."""
-    groups = groups or {}
-    kinds = dict(values.dtypes)
-    types = {name: kinds[name] for name in ("column_name", *groups)}
-    blanks = inline_table(values.sparkSession, types, product(columns, *groups.values()))
-    return values.unionByName(blanks, allowMissingColumns=True)
+    """The named exact quantiles of every column that has values, by ``column_name``."""
+    return named(exact_quantiles(numeric_values(df, columns), ["column_no"], quantiles), columns)
 
 
 def numeric_summary(
@@ -56,7 +40,7 @@ def numeric_summary(
     groups = groups or {}
     for name, reported in groups.items():
         df = df.where(f"{quoted(name)} IN ({', '.join(map(literal, reported))})")
-    keys = ["column_name", *groups]
+    keys = ["column_no", *groups]
     values = numeric_values(df, columns, *groups)
     n, varies = "count(value)", "min(value) < max(value)"
     moments = aggregate(
@@ -75,7 +59,7 @@ def numeric_summary(
     )
     # One row per column and reported group, whatever the table's size.
     quartiles = F.broadcast(exact_quantiles(values, keys, QUARTILES).drop("value_count"))
-    return moments.join(quartiles, keys, "left")
+    return named(moments.join(quartiles, keys, "left"), columns)
 
 
 def describe(summary: DataFrame, places: int | None = 2) -> DataFrame:
@@ -108,13 +92,13 @@ def box_summary(
 
     ``quartiles`` takes ones that are already known or estimated, one row per ``column_name``.
     """
-    values = numeric_values(df, columns)
     if quartiles is None:
-        quartiles = exact_quantiles(values, ["column_name"], QUARTILES)
-    box = with_fences(project(quartiles, "column_name", *QUARTILES))
-    return aggregate(
-        with_every_column(values, columns).join(F.broadcast(box), "column_name", "left"),
-        "column_name",
+        quartiles = column_quantiles(df, columns, QUARTILES)
+    box = numbered(with_fences(project(quartiles, "column_name", *QUARTILES)), columns)
+    values = with_every_column(numeric_values(df, columns), columns)
+    summary = aggregate(
+        values.join(F.broadcast(box), "column_no", "left"),
+        "column_no",
         value_count="count(value)",
         **{name: f"max({name})" for name in (*QUARTILES, *FENCES)},
         lower_whisker="least(max(q1), min(IF(value >= lower_fence, value, NULL)))",
@@ -122,6 +106,7 @@ def box_summary(
         outlier_count=f"count_if({IS_OUTLIER})",
         outlier_share=ratio(f"count_if({IS_OUTLIER})", "count(value)"),
     )
+    return named(summary, columns)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -143,21 +128,22 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
         position = f"floor({bins} * ({values[name]} - {low}) / ({high} - {low}))"
         return f"IF({position} >= {bins}, {bins - 1}, int({position}))"
 
-    binned = stacked(df, {name: bin_of(name) for name in columns}).where("value IS NOT NULL")
+    binned = stacked(df, map(bin_of, columns)).where("value IS NOT NULL")
     bounds = inline_table(
         df.sparkSession,
-        {"series": "string", "low": "double", "high": "double"},
-        [(name, *ranges[name]) for name in columns],
+        {"column_no": "int", "low": "double", "high": "double"},
+        [(number, *ranges[name]) for number, name in enumerate(columns)],
     )
     every_bin = bounds.where("low IS NOT NULL").selectExpr(
         "*", f"explode(sequence(0, {bins - 1})) AS bin_no", "0L AS row_count"
     )
-    counted = project(binned, series="column_name", bin_no="value", row_count="1L")
-    return aggregate(
+    counted = project(binned, "column_no", bin_no="value", row_count="1L")
+    counts = aggregate(
         counted.unionByName(every_bin, allowMissingColumns=True),
-        "series",
+        "column_no",
         "bin_no",
         lower_edge=f"max(low) + max(high - low) * bin_no / {bins}",
         upper_edge=f"max(low) + max(high - low) * (bin_no + 1) / {bins}",
         row_count="sum(row_count)",
     )
+    return named(counts, columns, "series")

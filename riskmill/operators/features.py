@@ -9,26 +9,13 @@ from riskmill.functions.sql import aggregate, array_of, extend, project, quoted
 from riskmill.functions.times import Moment, utc_date, utc_hour, whole_days
 from riskmill.operators.quantiles import exact_quantiles
 from riskmill.operators.rfm import RFM_TOTALS, before_each, with_recency, with_snapshot
-from riskmill.schema import BEHAVIOUR_FEATURES, CUSTOMER, MODEL_FEATURES, START_TIME
+from riskmill.operators.stacking import text_values
+from riskmill.schema import BEHAVIOUR_FEATURES, CUSTOMER, FEATURE_INPUTS, MODEL_FEATURES, START_TIME
 from riskmill.sources.scratch import checkpointed, measured
 
 # A customer with more rows than this is never gathered in one task.
 HEAVY_CUSTOMER_ROWS = 50_000
 
-FEATURE_INPUTS = (
-    CUSTOMER,
-    "transaction_id",
-    "batch_id",
-    "provider_id",
-    "product_id",
-    "product_category",
-    "channel_id",
-    "amount",
-    "txn_value",
-    START_TIME,
-    "fraud_result",
-)
-
 # Measures whose state has a fixed size however many rows a customer has.
 _TOTALS = {
     "total_transactions": "count(transaction_id)",
@@ -127,12 +114,14 @@ def customer_aggregates(
         return df if only is None else df.join(only, CUSTOMER, "left_semi")
 
     sizes = aggregate(rows, CUSTOMER, row_count="count(1)")
-    heavy = measured(wanted(project(sizes.where(f"row_count > {heavy_rows}"), CUSTOMER)))
+    heavy = measured(project(sizes.where(f"row_count > {heavy_rows}"), CUSTOMER))
     if heavy.rows == 0:
         customers = _aggregate_gathered(wanted(rows), keys)
     elif heavy.is_small:
-        light_rows = wanted(rows.join(heavy.join_side, CUSTOMER, "left_anti"))
-        customers = _aggregate_gathered(light_rows, keys).unionByName(
+        light = wanted(rows.join(heavy.join_side, CUSTOMER, "left_anti"))
+        if only is not None:
+            heavy = measured(wanted(heavy.table))
+        customers = _aggregate_gathered(light, keys).unionByName(
             _aggregate_spread(rows.join(heavy.join_side, CUSTOMER, "left_semi"), keys)
         )
     else:
@@ -155,11 +144,15 @@ def _aggregate_gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _aggregate_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct counts shuffled by value and medians found by narrowing, over all tasks."""
-    distinct_counts = {name: f"count(DISTINCT {c})" for name, c in _DISTINCT_COUNTS.items()}
-    counted = aggregate(rows, *keys, **_TOTALS, **distinct_counts)
+    seen = text_values(rows, list(_DISTINCT_COUNTS.values()), *keys).distinct()
+    counts = {n: f"count(IF(column_no = {i}, value, NULL))" for i, n in enumerate(_DISTINCT_COUNTS)}
     amounts = project(rows, *keys, value="double(amount)")
-    medians = exact_quantiles(amounts, keys, {"median_amount": 0.5})
-    return counted.join(medians.drop("value_count"), list(keys), "left")
+    medians = exact_quantiles(amounts, keys, {"median_amount": 0.5}).drop("value_count")
+    return (
+        aggregate(rows, *keys, **_TOTALS)
+        .join(aggregate(seen, *keys, **counts), list(keys))
+        .join(medians, list(keys), "left")
+    )
 
 
 def with_ratios(customers: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ ENSEMBLE_OUTPUTS = {
     "predictionCol": "predicted_class",
 }
 
-_ENSEMBLES = {cls.__name__: cls for cls in (RandomForestClassificationModel, GBTClassificationModel)}
+_ENSEMBLES = {
+    kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
+}
 # Terms are summed at this power-of-two fraction of their size, which changes no digit but keeps
 # extreme ones from overflowing to opposite infinities.
 _HEADROOM = 2.0**64
@@ -98,6 +100,12 @@ class LogisticModel(RiskModel):
         shrunk = (term._replace(weight=term.weight / _HEADROOM) for term in self.terms)
         return f"({' + '.join(map(self.contribution, shrunk))}) * {literal(_HEADROOM)}"
 
+    def covering(self, features: Sequence[str]) -> "LogisticModel":
+        """The same model with a term of weight 0 for each of ``features`` that it left out."""
+        idle = [name for name in features if name not in self.features]
+        terms = [*self.terms, *(Term(name, 0.0, 0.0, 1.0, 0.0) for name in idle)]
+        return LogisticModel(self.version, terms, [*self.features, *idle])
+
     def term_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows that ``logistic_models`` reads back."""
         rows = [(self.version, t.feature, number, *t[1:]) for number, t in enumerate(self.terms)]

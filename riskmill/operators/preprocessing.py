@@ -6,7 +6,7 @@ they estimate medians, scale by the sample deviation and order categories by fre
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Pipeline
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from riskmill.functions.numbers import as_double
 from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted, struct_of
 from riskmill.operators import features
-from riskmill.operators.distributions import numeric_values
 from riskmill.operators.quantiles import QUARTILES, exact_quantiles
+from riskmill.operators.stacking import numeric_values
 from riskmill.operators.stages import Chain, Learner, Stage
 from riskmill.parallel import map_concurrently
+from riskmill.schema import FEATURE_INPUTS
 from riskmill.sources.tables import clean_transactions
 
 # Every encoded row has an entry per category, so more than this is a mistake in the column list.
 MAX_CATEGORIES = 100_000
 
+_FIRST_LOOK_ROWS = 1000
+
 
 @dataclass(eq=False)
 class TimeFeatures(Stage):
@@ -80,11 +83,18 @@ class ConstantColumnFinder(Learner):
 
     def _fit(self, dataset: DataFrame) -> DropColumns:
         columns = [name for name in dataset.columns if name not in self.keep]
-        if not columns:
-            return DropColumns([])
-        tests = {name: f"min({quoted(name)}) <=> max({quoted(name)})" for name in columns}
-        (is_constant,) = aggregate(dataset, **tests).collect()
-        return DropColumns([name for name in columns if is_constant[name]])
+        # Two values anywhere prove that a column varies. Most show them in the first rows, and only
+        # the others have to be read to the end.
+        suspects = _constant_among(dataset.limit(_FIRST_LOOK_ROWS), columns)
+        return DropColumns(_constant_among(dataset, suspects))
+
+
+def _constant_among(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    if not columns:
+        return []
+    tests = {name: f"min({quoted(name)}) <=> max({quoted(name)})" for name in columns}
+    (is_constant,) = aggregate(df, **tests).collect()
+    return [name for name in columns if is_constant[name]]
 
 
 @dataclass(eq=False)
@@ -118,10 +128,9 @@ class MedianImputer(Learner):
 
     def _fit(self, dataset: DataFrame) -> FillNumbers:
         values = numeric_values(dataset, self.columns)
-        found = exact_quantiles(values, ["column_name"], {"median": 0.5}).collect()
-        medians = {row.column_name: row.median for row in found}
-        ordered = {name: medians[name] for name in self.columns if name in medians}
-        return FillNumbers(self.columns, ordered, self.drop_empty)
+        found = exact_quantiles(values, ["column_no"], {"median": 0.5}).collect()
+        medians = {self.columns[row.column_no]: row.median for row in sorted(found)}
+        return FillNumbers(self.columns, medians, self.drop_empty)
 
 
 @dataclass(eq=False)
@@ -145,19 +154,19 @@ def _standard_scale(values: DataFrame) -> DataFrame:
     varies = "min(value) < max(value)"
     return aggregate(
         values,
-        "column_name",
+        "column_no",
         centre=f"IF({varies}, avg(value), min(value))",
         spread=f"IF({varies}, stddev_pop(value), 0D)",
     )
 
 
 def _minmax_scale(values: DataFrame) -> DataFrame:
-    return aggregate(values, "column_name", centre="min(value)", spread="max(value) - min(value)")
+    return aggregate(values, "column_no", centre="min(value)", spread="max(value) - min(value)")
 
 
 def _robust_scale(values: DataFrame) -> DataFrame:
-    quartiles = exact_quantiles(values, ["column_name"], QUARTILES)
-    return project(quartiles, "column_name", centre="median", spread="q3 - q1")
+    quartiles = exact_quantiles(values, ["column_no"], QUARTILES)
+    return project(quartiles, "column_no", centre="median", spread="q3 - q1")
 
 
 SCALINGS = {"standard": _standard_scale, "minmax": _minmax_scale, "robust": _robust_scale}
@@ -185,11 +194,11 @@ class Scaler(Learner):
 
     def _fit(self, dataset: DataFrame) -> Rescale:
         values = numeric_values(dataset, self.columns).where("value IS NOT NULL")
-        found = SCALINGS[self.scaling](values).collect()
+        found = sorted(SCALINGS[self.scaling](values).collect())
         return Rescale(
             self.columns,
-            centres={row.column_name: row.centre for row in found},
-            spreads={row.column_name: row.spread or 1.0 for row in found},
+            centres={self.columns[row.column_no]: row.centre for row in found},
+            spreads={self.columns[row.column_no]: row.spread or 1.0 for row in found},
         )
 
 
@@ -296,16 +305,15 @@ class Preprocessor(Learner):
     categorical: Sequence[str]
     scaling: str = "standard"
     keep: Sequence[str] = ()
-    max_categories: int = field(default=MAX_CATEGORIES, repr=False)
+    max_categories: int = MAX_CATEGORIES
 
     def __post_init__(self) -> None:
         super().__post_init__()
         _check_scaling(self.scaling)
 
     def _fit(self, dataset: DataFrame) -> Chain:
-        numbers, categories = map_concurrently(
-            dataset.sparkSession, lambda fit: fit(dataset), [self._fit_numbers, self._fit_categories]
-        )
+        fits = [self._fit_numbers, self._fit_categories]
+        numbers, categories = map_concurrently(dataset.sparkSession, lambda fit: fit(dataset), fits)
         return Chain([*numbers, *categories, KeepColumns([*self.keep, *self.numeric, "flags"])])
 
     def _fit_numbers(self, dataset: DataFrame) -> list[Stage]:
@@ -328,5 +336,5 @@ def feature_pipeline() -> Pipeline:
     The aggregation's inputs are never dropped, so a batch without fraud or with one channel works.
     Without added stages, ``features.customer_features`` gives the same and needs no fit.
     """
-    constants = ConstantColumnFinder(keep=features.FEATURE_INPUTS)
+    constants = ConstantColumnFinder(keep=FEATURE_INPUTS)
     return Pipeline(stages=[TimeFeatures(), constants, CustomerFeatures()])

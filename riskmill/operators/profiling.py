@@ -21,8 +21,8 @@ from riskmill.functions.sql import (
     struct_of,
 )
 from riskmill.functions.times import whole_days
-from riskmill.operators.distributions import stacked, with_every_column
 from riskmill.operators.ranking import with_rank
+from riskmill.operators.stacking import named, text_values, with_every_column
 
 
 def column_kinds(df: DataFrame) -> dict[str, str]:
@@ -64,8 +64,8 @@ def column_facts(df: DataFrame) -> DataFrame:
 
 def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``distinct_count`` of each column. The shuffle is by value, not by column."""
-    values = with_every_column(_text_values(df, columns), columns)
-    return aggregate(values, "column_name", distinct_count="count(DISTINCT value)")
+    values = with_every_column(text_values(df, columns), columns)
+    return named(aggregate(values, "column_no", distinct_count="count(DISTINCT value)"), columns)
 
 
 def table_overview(df: DataFrame) -> DataFrame:
@@ -92,8 +92,9 @@ def missing_report(facts: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each ``category`` occurs in each column, ranked from the most frequent."""
-    categories = project(_text_values(df, columns), "column_name", category="value")
-    counts = aggregate(categories, "column_name", "category", row_count="count(1)")
+    values = text_values(df, columns).where("value IS NOT NULL")
+    categories = values.withColumnRenamed("value", "category")
+    counts = named(aggregate(categories, "column_no", "category", row_count="count(1)"), columns)
     return with_rank(counts, ["column_name"], [F.desc("row_count"), F.asc("category")])
 
 
@@ -109,12 +110,15 @@ def time_span(df: DataFrame, column: str) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: Sequence[str], rows: int = 5) -> DataFrame:
-    """The first ``rows`` rows in ascending order with nulls last, numbered in ``row_no``."""
-    first = df.orderBy(*(F.asc_nulls_last(quoted(name)) for name in order_by)).limit(rows)
-    order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by)
-    return first.selectExpr(f"row_number() {over([], order)} AS row_no", "*")
-
-
-def _text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = stacked(df, {name: f"string({quoted(name)})" for name in columns})
-    return values.where("value IS NOT NULL")
+    """The first ``rows`` rows in ascending order with nulls last, numbered in ``row_no``.
+
+    A pass over the leading column alone finds how far those rows reach. That bound is pushed to
+    the scan, which then skips the other columns of nearly every row group.
+    """
+    order = [F.asc_nulls_last(quoted(name)) for name in order_by]
+    leading = quoted(order_by[0])
+    least = df.selectExpr(leading).orderBy(order[0]).limit(rows).toArrow()[0].to_pylist()
+    if least and least[-1] is not None:
+        df = df.where(f"{leading} <= {literal(least[-1])}")
+    in_order = over([], ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by))
+    return df.orderBy(*order).limit(rows).selectExpr(f"row_number() {in_order} AS row_no", "*")

@@ -133,7 +133,8 @@ def label_distribution(df: DataFrame) -> DataFrame:
 
 def balanced_weight(counts: ClassCounts) -> str:
     """A row's weight when each class carries half of the total, ``n / (2 * class size)``."""
-    return f"({sum(counts.values())}D / (2 * IF({LABEL} = 1, {counts[1]}D, {counts[0]}D)))"
+    low, high = (sum(counts.values()) / (2 * max(counts[label], 1)) for label in CLASSES)
+    return f"IF({LABEL} = 1, {literal(high)}, {literal(low)})"
 
 
 def ratio_weight(counts: ClassCounts) -> str:

@@ -29,9 +29,9 @@ from riskmill.sources.scratch import scratch_path
 from riskmill.sources.tables import (
     blanks_as_null,
     clean_transactions,
-    publish,
     read_table,
     transaction_table,
+    write_table,
 )
 
 # Transforms that are fitted on history see the rows received before this day.
@@ -55,13 +55,17 @@ def _fitted(learner: Learner, df: DataFrame) -> Stage:
     return learner.fit_and_save(df, scratch_path(df.sparkSession, "fitted-stage"))
 
 
+def _customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project(read_table(spark, data_dir, "labelled_customers"), CUSTOMER, *MODEL_FEATURES)
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the CSV exports as typed transactions; the rest are quarantined."""
     return ingest_lines(read_table(spark, data_dir, "export_lines"), scratch_path(spark, "ingest"))
 
 
 def transaction_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's start in UTC, with its hour, day, month, year, weekday and weekend flag."""
+    """Each transaction's UTC start, with its hour, day, month, year, weekday and weekend flag."""
     times = project(transaction_table(spark, data_dir), *ROW_KEYS, START_TIME)
     return features.time_features(times).withColumnRenamed(START_TIME, "start_time")
 
@@ -85,8 +89,9 @@ def constant_column_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transactions without their constant columns, and list what became of each."""
     transactions = blanks_as_null(read_table(spark, data_dir, "raw_transactions"))
     reduced = _fitted(ConstantColumnFinder(), transactions).transform(transactions)
-    kept = publish(reduced, scratch_path(spark, "reduced-transactions")).columns
-    positions = {name: position for position, name in enumerate(kept, start=1)}
+    positions = {name: position for position, name in enumerate(reduced.columns, start=1)}
+    if positions:
+        write_table(reduced, scratch_path(spark, "reduced-transactions"), "parquet")
     return inline_table(
         spark,
         {"column_name": "string", "is_constant": "boolean", "kept_no": "int"},
@@ -96,13 +101,13 @@ def constant_column_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers' features with each gap filled by the feature's median."""
-    customers = project(read_table(spark, data_dir, "labelled_customers"), CUSTOMER, *MODEL_FEATURES)
+    customers = _customer_features(spark, data_dir)
     return _fitted(MedianImputer(MODEL_FEATURES), customers).transform(customers)
 
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers' features at mean 0 and deviation 1."""
-    customers = project(read_table(spark, data_dir, "labelled_customers"), CUSTOMER, *MODEL_FEATURES)
+    customers = _customer_features(spark, data_dir)
     return _fitted(Scaler(MODEL_FEATURES, "standard"), customers).transform(customers)
 
 

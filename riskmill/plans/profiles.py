@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmill.functions.sql import project
 from riskmill.operators import correlation, distributions, portfolio, profiling
 from riskmill.operators.distributions import describe, numeric_summary
-from riskmill.operators.quantiles import exact_quantiles
 from riskmill.operators.splitting import CLASSES
 from riskmill.schema import (
     CATEGORY_COLUMNS,
@@ -108,8 +107,7 @@ def customer_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in 50 bins of transaction count and of total amount, with both medians."""
     transactions = transaction_table(spark, data_dir)
     activity = portfolio.customer_activity(transactions, portfolio.BINNED_ACTIVITY)
-    values = distributions.numeric_values(activity, activity.columns)
-    medians = exact_quantiles(values, ["column_name"], {"median": 0.5})
+    medians = distributions.column_quantiles(activity, activity.columns, {"median": 0.5})
     return portfolio.customer_histograms(activity, medians)
 
 

@@ -60,7 +60,7 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model refitted on all labelled customers, as terms that an auditor can read."""
     model = Logistic().fit(TrainingSet.of(_labelled(spark, data_dir), MODEL_FEATURES))
-    return model.term_table(spark).drop("model_version", "feature_no")
+    return model.covering(MODEL_FEATURES).term_table(spark).drop("model_version", "feature_no")
 
 
 def train_without_rfm(

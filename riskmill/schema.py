@@ -29,6 +29,21 @@ TRANSACTION_TYPES = {
 MONEY_COLUMNS = ("amount", "txn_value")
 CATEGORY_COLUMNS = ("product_category", "channel_id", "provider_id", "pricing_strategy")
 
+# The transaction columns that customer features are built from.
+FEATURE_INPUTS = (
+    CUSTOMER,
+    "transaction_id",
+    "batch_id",
+    "provider_id",
+    "product_id",
+    "product_category",
+    "channel_id",
+    "amount",
+    "txn_value",
+    START_TIME,
+    "fraud_result",
+)
+
 # The behavioural features of a customer, in model order.
 BEHAVIOUR_TYPES = {
     "total_transactions": "bigint",

@@ -20,6 +20,20 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"^[+-]?\d++\z"
 
+# Each of these spares the lines without quotes, which are most, the regular expressions.
+_HAS_QUOTE = """contains(line_text, '"')"""
+_IS_WELL_QUOTED = f"(NOT {_HAS_QUOTE} OR line_text RLIKE r'{_RECORD}')"
+_SEPARATOR_COUNT = f"""IF({_HAS_QUOTE},
+    octet_length(regexp_replace(line_text, '"[^"]*+"|[^",]++', '')),
+    octet_length(line_text) - octet_length(replace(line_text, ',')))"""
+_FIELDS = f"""IF({_HAS_QUOTE},
+    transform(
+        regexp_extract_all(concat(line_text, ','), r'({_FIELD}),'),
+        f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
+    split(line_text, ','))"""
+
+_IS_QUARANTINED = "outcome NOT IN ('accepted', 'empty')"
+
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The lines of a text source, batch or stream, with their file and its split."""
@@ -42,31 +56,28 @@ def numbered_lines(located: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge and type every line of ``file_id, line_no, line_text`` but the headers.
 
-    ``outcome`` is 'accepted', 'empty' or 'quarantined'. A quarantined line keeps its ``line_text``
-    and has a ``reason``; an accepted one has the typed transaction columns.
+    ``outcome`` is 'accepted', 'empty' or the reason for quarantine. A quarantined line keeps its
+    ``line_text``; an accepted one has the typed transaction columns.
     """
     headers = measured(_headers(lines))
     body = lines.where("line_no != 1").join(headers.join_side, "file_id", "left")
-    judged = extend(
-        extend_once(body, "fields", _fields("line_text")),
-        reason="""CASE
-            WHEN line_text = '' THEN NULL
+    judged = extend_once(
+        body,
+        "outcome",
+        f"""CASE
+            WHEN line_text = '' THEN 'empty'
             WHEN width IS NULL OR line_no < 1 THEN 'no header'
-            WHEN fields IS NULL THEN 'bad quoting'
-            WHEN size(fields) > width THEN 'too many fields'
+            WHEN NOT {_IS_WELL_QUOTED} THEN 'bad quoting'
+            WHEN {_SEPARATOR_COUNT} >= width THEN 'too many fields'
+            ELSE 'accepted'
         END""",
     )
     texts = project(
-        judged,
+        extend(judged, fields=f"IF(outcome = 'accepted', {_FIELDS}, NULL)"),
         "file_id",
         "line_no",
-        "reason",
-        outcome="""CASE
-            WHEN line_text = '' THEN 'empty'
-            WHEN reason IS NULL THEN 'accepted'
-            ELSE 'quarantined'
-        END""",
-        line_text="IF(reason IS NULL, NULL, line_text)",
+        "outcome",
+        line_text=f"IF({_IS_QUARANTINED}, line_text, NULL)",
         **{name: f"get(fields, positions[{i}])" for i, name in enumerate(EXPORT_TYPES)},
     )
     typed = extend(texts, **{name: _typed(name, kind) for name, kind in EXPORT_TYPES.items()})
@@ -75,13 +86,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed transactions, each with its file and line number."""
-    return parsed.where("outcome = 'accepted'").drop("outcome", "reason", "line_text")
+    return parsed.where("outcome = 'accepted'").drop("outcome", "line_text")
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The lines that could not be read, each with its file, number, text and reason."""
-    quarantined = parsed.where("outcome = 'quarantined'")
-    return project(quarantined, "file_id", "line_no", "line_text", "reason")
+    quarantined = parsed.where(_IS_QUARANTINED)
+    return project(quarantined, "file_id", "line_no", "line_text", reason="outcome")
 
 
 def file_accounts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -92,31 +103,21 @@ def file_accounts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
         "file_id",
         line_count="count(outcome)",
         empty_count="count_if(outcome = 'empty')",
-        quarantined_count="count_if(outcome = 'quarantined')",
+        quarantined_count=f"count_if({_IS_QUARANTINED})",
         accepted_count="count_if(outcome = 'accepted')",
         untimed_count="count_if(outcome = 'accepted' AND start_time IS NULL)",
-        total_amount=total("IF(outcome = 'accepted', amount, NULL)"),
+        total_amount=total("amount"),
     )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each readable header's ``width`` and the ``positions`` of the columns, -1 if absent."""
-    first = lines.where("line_no = 1 AND line_text != ''")
-    names = project(first, "file_id", names=_fields("line_text"))
+    first = lines.where(f"line_no = 1 AND line_text != '' AND {_IS_WELL_QUOTED}")
+    names = project(first, "file_id", names=_FIELDS)
     positions = (f"int(array_position(names, {literal(name)})) - 1" for name in EXPORT_TYPES)
     return project(names, "file_id", width="array_size(names)", positions=array_of(positions))
 
 
-def _fields(line: str) -> str:
-    """A line's fields without their quotes; null if a quote is unclosed or misplaced."""
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_RECORD}'
-            THEN transform(regexp_extract_all(concat({line}, ','), r'({_FIELD}),'), f -> {unquoted})
-    END"""
-
-
 def _typed(name: str, kind: str) -> str:
     if name == START_TIME:
         return parse_time(name)

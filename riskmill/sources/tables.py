@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill import schema
-from riskmill.functions.sql import extend, quoted
+from riskmill.functions.sql import extend, project, quoted
 from riskmill.functions.times import parse_time
 from riskmill.sources.csv_files import DIALECT, read_csv, with_declared_names
 from riskmill.sources.scratch import staged
@@ -72,17 +72,28 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
 
 def read_transactions(
-    spark: SparkSession, path: str, file_format: str = "csv", required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    file_format: str = "csv",
+    required: Sequence[str] = (),
+    keep_others: bool = True,
 ) -> DataFrame:
-    """Cleaned transactions from CSV or Parquet files.
+    """Cleaned transactions from CSV or Parquet files; fails if a ``required`` column is absent.
 
     CSV is parsed once, into the shared folder, because every job makes several passes.
     """
     needed = dict.fromkeys((*required, schema.START_TIME))
     rows = clean_transactions(_read(spark, path, file_format, schema.TRANSACTION_TYPES, needed))
+    if not keep_others:
+        rows = project(rows, *needed)
     return staged(rows) if file_format == "csv" else rows
 
 
+def read_feature_inputs(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """The columns of the transactions that customer features are built from."""
+    return read_transactions(spark, path, file_format, schema.FEATURE_INPUTS, keep_others=False)
+
+
 def read_labelled_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The training dataset from CSV or Parquet files; fails if its key or label is absent."""
     rows = _read(spark, path, file_format, schema.LABELLED_TYPES, (schema.CUSTOMER, schema.LABEL))
