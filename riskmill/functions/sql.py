@@ -81,8 +81,10 @@ def extend(df: DataFrame, /, **computed: str) -> DataFrame:
 
 
 def extend_once(df: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column as a generator's output, which Catalyst won't copy into later filters."""
-    return df.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
+    """Add a costly column behind a generator, so that Catalyst won't copy it into later filters."""
+    computed = extend(df, computed_once=expression)
+    passed_on = computed.selectExpr("*", f"explode(array(computed_once)) AS {quoted(name)}")
+    return passed_on.drop("computed_once")
 
 
 def aggregate(df: DataFrame, /, *keys: str, **measures: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping the customer feature table current, delivery by delivery."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,8 +11,9 @@ from riskmill.functions.sql import extend, inline_table, literal, project
 from riskmill.functions.times import utc_date, utc_instant
 from riskmill.operators.features import customer_aggregates
 from riskmill.schema import BEHAVIOUR_TYPES, CUSTOMER, FEATURE_INPUTS, RECEIVED_AT
+from riskmill.sources import files
 from riskmill.sources.keyed_table import KeyedTable
-from riskmill.sources.tables import publish
+from riskmill.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,34 +31,31 @@ class FeatureTable:
 
     def read(self) -> DataFrame:
         """Every customer's features and ``last_delivery``."""
-        if not self._features.versions():
+        if self._features.last_version() is None:
             types = {CUSTOMER: "string", **BEHAVIOUR_TYPES, "last_delivery": "date"}
             return inline_table(self.spark, types, [])
         return self._features.read()
 
     def apply(self, delivery: DataFrame, delivered_on: date) -> None:
-        """Merge in the transactions of one delivery, unless it has been applied already.
+        """Store the transactions of one delivery and merge them in, unless that has been done.
 
-        Deliveries are known by their date and must come in order. One counts as applied only when
-        its features are written, so one that stopped halfway is simply applied again.
+        Deliveries are known by their date and must come in order. One that was stored but not
+        merged when the job stopped is merged first.
         """
-        version = int(delivered_on.strftime("%Y%m%d"))
-        applied = self._features.versions()
-        if version in applied:
-            logger.info("The delivery of %s has been applied before", delivered_on)
-            return
-        if applied and version < applied[-1]:
+        stored = self._stored_deliveries()
+        if delivered_on in stored:
+            logger.info("The delivery of %s has been stored before", delivered_on)
+        elif stored and delivered_on < stored[-1]:
             raise ValueError(f"the delivery of {delivered_on} is older than the last one applied")
+        else:
+            rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
+            write_table(rows, self._history(delivered_on), "parquet")
+            stored.append(delivered_on)
 
-        rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
-        arrived = publish(rows, self._history(version))
-        deliveries = map(self._history, [*applied, version])
-        history = self.spark.read.schema(rows.schema).parquet(*deliveries)
-        touched = project(arrived, CUSTOMER).distinct() if applied else None
-        customers = customer_aggregates(history, only=touched)
-        features = project(customers, CUSTOMER, *BEHAVIOUR_TYPES)
-        self._features.upsert(extend(features, last_delivery=literal(delivered_on)), version)
-        logger.info("Applied the delivery of %s", delivered_on)
+        merged_through = self._features.last_version() or 0
+        for count, day in enumerate(stored, start=1):
+            if _version(day) > merged_through:
+                self._merge(stored[:count])
 
     def apply_monthly(self, transactions: DataFrame) -> None:
         """Apply the rows received in each UTC calendar month as one delivery, in order."""
@@ -67,9 +66,27 @@ class FeatureTable:
             received = f"{RECEIVED_AT} >= {literal(start)} AND {RECEIVED_AT} < {literal(end)}"
             self.apply(transactions.where(received), month)
 
+    def _merge(self, deliveries: Sequence[date]) -> None:
+        """Upsert the features of the customers in the last of ``deliveries``."""
+        *earlier, latest = deliveries
+        arrived = self.spark.read.parquet(self._history(latest))
+        history = self.spark.read.schema(arrived.schema).parquet(*map(self._history, deliveries))
+        touched = project(arrived, CUSTOMER).distinct() if earlier else None
+        features = project(customer_aggregates(history, only=touched), CUSTOMER, *BEHAVIOUR_TYPES)
+        self._features.upsert(extend(features, last_delivery=literal(latest)), _version(latest))
+        logger.info("Merged the delivery of %s", latest)
+
     @property
     def _features(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/features", [CUSTOMER])
 
-    def _history(self, version: int) -> str:
-        return f"{self.folder}/history/delivery-{version}"
+    def _history(self, delivered_on: date) -> str:
+        return f"{self.folder}/history/{delivered_on.isoformat()}"
+
+    def _stored_deliveries(self) -> list[date]:
+        folders = files.finished_folders(self.spark, f"{self.folder}/history")
+        return sorted(date.fromisoformat(folder.rpartition("/")[2]) for folder in folders)
+
+
+def _version(delivered_on: date) -> int:
+    return int(delivered_on.strftime("%Y%m%d"))

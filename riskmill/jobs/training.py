@@ -4,20 +4,21 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.sql import array_of, extend, literal, over, project
+from riskmill.functions.sql import EPOCH, array_of, extend, inline_table, literal, over, project
 from riskmill.operators import evaluation
 from riskmill.operators.models import RiskModel, with_probabilities
 from riskmill.operators.splitting import SEED, TEST_SHARE, label_distribution, stratified_split
 from riskmill.operators.stacking import named, numeric_values
 from riskmill.operators.training import TRAINERS, Trainer, TrainingSet, feature_columns
 from riskmill.parallel import map_concurrently
-from riskmill.schema import CUSTOMER, LABEL
+from riskmill.schema import CUSTOMER, HOLDOUT_SCORE_TYPES, LABEL, MODEL_RUN_TYPES
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_labelled_dataset, write_table
+from riskmill.sources.tables import read_labelled_dataset, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +97,28 @@ def record_runs(experiment: Experiment, report_dir: str) -> None:
     files.write_text(experiment.split.sparkSession, f"{report_dir}/runs.json", record)
 
 
+def log_runs(experiment: Experiment, data_dir: str) -> None:
+    """Append the runs to ``model_runs`` and ``holdout_scores``, which the evaluation queries read.
+
+    Ids are taken from the clock, in the trainers' order. Runs are listed after their scores, so a
+    run that is listed has them all.
+    """
+    spark, now = experiment.split.sparkSession, datetime.now(timezone.utc)
+    first_id, names = (now - EPOCH) // timedelta(microseconds=1), list(experiment.models)
+    held_out = with_probabilities(experiment.split.where("split = 'test'"), experiment.models)
+    scores = extend(
+        numeric_values(held_out, names, CUSTOMER, LABEL),
+        run_id=f"{first_id}L + column_no",
+        probability="value",
+    )
+    runs = [(first_id + number, first_id, name, now) for number, name in enumerate(names)]
+    for name, rows in (
+        ("holdout_scores", project(scores, *HOLDOUT_SCORE_TYPES)),
+        ("model_runs", inline_table(spark, MODEL_RUN_TYPES, runs)),
+    ):
+        rows.write.parquet(table_path(data_dir, name), mode="append")
+
+
 def train_model(labelled: DataFrame, trainer: Trainer, output_dir: str) -> DataFrame:
     """Train one model, keep it and its run record in ``output_dir``, and return its predictions."""
     experiment = run_experiment(labelled, [trainer])
@@ -124,8 +147,9 @@ def train_and_select(
     labelled = read_labelled_dataset(spark, dataset_path, dataset_format)
     experiment = run_experiment(labelled, trainers, exclude)
     record_runs(experiment, report_dir)
-    # The comparison is one partition, which the window that ranked it left in order of AUC.
-    write_table(experiment.comparison, comparison_path)
+    log_runs(experiment, report_dir)
+    best_first = experiment.comparison.sort(["roc_auc", "is_best"], ascending=False)
+    write_table(best_first.coalesce(1), comparison_path)
     winner = experiment.winner()
     winner.write().overwrite().save(model_path)
     logger.info("Saved %s to %s", winner.version, model_path)

@@ -48,7 +48,9 @@ def usable_scores(df: DataFrame) -> DataFrame:
     return df.where(f"{LABEL} IN (0, 1) AND probability >= 0D AND probability <= 1D")
 
 
-def _class_metrics(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn") -> dict[str, str]:
+def _class_metrics(
+    hits: str = "tp", false_alarms: str = "fp", misses: str = "fn"
+) -> dict[str, str]:
     return {
         "precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
         "recall": ratio_or_zero(hits, f"{hits} + {misses}"),
@@ -146,16 +148,17 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         accuracy=_ACCURACY,
     )
 
-    def entry(name: str, formula: str, support: str = "all_support", is_listed: str = "true") -> str:
+    def entry(name: str, formula: str, support: str = "all_support", listed: str = "true") -> str:
         metrics = {metric: formula.format(m=metric) for metric in high}
-        return struct_of(entry=literal(name), **metrics, support=support, is_listed=is_listed)
+        return struct_of(entry=literal(name), **metrics, support=support, is_listed=listed)
 
+    by_support = "low_{m} * low_support + high_{m} * high_support"
     entries = [
         entry("0", "low_{m}", "low_support", "has_low"),
         entry("1", "high_{m}", "high_support", "has_high"),
         entry("accuracy", "IF('{m}' = 'f1', accuracy, NULL)"),
         entry("macro avg", ratio("low_{m} + high_{m}", "int(has_low) + int(has_high)")),
-        entry("weighted avg", ratio("low_{m} * low_support + high_{m} * high_support", "all_support")),
+        entry("weighted avg", ratio(by_support, "all_support")),
     ]
     report = classes.selectExpr(*map(quoted, by), f"inline({array_of(entries)})")
     return report.where("is_listed").drop("is_listed")
@@ -191,8 +194,9 @@ def best_runs(comparison: DataFrame) -> DataFrame:
 
 
 def _with_every_band(bands: DataFrame, by: Sequence[str], last_band: int) -> DataFrame:
-    """One row per group and ``band_no`` from 0, whose ``tally`` is null where there were no rows."""
-    tallies = aggregate(bands, *by, tallies="map_from_entries(collect_list(struct(band_no, tally)))")
+    """One row per group and ``band_no`` from 0, with a null ``tally`` for an empty band."""
+    by_band = "map_from_entries(collect_list(struct(band_no, tally)))"
+    tallies = aggregate(bands, *by, tallies=by_band)
     every_band = tallies.selectExpr("*", f"explode(sequence(0, {last_band})) AS band_no")
     return project(every_band, *by, "band_no", tally="tallies[band_no]")
 

@@ -98,7 +98,7 @@ def iterate(
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
-    """Lloyd's iterations on all points from each set of centres. An empty cluster's centre stays."""
+    """Lloyd's iterations on all points from each start. A centre without points stays."""
     moving = dict(enumerate(starts))
     results = {}
     for _ in range(max_iterations):

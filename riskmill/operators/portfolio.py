@@ -67,7 +67,8 @@ def customer_histograms(
     """
     marks = project(medians, series="column_name", series_median="median")
     binned = histograms(activity, BINNED_ACTIVITY, bins)
-    return binned.withColumnRenamed("row_count", "customer_count").join(F.broadcast(marks), "series")
+    counted = binned.withColumnRenamed("row_count", "customer_count")
+    return counted.join(F.broadcast(marks), "series")
 
 
 def fraud_comparison(transactions: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def fraud_rate_by(transactions: DataFrame, column: str = "product_category") ->
 
 
 def outlier_fraud_by(transactions: DataFrame, column: str = "product_category") -> DataFrame:
-    """Per value of ``column``, the fraud rate inside and outside its own fences of ``txn_value``."""
+    """Per value of ``column``, the fraud rate inside and outside its ``txn_value`` fences."""
     sized = transactions.where(f"{quoted(column)} IS NOT NULL AND txn_value IS NOT NULL")
     values = project(sized, column, "fraud_result", value="double(txn_value)")
     quartiles = exact_quantiles(values, [column], {"q1": 0.25, "q3": 0.75})

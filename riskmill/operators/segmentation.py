@@ -104,7 +104,8 @@ def flag_high_risk(clustered: DataFrame) -> Labelling:
     """Label the members of the riskiest segment 1 and those of the others 0."""
     segments = sorted(segment_profile(clustered).collect())
     riskiest = Labelling(clustered, segments).riskiest
-    return Labelling(extend(clustered, **{LABEL: f"int({SEGMENT} = {literal(riskiest)})"}), segments)
+    labelled = extend(clustered, **{LABEL: f"int({SEGMENT} = {literal(riskiest)})"})
+    return Labelling(labelled, segments)
 
 
 def risk_labels(rfm: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> Labelling:

@@ -20,7 +20,7 @@ CUSTOMER_SKETCH_BITS = 14
 
 def approx_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """An ``estimate`` per column and ``percent``: a value that occurs, within 0.05% in rank."""
-    sketched = _sketched_quantiles(df, columns, [percent / 100 for percent in percents])
+    sketched = _quantile_lists(df, columns, [percent / 100 for percent in percents])
     rows = sketched.selectExpr("*", "posexplode(" + array_of(map(literal, percents)) + ")")
     return project(
         rows, "column_name", percent="col", value_count="value_count", estimate="estimates[pos]"
@@ -31,7 +31,7 @@ def approx_quantiles(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per column with ``value_count`` and an estimate of each named quantile."""
-    sketched = _sketched_quantiles(df, columns, list(quantiles.values()))
+    sketched = _quantile_lists(df, columns, list(quantiles.values()))
     estimates = {name: f"estimates[{i}]" for i, name in enumerate(quantiles)}
     return project(sketched, "column_name", "value_count", **estimates)
 
@@ -78,7 +78,7 @@ def approx_customer_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _sketched_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _quantile_lists(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     wanted = array_of(literal(float(share)) for share in shares)
     rows = []
     for name in columns:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from riskmill.sources import files
 
 _DOCUMENT = "metadata/part-00000"
+_ATTACHMENTS = "attachments"
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -29,7 +30,7 @@ class Learner(Estimator):
         Estimator.__init__(self)
 
     def fit_and_save(self, df: DataFrame, path: str) -> "Stage":
-        """Fit on ``df`` and keep the result at ``path`` for other data, replacing an earlier one."""
+        """Fit on ``df`` and keep the stage at ``path``, replacing an earlier one."""
         fitted = self.fit(df)
         fitted.write().overwrite().save(path)
         return fitted
@@ -100,11 +101,15 @@ class _StageWriter(MLWriter):
         super().__init__()
         self.stage = stage
 
+    def save(self, path: str) -> None:
+        files.require_replaceable(self.sparkSession, path, "metadata", _ATTACHMENTS)
+        super().save(path)
+
     def saveImpl(self, path: str) -> None:
         if files.exists(self.sparkSession, path):
             raise FileExistsError(f"{path} exists; use write().overwrite() to replace it")
         # The document is written last, so a save that stops halfway reads as no model.
-        document = json.dumps(self.stage.to_document(path))
+        document = json.dumps(self.stage.to_document(f"{path}/{_ATTACHMENTS}"))
         files.write_text(self.sparkSession, f"{path}/{_DOCUMENT}", document)
 
 
@@ -117,7 +122,8 @@ class _StageReader(MLReader):
         if not files.exists(self.sparkSession, f"{path}/{_DOCUMENT}"):
             raise ModelNotFoundError(f"no saved model at {path}")
         document = json.loads(files.read_text(self.sparkSession, f"{path}/{_DOCUMENT}"))
-        stage = Stage.from_document(document, path)
+        stage = Stage.from_document(document, f"{path}/{_ATTACHMENTS}")
         if not isinstance(stage, self.expected):
-            raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self.expected.__name__}")
+            found, expected = type(stage).__name__, self.expected.__name__
+            raise TypeError(f"{path} holds a {found}, not a {expected}")
         return stage

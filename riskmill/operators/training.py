@@ -116,7 +116,7 @@ class Logistic:
         features = list(medians)
         filled = FillNumbers(features, medians).transform(training.rows)
         scale = Scaler(features).fit(filled)
-        # MLlib averages the loss over the total weight, which for balanced weights is the row count.
+        # MLlib averages the loss over the total weight, which here is the number of rows.
         learner = LogisticRegression(
             **_COLUMNS,
             family="binomial",

@@ -59,7 +59,8 @@ FIELD_RULES = (
 
 IS_VALID = "size(violations) = 0"
 
-_JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+# A number as JSON spells it.
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -70,17 +71,13 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
     or 'maximum'. A body that is no strict JSON object has the one violation 'malformed'. Strings
     that spell a number count as that number, and a default covers an absent key but not a null.
     """
-    spelled = f"IF(text RLIKE r'{_JSON_NUMBER}', try_cast(text AS DOUBLE), NULL)"
+    # One match over all fields together spares most bodies the 25 separate ones.
+    all_spelled = rf"array_join(field_texts, ',') RLIKE r'^{_NUMBER}(?:,{_NUMBER})*+\z'"
+    spelled_only = rf"transform(field_texts, text -> IF(text RLIKE r'^{_NUMBER}\z', text, NULL))"
     parsed = extend(
         _with_field_texts(on_all_cores(requests), body),
-        field_numbers=f"transform(field_texts, text -> {spelled})",
+        field_numbers=f"try_cast(IF({all_spelled}, field_texts, {spelled_only}) AS ARRAY<DOUBLE>)",
     )
-    found = _violations(
-        is_absent="field_texts[i] IS NULL AND NOT array_contains(body_keys, rule.key)",
-        fits_64_bits="try_cast(field_texts[i] AS BIGINT) IS NOT NULL",
-    )
-    malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
-    checked = extend_once(parsed, "violations", f"IF(field_texts IS NULL, {malformed}, {found})")
 
     features = {}
     for i, rule in enumerate(FIELD_RULES):
@@ -90,8 +87,15 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
             exact = f"try_cast(IF(abs({value}) < 9e15, NULL, field_texts[{i}]) AS BIGINT)"
             value = f"coalesce({exact}, try_cast({value} AS BIGINT))"
         features[rule.column] = value
-    typed = extend(checked, **features).drop("field_texts", "field_numbers", "body_keys")
-    return apply_defaults(typed)
+
+    found = _violations(
+        is_absent="field_texts[i] IS NULL AND NOT array_contains(body_keys, rule.key)",
+        fits_64_bits="try_cast(field_texts[i] AS BIGINT) IS NOT NULL",
+    )
+    malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
+    typed = apply_defaults(extend(parsed, **features))
+    checked = extend_once(typed, "violations", f"IF(field_texts IS NULL, {malformed}, {found})")
+    return checked.drop("field_texts", "field_numbers", "body_keys")
 
 
 def validate_features(df: DataFrame) -> DataFrame:
@@ -154,8 +158,8 @@ def _with_field_texts(requests: DataFrame, body: str) -> DataFrame:
 def _violations(is_absent: str, fits_64_bits: str) -> str:
     """The violations of ``field_numbers``. The conditions may use the ``rule`` and its index ``i``.
 
-    One loop over a table of rules, not 25 copies of the checks: those would make a generated method
-    too long for the JVM to compile.
+    A compiled test passes the records with all fields in order. The others go through one loop
+    over the rules; 25 copies of its checks would make a method too long for the JVM to compile.
     """
     rules = array_of(
         struct_of(
@@ -176,4 +180,15 @@ def _violations(is_absent: str, fits_64_bits: str) -> str:
         WHEN {x} > rule.maximum THEN 'maximum'
     END"""
     verdicts = f"transform({rules}, (rule, i) -> {struct_of(field='rule.key', rule=broken)})"
-    return f"filter({verdicts}, verdict -> verdict.rule IS NOT NULL)"
+    in_order = array_of(_is_in_order(r, f"field_numbers[{i}]") for i, r in enumerate(FIELD_RULES))
+    listed = f"filter({verdicts}, verdict -> verdict.rule IS NOT NULL)"
+    return f"IF(array_min({in_order}), array(), {listed})"
+
+
+def _is_in_order(rule: FieldRule, x: str) -> str:
+    tests = [f"{x} = rint({x}) AND abs({x}) < 9e15" if rule.kind == "bigint" else is_finite(x)]
+    if rule.minimum is not None:
+        tests.append(f"{x} >= {rule.minimum}")
+    if rule.maximum is not None:
+        tests.append(f"{x} <= {rule.maximum}")
+    return f"({' AND '.join(tests)}) IS TRUE"

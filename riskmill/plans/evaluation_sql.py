@@ -48,7 +48,8 @@ WITH classes AS (
         {_PRECISION} AS p, {_RECALL} AS r, {_F1} AS f, tp + fn AS n
     FROM (SELECT *, unnest([0, 1]) AS c FROM {_SCORES})
     GROUP BY run_id, c HAVING tp + fp + fn > 0)
-SELECT run_id, c::VARCHAR AS entry, p AS "precision", r AS recall, f AS f1, n AS support FROM classes
+SELECT run_id, c::VARCHAR AS entry, p AS "precision", r AS recall, f AS f1, n AS support
+FROM classes
 UNION ALL
 SELECT run_id, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes GROUP BY run_id
 UNION ALL

@@ -22,7 +22,8 @@ def _export_column(name: str, kind: str) -> str:
     if kind == "string":
         return f"{text} AS {name}"
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?" if kind == "double" else r"[+-]?\d+"
-    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL) AS {name}"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"if({is_number}, {value}, NULL) AS {name}"
 
 
 _EXPORT_COLUMNS = ", ".join(
@@ -74,7 +75,8 @@ _CONSTANT_TESTS = " UNION ALL ".join(
 CONSTANT_COLUMN_DROP = f"""
 WITH t AS {UNPARSED_TRANSACTIONS}
 SELECT name AS column_name, is_constant,
-    if(is_constant, NULL, row_number() OVER (PARTITION BY is_constant ORDER BY place))::INT AS kept_no
+    if(is_constant, NULL, row_number() OVER (PARTITION BY is_constant ORDER BY place))::INT
+        AS kept_no
 FROM ({_CONSTANT_TESTS})"""
 
 
@@ -100,7 +102,7 @@ def _flags(name: str, value: str) -> str:
     categories = f"""(
         SELECT coalesce(list(DISTINCT {name} ORDER BY {name}), [])
         FROM fitted WHERE {name} IS NOT NULL)"""
-    return f"""(SELECT [if(c = v, 1, 0) FOR c IN cs] FROM (SELECT {categories} AS cs, {value} AS v))"""
+    return f"(SELECT [if(c = v, 1, 0) FOR c IN cs] FROM (SELECT {categories} AS cs, {value} AS v))"
 
 
 def _fitted_on(condition: str, columns: str) -> str:
@@ -115,7 +117,7 @@ def _scaled(value: str, centre: str, spread: str) -> str:
 
 
 def preprocessed(condition: str, centre: str, spread: str) -> str:
-    """Transactions filled, scaled by two aggregates of ``x`` and encoded, as fitted on some rows."""
+    """Transactions filled, scaled by aggregates of ``x`` and encoded, as fitted on some rows."""
     amount, value = (
         _scaled(f"coalesce({n}, (SELECT quantile_cont({n}, 0.5) FROM fitted))", centre, spread)
         for n in ("amount", "txn_value")

@@ -191,7 +191,8 @@ SELECT fraud_result, avg(amount) AS avg_amount, avg(txn_value) AS avg_value,
 FROM {UNPARSED_TRANSACTIONS} WHERE fraud_result IS NOT NULL GROUP BY fraud_result"""
 
 FRAUD_RATE_BY_CATEGORY = f"""
-SELECT *, (row_number() OVER (ORDER BY fraud_rate DESC NULLS LAST, product_category))::INT AS rank_no
+SELECT *,
+    (row_number() OVER (ORDER BY fraud_rate DESC NULLS LAST, product_category))::INT AS rank_no
 FROM (
     SELECT product_category, count(fraud_result) AS flag_count,
         coalesce(sum(fraud_result), 0)::BIGINT AS fraud_count,

@@ -123,7 +123,9 @@ REQUEST_FEATURE_DRIFT = f"""
 WITH {_FIELDS}, {_CUSTOMER_VALUES},
 edges AS (
     SELECT name, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS edges
-    FROM (SELECT name, list(x ORDER BY x) AS sorted FROM customer_values WHERE x NOTNULL GROUP BY 1)),
+    FROM (
+        SELECT name, list(x ORDER BY x) AS sorted
+        FROM customer_values WHERE x IS NOT NULL GROUP BY name)),
 bins AS (
     SELECT name, len([e FOR e IN edges IF e < x]) AS bin,
         count(x) FILTER (side = 'baseline') AS in_baseline,
@@ -162,7 +164,8 @@ fields AS (
     FROM ({long_form("customers", MODEL_FEATURES, "customer_id,")}) JOIN {_RULES} USING (name)),
 verdicts AS (
     SELECT customer_id,
-        (count(*) FILTER (x IS NULL OR isinf(x) OR x < lowest OR x > highest))::INT AS violation_count
+        (count(*) FILTER (x IS NULL OR isinf(x) OR x < lowest OR x > highest))::INT
+            AS violation_count
     FROM fields GROUP BY customer_id)
 SELECT verdicts.customer_id, violation_count, {_DECISION}
 FROM verdicts LEFT JOIN {_scored("fields", "customer_id")} scores

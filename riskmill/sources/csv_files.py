@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmill.functions.sql import aggregate, literal, project, quoted
 from riskmill.functions.times import parse_time
 from riskmill.schema import CUSTOMER, SEGMENT, START_TIME, camel_case, require_columns
+from riskmill.sources.files import glob_escaped
 
 # Doubled quotes, ordinary backslashes, and text kept with its outer spaces.
 DIALECT = {
@@ -24,8 +25,6 @@ DIALECT = {
 # Accepted headers beyond a column's own name and its CamelCase form.
 OTHER_HEADERS = {"Value": "txn_value", "Cluster": SEGMENT, "start_time": START_TIME}
 
-_GLOB_ESCAPES = str.maketrans({char: "\\" + char for char in "\\{}[]*?"})
-
 
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str], required: Sequence[str] = ()
@@ -87,7 +86,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[bool, list[st
     groups = defaultdict(list)
     for file in sorted(raw.inputFiles()):
         layout = layout_of.get(_location(file), (None, False))
-        groups[layout].append(unquote(file).translate(_GLOB_ESCAPES))
+        groups[layout].append(glob_escaped(unquote(file)))
     if len(groups) == 1:
         return [(multiline, [path]) for _, multiline in groups]
     return [(multiline, files) for (_, multiline), files in groups.items()]

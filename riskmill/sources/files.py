@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in ``parent`` that a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = _resolve(spark, f"{glob_escaped(parent)}/*/_SUCCESS")
     found = file_system.globStatus(markers) or ()
     return [status.getPath().getParent().toString() for status in found]
 
@@ -73,3 +74,21 @@ def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> N
     for output_path in output_paths:
         if source.startswith(folder(output_path)):
             raise ValueError(f"writing to {output_path} would replace the input {input_path}")
+
+
+def require_replaceable(spark: SparkSession, path: str, *signs: str) -> None:
+    """Refuse to write over ``path`` unless it is empty or holds a sign of earlier output.
+
+    Spark's overwrite clears whatever it is pointed at, so a mistyped path must be caught before.
+    """
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path) or len(file_system.listStatus(hadoop_path)) == 0:
+        return
+    _, pattern = _resolve(spark, f"{glob_escaped(path)}/{{{','.join(signs)}}}")
+    if not file_system.globStatus(pattern):
+        raise FileExistsError(f"{path} exists and is not earlier output, so it is left alone")
+
+
+def glob_escaped(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -36,9 +36,9 @@ class KeyedTable:
         if len(parts) >= self.snapshot_every:
             self._write(self.read(), "snapshot", version)
 
-    def versions(self) -> list[int]:
-        """The versions whose changes are completely written, in order."""
-        return [version for version, kind in self._finished_parts() if kind == "changes"]
+    def last_version(self) -> int | None:
+        """The newest version that is completely written, if there is one."""
+        return max(self._current_parts(), default=None)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -55,14 +55,11 @@ class KeyedTable:
         versioned = extend(rows, **{_VERSION: f"{version}L"})
         versioned.write.parquet(f"{self.path}/{kind}-{version}", mode="overwrite")
 
-    def _finished_parts(self) -> list[tuple[int, str]]:
-        matches = map(_PART_NAME.search, files.finished_folders(self.spark, self.path))
-        return sorted((int(match[2]), match[1]) for match in matches if match)
-
     def _current_parts(self) -> dict[int, str]:
         """The last finished snapshot and the finished changes after it, by version."""
+        names = map(_PART_NAME.search, files.finished_folders(self.spark, self.path))
         parts = {}
-        for version, kind in self._finished_parts():
+        for version, kind in sorted((int(name[2]), name[1]) for name in names if name):
             if kind == "snapshot":
                 parts.clear()
             parts[version] = f"{self.path}/{kind}-{version}"

@@ -8,6 +8,7 @@ from riskmill import schema
 from riskmill.functions.sql import extend, project, quoted
 from riskmill.functions.times import parse_time
 from riskmill.sources.csv_files import DIALECT, read_csv, with_declared_names
+from riskmill.sources.files import require_replaceable
 from riskmill.sources.scratch import staged
 
 TABLE_TYPES = {
@@ -120,6 +121,7 @@ def write_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write ``df`` as a folder of CSV, JSON or Parquet parts, replacing earlier output."""
     if file_format not in WRITE_OPTIONS:
         raise ValueError(f"the format must be one of {list(WRITE_OPTIONS)}, not {file_format!r}")
+    require_replaceable(df.sparkSession, path, "_SUCCESS", "_temporary", "part-*")
     df.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format])
 
 

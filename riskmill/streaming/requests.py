@@ -22,7 +22,8 @@ class RequestStream(StreamJob):
     model_version: str | None = None
 
     def _answers(self, requests: DataFrame) -> DataFrame:
-        return answer_requests(requests, load_model(self.spark, self.model_path, self.model_version))
+        model = load_model(self.spark, self.model_path, self.model_version)
+        return answer_requests(requests, model)
 
 
 @dataclass(frozen=True)

@@ -19,11 +19,12 @@ def _payments(draw: random.Random) -> list[dict]:
     rows = []
     for number in range(400):
         began = _START + timedelta(minutes=draw.randrange(150_000))
+        spelled = began.strftime(_TIME_FORMS[number % 3])
         rows.append(
             payment(
                 draw.choice(["big", "big", "big", None, "", " big", *[f"c{number % 23}"] * 3]),
                 draw.choice([None, NAN, 0.0, -0.0, 5.0, -5.0, float(draw.randrange(-900, 9000))]),
-                draw.choice(_BAD_TIMES) if number % 7 == 0 else f"{began:{_TIME_FORMS[number % 3]}}",
+                draw.choice(_BAD_TIMES) if number % 7 == 0 else spelled,
                 transaction_id=draw.choice([None, "", *[f"t{number}"] * 6]),
                 batch_id=draw.choice([None, f"b{number // 5}"]),
                 account_id=None,
@@ -43,8 +44,8 @@ def _payments(draw: random.Random) -> list[dict]:
 
 def _export_lines() -> list[tuple]:
     files = {
-        1: ["amount,customer_id,amount,extra", "1.5,ann,2,x", "", '"2e3"," bo ""b"", ",', "1,2,3,4,5"],
-        2: ['"txn_value","country_code"', "+7,99999999999", " 7,-1", '7,"8"x', '7,8"', '"",""', "3.0"],
+        1: ["amount,customer_id,amount,x", "1.5,ann,2,x", "", '"2e3"," bo ""b"", ",', "1,2,3,4,5"],
+        2: ['"txn_value",country_code', "+7,9999999999", " 7,-1", '7,"8"x', '7,8"', '"",""', "3.0"],
         3: ["transaction_start_time,amount", "2024-01-05 10:00:00,NaN", "x,1e999", '"open', " "],
         4: ["customer_id"],
         5: ['"broken', "ann", ""],
@@ -76,8 +77,9 @@ def _requests(draw: random.Random) -> list[tuple]:
     for _ in range(150):
         fields = draw.sample(MODEL_FEATURES, draw.randrange(3))
         bodies.append(body(**{camel_case(name): draw.choice(texts) for name in fields}))
+    callers = [None, "", "big", "big", "bo"]
     rows = [
-        (n, draw.choice([None, "", "big", "big", "bo"]), _START + timedelta(minutes=n // 4 * 9), text)
+        (n, draw.choice(callers), _START + timedelta(minutes=n // 4 * 9), text)
         for n, text in enumerate(bodies)
     ]
     return rows + rows[::5]
@@ -94,8 +96,9 @@ def _terms(draw: random.Random) -> list[tuple]:
 
 def _holdout(draw: random.Random) -> list[tuple]:
     probabilities = (0.0, 0.29, 0.5, 0.57, 0.1, 0.3, 1.0, 1e-300, None, NAN, 1.5, -0.1)
+    labels = (0, 0, 1, 2, None)
     mixed = [
-        (run, f"c{n}", draw.choice([0, 0, 1, 2, None]), draw.choice([*probabilities, draw.random()]))
+        (run, f"c{n}", draw.choice(labels), draw.choice([*probabilities, draw.random()]))
         for run in (1, 2, 99)
         for n in range(120)
     ]

@@ -27,7 +27,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    exact_first = sorted(range(len(columns)), key=lambda i: pa.types.is_floating(table.field(i).type))
+    is_inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    exact_first = sorted(range(len(columns)), key=is_inexact.__getitem__)
     return sorted(zip(*columns), key=lambda row: [_sort_key(row[i]) for i in exact_first])
 
 

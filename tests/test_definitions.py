@@ -36,7 +36,8 @@ def outcomes(spark, folders, request):
         result = QUERIES[name](spark, folders[tables])
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

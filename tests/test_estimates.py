@@ -67,7 +67,8 @@ def test_customer_features(spark, data_dir):
         assert row.total_transactions == rows["transaction_id"].count()
         assert row.amount_count == len(amounts)
         if len(amounts):
-            assert max(np.mean(amounts < row.median_amount), np.mean(amounts > row.median_amount)) <= 0.51
+            assert np.mean(amounts < row.median_amount) <= 0.51
+            assert np.mean(amounts > row.median_amount) <= 0.51
         assert row.unique_batches == pytest.approx(rows["batch_id"].nunique(), rel=0.05, abs=1)
         assert row.unique_products == pytest.approx(rows["product_id"].nunique(), rel=0.05, abs=1)
 
@@ -76,6 +77,6 @@ def test_columns_without_values(spark):
     blank = transactions(spark, [payment("ann", NAN, batch_id="", product_id=None)])
     assert rows_of(sketches.approx_customer_features(blank)) == [("ann", 1, 0, None, 0, 0)]
     assert rows_of(sketches.approx_cardinality(blank, ["batch_id"])) == [("batch_id", 0, 0)]
-    assert rows_of(sketches.approx_percentiles(blank, ["amount"], [50])) == [("amount", 50, 0, None)]
+    assert_rows(sketches.approx_percentiles(blank, ["amount"], [50]), [("amount", 50, 0, None)])
     nothing = frame(spark, "x double", [])
     assert_rows(sketches.approx_outliers(nothing, ["x"]), [("x", 0, *[None] * 5, 0)])

@@ -29,7 +29,12 @@ def test_the_area_holds_wherever_scores_crowd(spark, middle_crowd):
     draw = np.random.default_rng(2)
     labels = draw.integers(0, 2, 600)
     signal = (draw.random(600) + 0.3 * labels) / 1.3
-    runs = {"even": signal, "near 0": signal**40, "near 1": 1 - 1e-9 * signal, "tied": signal.round(1)}
+    runs = {
+        "even": signal,
+        "near 0": signal**40,
+        "near 1": 1 - 1e-9 * signal,
+        "tied": signal.round(1),
+    }
     if middle_crowd:
         runs["middle"] = 0.5 + 1e-13 * signal
     rows = [(run, int(y), p) for run, scores in runs.items() for y, p in zip(labels, scores)]
@@ -69,9 +74,8 @@ def test_the_first_trained_wins_a_tie_and_the_report_is_in_rank_order(spark, tmp
     days = {7: "03", 8: "01", 9: "02"}
     runs = [(run, 1, f"model {run}", utc(f"2024-01-{day}")) for run, day in days.items()]
     scores = [(run, f"c{label}", label, float(label)) for run in days for label in (0, 1)]
-    comparison = write_model_comparison(
-        frame(spark, HOLDOUT_SCORE_TYPES, scores), frame(spark, MODEL_RUN_TYPES, runs), str(tmp_path)
-    )
+    tables = frame(spark, HOLDOUT_SCORE_TYPES, scores), frame(spark, MODEL_RUN_TYPES, runs)
+    comparison = write_model_comparison(*tables, str(tmp_path))
     assert_rows(evaluation.best_runs(comparison), [(1, 8, "model 8", 1, 1, 3)])
     written = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("*.csv"))))
     assert list(written["run_id"]) == [8, 9, 7]

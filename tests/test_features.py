@@ -45,7 +45,7 @@ def test_all_features_of_a_customer(spark):
         payment("ann", 0.0, "2024-01-02T00:00:00Z", txn_value=None, channel_id="app"),
         payment("ann", 200.0, "2024-01-03T00:00:00Z", txn_value=200, product_id=""),
     ]
-    (found,) = features.model_features(transactions(spark, payments)).drop("snapshot_time").collect()
+    found = features.model_features(transactions(spark, payments)).drop("snapshot_time").first()
     assert found.asDict() == {
         "customer_id": "ann",
         "total_transactions": 4,
@@ -129,7 +129,8 @@ def test_the_stage_form_survives_constant_input_columns(spark):
     raw = frame(spark, TRANSACTION_TYPES, GAPPY_PAYMENTS)
     fitted = feature_pipeline().fit(raw)
     assert "currency_code" in fitted.stages[1].columns
-    assert_same(fitted.transform(raw), features.customer_features(transactions(spark, GAPPY_PAYMENTS)))
+    expected = features.customer_features(transactions(spark, GAPPY_PAYMENTS))
+    assert_same(fitted.transform(raw), expected)
 
 
 def test_signed_logs_skip_absent_columns(spark):

@@ -79,8 +79,8 @@ def test_arithmetic_at_the_edges(spark):
 
 def test_literals_keep_every_value_exactly(spark):
     values = ["it's \\ ${env:HOME} \U0001f381\n", "", 0.1, -5e-324, float("-inf"), -(2**63), True]
-    row = spark.range(1).selectExpr(*(f"{literal(v)} AS c{i}" for i, v in enumerate(values))).first()
-    assert list(row) == values
+    constants = {f"c{i}": literal(value) for i, value in enumerate(values)}
+    assert list(project(spark.range(1), **constants).first()) == values
 
 
 def test_an_inline_table_may_be_empty(spark):

@@ -38,7 +38,11 @@ def test_scans_read_only_the_needed_columns(session, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [customers.customer_features, customers.customer_rfm_at_snapshot, customers.rfm_monthly_backfill],
+    [
+        customers.customer_features,
+        customers.customer_rfm_at_snapshot,
+        customers.rfm_monthly_backfill,
+    ],
 )
 def test_customer_measures_take_one_shuffle(session, small_dir, query):
     assert _shuffles(_plan(query(session, small_dir))) == 1

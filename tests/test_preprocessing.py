@@ -89,4 +89,5 @@ def test_a_saved_preprocessor_replaces_the_earlier_and_applies_alike(fitted_on,
 def test_stages_can_be_saved_within_an_mllib_pipeline(fitted_on, other, tmp_path):
     fitted = Pipeline(stages=[SignedLog(["x"]), Scaler(["x"])]).fit(fitted_on)
     fitted.save(str(tmp_path / "model"))
-    assert_same(PipelineModel.load(str(tmp_path / "model")).transform(other), fitted.transform(other))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_same(reloaded.transform(other), fitted.transform(other))

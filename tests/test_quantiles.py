@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from riskmill.operators.quantiles import exact_quantiles
 from riskmill.operators.ranking import with_rank
 from riskmill.sources import scratch
-from tests.support.compare import by_key, rows_of
+from tests.support.compare import assert_same, by_key
 from tests.support.rows import frame
 
 SHARES = {"lowest": 0, "tail": 0.01, "q1": 0.25, "median": 0.5, "highest": 1}
@@ -47,4 +47,4 @@ def test_ranking_in_ranges_equals_ranking_in_one_window(spark):
     df = frame(spark, "name string, size int, id string", rows)
     order = [F.desc_nulls_last("size"), F.asc("id")]
     for by in ([], ["name"]):
-        assert rows_of(with_rank(df, by, order, window_rows=10)) == rows_of(with_rank(df, by, order))
+        assert_same(with_rank(df, by, order, window_rows=10), with_rank(df, by, order))

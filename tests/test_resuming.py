@@ -35,7 +35,8 @@ def test_deliveries_add_up_to_the_features_of_all_rows(spark, tmp_path, monkeypa
         table.apply(transactions(spark, payments), month)
 
     stored = table.read()
-    assert_same(stored.drop("last_delivery"), customer_features(transactions(spark, first + second)))
+    from_scratch = customer_features(transactions(spark, first + second))
+    assert_same(stored.drop("last_delivery"), from_scratch)
     deliveries = rows_of(stored.select("customer_id", "last_delivery"))
     assert deliveries == [("ann", FEBRUARY), ("idle", JANUARY), ("new", FEBRUARY)]
     with pytest.raises(ValueError, match="older than the last"):

@@ -33,7 +33,8 @@ CASES = {
     "word": (body(TotalTransactions='"many"'), [("TotalTransactions", "type")]),
     "fraction": (body(Recency="-3.5"), [("Recency", "type")]),
     "beyond 64 bits": (body(Frequency=str(2**63)), [("Frequency", "type")]),
-    "below": (body(FraudRate="-0.5", Frequency="0"), [("FraudRate", "minimum"), ("Frequency", "minimum")]),
+    "below zero": (body(FraudRate="-0.5"), [("FraudRate", "minimum")]),
+    "below one": (body(Frequency="0"), [("Frequency", "minimum")]),
     "above": (body(FraudRate="1.5"), [("FraudRate", "maximum")]),
     **{
         f"spelt {text}": (body(Monetary=text), [("Monetary", "type")])
@@ -132,7 +133,8 @@ def test_a_model_survives_a_trip_through_its_table_of_terms(spark):
 
 def test_every_request_is_answered_or_rejected(spark, tmp_path):
     asked = utc("2024-01-01T09:00:00")
-    rows = [(1, None, asked, body(Recency="5")), (2, "bo", asked, body(Recency="-1", Monetary=None))]
+    invalid = body(Recency="-1", Monetary=None)
+    rows = [(1, None, asked, body(Recency="5")), (2, "bo", asked, invalid)]
     source = write_parquet(tmp_path / "requests.parquet", REQUEST_TYPES, [*rows, rows[0]])
     model_path, output = str(tmp_path / "model"), tmp_path / "out"
     with pytest.raises(ModelNotFoundError):
@@ -156,7 +158,7 @@ def test_every_request_is_answered_or_rejected(spark, tmp_path):
     }
     assert records("responses") == [response, response]
     (rejection,) = records("rejections")
-    assert rejection["request_body"] == rows[1][3]
+    assert rejection["request_body"] == invalid
     assert rejection["violations"] == [
         {"field": "Recency", "rule": "minimum"},
         {"field": "Monetary", "rule": "missing"},

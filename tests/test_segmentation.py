@@ -28,7 +28,8 @@ def labelled(spark, data_dir):
 
 def test_segments_are_as_tight_as_the_best_of_many_starts(labelled, points):
     clusters = labelled.loc[points.index, "cluster_no"].astype(int)
-    distances = brute_force.squared_distances(points.to_numpy(), points.groupby(clusters).mean().values)
+    means = points.groupby(clusters).mean().to_numpy()
+    distances = brute_force.squared_distances(points.to_numpy(), means)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.99
     cost = distances[np.arange(len(points)), clusters].sum()
     assert cost <= 1.02 * brute_force.best_kmeans_cost(points.to_numpy(), 3)

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from riskmill.jobs.ingest import ingest_files, ingest_lines
+from riskmill.operators.preprocessing import SignedLog
 from riskmill.schema import EXPORT_LINE_TYPES, TRANSACTION_TYPES, MissingColumnsError
 from riskmill.sources import export_lines, files, scratch
 from riskmill.sources.csv_files import read_csv
@@ -15,7 +16,7 @@ from tests.support.rows import NAN, frame, payment, transactions
 
 
 def test_transactions_survive_a_trip_through_csv(spark, tmp_path):
-    texts = [" padded ", 'a,"b"', "back\\slash\\", "two\nlines", "#tag", "\U0001f381", "x" * 5000, ""]
+    texts = [" pad ", 'a,"b"', "back\\slash\\", "two\nlines", "#tag", "\U0001f381", "x" * 5000, ""]
     payments = [payment(text, 0.1 + 0.2, product_category=text) for text in texts]
     payments += [payment(None, NAN, None), payment("NULL", -1e-300, txn_value=2**62 + 1)]
     path = str(tmp_path / "new" / "folder")
@@ -47,6 +48,16 @@ def test_output_may_not_replace_the_input(spark, tmp_path):
     files.require_apart(spark, f"{tmp_path}/data-raw", f"{tmp_path}/data")
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not earlier output"):
+            write_table(spark.range(1), str(path))
+        with pytest.raises(FileExistsError, match="not earlier output"):
+            SignedLog().write().overwrite().save(str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("broadcast_bytes", [scratch.BROADCAST_BYTES, 0], ids=["few", "many files"])
 def test_unreadable_lines_are_quarantined(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
@@ -66,7 +77,8 @@ def test_unreadable_lines_are_quarantined(spark, tmp_path, monkeypatch, broadcas
     rows = ingest_lines(frame(spark, EXPORT_LINE_TYPES, lines), str(tmp_path))
 
     accepted = rows.select("line_no", "customer_id", "amount", "batch_id")
-    assert_rows(accepted, [(2, ' a, "b" ', None, None), (4, None, 5, None), (8, long_name, 5, None)])
+    expected = [(2, ' a, "b" ', None, None), (4, None, 5, None), (8, long_name, 5, None)]
+    assert_rows(accepted, expected)
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [
         (1, 5, texts[4], "bad quoting"),
         (1, 6, texts[5], "bad quoting"),
@@ -87,7 +99,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_ingested_files_can_be_read_as_transactions(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("transaction_start_time,customer_id\n2024-01-05 10:00:00,ann\n")
+    export = "transaction_start_time,customer_id\n2024-01-05 10:00:00,ann\n"
+    (tmp_path / "in.csv").write_text(export)
     ingest_files(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
     found = read_transactions(spark, f"{tmp_path}/out/transactions", "parquet")
     assert_rows(found.select("line_no", "transaction_start_time"), [(2, datetime(2024, 1, 5, 10))])
@@ -101,7 +114,7 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark,
     (tmp_path / "changes-4").mkdir()
     (tmp_path / "changes-4" / "part-0.parquet").write_text("half-written")
 
-    assert table.versions() == [0, 1, 2, 3]
+    assert table.last_version() == 3
     assert (tmp_path / "snapshot-2").exists()
     assert rows_of(table.read()) == [(None, 3), ("a", 2), ("b", 1)]
     with pytest.raises(ValueError, match="past version 1"):

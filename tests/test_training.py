@@ -8,7 +8,7 @@ from riskmill.jobs import model_checks
 from riskmill.jobs.training import train_and_select, train_model
 from riskmill.operators.models import load_model
 from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet, feature_columns
-from riskmill.plans import training
+from riskmill.plans import evaluation, training
 from riskmill.schema import BEHAVIOUR_FEATURES, LABELLED_TYPES, MODEL_FEATURES
 from riskmill.sources.tables import read_table, table_path
 from tests.support.brute_force import ExactLogistic, pair_auc
@@ -85,7 +85,7 @@ def test_trees_learn_a_band_that_no_line_separates_and_reload_alike(spark, tmp_p
         for n, x in enumerate(draw.random(600))
         for label in [int(0.7 < x < 0.85 and n % 50 > 0)]
     ]
-    types = "customer_id string, x double, noise double, empty int, cluster_no int, is_high_risk int"
+    types = "customer_id string, x double, noise double, none int, cluster_no int, is_high_risk int"
     customers = frame(spark, types, rows)
 
     predictions = train_model(customers, trainer, str(tmp_path))
@@ -117,7 +117,7 @@ def test_training_without_labelled_rows_is_an_error(spark):
         TrainingSet.of(frame(spark, LABELLED_TYPES, [customer("ann", None)]), ["recency"])
 
 
-def test_the_best_model_is_reported_first_and_saved(spark, small_dir, tmp_path):
+def test_the_best_model_is_reported_first_saved_and_logged(spark, small_dir, tmp_path):
     comparison = train_and_select(
         spark,
         table_path(small_dir, "labelled_customers"),
@@ -130,11 +130,16 @@ def test_the_best_model_is_reported_first_and_saved(spark, small_dir, tmp_path):
     assert (comparison[["tp", "fp", "fn", "tn"]].sum(axis=1) == comparison["test_rows"]).all()
     (best,) = comparison[comparison["is_best"]].itertuples()
     written = _read_csv(tmp_path / "report" / "model_comparison")
-    assert written["roc_auc"].is_monotonic_decreasing and written["model_name"][0] == best.model_name
+    assert written["roc_auc"].is_monotonic_decreasing
+    assert written["model_name"][0] == best.model_name
     assert load_model(spark, f"{tmp_path}/model").version == f"{best.model_name}_v1"
     record = json.loads((tmp_path / "report" / "runs.json").read_text())
     assert len(record["class_balance"]) == 6 and set(record["runs"]) == set(written["model_name"])
 
+    logged = evaluation.model_comparison(spark, f"{tmp_path}/report").toPandas()
+    shown = ["model_name", "f1", "roc_auc"]
+    assert logged.sort_values("rank_no")[shown].values.tolist() == written[shown].values.tolist()
+
 
 def test_out_of_time_validation_tells_describing_from_foretelling(spark):
     # Three plain kinds of customer in both months, but the active and the lapsed swap places.
