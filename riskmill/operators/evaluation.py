@@ -86,14 +86,22 @@ def evaluate(scored: DataFrame, by: Sequence[str] = (), score: str = "probabilit
     cells = aggregate(extend(scored, cell=f"double({score})"), *by, "cell", **counts)
     cells = extend(cells, wins=f"{_PAIRS} / 2")
     for bits in _AUC_CELL_BITS:
-        wider = extend(cells, wider_cell=leading_bits("cell", bits))
-        cells = _merge_cells(wider, [*by, "wider_cell"], counts)
-        cells = cells.withColumnRenamed("wider_cell", "cell")
+        cells = _widen_cells(cells, by, bits, counts)
     totals = extend(_merge_cells(cells, by, counts), **_UNFLAGGED_COUNTS)
     auc = rounded(ratio("wins", _PAIRS), PLACES)
     return project(totals, *by, *_CLASS_COUNTS, *OUTCOMES, **_rounded_metrics(), roc_auc=auc)
 
 
+def _widen_cells(
+    cells: DataFrame, by: Sequence[str], bits: int, summed: Sequence[str]
+) -> DataFrame:
+    wider = extend(cells, wider_cell=leading_bits("cell", bits))
+    # A window and an aggregate share a shuffle on an integer key, but not on a double.
+    shuffled = extend(wider, slot="hash(wider_cell)").repartition(*by, "slot")
+    merged = _merge_cells(shuffled, [*by, "slot", "wider_cell"], summed)
+    return merged.withColumnRenamed("wider_cell", "cell")
+
+
 def _merge_cells(cells: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
     """Add up the cells of each key; their positives also win over lower cells' negatives."""
     placed = extend(cells, negatives_below=f"sum(negatives) {over(keys, 'cell')} - negatives")

@@ -8,7 +8,7 @@ from riskmill.functions.numbers import as_double, ratio, signed_log, total
 from riskmill.functions.sql import aggregate, array_of, extend, project, quoted
 from riskmill.functions.times import Moment, utc_date, utc_hour, whole_days
 from riskmill.operators.quantiles import exact_quantiles
-from riskmill.operators.rfm import RFM_TOTALS, before_each, with_recency, with_snapshot
+from riskmill.operators.rfm import RFM_TOTALS, as_of, before_each, snapshot_time, with_recency
 from riskmill.operators.stacking import text_values
 from riskmill.schema import BEHAVIOUR_FEATURES, CUSTOMER, FEATURE_INPUTS, MODEL_FEATURES, START_TIME
 from riskmill.sources.scratch import checkpointed, measured
@@ -81,8 +81,10 @@ def model_features(transactions: DataFrame, snapshot: Moment | None = None) -> D
     The customers are checkpointed, so the result is cheap to read many times.
     """
     customers = checkpointed(customer_aggregates(transactions))
-    dated = with_recency(with_snapshot(customers, transactions, snapshot))
-    return project(dated, CUSTOMER, *MODEL_FEATURES, "snapshot_time")
+    if snapshot is None:
+        anonymous = project(transactions.where(f"{CUSTOMER} IS NULL"), START_TIME)
+        snapshot = snapshot_time(anonymous.union(project(customers, "last_transaction")))
+    return project(as_of(customers, snapshot), CUSTOMER, *MODEL_FEATURES, "snapshot_time")
 
 
 def model_features_as_of(transactions: DataFrame, snapshots: Sequence[Moment]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Any, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -153,10 +154,9 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Ri
     return logistic_model(spark.read.schema(ddl(MODEL_TERM_TYPES)).parquet(path), version)
 
 
-def with_feature_vector(df: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
-    """Add the filled features as the vector that MLlib takes."""
-    filled = array_of(filled_number(name, value) for name, value in fill_values.items())
-    return df.withColumn(FEATURE_VECTOR, array_to_vector(F.expr(filled)))
+def with_feature_vector(df: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Add the given double expressions as the vector that MLlib takes."""
+    return df.withColumn(FEATURE_VECTOR, array_to_vector(F.expr(array_of(values))))
 
 
 @dataclass(eq=False)
@@ -171,7 +171,8 @@ class TreeModel(RiskModel):
         return list(self.fill_values)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predicted = self.ensemble.transform(with_feature_vector(dataset, self.fill_values))
+        filled = starmap(filled_number, self.fill_values.items())
+        predicted = self.ensemble.transform(with_feature_vector(dataset, filled))
         by_class = vector_to_array(F.col(ENSEMBLE_OUTPUTS["probabilityCol"]))
         # A forest that saw no high-risk customer has no entry for that class.
         scored = predicted.withColumn("probability", F.coalesce(F.get(by_class, 1), F.lit(0.0)))

@@ -141,12 +141,13 @@ class Rescale(Stage):
     centres: Mapping[str, float]
     spreads: Mapping[str, float]
 
+    def applied(self, column: str, value: str) -> str:
+        """An expression on the scale of ``column``."""
+        centre, spread = literal(self.centres.get(column)), literal(self.spreads.get(column))
+        return f"({value} - {centre}) / {spread}"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {}
-        for name in self.columns:
-            centre, spread = literal(self.centres.get(name)), literal(self.spreads.get(name))
-            scaled[name] = f"({as_double(quoted(name))} - {centre}) / {spread}"
-        return extend(dataset, **scaled)
+        return extend(dataset, **{c: self.applied(c, as_double(quoted(c))) for c in self.columns})
 
 
 def _standard_scale(values: DataFrame) -> DataFrame:

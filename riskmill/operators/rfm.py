@@ -5,11 +5,21 @@ arrives as one row per task.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import total
-from riskmill.functions.sql import aggregate, array_of, extend, literal, project, struct_of
+from riskmill.functions.sql import (
+    EPOCH,
+    aggregate,
+    array_of,
+    extend,
+    literal,
+    project,
+    quoted,
+    struct_of,
+)
 from riskmill.functions.times import Moment, day_later, utc_date, utc_instant, whole_days
 from riskmill.schema import CUSTOMER, RFM_FEATURES, START_TIME
 from riskmill.sources.scratch import checkpointed
@@ -42,22 +52,20 @@ def rfm_totals(transactions: DataFrame) -> DataFrame:
 def rfm_from_totals(totals: DataFrame, snapshot: Moment | None = None) -> DataFrame:
     """Add ``snapshot_time`` and ``recency`` to stored totals and drop the null customer."""
     customers = totals.where(f"{CUSTOMER} IS NOT NULL")
-    return with_recency(_dated(customers, totals, snapshot))
+    return as_of(customers, snapshot or snapshot_time(totals, "last_transaction"))
 
 
-def with_snapshot(
-    customers: DataFrame, transactions: DataFrame, snapshot: Moment | None = None
-) -> DataFrame:
-    """Add ``snapshot_time`` to the customers that were aggregated from ``transactions``."""
-    anonymous = project(transactions.where(f"{CUSTOMER} IS NULL"), last_transaction=START_TIME)
-    return _dated(customers, project(customers, "last_transaction").union(anonymous), snapshot)
+def snapshot_time(activity: DataFrame, column: str = START_TIME) -> datetime | None:
+    """24 hours after the latest time in ``column``, or None if there is none."""
+    latest = aggregate(activity, micros=f"unix_micros({day_later(f'max({quoted(column)})')})")
+    ((micros,),) = latest.collect()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
-def _dated(customers: DataFrame, activity: DataFrame, snapshot: Moment | None) -> DataFrame:
-    if snapshot is not None:
-        return extend(customers, snapshot_time=literal(utc_instant(snapshot)))
-    latest = aggregate(activity, snapshot_time=day_later("max(last_transaction)"))
-    return customers.withColumn("snapshot_time", latest.scalar())
+def as_of(customers: DataFrame, snapshot: Moment | None) -> DataFrame:
+    """Add the ``snapshot_time`` and the ``recency`` at that moment."""
+    instant = literal(snapshot and utc_instant(snapshot))
+    return with_recency(extend(customers, snapshot_time=f"CAST({instant} AS TIMESTAMP_LTZ)"))
 
 
 def with_recency(customers: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskmill.functions.numbers import as_double
-from riskmill.functions.sql import aggregate, array_of, literal, project, quoted, struct_of
+from riskmill.functions.numbers import as_double, total
+from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted, struct_of
 from riskmill.operators.distributions import FENCES, box_summary
 from riskmill.operators.quantiles import QUARTILES
 from riskmill.parallel import few_partitions
@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 2000
 COLUMN_SKETCH_BITS = 15
 CUSTOMER_SKETCH_BITS = 14
 
+_SKETCH_MERGERS = 128
+
 
 def approx_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """An ``estimate`` per column and ``percent``: a value that occurs, within 0.05% in rank."""
@@ -46,19 +48,24 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's ``value_count`` and ``distinct_estimate``.
 
     A theta sketch keeps the smallest hashes, so the estimate depends on the set of values alone,
-    not on their order, repeats or partitioning.
+    not on their order, repeats or partitioning. The sketches are large, so they are merged in two
+    steps and no task receives them all.
     """
-    estimates = (
-        struct_of(
-            column_name=literal(name),
-            value_count=f"count({quoted(name)})",
-            distinct_estimate=(
-                f"theta_sketch_estimate(theta_sketch_agg({quoted(name)}, {COLUMN_SKETCH_BITS}))"
-            ),
+    partial, merged = {}, []
+    for i, name in enumerate(columns):
+        partial[f"count_{i}"] = f"count({quoted(name)})"
+        partial[f"sketch_{i}"] = f"theta_sketch_agg({quoted(name)}, {COLUMN_SKETCH_BITS})"
+        union = f"theta_union_agg(sketch_{i}, {COLUMN_SKETCH_BITS})"
+        merged.append(
+            struct_of(
+                column_name=literal(name),
+                value_count=total(f"count_{i}"),
+                distinct_estimate=f"theta_sketch_estimate({union})",
+            )
         )
-        for name in columns
-    )
-    return aggregate(few_partitions(df), rows=array_of(estimates)).selectExpr("inline(rows)")
+    rows = extend(few_partitions(df), merger=f"spark_partition_id() % {_SKETCH_MERGERS}")
+    sketches = aggregate(rows, "merger", **partial)
+    return aggregate(sketches, rows=array_of(merged)).selectExpr("inline(rows)")
 
 
 def approx_customer_features(transactions: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def approx_customer_features(transactions: DataFrame) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg({column}, {CUSTOMER_SKETCH_BITS}))"
 
     return aggregate(
-        transactions.where(f"{CUSTOMER} IS NOT NULL"),
+        few_partitions(transactions.where(f"{CUSTOMER} IS NOT NULL")),
         CUSTOMER,
         total_transactions="count(transaction_id)",
         amount_count="count(amount)",

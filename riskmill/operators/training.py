@@ -1,7 +1,7 @@
 """Fitting the three kinds of classifier with MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
@@ -19,7 +19,7 @@ from riskmill.operators.models import (
     intercept_term,
     with_feature_vector,
 )
-from riskmill.operators.preprocessing import FillNumbers, MedianImputer, Scaler
+from riskmill.operators.preprocessing import MedianImputer, Scaler, filled_number
 from riskmill.operators.splitting import (
     SEED,
     balanced_weight,
@@ -34,7 +34,7 @@ from riskmill.sources.scratch import checkpointed
 # The segment gives the label away; the others identify a row or its side of a split.
 NEVER_FEATURES = (CUSTOMER, SEGMENT, LABEL, "split", "fold_no")
 
-MAX_ROWS_PER_TASK = 500_000
+MAX_TASK_ROWS = 500_000
 
 _COLUMNS = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "weightCol": "weight"}
 
@@ -69,17 +69,21 @@ class TrainingSet:
         """The same rows with fewer features."""
         return replace(self, medians={c: m for c, m in self.medians.items() if c not in features})
 
-    def vectors(self, rows: DataFrame, weight: str, min_rows_per_task: int) -> DataFrame:
-        """``rows`` as MLlib's input, checkpointed in an order that their ids fix.
+    def filled_features(self) -> dict[str, str]:
+        """Each feature with its median in the gaps."""
+        return {name: filled_number(name, median) for name, median in self.medians.items()}
 
-        A fit is hundreds of short jobs, so small tasks cost more than they gain. The fixed order
-        makes the seeded sampling of the tree learners repeatable.
+    def vectors(self, values: Iterable[str], weight: str, min_task_rows: int) -> DataFrame:
+        """The rows as MLlib's input, checkpointed in an order that their ids fix.
+
+        A fit is hundreds of short jobs, so tasks under ``min_task_rows`` cost more than they gain.
+        The fixed order makes the seeded sampling of the tree learners repeatable.
         """
         count = sum(self.class_counts.values())
-        useful = min(math.ceil(count / min_rows_per_task), cluster_width(rows.sparkSession))
-        tasks = max(useful, math.ceil(count / MAX_ROWS_PER_TASK))
-        ordered = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
-        assembled = with_feature_vector(ordered, self.medians)
+        useful = min(math.ceil(count / min_task_rows), cluster_width(self.rows.sparkSession))
+        tasks = max(useful, math.ceil(count / MAX_TASK_ROWS))
+        ordered = self.rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
+        assembled = with_feature_vector(ordered, values)
         return checkpointed(project(assembled, FEATURE_VECTOR, LABEL, weight=weight))
 
 
@@ -113,9 +117,8 @@ class Logistic:
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         medians, counts = training.medians, training.class_counts
-        features = list(medians)
-        filled = FillNumbers(features, medians).transform(training.rows)
-        scale = Scaler(features).fit(filled)
+        features, filled = list(medians), training.filled_features()
+        scale = Scaler(features).fit(project(training.rows, **filled))
         # MLlib averages the loss over the total weight, which here is the number of rows.
         learner = LogisticRegression(
             **_COLUMNS,
@@ -125,7 +128,8 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        vectors = training.vectors(scale.transform(filled), balanced_weight(counts), 100_000)
+        scaled = (scale.applied(name, value) for name, value in filled.items())
+        vectors = training.vectors(scaled, balanced_weight(counts), min_task_rows=100_000)
         fitted = learner.fit(vectors)
         terms = [
             Term(name, medians[name], scale.centres[name], scale.spreads[name], weight)
@@ -155,7 +159,8 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        vectors = training.vectors(training.rows, balanced_weight(training.class_counts), 4_000)
+        weight = balanced_weight(training.class_counts)
+        vectors = training.vectors(training.filled_features().values(), weight, min_task_rows=4000)
         # The copy has no training summary, which would otherwise travel with every scoring task.
         return TreeModel(first_version(self), training.medians, learner.fit(vectors).copy())
 
@@ -182,7 +187,8 @@ class Boosted:
         )
         counts = training.class_counts
         weight = ratio_weight(counts) if counts[0] else "1D"
-        ensemble = learner.fit(training.vectors(training.rows, weight, 30_000))
+        vectors = training.vectors(training.filled_features().values(), weight, min_task_rows=8000)
+        ensemble = learner.fit(vectors)
         for parameter, column in ENSEMBLE_OUTPUTS.items():
             ensemble.set(ensemble.getParam(parameter), column)
         return TreeModel(first_version(self), training.medians, ensemble)

@@ -74,7 +74,7 @@ def train_without_rfm(
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-sample probability for every labelled customer, from five folds."""
     metrics_path = scratch_path(spark, "fold-metrics")
-    return model_checks.cross_validate(_labelled(spark, data_dir), metrics_path)
+    return model_checks.cross_validate(_labelled(spark, data_dir), Logistic(), metrics_path)
 
 
 def out_of_time_validation(

@@ -56,6 +56,7 @@ def test_a_heavy_customer_is_kept_out_of_the_gathering_shuffle(session, small_di
 def test_the_area_under_the_curve_takes_one_scan_and_no_single_partition(session, small_dir):
     plan = _plan(evaluation.roc_auc(session, small_dir))
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
+    assert _shuffles(plan) == 4
 
 
 @pytest.mark.parametrize("query", [scoring.request_features, scoring.score_reasons])

@@ -67,7 +67,8 @@ def test_the_reduced_model_knows_nothing_of_the_excluded_columns(labelled, small
 
 
 def test_each_fold_is_predicted_from_the_others(labelled, small_dir, tmp_path):
-    rows = _with_features(model_checks.cross_validate(labelled, str(tmp_path)), small_dir)
+    predictions = model_checks.cross_validate(labelled, Logistic(), str(tmp_path))
+    rows = _with_features(predictions, small_dir)
     metrics = _read_csv(tmp_path).set_index("fold")["roc_auc"]
     for fold, held_out in rows.groupby("fold_no"):
         exact = ExactLogistic(rows[rows["fold_no"] != fold], MODEL_FEATURES)
