@@ -6,7 +6,10 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Date, T or a space, clock time, optional fraction, optional zone.
-ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+ISO_TIME = (
+    r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+)
 
 Moment = str | date | datetime
 
@@ -22,9 +25,19 @@ def utc_instant(moment: Moment) -> datetime:
 
 def parse_time(text: str) -> str:
     """ISO text as a timestamp, UTC unless it names an offset; anything else is null."""
-    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
-    zoned = f"IF({has_zone}, {text}, concat({text}, 'Z'))"
-    return f"IF({text} RLIKE r'{ISO_TIME}', try_cast({zoned} AS TIMESTAMP_LTZ), NULL)"
+
+    def in_utc(clock_reading: str) -> str:
+        return f"try_cast(concat({clock_reading}, 'Z') AS TIMESTAMP_LTZ)"
+
+    # The offset is subtracted here because Spark's own parser stops at 18 hours.
+    sign, local = f"substr({text}, -6, 1)", in_utc(f"left({text}, length({text}) - 6)")
+    minutes = f"int(substr({text}, -5, 2)) * 60 + int(substr({text}, -2))"
+    offset = f"IF({sign} = '+', 1, -1) * ({minutes}) * {MICROS_PER_HOUR // 60}L"
+    return f"""IF({text} RLIKE r'{ISO_TIME}', CASE
+        WHEN endswith({text}, 'Z') THEN try_cast({text} AS TIMESTAMP_LTZ)
+        WHEN {sign} IN ('+', '-') THEN timestamp_micros(unix_micros({local}) - {offset})
+        ELSE {in_utc(text)}
+    END, NULL)"""
 
 
 def _floor_div(micros: str, unit: int) -> str:

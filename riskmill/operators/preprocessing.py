@@ -26,8 +26,6 @@ from riskmill.sources.tables import clean_transactions
 # Every encoded row has an entry per category, so more than this is a mistake in the column list.
 MAX_CATEGORIES = 100_000
 
-_FIRST_LOOK_ROWS = 1000
-
 
 @dataclass(eq=False)
 class TimeFeatures(Stage):
@@ -83,16 +81,17 @@ class ConstantColumnFinder(Learner):
 
     def _fit(self, dataset: DataFrame) -> DropColumns:
         columns = [name for name in dataset.columns if name not in self.keep]
-        # Two values anywhere prove that a column varies. Most show them in the first rows, and only
-        # the others have to be read to the end.
-        suspects = _constant_among(dataset.limit(_FIRST_LOOK_ROWS), columns)
-        return DropColumns(_constant_among(dataset, suspects))
+        # Different hashes prove that a column varies, and their extremes are far cheaper to track
+        # than those of text. Only the remaining columns are compared by value.
+        suspects = _constant_among(dataset, columns, "IF({0} IS NULL, NULL, xxhash64({0}))")
+        return DropColumns(_constant_among(dataset, suspects, "{0}"))
 
 
-def _constant_among(df: DataFrame, columns: Sequence[str]) -> list[str]:
+def _constant_among(df: DataFrame, columns: Sequence[str], compared_as: str) -> list[str]:
     if not columns:
         return []
-    tests = {name: f"min({quoted(name)}) <=> max({quoted(name)})" for name in columns}
+    values = {name: compared_as.format(quoted(name)) for name in columns}
+    tests = {name: f"min({value}) <=> max({value})" for name, value in values.items()}
     (is_constant,) = aggregate(df, **tests).collect()
     return [name for name in columns if is_constant[name]]
 

@@ -4,6 +4,7 @@ All three follow from totals that tasks combine before the shuffle, so a custome
 arrives as one row per task.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -24,6 +25,8 @@ from riskmill.functions.times import Moment, day_later, utc_date, utc_instant, w
 from riskmill.schema import CUSTOMER, RFM_FEATURES, START_TIME
 from riskmill.sources.scratch import checkpointed
 
+logger = logging.getLogger(__name__)
+
 RFM_TOTALS = {
     "last_transaction": f"max({START_TIME})",
     "frequency": "count(1)",
@@ -64,6 +67,7 @@ def snapshot_time(activity: DataFrame, column: str = START_TIME) -> datetime | N
 
 def as_of(customers: DataFrame, snapshot: Moment | None) -> DataFrame:
     """Add the ``snapshot_time`` and the ``recency`` at that moment."""
+    logger.info("Snapshot date: %s", snapshot)
     instant = literal(snapshot and utc_instant(snapshot))
     return with_recency(extend(customers, snapshot_time=f"CAST({instant} AS TIMESTAMP_LTZ)"))
 

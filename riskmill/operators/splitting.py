@@ -22,6 +22,7 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SEED = 42
 
+# At most 2 * 4,096 bucket sizes are collected, and a ranked bucket has 1/4,096 of a class.
 _BUCKET_BITS = 12
 
 ClassCounts = Mapping[int, int]

@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import as_double, is_finite
-from riskmill.functions.sql import array_of, extend, extend_once, literal, project, struct_of
+from riskmill.functions.sql import array_of, extend, extend_once, literal, struct_of
 from riskmill.parallel import on_all_cores
 from riskmill.schema import camel_case
+from riskmill.sources.json_bodies import PARSED_COLUMNS, parse_bodies
 
 
 class FieldRule(NamedTuple):
@@ -59,9 +60,8 @@ FIELD_RULES = (
 
 IS_VALID = "size(violations) = 0"
 
-# A number as JSON spells it.
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# From here on a double drops digits of a whole number.
+_EXACT_LIMIT = literal(2.0**53)
 
 
 def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFrame:
@@ -71,21 +71,13 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
     or 'maximum'. A body that is no strict JSON object has the one violation 'malformed'. Strings
     that spell a number count as that number, and a default covers an absent key but not a null.
     """
-    # One match over all fields together spares most bodies the 25 separate ones.
-    all_spelled = rf"array_join(field_texts, ',') RLIKE r'^{_NUMBER}(?:,{_NUMBER})*+\z'"
-    spelled_only = rf"transform(field_texts, text -> IF(text RLIKE r'^{_NUMBER}\z', text, NULL))"
-    parsed = extend(
-        _with_field_texts(on_all_cores(requests), body),
-        field_numbers=f"try_cast(IF({all_spelled}, field_texts, {spelled_only}) AS ARRAY<DOUBLE>)",
-    )
-
+    parsed = parse_bodies(on_all_cores(requests), body, [rule.key for rule in FIELD_RULES])
     features = {}
     for i, rule in enumerate(FIELD_RULES):
         value = f"field_numbers[{i}]"
         if rule.kind == "bigint":
-            # Beyond 2 ** 53 a double drops digits that the text still has.
-            exact = f"try_cast(IF(abs({value}) < 9e15, NULL, field_texts[{i}]) AS BIGINT)"
-            value = f"coalesce({exact}, try_cast({value} AS BIGINT))"
+            digits = f"IF(abs({value}) < {_EXACT_LIMIT}, NULL, field_texts[{i}])"
+            value = f"coalesce(try_cast({digits} AS BIGINT), try_cast({value} AS BIGINT))"
         features[rule.column] = value
 
     found = _violations(
@@ -95,7 +87,7 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
     malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
     typed = apply_defaults(extend(parsed, **features))
     checked = extend_once(typed, "violations", f"IF(field_texts IS NULL, {malformed}, {found})")
-    return checked.drop("field_texts", "field_numbers", "body_keys")
+    return checked.drop(*PARSED_COLUMNS)
 
 
 def validate_features(df: DataFrame) -> DataFrame:
@@ -135,26 +127,6 @@ def violation_rows(validated: DataFrame, *kept: str) -> DataFrame:
     return validated.selectExpr(*kept, "inline(violations)")
 
 
-def _with_field_texts(requests: DataFrame, body: str) -> DataFrame:
-    """Add the ``field_texts`` in rule order, null if the body is malformed, and ``body_keys``."""
-    # from_json ignores whatever follows the first value. So the body is parsed as the first of two
-    # list items, the second holding its hash, which is reached only if the body is one whole value.
-    item = ", ".join(f"{rule.key}: STRING" for rule in FIELD_RULES)
-    sealed = f"""concat('[', {body}, ',{{"seal":"', xxhash64({body}), '"}}]')"""
-    items = f"from_json({sealed}, 'ARRAY<STRUCT<{item}, seal: STRING>>', {_STRICT_JSON})"
-    is_whole = f"array_size(items) = 2 AND get(items, 1).seal = string(xxhash64({body}))"
-    is_object = rf"{body} RLIKE r'^[ \t\r\n]*+\{{'"
-    texts = array_of(f"items[0].{rule.key}" for rule in FIELD_RULES)
-    # The keys only tell a null from an absent field, so most bodies need no second reading.
-    keys = f"IF(contains({body}, 'null'), json_object_keys({body}), NULL)"
-    return project(
-        extend_once(requests, "items", items),
-        *requests.columns,
-        field_texts=f"IF({is_whole} AND {is_object}, {texts}, NULL)",
-        body_keys=f"coalesce({keys}, array())",
-    )
-
-
 def _violations(is_absent: str, fits_64_bits: str) -> str:
     """The violations of ``field_numbers``. The conditions may use the ``rule`` and its index ``i``.
 
@@ -186,7 +158,8 @@ def _violations(is_absent: str, fits_64_bits: str) -> str:
 
 
 def _is_in_order(rule: FieldRule, x: str) -> str:
-    tests = [f"{x} = rint({x}) AND abs({x}) < 9e15" if rule.kind == "bigint" else is_finite(x)]
+    is_whole = f"{x} = rint({x}) AND abs({x}) < {_EXACT_LIMIT}"
+    tests = [is_whole if rule.kind == "bigint" else is_finite(x)]
     if rule.minimum is not None:
         tests.append(f"{x} >= {rule.minimum}")
     if rule.maximum is not None:

@@ -10,7 +10,7 @@ from riskmill.functions.numbers import is_finite, total
 from riskmill.functions.sql import aggregate, array_of, extend, extend_once, literal, over, project
 from riskmill.functions.times import parse_time
 from riskmill.schema import RECEIVED_AT, START_TIME, TRANSACTION_TYPES
-from riskmill.sources.scratch import measured, staged
+from riskmill.sources.scratch import checkpointed, measured
 
 EXPORT_TYPES = {name: kind for name, kind in TRANSACTION_TYPES.items() if name != RECEIVED_AT}
 
@@ -44,7 +44,7 @@ def located_lines(text: DataFrame) -> DataFrame:
 def numbered_lines(located: DataFrame) -> DataFrame:
     """Number ``located_lines`` within their files: a split's lines follow all earlier splits'."""
     # Stored because row ids hold only for one particular reading of the files.
-    lines = staged(extend(located, row_id="monotonically_increasing_id()"))
+    lines = checkpointed(extend(located, row_id="monotonically_increasing_id()"))
     keys = ["file_id", "split_start"]
     splits = aggregate(lines, *keys, last_id="max(row_id)", size="count(1)")
     lines_so_far = f"sum(size) {over(['file_id'], 'split_start')}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import extend, over
 from riskmill.sources import files
+from riskmill.sources.tables import write_table
 
 _VERSION = "table_version"
 _PART_NAME = re.compile(r"/(changes|snapshot)-(\d+)$")
@@ -53,7 +54,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         versioned = extend(rows, **{_VERSION: f"{version}L"})
-        versioned.write.parquet(f"{self.path}/{kind}-{version}", mode="overwrite")
+        write_table(versioned, f"{self.path}/{kind}-{version}", "parquet")
 
     def _current_parts(self) -> dict[int, str]:
         """The last finished snapshot and the finished changes after it, by version."""

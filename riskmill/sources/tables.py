@@ -28,7 +28,8 @@ WRITE_OPTIONS = {
         "timestampFormat": DIALECT["timestampFormat"],
         "timeZone": "UTC",
     },
-    "parquet": {},
+    # Resuming jobs know a finished folder by its marker, whatever the cluster's default.
+    "parquet": {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
 }
 
 
@@ -114,7 +115,12 @@ def _read(
         raise ValueError(f"the format must be csv or parquet, not {file_format!r}")
     rows = with_declared_names(spark.read.parquet(path), types)
     schema.require_columns(rows.columns, required, path)
-    return rows
+    casts = {
+        name: f"CAST({name} AS {types[name]})"
+        for name, kind in rows.dtypes
+        if types.get(name, kind) != kind and name not in (schema.START_TIME, schema.RECEIVED_AT)
+    }
+    return extend(blanks_as_null(rows), **casts) if casts else rows
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "csv") -> None:

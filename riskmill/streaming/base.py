@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from riskmill.schema import ddl
 from riskmill.sources import files
 from riskmill.sources.keyed_table import KeyedTable
+from riskmill.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -102,4 +103,4 @@ class AppendingStreamJob(StreamJob):
 
     def _append(self, outputs: Mapping[str, DataFrame], batch_no: int) -> None:
         for name, rows in outputs.items():
-            rows.write.parquet(f"{self.output_dir}/{name}/batch_no={batch_no}", mode="overwrite")
+            write_table(rows, f"{self.output_dir}/{name}/batch_no={batch_no}", "parquet")

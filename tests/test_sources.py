@@ -1,18 +1,24 @@
 """The CSV text in these tests, damaged lines included, is made up."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from riskmill.jobs.ingest import ingest_files, ingest_lines
 from riskmill.operators.preprocessing import SignedLog
-from riskmill.schema import EXPORT_LINE_TYPES, TRANSACTION_TYPES, MissingColumnsError
+from riskmill.schema import (
+    EXPORT_LINE_TYPES,
+    LABELLED_TYPES,
+    TRANSACTION_TYPES,
+    MissingColumnsError,
+)
 from riskmill.sources import export_lines, files, scratch
 from riskmill.sources.csv_files import read_csv
 from riskmill.sources.keyed_table import KeyedTable
 from riskmill.sources.tables import read_labelled_dataset, read_transactions, write_table
 from tests.support.compare import assert_rows, assert_same, rows_of
-from tests.support.rows import NAN, frame, payment, transactions
+from tests.support.rows import NAN, frame, payment, transactions, write_parquet
 
 
 def test_transactions_survive_a_trip_through_csv(spark, tmp_path):
@@ -35,6 +41,14 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_rows(found, [("ann", 1.5, 3, None), ("bo", None, None, None), ("cy", -2, 7, "t1")])
 
 
+def test_parquet_columns_take_the_declared_names_and_types(spark, tmp_path):
+    types = {"CustomerId": "bigint", "Recency": "double", "is_high_risk": "bigint"}
+    path = write_parquet(tmp_path / "dataset.parquet", types, [(7, 3.0, 1), (8, NAN, 0)])
+    found = read_labelled_dataset(spark, path, "parquet")
+    assert dict(found.dtypes).items() <= LABELLED_TYPES.items()
+    assert_rows(found, [("7", 3, 1), ("8", None, 0)])
+
+
 def test_a_file_without_a_needed_column_is_named(spark, tmp_path):
     (tmp_path / "good.csv").write_text("customer_id,is_high_risk\nann,1\n")
     (tmp_path / "unlabelled.csv").write_text("customer_id,recency\nbo,3\n")
@@ -123,3 +137,12 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark,
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
