@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in ``customers``."""
 
-from riskmill.plans.shared_sql import TRANSACTIONS, days_between, long_form, statistics
+from riskmill.plans.shared_sql import TRANSACTIONS, days_between, long_form, padded, statistics
 from riskmill.schema import RFM_FEATURES
 
 _LAST = "max(transaction_start_time)"
@@ -92,4 +92,5 @@ WHERE customer_id IS NOT NULL GROUP BY moment, customer_id"""
 
 RFM_SUMMARY = f"""
 WITH rfm AS ({CUSTOMER_RFM})
-SELECT name AS measure, {statistics(2)} FROM ({long_form("rfm", RFM_FEATURES)}) GROUP BY name"""
+SELECT name AS measure, {statistics(2)}
+FROM ({long_form(padded("rfm"), RFM_FEATURES)}) GROUP BY name"""

@@ -11,6 +11,7 @@ from riskmill.plans.shared_sql import (
     half_even,
     long_form,
     number,
+    padded,
     statistics,
 )
 from riskmill.schema import (
@@ -24,7 +25,7 @@ from riskmill.schema import (
 )
 
 _NUMBERS = ("country_code", "amount", "txn_value", "pricing_strategy", "fraud_result")
-_MONEY = f"({long_form('raw_transactions', MONEY_COLUMNS)})"
+_MONEY = f"({long_form(padded('raw_transactions'), MONEY_COLUMNS)})"
 
 
 def _overview_row(position: int, name: str) -> str:
@@ -148,7 +149,7 @@ FROM ({_histograms(long_form("t", ("transaction_count", "total_amount")), 50)})"
 CUSTOMER_BEHAVIOR_SUMMARY = f"""
 WITH t AS ({CUSTOMER_BEHAVIOR})
 SELECT name AS measure, {statistics(2)}
-FROM ({long_form("t", ("transaction_count", "total_amount", "avg_amount", "tenure_days"))})
+FROM ({long_form(padded("t"), ("transaction_count", "total_amount", "avg_amount", "tenure_days"))})
 GROUP BY name"""
 
 _CATEGORIES = " UNION ALL ".join(
@@ -169,7 +170,7 @@ def _correlations(table: str, pairs: Iterable[tuple[str, str]]) -> str:
         {half_even(number("corr(x, y)"), 2)} AS correlation
     FROM (
         SELECT p.a, p.b, {number("p.x")} AS x, {number("p.y")} AS y
-        FROM (SELECT unnest([{points}]) AS p FROM {table}))
+        FROM (SELECT unnest([{points}]) AS p FROM {padded(table)}))
     GROUP BY a, b"""
 
 
@@ -200,6 +201,7 @@ FROM (
     FROM {UNPARSED_TRANSACTIONS} WHERE product_category IS NOT NULL GROUP BY product_category)"""
 
 FEATURE_PROFILE_BY_LABEL = f"""
+WITH t AS (FROM labelled_customers UNION ALL BY NAME SELECT unnest([0, 1]) AS is_high_risk)
 SELECT name AS feature, is_high_risk, {statistics(None)}
-FROM ({long_form("labelled_customers", MODEL_FEATURES, "is_high_risk,")})
+FROM ({long_form("t", MODEL_FEATURES, "is_high_risk,")})
 WHERE is_high_risk IN (0, 1) GROUP BY name, is_high_risk"""

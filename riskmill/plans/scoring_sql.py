@@ -133,10 +133,12 @@ bins AS (
     FROM (
         SELECT name, x, 'baseline' AS side FROM customer_values
         UNION ALL SELECT name, x, 'request' FROM accepted
+        UNION ALL SELECT name, NULL, NULL FROM {_RULES}
     ) LEFT JOIN edges USING (name) GROUP BY name, bin),
 shares AS (
-    SELECT *, greatest(in_baseline / sum(in_baseline) OVER (PARTITION BY name), 0.0001) AS b,
-        greatest(in_requests / sum(in_requests) OVER (PARTITION BY name), 0.0001) AS r
+    SELECT *,
+        greatest(in_baseline / nullif(sum(in_baseline) OVER (PARTITION BY name), 0), 0.0001) AS b,
+        greatest(in_requests / nullif(sum(in_requests) OVER (PARTITION BY name), 0), 0.0001) AS r
     FROM bins)
 SELECT name AS feature, sum(in_baseline)::BIGINT AS baseline_count,
     sum(in_requests)::BIGINT AS request_count,
@@ -153,9 +155,11 @@ WITH {_CUSTOMER_VALUES},
 scores AS (
     FROM {_scored("customer_values", "customer_id")} JOIN labelled_customers USING (customer_id)
     WHERE is_high_risk IN (0, 1))
-SELECT model_version, positives + negatives AS customer_count, accuracy, "precision", recall, f1,
-    roc_auc
-FROM {metrics_of("scores", "model_version", "z")}"""
+SELECT model_version, coalesce(positives + negatives, 0) AS customer_count,
+    coalesce(accuracy, 0) AS accuracy, coalesce("precision", 0) AS "precision",
+    coalesce(recall, 0) AS recall, coalesce(f1, 0) AS f1, roc_auc
+FROM (SELECT DISTINCT model_version FROM model_terms)
+LEFT JOIN {metrics_of("scores", "model_version", "z")} USING (model_version)"""
 
 CUSTOMER_SCORES_FROM_TRANSACTIONS = f"""
 WITH customers AS ({CUSTOMER_MODEL_FEATURES}),

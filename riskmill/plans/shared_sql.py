@@ -37,6 +37,11 @@ def long_form(source: str, columns: Iterable[str], kept: str = "") -> str:
     )
 
 
+def padded(source: str) -> str:
+    """A table with one more row, of nulls, so that even an empty one is described."""
+    return f"(FROM {source} UNION ALL BY NAME SELECT NULL AS padding)"
+
+
 def statistics(places: int | None) -> str:
     """The descriptive statistics of ``x``."""
     measures = {

@@ -9,7 +9,8 @@ FROM labelled_customers WHERE is_high_risk IN (0, 1)"""
 
 LABEL_DISTRIBUTION = """
 WITH classes AS (
-    SELECT is_high_risk, count(customer_id) AS m, (sum(m) OVER ())::BIGINT AS n, (n + 4) // 5 AS t
+    SELECT is_high_risk, count(customer_id) AS m, nullif(sum(m) OVER (), 0)::BIGINT AS n,
+        (n + 4) // 5 AS t
     FROM (VALUES (0), (1)) c(is_high_risk) LEFT JOIN labelled_customers USING (is_high_risk)
     GROUP BY is_high_risk),
 quotas AS (

@@ -121,3 +121,11 @@ def write_awkward_tables(folder: Path) -> str:
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", TABLE_TYPES[name], rows)
     return str(folder)
+
+
+def write_empty_tables(folder: Path) -> str:
+    """Write the saved models, and the other six tables without rows, into ``folder``."""
+    for name, types in TABLE_TYPES.items():
+        rows = _terms(random.Random(7)) if name == "model_terms" else []
+        write_parquet(folder / f"{name}.parquet", types, rows)
+    return str(folder)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from riskmill.cli import named_queries
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import write_awkward_tables, write_empty_tables
 from tests.support.compare import assert_same, duckdb_result
 
 QUERIES = named_queries()
@@ -25,7 +25,11 @@ DEFINED = [name for name in QUERIES if _definition(name)]
 
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
-    return {"realistic": data_dir, "awkward": write_awkward_tables(tmp_path_factory.mktemp("data"))}
+    return {
+        "realistic": data_dir,
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +48,7 @@ def outcomes(spark, folders, request):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["realistic", "awkward"])
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 def test_query_matches_its_definition(outcomes, folders, name, tables):
     rows, plan = outcomes[name, tables].result()
     assert_same(rows, duckdb_result(_definition(name), folders[tables]))
