@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,14 @@ _PLANS = (
 )
 
 
+class Command(NamedTuple):
+    """A job, the names of the arguments that it takes, and its line in the help."""
+
+    job: Callable
+    arguments: str
+    summary: str
+
+
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of ``riskmill.plans`` that takes a session and a data folder."""
     return {
@@ -131,49 +140,82 @@ _ARGUMENTS = {
 }
 
 _STREAM = "source_path output_dir --interval --max-files-per-batch"
-_REQUEST_STREAM = f"{_STREAM} model_path --model-version --source-format"
+_RECORD_STREAM = f"{_STREAM} --source-format"
+_REQUEST_STREAM = f"{_RECORD_STREAM} model_path --model-version"
 _CONVERSION = "input_path output_path --input-format --output-format"
 
 COMMANDS = {
-    "ingest": (ingest_files, "input_path output_dir"),
-    "profile": (write_profile_report, "input_path report_dir --input-format"),
-    "features": (build_customer_features, _CONVERSION),
-    "deliver": (_deliver, "input_path table_dir delivered_on --input-format"),
-    "label": (build_labelled_dataset, f"{_CONVERSION} --snapshot --segments --seed"),
-    "train": (
+    "ingest": Command(
+        ingest_files,
+        "input_path output_dir",
+        "read CSV exports into typed Parquet and quarantine unreadable lines",
+    ),
+    "profile": Command(
+        write_profile_report,
+        "input_path report_dir --input-format",
+        "write the exploratory report on transactions",
+    ),
+    "features": Command(
+        build_customer_features, _CONVERSION, "write the behavioural features of every customer"
+    ),
+    "deliver": Command(
+        _deliver,
+        "input_path table_dir delivered_on --input-format",
+        "merge one delivery of transactions into a stored feature table",
+    ),
+    "label": Command(
+        build_labelled_dataset,
+        f"{_CONVERSION} --snapshot --segments --seed",
+        "write the training dataset of features, segments and proxy labels",
+    ),
+    "train": Command(
         train_and_select,
         "dataset_path report_dir model_path --dataset-format --trainers --exclude",
+        "compare the classifiers and save the best",
     ),
-    "score-requests": (
+    "score-requests": Command(
         score_requests,
         "request_path model_path output_dir --model-version --request-format",
+        "answer or reject a log of JSON requests",
     ),
-    "score-book": (
+    "score-book": Command(
         score_customer_book,
         "input_path model_path output_dir --model-version --input-format",
+        "score every customer straight from transactions",
+    ),
+    "run": Command(
+        _run,
+        "input_path work_dir --input-format --trainers --stage",
+        "label, train and score, going on from the last finished stage",
+    ),
+    "query": Command(
+        _query,
+        "name data_dir --output --output-format",
+        "show or write the result of a named query",
+    ),
+    "stream-ingest": Command(
+        ExportIngestStream, f"{_STREAM} --export-format", "load CSV exports as they land"
+    ),
+    "stream-rfm": Command(RfmStream, _RECORD_STREAM, "keep every customer's RFM current"),
+    "stream-fraud": Command(DailyFraudStream, _RECORD_STREAM, "track fraud per day and category"),
+    "stream-preprocess": Command(
+        PreprocessStream, f"{_RECORD_STREAM} stage_path", "apply a saved preprocessor"
     ),
-    "run": (_run, "input_path work_dir --input-format --trainers --stage"),
-    "query": (_query, "name data_dir --output --output-format"),
-    "stream-ingest": (ExportIngestStream, f"{_STREAM} --export-format"),
-    "stream-rfm": (RfmStream, f"{_STREAM} --source-format"),
-    "stream-fraud": (DailyFraudStream, f"{_STREAM} --source-format"),
-    "stream-preprocess": (PreprocessStream, f"{_STREAM} stage_path --source-format"),
-    "stream-scores": (ScoringStream, _REQUEST_STREAM),
-    "stream-latest": (LatestScoreStream, _REQUEST_STREAM),
-    "stream-monitor": (ScoringMonitorStream, _REQUEST_STREAM),
+    "stream-scores": Command(ScoringStream, _REQUEST_STREAM, "answer requests as they arrive"),
+    "stream-latest": Command(LatestScoreStream, _REQUEST_STREAM, "keep each latest decision"),
+    "stream-monitor": Command(ScoringMonitorStream, _REQUEST_STREAM, "count requests per hour"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands, each described by its job's summary line."""
+    """The parser of all subcommands."""
     parser = argparse.ArgumentParser("riskmill", description="Customer risk scores from payments.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, arguments) in COMMANDS.items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(job=job)
-        for argument in arguments.split():
-            command.add_argument(argument, **_ARGUMENTS[argument])
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
+        subparser.set_defaults(job=command.job)
+        for argument in command.arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -13,6 +13,7 @@ from riskmill.operators import evaluation
 from riskmill.operators.models import RiskModel, with_probabilities
 from riskmill.operators.splitting import SEED, TEST_SHARE, label_distribution, stratified_split
 from riskmill.operators.stacking import named, numeric_values
+from riskmill.operators.stages import require_stage_location
 from riskmill.operators.training import TRAINERS, Trainer, TrainingSet, feature_columns
 from riskmill.parallel import map_concurrently
 from riskmill.schema import CUSTOMER, HOLDOUT_SCORE_TYPES, LABEL, MODEL_RUN_TYPES
@@ -144,6 +145,7 @@ def train_and_select(
     comparison_path = f"{report_dir}/model_comparison"
     files.require_apart(spark, dataset_path, comparison_path, model_path)
     files.require_apart(spark, report_dir, model_path)
+    require_stage_location(spark, model_path)
     labelled = read_labelled_dataset(spark, dataset_path, dataset_format)
     experiment = run_experiment(labelled, trainers, exclude)
     record_runs(experiment, report_dir)

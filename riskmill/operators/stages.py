@@ -10,7 +10,7 @@ from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.sources import files
 
@@ -22,6 +22,11 @@ class ModelNotFoundError(FileNotFoundError):
     """No completely saved model lies at the given path."""
 
 
+def require_stage_location(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds an earlier stage. Long jobs ask before they start."""
+    files.require_replaceable(spark, path, "metadata", _ATTACHMENTS)
+
+
 @dataclass(eq=False)
 class Learner(Estimator):
     """An estimator whose settings are its dataclass fields."""
@@ -102,7 +107,7 @@ class _StageWriter(MLWriter):
         self.stage = stage
 
     def save(self, path: str) -> None:
-        files.require_replaceable(self.sparkSession, path, "metadata", _ATTACHMENTS)
+        require_stage_location(self.sparkSession, path)
         super().save(path)
 
     def saveImpl(self, path: str) -> None:

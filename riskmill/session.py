@@ -1,16 +1,18 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. Results never depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings, so any other session works too.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# These give way to anything that the caller or spark-submit has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams keep a row of state per customer or request, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,9 +24,11 @@ SETTINGS = {
 def build_session(
     app_name: str = "riskmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; ``settings`` add to and override the defaults above."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={**SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    """Get or create a session; ``settings`` add to and override those above."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    already_set = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        if name not in already_set:
+            spark.conf.set(name, value)
+    return spark

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has completed."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match a glob ``pattern``, fetched lazily from the last name."""
+    file_system, hadoop_path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
+    for status in reversed(file_system.globStatus(hadoop_path) or ()):
+        yield status.getPath().toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in ``parent`` that a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{glob_escaped(parent)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or ()
-    return [status.getPath().getParent().toString() for status in found]
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, parent, "*/_SUCCESS")]
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> str:
@@ -81,11 +92,8 @@ def require_replaceable(spark: SparkSession, path: str, *signs: str) -> None:
 
     Spark's overwrite clears whatever it is pointed at, so a mistyped path must be caught before.
     """
-    file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path) or len(file_system.listStatus(hadoop_path)) == 0:
-        return
-    _, pattern = _resolve(spark, f"{glob_escaped(path)}/{{{','.join(signs)}}}")
-    if not file_system.globStatus(pattern):
+    is_occupied = is_file(spark, path) or any(matching(spark, path, "*"))
+    if is_occupied and not any(found for sign in signs for found in matching(spark, path, sign)):
         raise FileExistsError(f"{path} exists and is not earlier output, so it is left alone")
 
 

@@ -1,6 +1,5 @@
 """A Parquet table that is updated by key."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,6 @@ from riskmill.sources import files
 from riskmill.sources.tables import write_table
 
 _VERSION = "table_version"
-_PART_NAME = re.compile(r"/(changes|snapshot)-(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -46,22 +44,28 @@ class KeyedTable:
         parts = self._current_parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self.spark.read.parquet(*parts.values())
-        if len(parts) > 1:
+        base, *later = (parts[version] for version in sorted(parts))
+        rows = self.spark.read.parquet(base)
+        if later:
+            changes = self.spark.read.schema(rows.schema).parquet(*later)
             age = f"row_number() {over(self.keys, f'{_VERSION} DESC')}"
-            rows = extend(rows, version_age=age).where("version_age = 1")
-        return rows.drop(_VERSION, "version_age")
+            newest = extend(changes, version_age=age).where("version_age = 1").drop("version_age")
+            # A join and not one window over both, so that few changes leave the base unshuffled.
+            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
+        return rows.drop(_VERSION)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         versioned = extend(rows, **{_VERSION: f"{version}L"})
-        write_table(versioned, f"{self.path}/{kind}-{version}", "parquet")
+        write_table(versioned, f"{self.path}/{version:012}-{kind}", "parquet")
 
     def _current_parts(self) -> dict[int, str]:
         """The last finished snapshot and the finished changes after it, by version."""
-        names = map(_PART_NAME.search, files.finished_folders(self.spark, self.path))
         parts = {}
-        for version, kind in sorted((int(name[2]), name[1]) for name in names if name):
-            if kind == "snapshot":
-                parts.clear()
-            parts[version] = f"{self.path}/{kind}-{version}"
+        for folder in files.matching(self.spark, self.path, "[0-9]*-*"):
+            version, kind = folder.rpartition("/")[2].split("-")
+            if files.is_finished(self.spark, folder):
+                parts[int(version)] = folder
+                if kind == "snapshot":
+                    break
         return parts

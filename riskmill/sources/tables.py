@@ -123,11 +123,16 @@ def _read(
     return extend(blanks_as_null(rows), **casts) if casts else rows
 
 
+def require_table_location(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds an earlier table. Long jobs ask before they start."""
+    require_replaceable(spark, path, "_SUCCESS", "_temporary", "part-*")
+
+
 def write_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write ``df`` as a folder of CSV, JSON or Parquet parts, replacing earlier output."""
     if file_format not in WRITE_OPTIONS:
         raise ValueError(f"the format must be one of {list(WRITE_OPTIONS)}, not {file_format!r}")
-    require_replaceable(df.sparkSession, path, "_SUCCESS", "_temporary", "part-*")
+    require_table_location(df.sparkSession, path)
     df.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format])
 
 

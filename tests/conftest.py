@@ -16,11 +16,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # On tables this small the time goes into compiling, so compile less.
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # On tables this small the time goes into compiling and describing plans.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",

@@ -11,7 +11,8 @@ from tests.support.rows import payment
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_arguments_fit_the_job(command):
-    positional = [name for name in cli.COMMANDS[command][1].split() if not name.startswith("--")]
+    arguments = cli.COMMANDS[command].arguments.split()
+    positional = [name for name in arguments if not name.startswith("--")]
     values = ["roc_auc" if name == "name" else name for name in positional]
     settings = vars(cli.build_parser().parse_args([command, *values]))
     settings.pop("interval", None)

@@ -125,11 +125,11 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark,
     changes = [[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [(None, 3)]]
     for version in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, "key string, value int", changes[version]).coalesce(1), version)
-    (tmp_path / "changes-4").mkdir()
-    (tmp_path / "changes-4" / "part-0.parquet").write_text("half-written")
+    (tmp_path / f"{4:012}-changes").mkdir()
+    (tmp_path / f"{4:012}-changes" / "part-0.parquet").write_text("half-written")
 
     assert table.last_version() == 3
-    assert (tmp_path / "snapshot-2").exists()
+    assert (tmp_path / f"{2:012}-snapshot").exists()
     assert rows_of(table.read()) == [(None, 3), ("a", 2), ("b", 1)]
     with pytest.raises(ValueError, match="past version 1"):
         table.upsert(frame(spark, "key string, value int", []), 1)
