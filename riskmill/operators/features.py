@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmill.functions.numbers import as_double, ratio, signed_log, total
 from riskmill.functions.sql import aggregate, array_of, extend, project, quoted
@@ -120,12 +121,10 @@ def customer_aggregates(
     if heavy.rows == 0:
         customers = _aggregate_gathered(wanted(rows), keys)
     elif heavy.is_small:
-        light = wanted(rows.join(heavy.join_side, CUSTOMER, "left_anti"))
-        if only is not None:
-            heavy = measured(wanted(heavy.table))
-        customers = _aggregate_gathered(light, keys).unionByName(
-            _aggregate_spread(rows.join(heavy.join_side, CUSTOMER, "left_semi"), keys)
-        )
+        light = wanted(rows.join(F.broadcast(heavy.table), CUSTOMER, "left_anti"))
+        heavy_ids = heavy.table if only is None else checkpointed(wanted(heavy.table))
+        spread = _aggregate_spread(rows.join(F.broadcast(heavy_ids), CUSTOMER, "left_semi"), keys)
+        customers = _aggregate_gathered(light, keys).unionByName(spread)
     else:
         customers = _aggregate_spread(wanted(rows), keys)
     return with_tenure(with_ratios(customers))

@@ -102,7 +102,7 @@ def outlier_fraud_by(transactions: DataFrame, column: str = "product_category")
     quartiles = exact_quantiles(values, [column], {"q1": 0.25, "q3": 0.75})
     fences = measured(project(with_fences(quartiles), column, *FENCES))
     return aggregate(
-        values.join(fences.join_side, column),
+        fences.looked_up_by(values, [column]),
         column,
         **{name: f"max({name})" for name in FENCES},
         outlier_count=f"count_if({IS_OUTLIER})",

@@ -55,62 +55,53 @@ def values_at_ranks(
     A rank counts from 0 in ascending order and is an SQL expression over ``value_count``.
     """
     values = project(values, *by, "value").where("value IS NOT NULL")
-    candidates = extend(values, copies="1L")
+    cells = None
     for bits in CELL_BITS:
         cells = measured(
-            _cells_holding(ranks, candidates, by, bits),
-            largest_mixed="coalesce(max(IF(low < high, copies, NULL)), 0)",
+            _cells_holding(ranks, values, by, bits, cells),
+            bits=literal(bits),
+            largest_mixed="coalesce(max(IF(low < high, size, NULL)), 0)",
         )
-        candidates = _values_inside(values, cells, by, bits)
         if cells.facts.largest_mixed <= sortable:
             break
     if cells.facts.largest_mixed == 0:
         singles = cells.table
     else:
-        singles = _cells_holding(ranks, candidates, by, DOUBLE_BITS)
+        singles = _cells_holding(ranks, values, by, DOUBLE_BITS, cells)
     picks = {name: f"max(IF({_holds(rank)}, low, NULL))" for name, rank in ranks.items()}
     return aggregate(singles, *by, value_count="max(value_count)", **picks)
 
 
 def _holds(rank: str) -> str:
-    return f"({rank}) BETWEEN below AND below + copies - 1"
+    return f"({rank}) BETWEEN below AND below + size - 1"
 
 
 def _cells_holding(
-    ranks: Mapping[str, str], candidates: DataFrame, by: Sequence[str], bits: int
+    ranks: Mapping[str, str],
+    values: DataFrame,
+    by: Sequence[str],
+    bits: int,
+    coarser: Measured | None,
 ) -> DataFrame:
-    """The cells with a wanted rank: their extremes, their size and the values ``below`` them."""
-    inherited = [name for name in ("value_count", "skipped") if name in candidates.columns]
-    cells = aggregate(
-        extend(candidates, cell=leading_bits("value", bits)),
-        *by,
-        *inherited,
-        "cell",
-        copies="sum(copies)",
-        low="min(value)",
-        high="max(value)",
-    )
-    if inherited:
-        running = f"sum(copies) {over([*by, 'skipped'], 'cell')}"
-        placed = extend(cells.repartition(*by), below=f"skipped + {running} - copies")
-    else:
+    """The cells with a wanted rank: their extremes, their size and the values ``below`` them.
+
+    After the first pass, only the values inside the ``coarser`` cells are counted.
+    """
+    if coarser is None:
         placed = extend(
-            cells,
-            value_count=f"sum(copies) {over(by)}",
-            below=f"sum(copies) {over(by, 'cell')} - copies",
+            _count_cells(values, by, bits),
+            value_count=f"sum(size) {over(by)}",
+            below=f"sum(size) {over(by, 'cell')} - size",
         )
+    else:
+        tagged = extend(values, cell=leading_bits("value", coarser.facts.bits))
+        # A cell may straddle two of the pass before, so its extremes say which part was counted.
+        inside = coarser.looked_up_by(tagged, [*by, "cell"]).where("value BETWEEN low AND high")
+        cells = _count_cells(inside, [*by, "value_count", "below"], bits).repartition(*by)
+        placed = extend(cells, below=f"below + sum(size) {over([*by, 'below'], 'cell')} - size")
     return placed.where(" OR ".join(map(_holds, ranks.values())))
 
 
-def _values_inside(values: DataFrame, cells: Measured, by: Sequence[str], bits: int) -> DataFrame:
-    """The values in the given cells, each with the number ``skipped`` before its cell."""
-    if cells.is_small:
-        counted = extend(values, copies="1L")
-    else:
-        counted = aggregate(values, *by, "value", copies="count(1)")
-    bounds = project(cells.join_side, *by, "cell", "low", "high", "value_count", skipped="below")
-    return (
-        extend(counted, cell=leading_bits("value", bits))
-        .join(bounds, [*by, "cell"])
-        .where("value BETWEEN low AND high")
-    )
+def _count_cells(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    in_cells = extend(values, cell=leading_bits("value", bits))
+    return aggregate(in_cells, *keys, "cell", size="count(1)", low="min(value)", high="max(value)")

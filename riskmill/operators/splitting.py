@@ -10,8 +10,9 @@ from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskmill.functions.numbers import ratio
 from riskmill.functions.sql import aggregate, array_of, extend, literal, over, project, struct_of
@@ -22,8 +23,9 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SEED = 42
 
-# At most 2 * 4,096 bucket sizes are collected, and a ranked bucket has 1/4,096 of a class.
-_BUCKET_BITS = 12
+# Each count splits the buckets with a cut into 1,024, until they can be ranked in a task.
+_BUCKET_BITS = 10
+SORTABLE_DRAWS = 1_000_000
 
 ClassCounts = Mapping[int, int]
 
@@ -73,45 +75,75 @@ def stratified_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Dat
     return extend(rows, fold_no=_part_no(rows, seed, cuts))
 
 
+class _Place(NamedTuple):
+    """The ``position``, from 1, among the ``size`` draws of one class in one bucket."""
+
+    label: int
+    bucket: int
+    size: int
+    position: int
+
+
 def _part_no(
     rows: DataFrame, seed: int, cuts: Callable[[ClassCounts], Mapping[int, Sequence[int]]]
 ) -> str:
     """The number of cuts that a row lies beyond. ``cuts`` gives the rows before each, per class."""
     # Hashing twice keeps draws under nearby seeds unrelated; the id settles equal hashes.
-    hashed = f"xxhash64(xxhash64({int(seed)}L, {CUSTOMER}))"
-    draw = struct_of(hashed=hashed, id=CUSTOMER)
-    drawn = project(rows, LABEL, draw=draw, bucket=f"shiftright({hashed}, {64 - _BUCKET_BITS})")
-
-    sizes = {label: {} for label in CLASSES}
-    for label, bucket, size in sorted(aggregate(drawn, LABEL, "bucket", size="count(1)").collect()):
-        sizes[label][bucket] = size
-    ranks = cuts({label: sum(buckets.values()) for label, buckets in sizes.items()})
-
-    places = []
-    for label, buckets in sizes.items():
-        before = [0, *accumulate(buckets.values())]
-        for rank in filter(None, ranks[label]):
-            i = bisect_left(before, rank) - 1
-            places.append((label, list(buckets)[i], rank - before[i]))
+    draw = struct_of(hashed=f"xxhash64(xxhash64({int(seed)}L, {CUSTOMER}))", id=CUSTOMER)
+    drawn = project(rows, LABEL, draw=draw)
+
+    bits = _BUCKET_BITS
+    buckets = _count_buckets(drawn, bits)
+    of_class = {label: [row for row in buckets if row[LABEL] == label] for label in CLASSES}
+    ranks = cuts({label: sum(row.size for row in found) for label, found in of_class.items()})
+    places = [_place(of_class[label], rank) for label in CLASSES for rank in ranks[label] if rank]
+    while any(place.size > SORTABLE_DRAWS for place in places) and bits + _BUCKET_BITS <= 64:
+        buckets = _count_buckets(_within(drawn, places, bits), bits + _BUCKET_BITS)
+        places = [_place(_parts_of(place, buckets), place.position) for place in places]
+        bits += _BUCKET_BITS
 
     passed = {label: [str(ranks[label].count(0))] for label in CLASSES}
-    for (label, _, _), last in zip(places, _draws_at(drawn, places)):
+    for place, last in zip(places, _draws_at(drawn, places, bits)):
         bound = struct_of(hashed=f"{last.hashed}L", id=literal(last.id))
-        passed[label].append(f"int({draw} > {bound})")
+        passed[place.label].append(f"int({draw} > {bound})")
     return f"IF({LABEL} = 0, {' + '.join(passed[0])}, {' + '.join(passed[1])})"
 
 
-def _draws_at(drawn: DataFrame, places: Sequence[tuple[int, int, int]]) -> list:
-    """The draw at each place, which is a label, a bucket and a position in it from 1."""
+def _bucketed(drawn: DataFrame, bits: int) -> DataFrame:
+    return extend(drawn, bucket=f"shiftright(draw.hashed, {64 - bits})")
+
+
+def _count_buckets(drawn: DataFrame, bits: int) -> list[Row]:
+    return sorted(aggregate(_bucketed(drawn, bits), LABEL, "bucket", size="count(1)").collect())
+
+
+def _parts_of(place: _Place, finer: Sequence[Row]) -> list[Row]:
+    return [row for row in finer if (row[LABEL], row.bucket >> _BUCKET_BITS) == place[:2]]
+
+
+def _place(buckets: Sequence[Row], position: int) -> _Place:
+    """Where the draw lies that has ``position`` among these consecutive buckets."""
+    before = [0, *accumulate(row.size for row in buckets)]
+    index = bisect_left(before, position) - 1
+    return _Place(*buckets[index], position - before[index])
+
+
+def _in_bucket(place: _Place) -> str:
+    return f"{LABEL} = {place.label} AND bucket = {place.bucket}"
+
+
+def _within(drawn: DataFrame, places: Sequence[_Place], bits: int) -> DataFrame:
+    return _bucketed(drawn, bits).where(" OR ".join(map(_in_bucket, places)))
+
+
+def _draws_at(drawn: DataFrame, places: Sequence[_Place], bits: int) -> list[Row]:
     if not places:
         return []
-    in_bucket = [f"{LABEL} = {label} AND bucket = {bucket}" for label, bucket, _ in places]
-    at_place = [f"{test} AND position = {place[2]}" for test, place in zip(in_bucket, places)]
     position = f"row_number() {over([LABEL, 'bucket'], 'draw')}"
-    ranked = extend(drawn.where(" OR ".join(in_bucket)), position=position)
-    found = ranked.where(" OR ".join(at_place)).collect()
-    draws = {(row[LABEL], row.bucket, row.position): row.draw for row in found}
-    return [draws[place] for place in places]
+    ranked = extend(_within(drawn, places, bits), position=position)
+    wanted = " OR ".join(f"{_in_bucket(p)} AND position = {p.position}" for p in places)
+    draws = {(r[LABEL], r.bucket, r.position): r.draw for r in ranked.where(wanted).collect()}
+    return [draws[place.label, place.bucket, place.position] for place in places]
 
 
 def label_distribution(df: DataFrame) -> DataFrame:

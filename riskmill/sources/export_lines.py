@@ -49,7 +49,7 @@ def numbered_lines(located: DataFrame) -> DataFrame:
     splits = aggregate(lines, *keys, last_id="max(row_id)", size="count(1)")
     lines_so_far = f"sum(size) {over(['file_id'], 'split_start')}"
     shifts = measured(project(splits, *keys, shift=f"{lines_so_far} - last_id"))
-    shifted = lines.join(shifts.join_side, keys)
+    shifted = shifts.looked_up_by(lines, keys)
     return project(shifted, "file_id", line_no="row_id + shift", line_text="line_text")
 
 
@@ -60,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``line_text``; an accepted one has the typed transaction columns.
     """
     headers = measured(_headers(lines))
-    body = lines.where("line_no != 1").join(headers.join_side, "file_id", "left")
+    body = headers.looked_up_by(lines.where("line_no != 1"), ["file_id"], "left")
     judged = extend_once(
         body,
         "outcome",

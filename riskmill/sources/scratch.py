@@ -7,6 +7,7 @@ the raw transactions after a loss.
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from riskmill.functions.sql import aggregate, quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BUSY_KEYS = 10_000
 
 _FIELD_BYTES = 8
 _setup_lock = threading.Lock()
@@ -69,10 +71,21 @@ class Measured:
     def is_small(self) -> bool:
         return self.facts["byte_total"] <= BROADCAST_BYTES
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The table, broadcast if small; otherwise shuffled, with adaptive skew handling."""
-        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+    def looked_up_by(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An 'inner' or 'left' join of ``rows`` to this table, which has a row or two per key.
+
+        A small table is broadcast. Of a large one only the busiest keys are, so that no key left
+        for the shuffle holds more than one in ``BUSY_KEYS`` of the rows.
+        """
+        keys = list(keys)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), keys, how)
+        by_size = aggregate(rows, *keys, key_rows="count(1)").orderBy(F.desc("key_rows"))
+        busy = F.broadcast(checkpointed(by_size.limit(BUSY_KEYS)))
+        busy_part = F.broadcast(self.table.join(busy, keys, "left_semi"))
+        in_place = rows.join(busy, keys, "left_semi").join(busy_part, keys, how)
+        shuffled = rows.join(busy, keys, "left_anti").join(self.table.hint("merge"), keys, how)
+        return in_place.unionByName(shuffled)
 
 
 def measured(df: DataFrame, /, **facts: str) -> Measured:

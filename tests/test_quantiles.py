@@ -16,6 +16,7 @@ def _groups() -> dict[str, np.ndarray]:
     return {
         "long tails": draw.standard_cauchy(3000),
         "crowded": 1e9 + draw.integers(0, 500, 1000) * 2.0**-22,
+        "on the edge of a cell": 1024 + 4 + draw.integers(-200, 300, 1000) * 2.0**-36,
         "mostly one value": np.r_[np.full(900, 7.0), draw.normal(7, 1, 100)],
         "around zero": np.array([-0.0, 0.0, 5e-324, -5e-324, 1e300, -1e300]),
         "single": np.array([4.0]),
@@ -29,6 +30,7 @@ def _groups() -> dict[str, np.ndarray]:
 )
 def test_quantiles_equal_those_of_sorting(spark, monkeypatch, sortable, broadcast_bytes):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(scratch, "BUSY_KEYS", 3)
     groups = _groups()
     rows = [(name, x) for name, values in groups.items() for x in values]
     values = frame(spark, "name string, value double", [*rows, ("single", None), ("empty", None)])

@@ -135,6 +135,17 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark,
         table.upsert(frame(spark, "key string, value int", []), 1)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(scratch, "BUSY_KEYS", 3)
+    keys = [0] * 40 + [None] * 30 + [-1] * 20 + list(range(12))
+    rows = frame(spark, "id int, key int", enumerate(keys))
+    table = frame(spark, "key int, name string", [(key, f"key {key}") for key in range(9)])
+    found = scratch.measured(table).looked_up_by(rows, ["key"], how)
+    assert_same(found, rows.join(table, "key", how))
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
 

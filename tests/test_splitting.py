@@ -51,6 +51,13 @@ def test_fold_sizes_differ_by_at_most_one_within_a_class(spark):
     assert sorted(sizes[1, fold] for fold in range(5)) == [0, 0, 1, 1, 1]
 
 
+def test_narrowing_the_buckets_further_gives_the_same_folds(spark, monkeypatch):
+    customers = frame(spark, TYPES, _customers(9000, 40))
+    folds = rows_of(splitting.stratified_folds(customers))
+    monkeypatch.setattr(splitting, "SORTABLE_DRAWS", 1)
+    assert rows_of(splitting.stratified_folds(customers)) == folds
+
+
 def test_an_absent_class_and_an_empty_side_are_reported(spark):
     split = splitting.stratified_split(frame(spark, TYPES, _customers(1, 0)))
     assert_rows(
