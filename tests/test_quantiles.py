@@ -16,7 +16,7 @@ def _groups() -> dict[str, np.ndarray]:
     return {
         "long tails": draw.standard_cauchy(3000),
         "crowded": 1e9 + draw.integers(0, 500, 1000) * 2.0**-22,
-        "on the edge of a cell": 1024 + 4 + draw.integers(-200, 300, 1000) * 2.0**-36,
+        "on the edge of a cell": np.r_[np.ones(400), 1028 + np.arange(-50, 550) * 2.0**-30],
         "mostly one value": np.r_[np.full(900, 7.0), draw.normal(7, 1, 100)],
         "around zero": np.array([-0.0, 0.0, 5e-324, -5e-324, 1e300, -1e300]),
         "single": np.array([4.0]),
