@@ -38,7 +38,7 @@ def score_requests(
     model = load_model(spark, model_path, model_version)
     response_path, rejection_path = f"{output_dir}/responses", f"{output_dir}/rejections"
     files.require_apart(spark, request_path, response_path, rejection_path)
-    requests = spark.read.load(request_path, request_format, ddl(REQUEST_TYPES))
+    requests = spark.read.load(request_path, request_format, ddl(REQUEST_TYPES), timeZone="UTC")
     # Stored so that the bodies are parsed once for both outputs.
     answers = checkpointed(answer_requests(requests, model))
     answered = responses(answers).drop("requested_at")

@@ -83,8 +83,10 @@ def model_features(transactions: DataFrame, snapshot: Moment | None = None) -> D
     """
     customers = checkpointed(customer_aggregates(transactions))
     if snapshot is None:
-        anonymous = project(transactions.where(f"{CUSTOMER} IS NULL"), START_TIME)
-        snapshot = snapshot_time(anonymous.union(project(customers, "last_transaction")))
+        # Only the times of rows without a customer have not been looked at yet.
+        anonymous = project(transactions.where(f"{CUSTOMER} IS NULL"), last_transaction=START_TIME)
+        latest = anonymous.unionByName(project(customers, "last_transaction"))
+        snapshot = snapshot_time(latest, "last_transaction")
     return project(as_of(customers, snapshot), CUSTOMER, *MODEL_FEATURES, "snapshot_time")
 
 

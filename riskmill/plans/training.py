@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import project
 from riskmill.functions.times import Moment
-from riskmill.jobs import model_checks
+from riskmill.jobs import audits
 from riskmill.jobs.end_to_end import TransactionsToScores
 from riskmill.jobs.training import train_model
 from riskmill.operators import splitting
@@ -68,20 +68,20 @@ def train_without_rfm(
 ) -> DataFrame:
     """Logistic probabilities with and without the columns that the label was derived from."""
     metrics_path = scratch_path(spark, "leakage-metrics")
-    return model_checks.leakage_check(_labelled(spark, data_dir), metrics_path, exclude)
+    return audits.leakage_check(_labelled(spark, data_dir), metrics_path, exclude)
 
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-sample probability for every labelled customer, from five folds."""
     metrics_path = scratch_path(spark, "fold-metrics")
-    return model_checks.cross_validate(_labelled(spark, data_dir), Logistic(), metrics_path)
+    return audits.cross_validate(_labelled(spark, data_dir), Logistic(), metrics_path)
 
 
 def out_of_time_validation(
     spark: SparkSession, data_dir: str, cutoff: Moment = VALIDATION_CUTOFF
 ) -> DataFrame:
     """The best model of the earlier months, tested against labels rebuilt from the later ones."""
-    return model_checks.out_of_time_validation(transaction_table(spark, data_dir), cutoff)
+    return audits.out_of_time_validation(transaction_table(spark, data_dir), cutoff)
 
 
 def transactions_to_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

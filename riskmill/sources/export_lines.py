@@ -32,7 +32,7 @@ _FIELDS = f"""IF({_HAS_QUOTE},
         f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
     split(line_text, ','))"""
 
-_IS_QUARANTINED = "outcome NOT IN ('accepted', 'empty')"
+_IS_QUARANTINED = "outcome NOT IN ('header', 'empty', 'accepted')"
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -54,17 +54,17 @@ def numbered_lines(located: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge and type every line of ``file_id, line_no, line_text`` but the headers.
+    """Judge and type every line of ``file_id, line_no, line_text``.
 
-    ``outcome`` is 'accepted', 'empty' or the reason for quarantine. A quarantined line keeps its
-    ``line_text``; an accepted one has the typed transaction columns.
+    ``outcome`` is 'header', 'empty', 'accepted' or the reason for quarantine. A quarantined line
+    keeps its ``line_text``; an accepted one has the typed transaction columns.
     """
     headers = measured(_headers(lines))
-    body = headers.looked_up_by(lines.where("line_no != 1"), ["file_id"], "left")
     judged = extend_once(
-        body,
+        headers.looked_up_by(lines, ["file_id"], "left"),
         "outcome",
         f"""CASE
+            WHEN line_no = 1 THEN 'header'
             WHEN line_text = '' THEN 'empty'
             WHEN width IS NULL OR line_no < 1 THEN 'no header'
             WHEN NOT {_IS_WELL_QUOTED} THEN 'bad quoting'
@@ -95,13 +95,12 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return project(quarantined, "file_id", "line_no", "line_text", reason="outcome")
 
 
-def file_accounts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def file_accounts(parsed: DataFrame) -> DataFrame:
     """What became of each file's lines. A file with only a header has zeros."""
-    headers = project(lines.where("line_no = 1"), "file_id")
     return aggregate(
-        parsed.unionByName(headers, allowMissingColumns=True),
+        parsed,
         "file_id",
-        line_count="count(outcome)",
+        line_count="count_if(outcome != 'header')",
         empty_count="count_if(outcome = 'empty')",
         quarantined_count=f"count_if({_IS_QUARANTINED})",
         accepted_count="count_if(outcome = 'accepted')",

@@ -74,16 +74,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
-    """Refuse an output location that is or holds the input, which replacing it would destroy."""
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies under it, however the two are spelt."""
 
-    def folder(path: str) -> str:
-        file_system, hadoop_path = _resolve(spark, path)
+    def in_full(spelling: str) -> str:
+        file_system, hadoop_path = _resolve(spark, spelling)
         return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
-    source = folder(input_path)
+    return in_full(path).startswith(in_full(folder))
+
+
+def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
+    """Refuse an output location that is or holds the input, which replacing it would destroy."""
     for output_path in output_paths:
-        if source.startswith(folder(output_path)):
+        if is_within(spark, input_path, output_path):
             raise ValueError(f"writing to {output_path} would replace the input {input_path}")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, quoted
+from riskmill.sources.files import is_within
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 BUSY_KEYS = 10_000
@@ -29,12 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     because its executors could not see one.
     """
     context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            root = spark.conf.get("spark.checkpoint.dir", None)
-            if not root and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if root and not (current and is_within(spark, current, root)):
+            context.setCheckpointDir(root)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="riskmill-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskmill-"))
         return context.getCheckpointDir()
 
 

@@ -49,7 +49,7 @@ class StreamJob(ABC):
     def _writer(self, source: DataFrame) -> DataStreamWriter: ...
 
     def _read(self, reader: DataStreamReader, path: str) -> DataFrame:
-        return reader.load(path, self.source_format, ddl(self.source_types))
+        return reader.load(path, self.source_format, ddl(self.source_types), timeZone="UTC")
 
     def _source(self) -> DataFrame:
         reader = self.spark.readStream

@@ -92,7 +92,7 @@ class ExportIngestStream(AppendingStreamJob):
         outputs = {
             "transactions": export_lines.accepted_rows(parsed),
             "quarantine": export_lines.quarantined_lines(parsed),
-            "accounts": export_lines.file_accounts(lines, parsed),
+            "accounts": export_lines.file_accounts(parsed),
         }
         try:
             self._append(outputs, batch_no)

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from riskmill import cli
-from riskmill.schema import BEHAVIOUR_FEATURES, MissingColumnsError, camel_case
-from tests.support.rows import payment
+from riskmill.jobs.incremental import FeatureTable
+from riskmill.schema import BEHAVIOUR_FEATURES, TRANSACTION_TYPES, MissingColumnsError, camel_case
+from riskmill.streaming.transactions import RfmStream
+from tests.support.rows import payment, write_parquet
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -39,3 +41,12 @@ def test_features_from_a_csv_file_with_camel_case_headers(spark, tmp_path, caplo
 def test_a_named_query_is_shown(spark, small_dir, capsys):
     cli.main(["query", "fraud_comparison", small_dir], spark)
     assert "Not Fraud" in capsys.readouterr().out
+
+
+def test_deliveries_and_streams_from_the_command_line(spark, tmp_path):
+    source = write_parquet(tmp_path / "in" / "a.parquet", TRANSACTION_TYPES, [payment()] * 2)
+    table_dir, stream_dir = f"{tmp_path}/table", f"{tmp_path}/stream"
+    cli.main(["deliver", source, table_dir, "2024-01-11", "--input-format", "parquet"], spark)
+    cli.main(["stream-rfm", f"{tmp_path}/in", stream_dir, "--max-files-per-batch", "1"], spark)
+    assert FeatureTable(spark, table_dir).read().first().total_transactions == 2
+    assert RfmStream(spark, f"{tmp_path}/in", stream_dir).result().first().frequency == 2

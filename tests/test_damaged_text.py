@@ -88,7 +88,7 @@ def test_export_lines(spark):
     texts = _damaged('ann,"b,""1""",,"web"', [*'",\\ xé', "", '""', '","'], 2000)
     lines = [(1, number, text) for number, text in enumerate([",".join(names), *texts], start=1)]
 
-    parsed = parse_lines(frame(spark, EXPORT_LINE_TYPES, lines))
+    parsed = parse_lines(frame(spark, EXPORT_LINE_TYPES, lines)).where("line_no > 1")
 
     for number, outcome, *found in parsed.select("line_no", "outcome", *names).collect():
         fields = _strict_fields(texts[number - 2])

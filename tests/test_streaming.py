@@ -1,5 +1,7 @@
 """Streams end at the batch result whatever the arrival order, through a stop and a replay."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,7 @@ from riskmill.streaming.transactions import (
 )
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_rows, assert_same, duckdb_result
+from tests.support.rows import body
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +110,20 @@ def test_exports_may_land_as_csv_files(spark, folders):
     Path(folders[0], "till.csv").write_text('amount,customer_id\n2.5,ann\n\n4,"cut of\n')
     accounts = ExportIngestStream(spark, *folders, source_format="csv").catch_up()
     assert_rows(accounts.drop("file_id"), [(3, 1, 1, 1, 1, 2.5)])
+
+
+def test_a_running_service_answers_json_files_as_they_land(spark, tables, folders, tmp_path):
+    terms = table_path(tables, "model_terms")
+    job = ScoringStream(spark, *folders, terms, IN_SERVICE, source_format="json")
+    query = job.start(interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            request = {"request_id": number, "requested_at": "2024-01-01T09:00:00"}
+            arriving = tmp_path / f"{number}.json"
+            arriving.write_text(json.dumps(request | {"request_body": body()}))
+            arriving.rename(Path(job.source_path, arriving.name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    asked = datetime(2024, 1, 1, 9)
+    assert_rows(job.result().select("request_id", "requested_at"), [(1, asked), (2, asked)])

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskmill.jobs import model_checks
+from riskmill.jobs import audits
 from riskmill.jobs.training import train_and_select, train_model
 from riskmill.operators.models import load_model
 from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet, feature_columns
@@ -59,7 +59,7 @@ def test_published_terms_reach_the_minimum(spark, small_dir, labelled):
 
 
 def test_the_reduced_model_knows_nothing_of_the_excluded_columns(labelled, small_dir, tmp_path):
-    rows = _with_features(model_checks.leakage_check(labelled, str(tmp_path)), small_dir)
+    rows = _with_features(audits.leakage_check(labelled, str(tmp_path)), small_dir)
     for name, features in (("full", MODEL_FEATURES), ("reduced", BEHAVIOUR_FEATURES)):
         exact = ExactLogistic(rows[rows["split"] == "train"], features)
         _assert_near(rows[f"probability_{name}"], exact.predict(rows))
@@ -67,7 +67,7 @@ def test_the_reduced_model_knows_nothing_of_the_excluded_columns(labelled, small
 
 
 def test_each_fold_is_predicted_from_the_others(labelled, small_dir, tmp_path):
-    predictions = model_checks.cross_validate(labelled, Logistic(), str(tmp_path))
+    predictions = audits.cross_validate(labelled, Logistic(), str(tmp_path))
     rows = _with_features(predictions, small_dir)
     metrics = _read_csv(tmp_path).set_index("fold")["roc_auc"]
     for fold, held_out in rows.groupby("fold_no"):
@@ -154,10 +154,9 @@ def test_out_of_time_validation_tells_describing_from_foretelling(spark):
         for day in days[kind]
     ]
     payments += [payment("new", 2.0, "2024-02-01T00:00:00Z"), payment("untimed", time=None)]
+    both_months = transactions(spark, payments)
 
-    result = model_checks.out_of_time_validation(
-        transactions(spark, payments), "2024-02-01", [Logistic()]
-    )
+    result = audits.out_of_time_validation(both_months, "2024-02-01", [Logistic()])
 
     assert_rows(
         result.select("test_set", "customer_count", "tp", "fp", "fn", "tn", "roc_auc"),
