@@ -32,7 +32,8 @@ class KeyedTable:
         if parts and version < max(parts):
             raise ValueError(f"{self.path} is at version {max(parts)}, past version {version}")
         self._write(changes, "changes", version)
-        if len(parts) >= self.snapshot_every:
+        # A replay makes no snapshot, which might have to replace the very one that it reads.
+        if len(parts) >= self.snapshot_every and version not in parts:
             self._write(self.read(), "snapshot", version)
 
     def last_version(self) -> int | None:

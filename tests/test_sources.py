@@ -120,8 +120,9 @@ def test_ingested_files_can_be_read_as_transactions(spark, tmp_path):
     assert_rows(found.select("line_no", "transaction_start_time"), [(2, datetime(2024, 1, 5, 10))])
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+@pytest.mark.parametrize("every", [1, 2])
+def test_a_keyed_table_keeps_the_newest_row_through_replays_and_snapshots(spark, tmp_path, every):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=every)
     changes = [[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [(None, 3)]]
     for version in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, "key string, value int", changes[version]).coalesce(1), version)
