@@ -74,14 +74,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies under it, however the two are spelt."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
-    def in_full(spelling: str) -> str:
-        file_system, hadoop_path = _resolve(spark, spelling)
-        return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies under it, however the two are spelt."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
