@@ -26,9 +26,8 @@ CACHED_IDS = 12_000_000
 _ENCODE_AT_ONCE = 200
 # Put before pre-tokens from inside a text, so that the library doesn't take them for a beginning.
 _LEAD_IN = "a"
-# The first bytes of UTF-8 characters that are never white space.
-_OPENS_WORD = np.arange(256) > 0x20
-_OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# The first bytes of all white space beyond ASCII in UTF-8, and of sentencepiece's own space sign.
+_WIDE_SPACE_LEAD = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 # Texts that a tokenizer must encode alike whole and cut.
 _PROBES = (" Two  words, it's 12 34.\nNext \n\n line\t x ", "é ü  ß\r\n中 文 ▁ x\n y")
 
@@ -91,9 +90,8 @@ class PreTokens:
         for separator in separators:
             is_cut[2:-2] |= data[2:-1] == separator
         at = np.flatnonzero(is_cut)
-        # U+2581 ends in these two bytes, and sentencepiece reads it as a space.
-        after_space = (data[at - 1] <= 0x20) | ((data[at - 1] == 0x81) & (data[at - 2] == 0x96))
-        is_cut[at[after_space | ~_OPENS_WORD[data[at + 1]]]] = False
+        before_space = (data[at + 1] <= 0x20) | _WIDE_SPACE_LEAD[data[at + 1]]
+        is_cut[at[before_space | _may_follow_space(data, at)]] = False
         is_cut[text_starts[text_starts > 0] - 1] = False
         is_cut[text_starts] = True
 
@@ -104,6 +102,10 @@ class PreTokens:
         self.opens_text[self.offsets[self.offsets < len(self.keys)]] = True
         self.keys[self.opens_text] = mix(self.keys[self.opens_text])
 
+    def may_end_in_space(self, chosen: np.ndarray) -> np.ndarray:
+        """Which of the ``chosen`` pre-tokens may end in white space, as only a text's last can."""
+        return _may_follow_space(self._data, self._bounds[chosen + 1])
+
     def spelt(self, chosen: np.ndarray) -> list[str]:
         """The text of the ``chosen`` pre-tokens."""
         raw = self._data.data
@@ -111,6 +113,11 @@ class PreTokens:
         return [str(raw[start:end], "utf-8", "replace") for start, end in spans]
 
 
+def _may_follow_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    last, second_last, third_last = (data.take(at - back, mode="clip") for back in (1, 2, 3))
+    return (last <= 0x20) | _WIDE_SPACE_LEAD[second_last] | _WIDE_SPACE_LEAD[third_last]
+
+
 class _JsonModel:
     def __init__(self, content: bytes):
         # Spark gives a task one core, so the library must not start a thread for every core.
@@ -184,9 +191,14 @@ class PreTokenCache:
         places, missed = self._places.get(keys)
         new_keys, examples, which = np.unique(keys[missed], return_index=True, return_inverse=True)
         new, new_places = chosen[missed[examples]], np.zeros(len(new_keys), dtype=np.int64)
-        opens = pre_tokens.opens_text[new]
-        for part, encode in ((opens, self._model.encode_texts), (~opens, self._model.encode_inner)):
-            spellings = batched(pre_tokens.spelt(new[part]), _ENCODE_AT_ONCE)
+        opens, trails = pre_tokens.opens_text[new], pre_tokens.may_end_in_space(new)
+        for part, encode, at_once in (
+            (opens, self._model.encode_texts, _ENCODE_AT_ONCE),
+            (~opens & ~trails, self._model.encode_inner, _ENCODE_AT_ONCE),
+            # Trailing white space would merge with the next pre-token's separator.
+            (~opens & trails, self._model.encode_inner, 1),
+        ):
+            spellings = batched(pre_tokens.spelt(new[part]), at_once)
             new_places[part] = self._keep(list(map(encode, spellings)))
         self._places.add(new_keys, new_places)
         places[missed] = new_places[which]
