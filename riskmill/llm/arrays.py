@@ -1,35 +1,80 @@
 """NumPy and Arrow helpers for many lists held as one array of values and one of offsets."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# So many values stay in the processor's cache from one step of a hash to the next.
+_CACHED_VALUES = 1 << 14
 _VECTORISED_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
-    mixed = values ^ (values >> 30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> 31
-    return mixed
-
-
-def extend_hashes(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """The hashes of rows that have one more non-negative integer at their end."""
-    return mix(hashes + (column.astype(np.uint64) + 1) * _GOLDEN_RATIO)
+    mixed = values.flatten()
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        part = mixed[start : start + _CACHED_VALUES]
+        part ^= part >> 30
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> 27
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> 31
+    return mixed.reshape(values.shape)
 
 
 def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of non-negative integers."""
-    return reduce(extend_hashes, columns, np.zeros(len(columns[0]), dtype=np.uint64))
+    factors = mix(np.arange(1, len(columns) + 1, dtype=np.uint64)) | 1
+    hashes = np.full(len(columns[0]), _GOLDEN_RATIO)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        part = slice(start, start + _CACHED_VALUES)
+        for column, factor in zip(columns, factors):
+            hashes[part] += column[part].astype(np.uint64) * factor
+        hashes[part] = mix(hashes[part])
+    return hashes
+
+
+def order_by_leading_bits(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys, ignoring as many low bits as a position takes.
+
+    Sorting the keys with their positions in those bits is several times faster than ``argsort``.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    return tagged.view(np.int64)
+
+
+class Groups:
+    """Equal 64-bit hashes: the ``distinct`` ones in ascending order, and ``examples`` of them."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = order_by_leading_bits(hashes)
+        ordered = hashes.take(self._order)
+        if (ordered[1:] < ordered[:-1]).any():
+            mended = np.argsort(ordered, kind="stable")
+            self._order, ordered = self._order.take(mended), ordered.take(mended)
+        self._is_first = np.ones(len(hashes), dtype=bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=self._is_first[1:])
+        self._firsts = np.flatnonzero(self._is_first)
+        self.distinct, self.examples = ordered.take(self._firsts), self._order.take(self._firsts)
+
+    def numbers(self) -> np.ndarray:
+        """The group of each hash."""
+        numbers = np.empty(len(self._order), dtype=np.int32)
+        numbers[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return numbers
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each group's sum of the integer ``values``, of which there is one per hash."""
+        running = offsets_of(values.take(self._order))
+        return np.diff(running.take(self._firsts), append=running[-1])
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

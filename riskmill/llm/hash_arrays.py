@@ -9,10 +9,11 @@ values is stored once, and an entry holds its number. That comes to six or seven
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
-from riskmill.llm.arrays import narrowed, offsets_of, row_hashes
+from riskmill.llm.arrays import Groups, narrowed, offsets_of, row_hashes, runs
 from riskmill.llm.storage import created, local_copy, mapped
 
 MAPPED_SHARDS = 20_000
@@ -48,9 +49,9 @@ class HashArrays:
         """Store one shard's sorted, distinct ``keys`` and the columns of their ``values``."""
         bits = max((len(keys) // _BUCKET_ENTRIES).bit_length(), 1)
         buckets, remainders = _split(self._within_shard(keys, shard), bits)
-        _, examples, codes = np.unique(row_hashes(values), return_index=True, return_inverse=True)
-        rows = np.stack([column[examples] for column in values], axis=1)
-        codes = narrowed(codes)
+        equal_rows = Groups(row_hashes(values))
+        rows = np.stack([column[equal_rows.examples] for column in values], axis=1)
+        codes = narrowed(equal_rows.numbers())
         header = np.array([bits, len(keys), len(rows), self.columns, codes.itemsize])
         with created(self._file(shard)) as stream:
             stream.write(header.astype("<i8"))
@@ -61,13 +62,15 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key, all zero for an absent one. Files are read in order."""
-        distinct, which = np.unique(keys, return_inverse=True)
+        equal_keys = Groups(keys)
+        distinct = equal_keys.distinct
         found = np.zeros((len(distinct), self.columns), dtype=np.int64)
-        shards, starts = np.unique(self.shard_of(distinct), return_index=True)
-        for shard, start, stop in zip(shards.tolist(), starts, [*starts[1:], len(distinct)]):
+        shards = self.shard_of(distinct)
+        for start, stop in pairwise(runs(shards).tolist()):
+            shard = int(shards[start])
             wanted = self._within_shard(distinct[start:stop], shard)
             _mapped_shard(self._file(shard)).fill(wanted, found[start:stop])
-        return found.take(which, axis=0)
+        return found.take(equal_keys.numbers(), axis=0)
 
     def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of values, and how many entries have each."""
@@ -98,12 +101,13 @@ class _Shard:
         if not len(self.codes):
             return
         buckets, wanted = _split(keys, self._bits)
-        at, end = self._buckets[buckets].astype(np.int64), self._buckets[buckets + 1]
+        at, end = self._buckets.take(buckets).astype(np.int64), self._buckets.take(buckets + 1)
+        # Buckets are searched together by bisection, with steps that halve down to 1.
         for bit in reversed(range(int((end - at).max()).bit_length())):
-            further = np.minimum(at + (1 << bit), end)
-            at = np.where(self._remainders.take(further - 1) < wanted, further, at)
+            probe = at + ((1 << bit) - 1)
+            at += ((self._remainders.take(probe, mode="clip") < wanted) & (probe < end)) << bit
         hits = np.flatnonzero((at < end) & (self._remainders.take(at, mode="clip") == wanted))
-        found[hits] = self.rows.take(self.codes[at[hits]], axis=0)
+        found[hits] = self.rows.take(self.codes.take(at[hits]), axis=0)
 
 
 def _sections(content: np.ndarray, layout: Sequence[tuple[str, int]]) -> Iterator[np.ndarray]:

@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import aggregate, extend, project
-from riskmill.llm.arrays import extend_hashes, narrowed, owners, ranges, row_hashes, sums
+from riskmill.llm.arrays import narrowed, ranges, row_hashes, sums
 from riskmill.llm.frames import Batches, id_and_text, map_batches, stored, stored_with
 from riskmill.llm.hash_arrays import HashArrays
 from riskmill.llm.tallies import BLOCKS, Tally, pre_summed, received
@@ -69,8 +70,9 @@ class NgramModel:
         return HashArrays(f"{self.folder}/{self.run}-words", self.vocabulary_shards, 2)
 
     def grams(self, order: int) -> HashArrays:
-        """From the hash of ``order`` ids to their statistics."""
-        return HashArrays(f"{self.folder}/{self.run}-{order}grams", self.gram_shards, _GRAM_VALUES)
+        """From the hash of ``order`` ids to their statistics. The longest are never contexts."""
+        columns = 1 if order == self.order else _GRAM_VALUES
+        return HashArrays(f"{self.folder}/{self.run}-{order}grams", self.gram_shards, columns)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and the ``perplexity``.
@@ -161,12 +163,11 @@ class _Tokens:
         words, padding = Words(texts), model.order - 1
         sizes = np.diff(words.offsets)
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        entries = np.tile([_END, model.documents], (self.offsets[-1], 1))
-        entries[ranges(self.offsets[:-1], sizes)] = model.vocabulary.lookup(row_hashes([words.hashes]))
-        self.counts = entries[:, 1]
-        self.positions = np.arange(len(entries)) + padding * (owners(self.offsets) + 1)
-        self.padded = np.full(len(entries) + padding * len(sizes), _BEGIN)
-        self.padded[self.positions] = entries[:, 0]
+        ids, counts = model.vocabulary.lookup(row_hashes([words.hashes])).T
+        self.counts = np.insert(counts, words.offsets[1:], model.documents)
+        self.positions = ranges(self.offsets[:-1] + padding * np.arange(1, len(sizes) + 1), sizes + 1)
+        self.padded = np.full(len(self.positions) + padding * len(sizes), _BEGIN)
+        self.padded[self.positions] = np.insert(ids, words.offsets[1:], _END)
 
 
 def _count_grams(model: NgramModel, batches: Batches) -> Batches:
@@ -182,10 +183,9 @@ def _count_grams(model: NgramModel, batches: Batches) -> Batches:
 
 def _store_grams(model: NgramModel, order: int, batches: Batches) -> Batches:
     """Store one shard of an order, and send the order below what follows from it."""
-    tally = _received(batches, ids=order, values=1 if order == model.order else _GRAM_VALUES)
-    unused = [np.zeros(len(tally), np.uint8)] * (_GRAM_VALUES - len(tally.values))
-    shard = TaskContext.get().partitionId()
-    model.grams(order).write_shard(shard, tally.keys(), tally.values + unused)
+    table = model.grams(order)
+    tally = _received(batches, ids=order, values=table.columns)
+    table.write_shard(TaskContext.get().partitionId(), tally.keys(), tally.values)
     if order == 1:
         return
 
@@ -261,15 +261,14 @@ def _probabilities(model: NgramModel, tokens: _Tokens) -> np.ndarray:
     """Each token's probability, interpolated from the uniform distribution up through the orders."""
     probability = np.full(len(tokens.positions), 1 / (model.distinct_tokens + 1))
     context = np.array([model.empty_context])
-    keys = np.zeros(len(tokens.padded), dtype=np.uint64)
     for order, discounts in enumerate(model.discounts, start=1):
-        keys = extend_hashes(np.roll(keys, 1), tokens.padded)
-        entries = model.grams(order).lookup(keys)
-        counts = entries[tokens.positions, 0]
-        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+        entries = model.grams(order).lookup(row_hashes(sliding_window_view(tokens.padded, order).T))
+        own_gram = tokens.positions - (order - 1)
+        counts = entries[own_gram, 0]
+        kept = counts - np.take([0, *discounts], counts, mode="clip")
         freed = sum(context[:, column] * part for column, part in enumerate(discounts, start=1))
         total = context[:, 0]
         np.divide(kept + freed * probability, total, out=probability, where=total > 0)
         if order < model.order:
-            context = entries.take(tokens.positions - 1, axis=0)[:, 1:]
+            context = entries.take(own_gram - 1, axis=0)[:, 1:]
     return probability

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from riskmill.llm.arrays import narrowed, row_hashes, runs, sums
+from riskmill.llm.arrays import Groups, narrowed, order_by_leading_bits, row_hashes, runs
 
 BLOCKS = "shard int, rows int, planes array<array<binary>>"
 ROWS_AT_ONCE = 1_500_000
@@ -39,14 +39,11 @@ class Tally:
     def summed(cls, parts: list["Tally"]) -> "Tally":
         """One row per key of ``parts``, in the order of the keys."""
         ids = list(map(np.concatenate, zip(*(part.ids for part in parts))))
-        keys = row_hashes(ids)
-        order = np.argsort(keys)
-        offsets = runs(keys[order])
-        examples = order[offsets[:-1]]
+        groups = Groups(row_hashes(ids))
         columns = map(np.concatenate, zip(*(part.values for part in parts)))
         return cls(
-            [column[examples] for column in ids],
-            [narrowed(sums(column[order], offsets)) for column in columns],
+            [column.take(groups.examples) for column in ids],
+            [narrowed(groups.sums(column)) for column in columns],
         )
 
     def keys(self) -> np.ndarray:
@@ -59,12 +56,13 @@ class Tally:
         Rows are sorted by their first ids and stored a byte position at a time, as the high bytes
         of small numbers then compress to almost nothing.
         """
-        rank = shards
+        rank, free_bits = shards.copy(), 64 - int(shards.max(initial=1)).bit_length()
         for column in self.ids[:2]:
-            clipped = np.minimum(column.astype(np.uint64), (1 << _SORTED_ID_BITS) - 1)
-            rank = rank << _SORTED_ID_BITS | clipped
-        order = np.argsort(rank)
-        shards, columns = shards[order], [column[order] for column in self.ids + self.values]
+            rank <<= _SORTED_ID_BITS
+            rank |= np.minimum(column, np.uint32((1 << _SORTED_ID_BITS) - 1))
+            free_bits -= _SORTED_ID_BITS
+        order = order_by_leading_bits(rank << free_bits)
+        shards, *columns = (part.take(order) for part in (narrowed(shards), *self.ids, *self.values))
         offsets = runs(shards)
         planes = [
             [_planes(_differences(columns[0][start:stop]))]
@@ -111,8 +109,8 @@ def _differences(column: np.ndarray) -> np.ndarray:
 
 def _planes(column: np.ndarray) -> list[bytes]:
     column = narrowed(column)
-    by_position = column.view(np.uint8).reshape(-1, column.itemsize).T
-    return [_CODEC.compress(plane.tobytes(), asbytes=True) for plane in by_position]
+    by_position = column.view(np.uint8).reshape(-1, column.itemsize).T.copy()
+    return [_CODEC.compress(plane, asbytes=True) for plane in by_position]
 
 
 def _column(planes: list[bytes], rows: int) -> np.ndarray:
