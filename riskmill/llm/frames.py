@@ -72,18 +72,34 @@ def map_batches(
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it from there, whichever executors are lost."""
     with releasing_shuffles(df.sparkSession):
-        return staged(df)
+        return staged(_in_few_files(df))
+
+
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """Spare a small table one tiny file per shuffle partition, where Spark doesn't merge them.
+
+    It gets a file per split of its inputs. The work before keeps all its tasks.
+    """
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
+        return df
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+    splits = size // settings.filesMaxPartitionBytes() + 1
+    return df.repartition(splits) if splits < settings.numShufflePartitions() else df
 
 
 def stored_with(df: DataFrame, /, **facts: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -94,12 +110,12 @@ def stored_with(df: DataFrame, /, **facts: str) -> tuple[DataFrame, dict[str, An
 
 
 def id_set(rows: DataFrame) -> DataFrame:
-    """The distinct ``doc_id`` of ``rows``, for semi and anti joins.
+    """The ``doc_id`` of stored ``rows``, for semi and anti joins.
 
     Up to ``BROADCAST_IDS`` of them are broadcast, which spares the other side's texts a shuffle.
     """
-    ids, facts = stored_with(rows.select("doc_id").distinct(), ids="count(1)")
-    return F.broadcast(ids) if facts["ids"] <= BROADCAST_IDS else ids.hint("merge")
+    ids = rows.select("doc_id")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("merge")
 
 
 def with_total_before(
