@@ -11,7 +11,7 @@ from riskmill.operators.segmentation import SEED, SEGMENTS, risk_labels
 from riskmill.schema import LABELLED_TYPES
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_feature_inputs, require_table_location, write_table
+from riskmill.sources.tables import InputFormat, read_feature_inputs, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +20,12 @@ def build_customer_features(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    input_format: str = "csv",
+    input_format: InputFormat = "csv",
     output_format: str = "csv",
 ) -> DataFrame:
     """Write the 22 behavioural features of every customer, and return them."""
     files.require_apart(spark, input_path, output_path)
-    require_table_location(spark, output_path)
+    files.require_table_location(spark, output_path)
     transactions = read_feature_inputs(spark, input_path, input_format)
     features = checkpointed(customer_features(transactions))
     write_table(features, output_path, output_format)
@@ -53,7 +53,7 @@ def build_labelled_dataset(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    input_format: str = "csv",
+    input_format: InputFormat = "csv",
     output_format: str = "csv",
     snapshot: Moment | None = None,
     segments: int = SEGMENTS,
@@ -61,7 +61,7 @@ def build_labelled_dataset(
 ) -> DataFrame:
     """Write every customer's features, segment and proxy risk label, and return them."""
     files.require_apart(spark, input_path, output_path)
-    require_table_location(spark, output_path)
+    files.require_table_location(spark, output_path)
     transactions = read_feature_inputs(spark, input_path, input_format)
     dataset = labelled_dataset(transactions, snapshot, segments, seed)
     write_table(dataset, output_path, output_format)

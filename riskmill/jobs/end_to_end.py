@@ -16,7 +16,7 @@ from riskmill.operators.scoring import DECISION_COLUMNS, score
 from riskmill.operators.training import TRAINERS, Trainer
 from riskmill.schema import CUSTOMER, LABEL, RFM_FEATURES
 from riskmill.sources import files
-from riskmill.sources.tables import read_labelled_dataset, write_table
+from riskmill.sources.tables import InputFormat, read_labelled_dataset, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ class TransactionsToScores:
     spark: SparkSession
     input_path: str
     work_dir: str
-    input_format: str = "csv"
+    input_format: InputFormat = "csv"
     trainers: Sequence[Trainer] = TRAINERS
 
     def run(self) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.sources import export_lines, files
+from riskmill.sources.scratch import checkpointed
 from riskmill.sources.tables import publish
 
 logger = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ def ingest_files(spark: SparkSession, input_path: str, output_dir: str) -> DataF
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write Parquet ``transactions`` and ``quarantine`` from numbered lines; returns the first."""
-    parsed = export_lines.parse_lines(lines)
+    parsed = checkpointed(export_lines.parse_lines(lines))
     quarantine = publish(export_lines.quarantined_lines(parsed), f"{output_dir}/quarantine")
     logger.info("Quarantined %d lines", quarantine.count())
     return publish(export_lines.accepted_rows(parsed), f"{output_dir}/transactions")

@@ -10,7 +10,7 @@ from riskmill.parallel import map_concurrently
 from riskmill.schema import CATEGORY_COLUMNS, CUSTOMER, MONEY_COLUMNS
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import publish, read_transactions
+from riskmill.sources.tables import InputFormat, publish, read_transactions
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ _SECTIONS = (_overview, _headlines, _amounts, _histograms, _correlations, _custo
 
 
 def write_profile_report(
-    spark: SparkSession, input_path: str, report_dir: str, input_format: str = "csv"
+    spark: SparkSession, input_path: str, report_dir: str, input_format: InputFormat = "csv"
 ) -> Tables:
     """Write each table of the report as Parquet under ``report_dir``, and return them by name."""
     files.require_apart(spark, input_path, report_dir)

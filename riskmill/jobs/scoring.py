@@ -21,7 +21,7 @@ from riskmill.operators.validation import rejected, validate_features
 from riskmill.schema import CUSTOMER, REQUEST_TYPES, ddl
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_feature_inputs, write_table
+from riskmill.sources.tables import InputFormat, read_feature_inputs, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def score_customer_book(
     model_path: str,
     output_dir: str,
     model_version: str | None = None,
-    input_format: str = "csv",
+    input_format: InputFormat = "csv",
 ) -> DataFrame:
     """Score every customer from raw transactions, refusing records that break a request rule.
 

@@ -19,7 +19,7 @@ from riskmill.parallel import map_concurrently
 from riskmill.schema import CUSTOMER, HOLDOUT_SCORE_TYPES, LABEL, MODEL_RUN_TYPES
 from riskmill.sources import files
 from riskmill.sources.scratch import checkpointed
-from riskmill.sources.tables import read_labelled_dataset, table_path, write_table
+from riskmill.sources.tables import InputFormat, read_labelled_dataset, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,10 @@ class Experiment:
 
     def winner(self) -> RiskModel:
         """The model with the highest rounded AUC; the first trainer's on a tie."""
-        return self.models[self.comparison.where("is_best").first().model_name]
+        best = self.comparison.where("is_best").first()
+        if best is None:
+            raise ValueError("there are no labelled rows to choose a model on")
+        return self.models[best.model_name]
 
     def predictions(self, model: RiskModel) -> DataFrame:
         """A model's probability and prediction for training and test customers."""
@@ -58,7 +61,7 @@ def run_experiment(
     seed: int = SEED,
 ) -> Experiment:
     """Split the labelled customers, fit all ``trainers`` side by side and compare their models."""
-    split = stratified_split(labelled, test_share, seed)
+    split = checkpointed(stratified_split(labelled, test_share, seed))
     training = TrainingSet.of(split.where("split = 'train'"), feature_columns(labelled, exclude))
     fitted = map_concurrently(labelled.sparkSession, lambda t: t.fit(training), trainers)
     models = {trainer.name: model for trainer, model in zip(trainers, fitted)}
@@ -134,7 +137,7 @@ def train_and_select(
     dataset_path: str,
     report_dir: str,
     model_path: str,
-    dataset_format: str = "csv",
+    dataset_format: InputFormat = "csv",
     trainers: Sequence[Trainer] = TRAINERS,
     exclude: Sequence[str] = (),
 ) -> DataFrame:

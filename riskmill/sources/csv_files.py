@@ -1,16 +1,24 @@
-"""CSV files with a header, bound to declared types by column name."""
+"""CSV files with a header, bound to declared types by column name. No line is lost unreported."""
 
+import csv
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from urllib.parse import unquote, urlsplit
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.sql import aggregate, literal, project, quoted
+from riskmill.functions.sql import aggregate, extend, extend_once, literal, project
 from riskmill.functions.times import parse_time
-from riskmill.schema import CUSTOMER, SEGMENT, START_TIME, camel_case, require_columns
-from riskmill.sources.files import glob_escaped
+from riskmill.parallel import map_concurrently
+from riskmill.schema import SEGMENT, START_TIME, camel_case, require_columns
+from riskmill.sources import files
+from riskmill.sources.csv_lines import FIELDS, line_fault
+from riskmill.sources.scratch import staged
+
+logger = logging.getLogger(__name__)
 
 # Doubled quotes, ordinary backslashes, and text kept with its outer spaces.
 DIALECT = {
@@ -25,76 +33,136 @@ DIALECT = {
 # Accepted headers beyond a column's own name and its CamelCase form.
 OTHER_HEADERS = {"Value": "txn_value", "Cluster": SEGMENT, "start_time": START_TIME}
 
+_STRICT_RECORDS = {
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # With pruning, the parser would not count a record's fields.
+    "columnPruning": "false",
+}
+
+
+@dataclass(frozen=True)
+class Csv:
+    """How to read CSV files. It may stand wherever a job takes the format 'csv'.
+
+    By default a record is one line, so files of any size are split over tasks. A short line is
+    padded with nulls. A line with bad quoting or too many fields is an error that names its file,
+    or with ``quarantine`` is left out and listed in a Parquet table at that path.
+
+    With ``multiline``, quoted fields may hold line breaks. Each file is then read by one task, and
+    any damage is an error, since there is no telling where the next record begins.
+
+    ``types`` declares further columns, which would otherwise be text.
+    """
+
+    multiline: bool = False
+    quarantine: str | None = None
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.multiline and self.quarantine:
+            raise ValueError("records that span lines cannot be quarantined")
+
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    required: Sequence[str] = (),
+    options: Csv = Csv(),
 ) -> DataFrame:
-    """Read the CSV files at ``path``, each by its own header.
+    """Read the CSV files at ``path``, each by its own header; of a repeated name, the first column.
 
     Declared columns come first, in declared order, and a field that doesn't fit its type is null.
     Other columns pass through as text. Every file must have the ``required`` columns.
     """
-    parts = []
-    for multiline, files in _files_by_layout(spark, path):
-        text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(files)
-        if text.columns:
-            parts.append(with_declared_names(text, types))
-            require_columns(parts[-1].columns, required, files[0])
-    if not parts:
-        raise FileNotFoundError(f"no CSV file with a header at {path}")
-
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    columns = rows.columns
-    typed = {name: _typed(quoted(name), kind) for name, kind in types.items() if name in columns}
-    return project(rows, **typed, **{name: quoted(name) for name in columns if name not in types})
-
-
-def with_declared_names(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Rename other accepted spellings, such as ``CustomerId``, to the declared names."""
+    types = {**types, **options.types}
+    layouts = _files_by_header(spark, path)
+    names = {header: declared_names(next(csv.reader([header])), types) for header in layouts}
+    for header, paths in layouts.items():
+        require_columns(names[header], required, paths[0])
+    found = dict.fromkeys(name for header in layouts for name in names[header] if name)
+    columns = list(dict.fromkeys([*(name for name in types if name in found), *found]))
+
+    def read_layout(header: str) -> DataFrame:
+        paths = [path] if len(layouts) == 1 else list(map(files.glob_escaped, layouts[header]))
+        own = names[header]
+        read = _records if options.multiline else partial(_lines, header=header)
+        typed = {
+            f"column_{no}": _typed(f"field_{own.index(name)}", types.get(name, "string"))
+            for no, name in enumerate(columns)
+            if name in own
+        }
+        return project(read(spark, paths, len(own)), "damage", **typed)
+
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = _undamaged(reduce(unite, map(read_layout, layouts)), path, options.quarantine)
+    return project(rows, **{name: f"column_{no}" for no, name in enumerate(columns)})
+
+
+def declared_names(headers: Sequence[str], types: Mapping[str, str]) -> list[str]:
+    """``headers`` with other accepted spellings, such as ``CustomerId``, as the declared names."""
     spellings = {camel_case(name): name for name in types}
     spellings |= {header: name for header, name in OTHER_HEADERS.items() if name in types}
-    columns = df.columns
-    renamed = {c: spellings[c] for c in columns if c in spellings and spellings[c] not in columns}
-    return df.withColumnsRenamed(renamed) if renamed else df
-
+    return [h if spellings.get(h, h) in headers else spellings[h] for h in headers]
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that can share a scan. Only the first line of each is read for this."""
+    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    layouts = defaultdict(list)
+    headers = map_concurrently(spark, partial(files.first_line, spark), paths)
+    for file, header in zip(paths, headers):
+        if header is not None:
+            if header.count('"') % 2:
+                raise ValueError(f"the header of {file} has an unclosed quote")
+            layouts[header].append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+    return layouts
+
+
+def _lines(spark: SparkSession, paths: list[str], width: int, header: str) -> DataFrame:
+    """The fields of every line that isn't empty or a header, or else its ``damage``."""
+    lines = project(spark.read.text(paths), file="_metadata.file_path", line_text="value")
+    lines = lines.where(f"line_text NOT IN ('', {literal(header)})")
+    judged = extend_once(lines, "reason", line_fault(str(width)))
+    return project(
+        extend(judged, fields=f"IF(reason IS NULL, {FIELDS}, NULL)"),
+        damage="IF(reason IS NULL, NULL, struct(file, line_text, reason))",
+        **{f"field_{no}": f"nullif(get(fields, {no}), '')" for no in range(width)},
+    )
 
-def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[bool, list[str]]]:
-    """Group files by header, and by whether a quoted field in them spans lines.
 
-    Spark binds all files of one scan by position, and cannot split a file whose records span
-    lines. A cheap pass over the raw lines finds which files can share a scan, so that only those
-    that need it are read unsplit. The CSV reader then checks each header again.
-    """
-    raw = spark.read.text(path)
-    names = (CUSTOMER, camel_case(CUSTOMER))
-    lines = project(
-        raw,
-        "value",
+def _records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """The fields of records that may span lines."""
+    # The parser takes the end of a file for the end of an open quote, so quotes are counted first.
+    quotes = project(
+        spark.read.text(paths).where("""contains(value, '"')"""),
         file="_metadata.file_path",
-        position="struct(_metadata.file_block_start, monotonically_increasing_id())",
-        names_columns=" OR ".join(f"contains(value, {literal(name)})" for name in names),
-        open_quote="""contains(value, '"') AND NOT value RLIKE r'^(?:[^"]*+"[^"]*+")*+[^"]*+\\z'""",
-    )
-    layouts = aggregate(
-        lines.where("names_columns OR open_quote"),
-        "file",
-        header="min_by(xxhash64(value), position) FILTER (WHERE names_columns)",
-        multiline="bool_or(open_quote)",
+        quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
     )
-    layout_of = {_location(row.file): (row.header, row.multiline) for row in layouts.collect()}
-
-    groups = defaultdict(list)
-    for file in sorted(raw.inputFiles()):
-        layout = layout_of.get(_location(file), (None, False))
-        groups[layout].append(glob_escaped(unquote(file)))
-    if len(groups) == 1:
-        return [(multiline, [path]) for _, multiline in groups]
-    return [(multiline, files) for (_, multiline), files in groups.items()]
-
-
-def _location(uri: str) -> tuple[str, str]:
-    parts = urlsplit(uri)
-    return parts.netloc, parts.path
+    if odd := aggregate(quotes, "file", quotes="sum(quotes)").where("quotes % 2 = 1").first():
+        raise ValueError(f"{odd.file} has an unclosed quote")
+    fields = ", ".join(f"field_{no} string" for no in range(width))
+    records = spark.read.options(**DIALECT, **_STRICT_RECORDS).schema(fields).csv(paths)
+    no_damage = "CAST(NULL AS struct<file string, line_text string, reason string>)"
+    return extend(records, damage=no_damage)
+
+
+def _undamaged(rows: DataFrame, path: str, quarantine: str | None) -> DataFrame:
+    if quarantine is None:
+        fault = "concat(damage.file, ' has a line with ', damage.reason, ': ', damage.line_text)"
+        return rows.where(f"damage IS NULL OR boolean(raise_error({fault}))")
+    files.require_apart(rows.sparkSession, path, quarantine)
+    files.require_table_location(rows.sparkSession, quarantine)
+    rows = staged(rows)
+    damaged = rows.where("damage IS NOT NULL").select("damage.*")
+    damaged.write.parquet(quarantine, mode="overwrite")
+    if lines := damaged.count():
+        logger.warning("Left out %d unreadable lines of %s; see %s", lines, path, quarantine)
+    return rows.where("damage IS NULL")
 
 
 def _typed(text: str, kind: str) -> str:

@@ -4,33 +4,21 @@ Spark's CSV reader mends bad quoting silently and knows no line numbers. Here ea
 on its own and bound to its file's header by a join, so a file of any size spreads over all tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from riskmill.functions.numbers import is_finite, total
+from riskmill.functions.numbers import total
 from riskmill.functions.sql import aggregate, array_of, extend, extend_once, literal, over, project
 from riskmill.functions.times import parse_time
 from riskmill.schema import RECEIVED_AT, START_TIME, TRANSACTION_TYPES
+from riskmill.sources.csv_lines import FIELDS, IS_WELL_QUOTED, line_fault, strict_number
 from riskmill.sources.scratch import checkpointed, measured
 
 EXPORT_TYPES = {name: kind for name, kind in TRANSACTION_TYPES.items() if name != RECEIVED_AT}
-
-# Possessive quantifiers keep the matching linear and its stack flat on lines of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"^[+-]?\d++\z"
-
-# Each of these spares the lines without quotes, which are most, the regular expressions.
-_HAS_QUOTE = """contains(line_text, '"')"""
-_IS_WELL_QUOTED = f"(NOT {_HAS_QUOTE} OR line_text RLIKE r'{_RECORD}')"
-_SEPARATOR_COUNT = f"""IF({_HAS_QUOTE},
-    octet_length(regexp_replace(line_text, '"[^"]*+"|[^",]++', '')),
-    octet_length(line_text) - octet_length(replace(line_text, ',')))"""
-_FIELDS = f"""IF({_HAS_QUOTE},
-    transform(
-        regexp_extract_all(concat(line_text, ','), r'({_FIELD}),'),
-        f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
-    split(line_text, ','))"""
+LINE_COLUMNS = ("file_id", "line_no", "outcome", "line_text")
+# More names than this among the headers mean that some files have none.
+MAX_COLUMNS = 2_000
 
 _IS_QUARANTINED = "outcome NOT IN ('header', 'empty', 'accepted')"
 
@@ -54,12 +42,19 @@ def numbered_lines(located: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge and type every line of ``file_id, line_no, line_text``.
+    """``split_lines`` with the typed transaction columns in place of the fields."""
+    typed = {name: _typed(name, f"field_{no}") for no, name in enumerate(EXPORT_TYPES)}
+    rows = project(split_lines(lines, list(EXPORT_TYPES)), *LINE_COLUMNS, **typed)
+    return rows.withColumnRenamed(START_TIME, "start_time")
+
+
+def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Judge every line of ``file_id, line_no, line_text``, and pick out the named ``columns``.
 
     ``outcome`` is 'header', 'empty', 'accepted' or the reason for quarantine. A quarantined line
-    keeps its ``line_text``; an accepted one has the typed transaction columns.
+    keeps its ``line_text``; an accepted one has the text of the columns as ``field_0`` and so on.
     """
-    headers = measured(_headers(lines))
+    headers = measured(_headers(lines, columns))
     judged = extend_once(
         headers.looked_up_by(lines, ["file_id"], "left"),
         "outcome",
@@ -67,21 +62,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             WHEN line_no = 1 THEN 'header'
             WHEN line_text = '' THEN 'empty'
             WHEN width IS NULL OR line_no < 1 THEN 'no header'
-            WHEN NOT {_IS_WELL_QUOTED} THEN 'bad quoting'
-            WHEN {_SEPARATOR_COUNT} >= width THEN 'too many fields'
-            ELSE 'accepted'
+            ELSE coalesce({line_fault("width")}, 'accepted')
         END""",
     )
-    texts = project(
-        extend(judged, fields=f"IF(outcome = 'accepted', {_FIELDS}, NULL)"),
-        "file_id",
-        "line_no",
-        "outcome",
+    return project(
+        extend(judged, fields=f"IF(outcome = 'accepted', {FIELDS}, NULL)"),
+        *LINE_COLUMNS[:-1],
         line_text=f"IF({_IS_QUARANTINED}, line_text, NULL)",
-        **{name: f"get(fields, positions[{i}])" for i, name in enumerate(EXPORT_TYPES)},
+        **{f"field_{no}": f"get(fields, positions[{no}])" for no in range(len(columns))},
     )
-    typed = extend(texts, **{name: _typed(name, kind) for name, kind in EXPORT_TYPES.items()})
-    return typed.withColumnRenamed(START_TIME, "start_time")
+
+
+def column_names(lines: DataFrame) -> list[str]:
+    """Every non-empty name in any readable header, sorted; an error beyond ``MAX_COLUMNS``."""
+    names = project(_header_names(lines), name="explode(names)").where("name != ''").distinct()
+    found = names.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the headers hold over {MAX_COLUMNS} different names")
+    return sorted(row.name for row in found)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -109,20 +107,21 @@ def file_accounts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _header_names(lines: DataFrame) -> DataFrame:
+    first = lines.where(f"line_no = 1 AND line_text != '' AND {IS_WELL_QUOTED}")
+    return project(first, "file_id", names=FIELDS)
+
+
+def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each readable header's ``width`` and the ``positions`` of the columns, -1 if absent."""
-    first = lines.where(f"line_no = 1 AND line_text != '' AND {_IS_WELL_QUOTED}")
-    names = project(first, "file_id", names=_FIELDS)
-    positions = (f"int(array_position(names, {literal(name)})) - 1" for name in EXPORT_TYPES)
-    return project(names, "file_id", width="array_size(names)", positions=array_of(positions))
+    positions = array_of(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
+    typed = f"CAST({positions} AS ARRAY<INT>)"
+    return project(_header_names(lines), "file_id", width="array_size(names)", positions=typed)
 
 
-def _typed(name: str, kind: str) -> str:
+def _typed(name: str, text: str) -> str:
     if name == START_TIME:
-        return parse_time(name)
-    if kind == "string":
-        return f"IF({name} = '', NULL, {name})"
-    value = f"try_cast({name} AS {kind})"
-    if kind == "double":
-        return f"IF({name} RLIKE r'{_DECIMAL}' AND {is_finite(value)}, {value}, NULL)"
-    return f"IF({name} RLIKE r'{_INTEGER}', {value}, NULL)"
+        return parse_time(text)
+    if EXPORT_TYPES[name] == "string":
+        return f"IF({text} = '', NULL, {text})"
+    return strict_number(text, EXPORT_TYPES[name])

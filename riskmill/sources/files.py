@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +32,20 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in ``folder`` that match a glob ``pattern``, fetched lazily from the last name."""
-    file_system, hadoop_path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
-    for status in reversed(file_system.globStatus(hadoop_path) or ()):
+    for status in reversed(_statuses(spark, folder, pattern)):
         yield status.getPath().toString()
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths are ``matching``, without fetching them."""
+    return len(_statuses(spark, folder, pattern))
+
+
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, hadoop_path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
+    return file_system.globStatus(hadoop_path) or ()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in ``parent`` that a Spark write has completed."""
     return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, parent, "*/_SUCCESS")]
@@ -64,12 +73,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line that isn't empty of a UTF-8 file, compressed or not, if there is one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(hadoop_path)
+    stream = file_system.open(hadoop_path)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        reader, line = hadoop.util.LineReader(stream), hadoop.io.Text()
+        while reader.readLine(line):
+            if text := line.toString().removeprefix("\ufeff"):
+                return text
+        return None
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -102,6 +133,11 @@ def require_replaceable(spark: SparkSession, path: str, *signs: str) -> None:
         raise FileExistsError(f"{path} exists and is not earlier output, so it is left alone")
 
 
+def require_table_location(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds an earlier table. Long jobs ask before they start."""
+    require_replaceable(spark, path, "_SUCCESS", "_temporary", "part-*")
+
+
 def glob_escaped(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

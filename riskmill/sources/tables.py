@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmill import schema
 from riskmill.functions.sql import extend, project, quoted
 from riskmill.functions.times import parse_time
-from riskmill.sources.csv_files import DIALECT, read_csv, with_declared_names
-from riskmill.sources.files import require_replaceable
+from riskmill.sources.csv_files import DIALECT, Csv, declared_names, read_csv
+from riskmill.sources.files import require_table_location
 from riskmill.sources.scratch import staged
 
+# 'parquet', 'csv', or CSV with other than the default options.
+InputFormat = str | Csv
+
 TABLE_TYPES = {
     "raw_transactions": schema.TRANSACTION_TYPES,
     "export_lines": schema.EXPORT_LINE_TYPES,
@@ -76,7 +79,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def read_transactions(
     spark: SparkSession,
     path: str,
-    file_format: str = "csv",
+    file_format: InputFormat = "csv",
     required: Sequence[str] = (),
     keep_others: bool = True,
 ) -> DataFrame:
@@ -88,32 +91,37 @@ def read_transactions(
     rows = clean_transactions(_read(spark, path, file_format, schema.TRANSACTION_TYPES, needed))
     if not keep_others:
         rows = project(rows, *needed)
-    return staged(rows) if file_format == "csv" else rows
+    return rows if file_format == "parquet" else staged(rows)
 
 
-def read_feature_inputs(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def read_feature_inputs(
+    spark: SparkSession, path: str, file_format: InputFormat = "csv"
+) -> DataFrame:
     """The columns of the transactions that customer features are built from."""
     return read_transactions(spark, path, file_format, schema.FEATURE_INPUTS, keep_others=False)
 
 
-def read_labelled_dataset(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def read_labelled_dataset(
+    spark: SparkSession, path: str, file_format: InputFormat = "csv"
+) -> DataFrame:
     """The training dataset from CSV or Parquet files; fails if its key or label is absent."""
     rows = _read(spark, path, file_format, schema.LABELLED_TYPES, (schema.CUSTOMER, schema.LABEL))
-    return staged(rows) if file_format == "csv" else rows
+    return rows if file_format == "parquet" else staged(rows)
 
 
 def _read(
     spark: SparkSession,
     path: str,
-    file_format: str,
+    file_format: InputFormat,
     types: Mapping[str, str],
     required: Sequence[str],
 ) -> DataFrame:
-    if file_format == "csv":
-        return read_csv(spark, path, types, required)
+    if isinstance(options := Csv() if file_format == "csv" else file_format, Csv):
+        return read_csv(spark, path, types, required, options)
     if file_format != "parquet":
         raise ValueError(f"the format must be csv or parquet, not {file_format!r}")
-    rows = with_declared_names(spark.read.parquet(path), types)
+    rows = spark.read.parquet(path)
+    rows = rows.toDF(*declared_names(rows.columns, types))
     schema.require_columns(rows.columns, required, path)
     casts = {
         name: f"CAST({name} AS {types[name]})"
@@ -123,17 +131,12 @@ def _read(
     return extend(blanks_as_null(rows), **casts) if casts else rows
 
 
-def require_table_location(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds an earlier table. Long jobs ask before they start."""
-    require_replaceable(spark, path, "_SUCCESS", "_temporary", "part-*")
-
-
-def write_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
+def write_table(df: DataFrame, path: str, file_format: str = "csv", **options) -> None:
     """Write ``df`` as a folder of CSV, JSON or Parquet parts, replacing earlier output."""
     if file_format not in WRITE_OPTIONS:
         raise ValueError(f"the format must be one of {list(WRITE_OPTIONS)}, not {file_format!r}")
     require_table_location(df.sparkSession, path)
-    df.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format])
+    df.write.save(path, file_format, mode="overwrite", **WRITE_OPTIONS[file_format], **options)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
