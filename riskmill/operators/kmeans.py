@@ -1,25 +1,25 @@
-"""Euclidean K-Means in which many fits share each pass over the points.
+"""Euclidean K-Means in which all starts share each pass over the points.
 
 MLlib's ``KMeans`` runs one start at a time and takes no starting centres, so ten starts of thirty
-iterations read the customers 300 times. Here Spark first reduces the points to a bounded grid of
-weighted cells, the starts compete on those, and the best few are then iterated together on every
-point until they settle, which takes a few passes.
+iterations read the customers 300 times. Here every start is seeded from all points and iterated on
+all points, and one pass serves all the starts that are still moving.
 
 The coordinates are expected to be scaled, with a spread of about 1.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import is_finite
-from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted
-from riskmill.parallel import few_partitions
+from riskmill.functions.sql import aggregate, array_of, extend, literal, name_list, project, quoted
 from riskmill.sources.scratch import checkpointed
+from riskmill.workers import Batches, map_batches
 
 STARTS = 10
 MAX_ITERATIONS = 300
@@ -27,11 +27,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-5
 # Moves below this come from rounding alone: no point changed its cluster.
 UNCHANGED = 1e-24
-
-GRID_WIDTH = 0.125
-MIN_GRID_CELLS = 200
-MAX_GRID_CELLS = 50_000
-FINALISTS = 3
+# The results of more tasks than this are merged in two steps.
+MERGED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -49,9 +46,10 @@ class Clustering:
 
 
 def points_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The finite points of ``df``, checkpointed for the passes to come."""
-    points = project(df.where(is_point(columns)), **{c: f"double({quoted(c)})" for c in columns})
-    return checkpointed(points)
+    """The distinct finite points of ``df``, with their counts and hashes, checkpointed."""
+    axes = {f"axis_{i}": f"double({quoted(name)})" for i, name in enumerate(columns)}
+    points = aggregate(project(df.where(is_point(columns)), **axes), *axes, weight="count(1)")
+    return checkpointed(extend(points, key=f"xxhash64({name_list(axes)})"))
 
 
 def is_point(columns: Sequence[str]) -> str:
@@ -80,16 +78,17 @@ def squared_distances(columns: Sequence[str], centres: np.ndarray) -> str:
 def fit_kmeans(
     points: DataFrame, settings: Sequence[tuple[int, int]], starts: int = STARTS
 ) -> list[Clustering]:
-    """The best of ``starts`` starts for each ``(clusters, seed)`` in ``settings``.
+    """The best of ``starts`` starts on ``points_of`` a table, for each ``(clusters, seed)``.
 
     Clusters are numbered by ascending centre. There are fewer only if distinct points run out.
     """
     if any(clusters < 1 for clusters, _ in settings) or starts < 1:
         raise ValueError("K-Means needs at least one cluster and one start")
-    cells, weights = _grid_summary(points)
-    finalists = [_compete(cells, weights, clusters, seed, starts) for clusters, seed in settings]
-    settled = iter(iterate(points, [centres for group in finalists for centres in group]))
-    return [min((next(settled) for _ in group), key=lambda fit: fit.cost) for group in finalists]
+    sizes = [clusters for clusters, _ in settings for _ in range(starts)]
+    randoms = [own for _, seed in settings for own in np.random.default_rng(seed).spawn(starts)]
+    fits = iterate(points, _spread_seeds(points, sizes, randoms))
+    groups = (fits[first : first + starts] for first in range(0, len(fits), starts))
+    return [_in_order(min(group, key=lambda fit: fit.cost)) for group in groups]
 
 
 def iterate(
@@ -113,26 +112,19 @@ def iterate(
     return [results[i] for i in range(len(starts))]
 
 
-def _assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-    """One pass. Each task returns the count, squared distance and sums of every cluster."""
-    width = 2 + len(points.columns)
-
-    # A closure is sent by value, so executors need NumPy and Arrow but not this package.
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((len(centres), width)) for centres in centre_sets]
-        for batch in batches:
-            axes = [column.to_numpy() for column in batch.columns]
-            for centres, sums in zip(centre_sets, totals):
-                distances = sum(np.square(x - centres[:, [i]]) for i, x in enumerate(axes))
-                nearest = distances.argmin(axis=0)
-                for i, values in enumerate([None, distances.min(axis=0), *axes]):
-                    sums[:, i] += np.bincount(nearest, values, len(centres))
-        yield pa.record_batch({"totals": [np.concatenate(totals).tobytes()]})
-
-    combined = np.zeros((sum(map(len, centre_sets)), width))
-    for row in few_partitions(points).mapInArrow(task_totals, "totals binary").collect():
-        combined += np.frombuffer(row.totals).reshape(combined.shape)
+def _in_order(fit: Clustering) -> Clustering:
+    order = np.lexsort(fit.centres.T[::-1])
+    return Clustering(*(part[order] for part in vars(fit).values()))
+
 
+def _dimensions(points: DataFrame) -> int:
+    return len(points.columns) - 2
+
+
+def _assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
+    """One pass that gives the count, squared distance and sums of every cluster."""
+    zeros = np.zeros((sum(map(len, centre_sets)), 2 + _dimensions(points)))
+    combined = _over_all_points(points, partial(_cluster_totals, centre_sets), np.add, zeros)
     results = []
     ends = np.cumsum([len(centres) for centres in centre_sets])
     for centres, totals in zip(centre_sets, np.split(combined, ends)):
@@ -142,71 +134,94 @@ def _assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Cluste
     return results
 
 
-def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and count of the points in each cell of a grid, neither too fine nor too coarse."""
-    axes = [quoted(name) for name in points.columns]
-
-    def cells_at(width: float) -> pa.Table:
-        indices = {f"cell_{i}": f"rint({x} / {literal(width)})" for i, x in enumerate(axes)}
-        cells = aggregate(
-            extend(points, **indices),
-            *indices,
-            weight="double(count(1))",
-            is_mixed=" OR ".join(f"min({x}) < max({x})" for x in axes),
-            **{f"mean_{i}": f"avg({x})" for i, x in enumerate(axes)},
-        )
-        bounded = cells.limit(MAX_GRID_CELLS + 1).toArrow()
-        return bounded.sort_by([(name, "ascending") for name in indices])
-
-    width = GRID_WIDTH
-    cells = cells_at(width)
-    while len(cells) < MIN_GRID_CELLS and any(cells["is_mixed"].to_pylist()):
-        width /= 8
-        cells = cells_at(width)
-    while len(cells) > MAX_GRID_CELLS:
-        width *= 2
-        cells = cells_at(width)
-    means = np.column_stack([cells[f"mean_{i}"].to_numpy() for i in range(len(axes))])
-    return means, cells["weight"].to_numpy()
-
-
-def _compete(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int, starts: int
-) -> list[np.ndarray]:
-    """Run every start on the grid cells and return the best distinct outcomes."""
-    if len(cells) <= clusters:
-        return [cells]
-    random = np.random.default_rng(seed)
-    outcomes = {}
-    for _ in range(starts):
-        centres = _spread_seeds(cells, weights, clusters, random)
-        for _ in range(MAX_ITERATIONS):
-            distances = _distances(centres, cells)
-            members = (distances.argmin(axis=0) == np.arange(clusters)[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ cells, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        outcomes[float(distances.min(axis=0) @ weights)] = centres[np.lexsort(centres.T[::-1])]
-    return [outcomes[cost] for cost in sorted(outcomes)[:FINALISTS]]
+def _cluster_totals(centre_sets: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+    *axes, weights, _ = (column.to_numpy() for column in batch.columns)
+    weighted_axes, totals = [weights * x for x in axes], []
+    for centres in centre_sets:
+        distances = _distances(centres, axes)
+        nearest = distances.argmin(axis=0)
+        summed = [weights, weights * distances.min(axis=0), *weighted_axes]
+        totals.append([np.bincount(nearest, values, len(centres)) for values in summed])
+    return np.concatenate(totals, axis=1).T
 
 
 def _spread_seeds(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+    points: DataFrame, sizes: Sequence[int], randoms: Sequence[np.random.Generator]
+) -> list[np.ndarray]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw far points and keep the best.
+
+    One pass prices each start's options for a centre and draws, for every option, those for the
+    next. Draws depend only on the seed and the points, not on how these are partitioned.
+    """
+    dimensions = _dimensions(points)
+    trials = 2 + int(math.log(max(sizes)))
+    seeds = [np.zeros((0, dimensions))] * len(sizes)
+    options = {start: [centres] for start, centres in enumerate(seeds)}
+    while options:
+        salts = {start: randoms[start].bit_generator.random_raw(trials) for start in options}
+        asked = [(centres, salts[start]) for start in options for centres in options[start]]
+        nothing = np.full((len(asked), trials, 2 + dimensions), np.inf)
+        nothing[:, :, 0] = 0
+        answers = iter(_over_all_points(points, partial(_race, asked), _merge_races, nothing))
+        for start in list(options):
+            priced = [(centres, next(answers)) for centres in options.pop(start)]
+            seeds[start], draws = min(priced, key=lambda option: option[1][0, 0])
+            drawn = draws[np.isfinite(draws[:, 1]), 2:]
+            if len(drawn) and len(seeds[start]) < sizes[start]:
+                tried = drawn if len(seeds[start]) else drawn[:1]
+                options[start] = [np.vstack([seeds[start], point]) for point in tried]
+    return seeds
+
+
+def _race(asked: Sequence[tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
+    """Per set of centres and salt: the set's cost, and the time and place of a race's winner.
+
+    Every point draws an exponential time at the rate of its squared distance, so it comes first
+    with a chance in proportion to that.
+    """
+    *axes, weights, keys = (column.to_numpy() for column in batch.columns)
+    answers = []
+    for centres, salts in asked:
+        pull = weights * (_distances(centres, axes).min(axis=0) if len(centres) else 1.0)
+        uniform = ((keys.view(np.uint64) * (salts[:, None] | 1) >> 12) + 0.5) / 2**52
+        times = np.divide(-np.log(uniform), pull, out=np.full_like(uniform, np.inf), where=pull > 0)
+        winners = times.argmin(axis=1)
+        costs = np.full(len(salts), pull.sum())
+        answers.append(np.column_stack([costs, times.min(axis=1), *(x[winners] for x in axes)]))
+    return np.array(answers)
+
+
+def _merge_races(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    merged = np.where(one[:, :, [1]] <= other[:, :, [1]], one, other)
+    merged[:, :, 0] = one[:, :, 0] + other[:, :, 0]
+    return merged
+
+
+def _distances(centres: np.ndarray, axes: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(np.square(x - centres[:, [i]]) for i, x in enumerate(axes))
+
+
+def _over_all_points(
+    points: DataFrame,
+    summarise: Callable[[pa.RecordBatch], np.ndarray],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    neutral: np.ndarray,
 ) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw far cells and keep the best."""
-    chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    nearest = _distances(cells[chosen], cells)[0]
-    while len(chosen) < clusters:
-        pull = nearest * weights
-        drawn = random.choice(len(cells), 2 + int(math.log(clusters)), p=pull / pull.sum())
-        options = np.minimum(nearest, _distances(cells[drawn], cells))
-        best = (options @ weights).argmin()
-        chosen.append(drawn[best])
-        nearest = options[best]
-    return cells[chosen]
-
-
-def _distances(centres: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return sum(np.square(x - centres[:, [i]]) for i, x in enumerate(cells.T))
+    """Merge the summaries of all batches of points, each an array shaped like ``neutral``."""
+
+    def merged(parts: Iterator[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"part": [reduce(merge, parts, neutral).tobytes()]})
+
+    def unpacked(part: bytes) -> np.ndarray:
+        return np.frombuffer(part).reshape(neutral.shape)
+
+    def of_points(batches: Batches) -> Batches:
+        yield merged(map(summarise, filter(len, batches)))
+
+    def of_parts(batches: Batches) -> Batches:
+        yield merged(unpacked(part) for batch in batches for part in batch["part"].to_pylist())
+
+    parts = map_batches(points, of_points, "part binary")
+    if points.rdd.getNumPartitions() > MERGED_AT_ONCE:
+        parts = map_batches(parts.repartition(MERGED_AT_ONCE), of_parts, "part binary")
+    return reduce(merge, (unpacked(row.part) for row in parts.collect()), neutral)

@@ -172,7 +172,9 @@ def segment_count_sweep(
     return inline_table(rfm.sparkSession, types, rows)
 
 
-def label_stability(rfm: DataFrame, seeds: Sequence[int], segments: int = SEGMENTS) -> DataFrame:
+def label_stability(
+    rfm: DataFrame, seeds: Sequence[int], segments: int = SEGMENTS, starts: int = kmeans.STARTS
+) -> DataFrame:
     """How often each customer is labelled high risk when the labelling is repeated per seed.
 
     All seeds share the scaling and every pass. A customer without recency is never labelled and has
@@ -180,7 +182,7 @@ def label_stability(rfm: DataFrame, seeds: Sequence[int], segments: int = SEGMEN
     """
     scaled = with_scaled_features(rfm)
     points = kmeans.points_of(scaled, SCALED_FEATURES)
-    fits = kmeans.fit_kmeans(points, [(segments, seed) for seed in seeds])
+    fits = kmeans.fit_kmeans(points, [(segments, seed) for seed in seeds], starts)
     assigned, runs = scaled, [f"segment_{run_no}" for run_no in range(len(fits))]
     for name, fit in zip(runs, fits):
         assigned = kmeans.with_nearest_centre(assigned, SCALED_FEATURES, fit.centres, name)

@@ -79,17 +79,38 @@ def test_there_are_fewer_clusters_only_when_distinct_points_run_out(spark):
     assert fit.centres.tolist() == [[0.0], [0.001]] and fit.counts.tolist() == [5, 1]
 
 
-def test_a_grid_with_too_many_cells_is_coarsened(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_GRID_CELLS", 200)
+def test_different_seeds_find_unstable_customers_in_ambiguous_data(spark):
+    # Customers on an even ring, which splits into three equally well at any angle.
+    angles = np.linspace(0, 2 * np.pi, 36, endpoint=False)
+    rows = [(f"c{a}", int(1000 + 900 * np.cos(a)), 5, np.expm1(5 + np.sin(a))) for a in angles]
+    found = segmentation.label_stability(frame(spark, RFM, rows), seeds=range(6)).toPandas()
+    assert set(found["is_stable"]) == {True, False} and set(found["run_count"]) == {6}
+
+
+def test_every_start_runs_on_all_points_however_they_are_partitioned(spark, monkeypatch):
     draw = np.random.default_rng(5)
     blobs = np.concatenate([draw.normal(centre, 0.6, (200, 2)) for centre in (-6, 0, 6)])
-    (fit,) = kmeans.fit_kmeans(frame(spark, "x double, y double", blobs.tolist()), [(3, 42)])
-    assert fit.counts.tolist() == [200] * 3
-    assert fit.means == pytest.approx(blobs.reshape(3, 200, 2).mean(axis=1))
+    points = kmeans.points_of(frame(spark, "x double, y double", blobs.tolist()), ["x", "y"])
+    calls, iterate = [], kmeans.iterate
+
+    def recording(points, starts):
+        calls.append((starts, fits := iterate(points, starts)))
+        return fits
+
+    monkeypatch.setattr(kmeans, "iterate", recording)
+    monkeypatch.setattr(kmeans, "MERGED_AT_ONCE", 2)
+    for table in (points.coalesce(1), points.repartition(3)):
+        (fit,) = kmeans.fit_kmeans(table, [(3, 42)])
+        assert fit.counts.tolist() == [200] * 3
+        assert fit.means == pytest.approx(blobs.reshape(3, 200, 2).mean(axis=1))
+    (starts, fits), (starts_again, _) = calls
+    assert len(np.unique(starts, axis=0)) == 10 and np.array_equal(starts, starts_again)
+    assert [each.counts.sum() for each in fits] == [600] * 10
 
 
 def test_a_tie_goes_to_the_lower_centre_and_an_empty_centre_stays(spark):
-    (fit,) = kmeans.iterate(frame(spark, "x double", [(0.0,)]), [np.array([[1.0], [-1.0]])])
+    points = kmeans.points_of(frame(spark, "x double", [(0.0,)]), ["x"])
+    (fit,) = kmeans.iterate(points, [np.array([[1.0], [-1.0]])])
     assert fit.means.tolist() == [[0.0], [-1.0]] and fit.counts.tolist() == [1, 0]
 
 
