@@ -21,13 +21,13 @@ from riskmill.operators.models import (
 )
 from riskmill.operators.preprocessing import MedianImputer, Scaler, filled_number
 from riskmill.operators.splitting import (
+    CLASSES,
     SEED,
     balanced_weight,
     class_counts,
     labelled_rows,
     ratio_weight,
 )
-from riskmill.parallel import cluster_width
 from riskmill.schema import CUSTOMER, LABEL, SEGMENT
 from riskmill.sources.scratch import checkpointed
 
@@ -35,6 +35,10 @@ from riskmill.sources.scratch import checkpointed
 NEVER_FEATURES = (CUSTOMER, SEGMENT, LABEL, "split", "fold_no")
 
 MAX_TASK_ROWS = 500_000
+# A fit gets more tasks than this only where they would exceed MAX_TASK_ROWS.
+AMPLE_TASKS = 256
+# The log-odds of the only class seen: finite, but with a probability that rounds to 1.
+CERTAIN_LOG_ODDS = 40.0
 
 _COLUMNS = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "weightCol": "weight"}
 
@@ -48,6 +52,11 @@ def feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [name for name in df.columns if name not in (*NEVER_FEATURES, *exclude)]
 
 
+def task_count(rows: int, min_task_rows: int) -> int:
+    """The tasks to deal ``rows`` to. It follows from them alone, never from the cluster's size."""
+    return max(min(math.ceil(rows / min_task_rows), AMPLE_TASKS), math.ceil(rows / MAX_TASK_ROWS))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Training rows with what every kind of model learns from them first."""
@@ -61,13 +70,17 @@ class TrainingSet:
         """Take the labelled ``rows``. A feature without values among them is left out."""
         rows = project(labelled_rows(rows), CUSTOMER, LABEL, *features)
         medians = MedianImputer(features).fit(rows).values
-        if not medians:
-            raise ValueError("there are no labelled rows with feature values to train on")
         return cls(rows, dict(medians), class_counts(rows))
 
+    @property
+    def features(self) -> list[str]:
+        """All features of the rows, also those without values."""
+        return feature_columns(self.rows)
+
     def without(self, features: Sequence[str]) -> "TrainingSet":
         """The same rows with fewer features."""
-        return replace(self, medians={c: m for c, m in self.medians.items() if c not in features})
+        medians = {name: median for name, median in self.medians.items() if name not in features}
+        return replace(self, rows=self.rows.drop(*features), medians=medians)
 
     def filled_features(self) -> dict[str, str]:
         """Each feature with its median in the gaps."""
@@ -77,11 +90,9 @@ class TrainingSet:
         """The rows as MLlib's input, checkpointed in an order that their ids fix.
 
         A fit is hundreds of short jobs, so tasks under ``min_task_rows`` cost more than they gain.
-        The fixed order makes the seeded sampling of the tree learners repeatable.
+        The tree learners sample per partition; fixed partitions and order make that repeatable.
         """
-        count = sum(self.class_counts.values())
-        useful = min(math.ceil(count / min_task_rows), cluster_width(self.rows.sparkSession))
-        tasks = max(useful, math.ceil(count / MAX_TASK_ROWS))
+        tasks = task_count(sum(self.class_counts.values()), min_task_rows)
         ordered = self.rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
         assembled = with_feature_vector(ordered, values)
         return checkpointed(project(assembled, FEATURE_VECTOR, LABEL, weight=weight))
@@ -101,6 +112,13 @@ def first_version(trainer: Trainer) -> str:
     return f"{trainer.name}_v1"
 
 
+def constant_model(trainer: Trainer, training: TrainingSet) -> LogisticModel:
+    """The fit without feature values: even odds, as classes weigh alike, unless one is absent."""
+    negatives, positives = (training.class_counts[label] > 0 for label in CLASSES)
+    log_odds = CERTAIN_LOG_ODDS * (positives - negatives)
+    return LogisticModel(first_version(trainer), [intercept_term(log_odds)], [])
+
+
 @dataclass(frozen=True)
 class Logistic:
     """L2-penalised logistic regression on standardised features, the interpretable baseline.
@@ -116,6 +134,8 @@ class Logistic:
     tolerance: float = 1e-6
 
     def fit(self, training: TrainingSet) -> LogisticModel:
+        if not training.medians:
+            return constant_model(self, training)
         medians, counts = training.medians, training.class_counts
         features, filled = list(medians), training.filled_features()
         scale = Scaler(features).fit(project(training.rows, **filled))
@@ -150,7 +170,9 @@ class Forest:
     max_depth: int = 10
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> TreeModel:
+    def fit(self, training: TrainingSet) -> RiskModel:
+        if not training.medians:
+            return constant_model(self, training)
         learner = RandomForestClassifier(
             **_COLUMNS,
             **ENSEMBLE_OUTPUTS,
@@ -177,7 +199,9 @@ class Boosted:
     learning_rate: float = 0.1
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> TreeModel:
+    def fit(self, training: TrainingSet) -> RiskModel:
+        if not training.medians:
+            return constant_model(self, training)
         learner = GBTClassifier(
             **_COLUMNS,
             maxIter=self.trees,

@@ -8,12 +8,13 @@ from riskmill.jobs import audits
 from riskmill.jobs.training import train_and_select, train_model
 from riskmill.operators.models import load_model
 from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet, feature_columns
+from riskmill.parallel import map_concurrently
 from riskmill.plans import evaluation, training
 from riskmill.schema import BEHAVIOUR_FEATURES, LABELLED_TYPES, MODEL_FEATURES
 from riskmill.sources.tables import read_table, table_path
 from tests.support.brute_force import ExactLogistic, pair_auc
 from tests.support.compare import assert_rows, assert_same
-from tests.support.rows import NAN, customer, frame, payment, transactions
+from tests.support.rows import NAN, customer, frame, payment, transactions, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,17 @@ def _with_features(predictions, data_dir: str) -> pd.DataFrame:
     return rows
 
 
+@pytest.fixture(scope="module")
+def fits(spark, data_dir):
+    """The predictions of the full-sized ensembles, which are fitted side by side."""
+
+    def predict(name: str) -> pd.DataFrame:
+        return _with_features(getattr(training, name)(spark, data_dir), data_dir)
+
+    names = ["train_forest", "train_boosted"]
+    return dict(zip(names, map_concurrently(spark, predict, names)))
+
+
 def _read_csv(folder) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))))
 
@@ -101,9 +113,28 @@ def test_trees_learn_a_band_that_no_line_separates_and_reload_alike(spark, tmp_p
     assert record["parameters"]["trees"] == trainer.trees and len(record["class_report"]) == 5
 
 
-def test_the_default_ensembles_are_the_full_sized_ones():
-    assert Forest() == Forest(trees=100, max_depth=10, seed=42)
-    assert Boosted() == Boosted(trees=200, max_depth=6, learning_rate=0.1, seed=42)
+@pytest.mark.parametrize("query, test_margin", [("train_forest", 0.1), ("train_boosted", 0.2)])
+def test_the_full_sized_ensembles_rank_about_as_well_as_the_baseline(fits, query, test_margin):
+    assert (Forest(), Boosted()) == (Forest(100, 10, seed=42), Boosted(200, 6, 0.1, seed=42))
+    rows = fits[query]
+    baseline = ExactLogistic(rows[rows["split"] == "train"], MODEL_FEATURES)
+    for side, margin in (("train", 0.01), ("test", test_margin)):
+        own = rows[rows["split"] == side]
+        least = pair_auc(own["is_high_risk"], baseline.predict(own)) - margin
+        assert pair_auc(own["is_high_risk"], own["probability"]) >= least
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark):
+    def probabilities(width: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        rows = session.range(70_000, numPartitions=width).selectExpr(
+            "string(id) AS customer_id", "id % 101 AS x", "int(id % 101 > id % 89) AS is_high_risk"
+        )
+        model = Forest(trees=3, max_depth=3).fit(TrainingSet.of(rows, ["x"]))
+        return model.transform(rows.select("x").distinct())
+
+    assert_same(*map_concurrently(spark, probabilities, [4, 16]))
 
 
 def test_one_class_and_constant_features_still_give_probabilities(spark):
@@ -113,9 +144,16 @@ def test_one_class_and_constant_features_still_give_probabilities(spark):
         assert 0 <= trainer.fit(rows).transform(customers).first().probability < 0.5
 
 
-def test_training_without_labelled_rows_is_an_error(spark):
-    with pytest.raises(ValueError, match="no labelled rows"):
-        TrainingSet.of(frame(spark, LABELLED_TYPES, [customer("ann", None)]), ["recency"])
+def test_without_labelled_rows_there_is_nobody_to_predict_for(spark, tmp_path):
+    unlabelled = frame(spark, LABELLED_TYPES, [customer("ann", None)])
+    assert train_model(unlabelled, Logistic(), str(tmp_path)).count() == 0
+
+
+def test_without_feature_values_the_model_is_its_intercept(spark, tmp_path):
+    rows = [{"customer_id": f"c{n}", "is_high_risk": int(n == 0)} for n in range(5)]
+    write_parquet(tmp_path / "labelled_customers.parquet", LABELLED_TYPES, rows)
+    terms = [("intercept", 1, 0, 1, 0), *((name, 0, 0, 1, 0) for name in MODEL_FEATURES)]
+    assert_rows(training.logistic_coefficients(spark, str(tmp_path)), sorted(terms))
 
 
 def test_the_best_model_is_reported_first_saved_and_logged(spark, small_dir, tmp_path):
