@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import as_double, is_finite
 from riskmill.functions.sql import array_of, extend, extend_once, literal, struct_of
-from riskmill.parallel import on_all_cores
 from riskmill.schema import camel_case
 from riskmill.sources.json_bodies import PARSED_COLUMNS, parse_bodies
 
@@ -28,6 +27,11 @@ class FieldRule(NamedTuple):
         """The field's name in requests and in violations."""
         return camel_case(self.column)
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether the field must be a 64-bit whole number."""
+        return self.kind == "bigint"
+
 
 # What a scoring request must hold, in model order.
 FIELD_RULES = (
@@ -60,9 +64,6 @@ FIELD_RULES = (
 
 IS_VALID = "size(violations) = 0"
 
-# From here on a double drops digits of a whole number.
-_EXACT_LIMIT = literal(2.0**53)
-
 
 def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFrame:
     """Add the 25 typed features, with defaults, and ``violations`` to rows with a JSON ``body``.
@@ -71,19 +72,10 @@ def validate_requests(requests: DataFrame, body: str = "request_body") -> DataFr
     or 'maximum'. A body that is no strict JSON object has the one violation 'malformed'. Strings
     that spell a number count as that number, and a default covers an absent key but not a null.
     """
-    parsed = parse_bodies(on_all_cores(requests), body, [rule.key for rule in FIELD_RULES])
-    features = {}
-    for i, rule in enumerate(FIELD_RULES):
-        value = f"field_numbers[{i}]"
-        if rule.kind == "bigint":
-            digits = f"IF(abs({value}) < {_EXACT_LIMIT}, NULL, field_texts[{i}])"
-            value = f"coalesce(try_cast({digits} AS BIGINT), try_cast({value} AS BIGINT))"
-        features[rule.column] = value
-
-    found = _violations(
-        is_absent="field_texts[i] IS NULL AND NOT array_contains(body_keys, rule.key)",
-        fits_64_bits="try_cast(field_texts[i] AS BIGINT) IS NOT NULL",
-    )
+    whole_keys = [rule.key for rule in FIELD_RULES if rule.is_whole]
+    parsed = parse_bodies(requests, body, [rule.key for rule in FIELD_RULES], whole_keys)
+    features = {rule.column: _value(rule, i) for i, rule in enumerate(FIELD_RULES)}
+    found = _violations("field_texts[i] IS NULL AND NOT array_contains(body_keys, rule.key)")
     malformed = array_of([struct_of(field="'body'", rule="'malformed'")])
     typed = apply_defaults(extend(parsed, **features))
     checked = extend_once(typed, "violations", f"IF(field_texts IS NULL, {malformed}, {found})")
@@ -95,9 +87,20 @@ def validate_features(df: DataFrame) -> DataFrame:
     present = set(df.columns)
     absent = {r.column: f"CAST(NULL AS {r.kind})" for r in FIELD_RULES if r.column not in present}
     numbers = array_of(as_double(rule.column) for rule in FIELD_RULES)
-    prepared = extend(apply_defaults(extend(df, **absent)), field_numbers=numbers)
-    found = _violations(is_absent="field_numbers[i] IS NULL", fits_64_bits="false")
-    return extend_once(prepared, "violations", found).drop("field_numbers")
+    wholes = array_of(_whole(r.column) if r.is_whole else "NULL" for r in FIELD_RULES)
+    filled = apply_defaults(extend(df, **absent))
+    prepared = extend(filled, field_numbers=numbers, field_wholes=wholes)
+    checked = extend_once(prepared, "violations", _violations("field_numbers[i] IS NULL"))
+    return checked.drop("field_numbers", "field_wholes")
+
+
+def _whole(number: str) -> str:
+    exact = f"try_cast(try_cast({number} AS DECIMAL(38)) AS BIGINT)"
+    return f"IF({number} % 1 = 0, {exact}, NULL)"
+
+
+def _value(rule: FieldRule, i: int) -> str:
+    return f"field_wholes[{i}]" if rule.is_whole else f"field_numbers[{i}]"
 
 
 def apply_defaults(df: DataFrame) -> DataFrame:
@@ -127,8 +130,8 @@ def violation_rows(validated: DataFrame, *kept: str) -> DataFrame:
     return validated.selectExpr(*kept, "inline(violations)")
 
 
-def _violations(is_absent: str, fits_64_bits: str) -> str:
-    """The violations of ``field_numbers``. The conditions may use the ``rule`` and its index ``i``.
+def _violations(is_absent: str) -> str:
+    """The violations of ``field_numbers``. ``is_absent`` may use the ``rule`` and its index ``i``.
 
     A compiled test passes the records with all fields in order. The others go through one loop
     over the rules; 25 copies of its checks would make a method too long for the JVM to compile.
@@ -136,7 +139,7 @@ def _violations(is_absent: str, fits_64_bits: str) -> str:
     rules = array_of(
         struct_of(
             key=literal(rule.key),
-            is_whole=literal(rule.kind == "bigint"),
+            is_whole=literal(rule.is_whole),
             is_optional=literal(rule.default is not None),
             minimum=f"double({literal(rule.minimum)})",
             maximum=f"double({literal(rule.maximum)})",
@@ -144,22 +147,21 @@ def _violations(is_absent: str, fits_64_bits: str) -> str:
         for rule in FIELD_RULES
     )
     x = "field_numbers[i]"
-    is_whole = f"{x} = rint({x}) AND (abs({x}) < {literal(2.0**63)} OR {fits_64_bits})"
     broken = f"""CASE
         WHEN {is_absent} THEN IF(rule.is_optional, NULL, 'missing')
-        WHEN {x} IS NULL OR NOT {is_finite(x)} OR rule.is_whole AND NOT ({is_whole}) THEN 'type'
+        WHEN {x} IS NULL OR NOT {is_finite(x)} OR rule.is_whole AND field_wholes[i] IS NULL
+            THEN 'type'
         WHEN {x} < rule.minimum THEN 'minimum'
         WHEN {x} > rule.maximum THEN 'maximum'
     END"""
     verdicts = f"transform({rules}, (rule, i) -> {struct_of(field='rule.key', rule=broken)})"
-    in_order = array_of(_is_in_order(r, f"field_numbers[{i}]") for i, r in enumerate(FIELD_RULES))
+    in_order = array_of(_is_in_order(rule, _value(rule, i)) for i, rule in enumerate(FIELD_RULES))
     listed = f"filter({verdicts}, verdict -> verdict.rule IS NOT NULL)"
     return f"IF(array_min({in_order}), array(), {listed})"
 
 
 def _is_in_order(rule: FieldRule, x: str) -> str:
-    is_whole = f"{x} = rint({x}) AND abs({x}) < {_EXACT_LIMIT}"
-    tests = [is_whole if rule.kind == "bigint" else is_finite(x)]
+    tests = [f"{x} IS NOT NULL" if rule.is_whole else is_finite(x)]
     if rule.minimum is not None:
         tests.append(f"{x} >= {rule.minimum}")
     if rule.maximum is not None:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import array_of, extend, extend_once, project, quoted
 
-PARSED_COLUMNS = ("field_texts", "field_numbers", "body_keys")
+PARSED_COLUMNS = ("field_texts", "field_numbers", "field_wholes", "body_keys")
 
 # A number as JSON spells it.
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A key's value that the parser might round, being long or having an exponent. A quote after a
+# letter or digit can only close a string, so this never matches inside one.
+_FINE_NUMBER = rf'"(?<=\w")([ \t\r\n]*+:[ \t\r\n]*+)(?=[-\d.]{{16}}|[-\d.]++[eE])({_NUMBER})'
 # The parser reads on after some errors; only the corrupt-record field shows that it met one.
 _STRICT = """map(
     'allowSingleQuotes', 'false',
@@ -17,12 +20,16 @@ _STRICT = """map(
     'columnNameOfCorruptRecord', 'damage')"""
 
 
-def parse_bodies(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def parse_bodies(
+    df: DataFrame, column: str, keys: Sequence[str], whole_keys: Sequence[str] = ()
+) -> DataFrame:
     """Read the top-level ``keys`` of each object; the last value of a repeated key counts.
 
     - ``field_texts`` has the text of each key's value, null for an absent key or a JSON null. It is
       itself null if the body is not exactly one well-formed object.
     - ``field_numbers`` has the number that each text spells, else null.
+    - ``field_wholes`` has, for the ``whole_keys``, the 64-bit whole number that the text spells
+      exactly, else null.
     - ``body_keys`` lists the object's keys if it may hold a null, to tell that from an absent key.
     """
     body = quoted(column)
@@ -30,7 +37,8 @@ def parse_bodies(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     # list items, the second holding its hash, which is reached only if the body is one whole value.
     item = ", ".join(f"{quoted(key)}: STRING" for key in (*keys, "seal"))
     schema = f"STRUCT<items: ARRAY<STRUCT<{item}>>, damage: STRING>"
-    sealed = f"""concat('{{"items":[', {body}, ',{{"seal":"', xxhash64({body}), '"}}]}}')"""
+    exact = f"""regexp_replace({body}, r'{_FINE_NUMBER}', '"$1"$2"')"""
+    sealed = f"""concat('{{"items":[', {exact}, ',{{"seal":"', xxhash64({body}), '"}}]}}')"""
     parsed = extend_once(df, "parsed", f"from_json({sealed}, '{schema}', {_STRICT})")
 
     is_one_object = f"""parsed.damage IS NULL
@@ -50,4 +58,30 @@ def parse_bodies(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     all_spelled = rf"array_join(field_texts, ',') RLIKE r'^{_NUMBER}(?:,{_NUMBER})*+\z'"
     spelled_only = rf"transform(field_texts, text -> IF(text RLIKE r'^{_NUMBER}\z', text, NULL))"
     numbers = f"try_cast(IF({all_spelled}, field_texts, {spelled_only}) AS ARRAY<DOUBLE>)"
-    return extend(texts, field_numbers=numbers)
+    candidates = array_of(
+        f"IF(field_numbers[{i}] IS NULL, NULL, field_texts[{i}])"
+        if key in whole_keys
+        else "string(NULL)"
+        for i, key in enumerate(keys)
+    )
+    spelt = extend(extend(texts, field_numbers=numbers), field_wholes=candidates)
+    all_plain = "NOT array_join(field_wholes, '') RLIKE '[.eE]'"
+    made_plain = f"transform(field_wholes, text -> {_plain_digits('text')})"
+    digits = f"IF({all_plain}, field_wholes, {made_plain})"
+    return extend(spelt, field_wholes=f"try_cast({digits} AS ARRAY<BIGINT>)")
+
+
+def _plain_digits(number: str) -> str:
+    """A JSON number without its point and exponent if it is whole and not huge, else null.
+
+    This is decided on the digits, because a double would round 3.0000000000000000001 to 3.
+    """
+    parts = r"r'^(-?\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?'"
+    whole, fraction, exponent = (f"regexp_extract({number}, {parts}, {no})" for no in (1, 2, 3))
+    significant = f"trim(TRAILING '0' FROM concat({whole}, {fraction}))"
+    power = f"IF({exponent} = '', 0L, try_cast({exponent} AS INT))"
+    zeros = f"({power} + length({whole}) - length({significant}))"
+    return f"""CASE
+        WHEN {significant} IN ('', '-') THEN '0'
+        WHEN {zeros} >= 0 AND {zeros} <= 18 THEN concat({significant}, repeat('0', int({zeros})))
+    END"""

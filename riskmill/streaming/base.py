@@ -13,12 +13,16 @@ from riskmill.sources import files
 from riskmill.sources.keyed_table import KeyedTable
 from riskmill.sources.tables import write_table
 
+BATCH_BYTES = 4 << 30
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads the Parquet or JSON files that land at ``source_path``; writes under ``output_dir``.
 
     The checkpoint lies in ``output_dir`` too, so starting a job with the same folder resumes it.
+    A backlog is worked off in batches of about ``max_bytes_per_batch`` of files, or of
+    ``max_files_per_batch`` if that is given.
     """
 
     source_types: ClassVar[Mapping[str, str]]
@@ -28,6 +32,7 @@ class StreamJob(ABC):
     output_dir: str
     source_format: str = field(default="parquet", kw_only=True)
     max_files_per_batch: int | None = field(default=None, kw_only=True)
+    max_bytes_per_batch: int = field(default=BATCH_BYTES, kw_only=True)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``; without one, stop once caught up."""
@@ -55,6 +60,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         path = self.source_path
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -96,10 +103,12 @@ class AppendingStreamJob(StreamJob):
 
     def output(self, name: str) -> DataFrame:
         """The rows of the batches that are completely written to an output."""
-        batches = files.finished_folders(self.spark, f"{self.output_dir}/{name}")
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.output_dir}/{name}")
-        return self.spark.read.parquet(*batches)
+        folder = f"{self.output_dir}/{name}"
+        # Batches are numbered from 0 and written in turn, so only the last can be unfinished.
+        finished = files.count_matching(self.spark, folder, "batch_no=*/_SUCCESS")
+        if not finished:
+            raise FileNotFoundError(f"nothing has been written to {folder}")
+        return self.spark.read.parquet(folder).where(f"batch_no < {finished}").drop("batch_no")
 
     def _append(self, outputs: Mapping[str, DataFrame], batch_no: int) -> None:
         for name, rows in outputs.items():

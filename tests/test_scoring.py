@@ -15,6 +15,14 @@ from tests.support.compare import assert_rows, by_key, rows_of
 from tests.support.rows import NAN, body, customer, frame, payment, utc, write_parquet
 
 MALFORMED = [("body", "malformed")]
+NOT_WHOLE = ("9007199254740992.5", "3.0000000000000000001", "1e-400", "1e19", "1e-9999999999")
+WHOLE_NUMBERS = {
+    "9007199254740993.0": 9007199254740993,
+    "9223372036854775807.0": 2**63 - 1,
+    "1200e-2": 12,
+    '"0.0125E+4"': 125,
+    "-0.0e9999999999": 0,
+}
 
 CASES = {
     "valid": (body(), []),
@@ -33,6 +41,8 @@ CASES = {
     "word": (body(TotalTransactions='"many"'), [("TotalTransactions", "type")]),
     "fraction": (body(Recency="-3.5"), [("Recency", "type")]),
     "beyond 64 bits": (body(Frequency=str(2**63)), [("Frequency", "type")]),
+    **{f"not whole {text}": (body(Recency=text), [("Recency", "type")]) for text in NOT_WHOLE},
+    **{f"whole {text}": (body(Recency=text), []) for text in WHOLE_NUMBERS},
     "below zero": (body(FraudRate="-0.5"), [("FraudRate", "minimum")]),
     "below one": (body(Frequency="0"), [("Frequency", "minimum")]),
     "above": (body(FraudRate="1.5"), [("FraudRate", "maximum")]),
@@ -81,6 +91,7 @@ def test_feature_values(validated):
     assert (spelt.recency, spelt.monetary) == (3, 12_500)
     assert validated["largest whole number"].frequency == 2**63 - 1
     assert validated["escaped key"].recency == 4
+    assert {text: validated[f"whole {text}"].recency for text in WHOLE_NUMBERS} == WHOLE_NUMBERS
 
 
 def test_in_a_typed_table_null_means_absent(spark):

@@ -82,6 +82,19 @@ def test_the_service_answers_or_rejects_each_request_once(spark, tables, folders
     assert_same(violations, duckdb_result(scoring_sql.REQUEST_VIOLATIONS, tables))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tables, folders):
+    requests = pq.read_table(table_path(tables, "score_requests"))
+    for part, rows in enumerate(np.array_split(np.arange(len(requests)), 3)):
+        pq.write_table(requests.take(rows), f"{folders[0]}/{part}.parquet")
+    terms = table_path(tables, "model_terms")
+    job = ScoringStream(spark, *folders, terms, IN_SERVICE, max_bytes_per_batch=1)
+    job.start().awaitTermination()
+    (unfinished := Path(folders[1], "responses", "batch_no=3")).mkdir()
+    (unfinished / "part-0.parquet").write_text("half-written")
+    assert len(list(unfinished.parent.glob("*/_SUCCESS"))) == 3
+    assert_same(job.result(), duckdb_result(streams_sql.SCORE_REQUESTS_STREAM, tables))
+
+
 def test_the_service_does_not_start_without_its_model(spark, folders, tmp_path):
     with pytest.raises(ModelNotFoundError):
         ScoringStream(spark, *folders, str(tmp_path / "absent")).start()
