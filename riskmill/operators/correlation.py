@@ -1,11 +1,11 @@
 """Pearson correlations, each over the rows where both columns have a value.
 
-As SQL aggregates, 26 columns need thousands of running values per row, and MLlib's correlation
-cannot skip nulls pair by pair. So each task reduces its rows with a few matrix products, and Spark
-pools the tasks' moments.
+A few pairs are one SQL aggregate. Many would need thousands of running values per row, and MLlib's
+correlation cannot skip nulls pair by pair; there each task reduces its rows with a few matrix
+products, and Spark pools the tasks' moments.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations, product
 
 import numpy as np
@@ -13,11 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import as_double, ratio, rounded
-from riskmill.functions.sql import aggregate, extend, inline_table, literal, over, project, quoted
-from riskmill.parallel import few_partitions
+from riskmill.functions.sql import (
+    aggregate,
+    array_of,
+    extend,
+    inline_table,
+    literal,
+    over,
+    project,
+    quoted,
+    struct_of,
+)
 from riskmill.schema import ddl
+from riskmill.workers import Batches
 
 PLACES = 2
+SQL_PAIRS = 21
 
 _PAIR = {"column_a": "string", "column_b": "string"}
 _MOMENTS = {
@@ -27,18 +38,41 @@ _MOMENTS = {
     **{f"{name}_{side}": "double" for side in "ab" for name in ("mean", "squares", "low", "high")},
 }
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``pair_count`` and the rounded ``correlation`` of each pair of columns, in one scan.
 
     A correlation is null where either column is constant on the pair's rows.
     """
+    if not pairs:
+        types = {**_PAIR, "pair_count": "bigint", "correlation": "double"}
+        return inline_table(df.sparkSession, types, [])
     columns = sorted({name for pair in pairs for name in pair})
-    numbers = project(df, **{name: f"double({quoted(name)})" for name in columns})
-    moments = few_partitions(numbers).mapInArrow(_task_moments(columns, pairs), ddl(_MOMENTS))
-    every_pair = inline_table(df.sparkSession, _PAIR, pairs)
+    numbers = project(df, **{name: as_double(quoted(name)) for name in columns})
+    if len(set(map(frozenset, pairs))) <= SQL_PAIRS:
+        return _from_aggregates(numbers, pairs)
+    return _from_matrix_products(numbers, pairs)
+
+
+def _from_aggregates(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    rows = []
+    for pair in pairs:
+        # In one order, a pair and its mirror image share their aggregates.
+        both = ", ".join(map(quoted, sorted(pair)))
+        pearson = ratio(f"regr_sxy({both})", f"sqrt(regr_sxx({both})) * sqrt(regr_syy({both}))")
+        rows.append(
+            struct_of(
+                **dict(zip(_PAIR, map(literal, pair))),
+                pair_count=f"regr_count({both})",
+                correlation=as_double(rounded(pearson, PLACES)),
+            )
+        )
+    return aggregate(numbers, rows=array_of(rows)).selectExpr("inline(rows)")
+
+
+def _from_matrix_products(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    moments = numbers.mapInArrow(_task_moments(numbers.columns, pairs), ddl(_MOMENTS))
+    every_pair = inline_table(numbers.sparkSession, _PAIR, pairs)
 
     def offset(mean: str) -> str:
         by_pair = over(list(_PAIR))

@@ -120,7 +120,7 @@ def approx_roc_auc(
     """An ``auc_estimate`` within ``tolerance``, from a histogram instead of a shuffle of scores.
 
     The bins are even in the log-odds, so they stay fine near 0 and 1. Only pairs that share a bin
-    are in doubt; should they be too many for the tolerance, the exact area is computed.
+    are in doubt; a group in which they are too many for the tolerance gets its exact area.
     """
     odds = "IF(probability < 1D, probability / (1D - probability), double('inf'))"
     binned = extend(extend(scored, odds=odds), cell=leading_bits("odds", _AUC_CELL_BITS[-1]))
@@ -128,13 +128,18 @@ def approx_roc_auc(
         binned, *by, "cell", **_CLASS_COUNTS, is_mixed="min(probability) < max(probability)"
     )
     cells = extend(cells, wins=f"{_PAIRS} / 2", doubt=f"IF(is_mixed, {_PAIRS} / 2, 0D)")
+    is_doubtful = f"doubt > {literal(tolerance)} * {_PAIRS}"
     totals = measured(
-        _merge_cells(cells, by, [*_CLASS_COUNTS, "doubt"]),
-        worst_error=f"coalesce(max({ratio('doubt', _PAIRS)}), 0D)",
+        _merge_cells(cells, by, [*_CLASS_COUNTS, "doubt"]), doubtful=f"count_if({is_doubtful})"
     )
-    if totals.facts.worst_error > tolerance:
-        return roc_auc(scored, by).withColumnRenamed("roc_auc", "auc_estimate")
-    return project(totals.table, *by, *_CLASS_COUNTS, auc_estimate=ratio("wins", _PAIRS))
+    settled = totals.table.where(f"({is_doubtful}) IS NOT TRUE")
+    estimates = project(settled, *by, *_CLASS_COUNTS, auc_estimate=ratio("wins", _PAIRS))
+    if not totals.facts.doubtful:
+        return estimates
+    group = {"scored_group": f"struct({', '.join(['true', *map(quoted, by)])})"}
+    doubtful = measured(project(totals.table.where(is_doubtful), **group))
+    exact = roc_auc(doubtful.looked_up_by(extend(scored, **group), list(group)), by)
+    return estimates.unionByName(exact.withColumnRenamed("roc_auc", "auc_estimate"))
 
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,12 @@ from riskmill.functions.numbers import as_double, total
 from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted, struct_of
 from riskmill.operators.distributions import FENCES, box_summary
 from riskmill.operators.quantiles import QUARTILES
-from riskmill.parallel import few_partitions
 from riskmill.schema import CUSTOMER
 
-# A quantile's rank is off by at most the number of values divided by this.
+# A customer's median is off in rank by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
+# The size of a column's KLL sketch. Its rank error has a standard deviation below 0.01%.
+QUANTILE_SKETCH_SIZE = 16_000
 # Base-2 logarithms of the sketch sizes: standard errors of 0.55% and 0.8%.
 COLUMN_SKETCH_BITS = 15
 CUSTOMER_SKETCH_BITS = 14
@@ -48,8 +49,7 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's ``value_count`` and ``distinct_estimate``.
 
     A theta sketch keeps the smallest hashes, so the estimate depends on the set of values alone,
-    not on their order, repeats or partitioning. The sketches are large, so they are merged in two
-    steps and no task receives them all.
+    not on their order, repeats or partitioning.
     """
     partial, merged = {}, []
     for i, name in enumerate(columns):
@@ -63,9 +63,7 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 distinct_estimate=f"theta_sketch_estimate({union})",
             )
         )
-    rows = extend(few_partitions(df), merger=f"spark_partition_id() % {_SKETCH_MERGERS}")
-    sketches = aggregate(rows, "merger", **partial)
-    return aggregate(sketches, rows=array_of(merged)).selectExpr("inline(rows)")
+    return _merged_in_two_steps(df, partial, merged)
 
 
 def approx_customer_features(transactions: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def approx_customer_features(transactions: DataFrame) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg({column}, {CUSTOMER_SKETCH_BITS}))"
 
     return aggregate(
-        few_partitions(transactions.where(f"{CUSTOMER} IS NOT NULL")),
+        transactions.where(f"{CUSTOMER} IS NOT NULL"),
         CUSTOMER,
         total_transactions="count(transaction_id)",
         amount_count="count(amount)",
@@ -87,14 +85,27 @@ def approx_customer_features(transactions: DataFrame) -> DataFrame:
 
 def _quantile_lists(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     wanted = array_of(literal(float(share)) for share in shares)
-    rows = []
-    for name in columns:
+    partial, merged = {}, []
+    for i, name in enumerate(columns):
         value = as_double(quoted(name))
-        rows.append(
+        partial[f"count_{i}"] = f"count({value})"
+        partial[f"sketch_{i}"] = f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
+        union = f"kll_merge_agg_double(sketch_{i}, {QUANTILE_SKETCH_SIZE})"
+        estimates = f"kll_sketch_get_quantile_double({union}, {wanted})"
+        merged.append(
             struct_of(
                 column_name=literal(name),
-                value_count=f"count({value})",
-                estimates=f"percentile_approx({value}, {wanted}, {QUANTILE_ACCURACY})",
+                value_count=total(f"count_{i}"),
+                estimates=f"IF(sum(count_{i}) > 0, {estimates}, NULL)",
             )
         )
-    return aggregate(few_partitions(df), rows=array_of(rows)).selectExpr("inline(rows)")
+    return _merged_in_two_steps(df, partial, merged)
+
+
+def _merged_in_two_steps(
+    df: DataFrame, partial: Mapping[str, str], merged: Sequence[str]
+) -> DataFrame:
+    """A row per ``merged`` struct. Sketches are large, so no task receives those of all tasks."""
+    rows = extend(df, merger=f"spark_partition_id() % {_SKETCH_MERGERS}")
+    sketches = aggregate(rows, "merger", **partial)
+    return aggregate(sketches, rows=array_of(merged)).selectExpr("inline(rows)")

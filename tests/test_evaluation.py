@@ -49,6 +49,14 @@ def test_the_area_holds_wherever_scores_crowd(spark, middle_crowd):
         assert estimated[run].auc_estimate == pytest.approx(pair_auc(labels, scores), abs=0.005)
 
 
+def test_only_a_run_with_crowded_scores_is_computed_exactly(spark):
+    ranked = [(0, 1), (1, 2), (0, 3), (0, 4)]
+    rows = [("spread", label, rank / 5) for label, rank in ranked]
+    rows += [(None, label, 0.5 + rank / 1e9) for label, rank in ranked]
+    found = evaluation.approx_roc_auc(frame(spark, f"run string, {TYPES}", rows), ["run"])
+    assert_rows(found, [(None, 1, 3, 0.3333), ("spread", 1, 3, 1 / 3)])
+
+
 def test_estimated_areas_of_stored_runs(spark, data_dir):
     found = by_key(estimates.approx_roc_auc(spark, data_dir), "run_id")
     exact = duckdb_result(evaluation_sql.ROC_AUC, data_dir).to_pylist()

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from riskmill.operators.features import customer_features
-from riskmill.plans import customers, evaluation, preparation, profiles, scoring
-from riskmill.sources.tables import transaction_table
+from riskmill.operators.models import logistic_model
+from riskmill.operators.scoring import answer_requests
+from riskmill.plans import customers, estimates, evaluation, preparation, profiles, scoring
+from riskmill.sources.tables import read_table, transaction_table
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,14 @@ def test_the_area_under_the_curve_takes_one_scan_and_no_single_partition(session
 @pytest.mark.parametrize("query", [scoring.request_features, scoring.score_reasons])
 def test_a_request_body_is_parsed_once(session, small_dir, query):
     assert _plan(query(session, small_dir)).count("from_json(") == 1
+
+
+def test_requests_are_answered_without_a_shuffle(session, small_dir):
+    model = logistic_model(read_table(session, small_dir, "model_terms"), scoring.IN_SERVICE)
+    answers = answer_requests(read_table(session, small_dir, "score_requests"), model)
+    assert "Exchange" not in _plan(answers)
+
+
+@pytest.mark.parametrize("query", [profiles.correlation_matrix, estimates.approx_amount_quantiles])
+def test_summaries_keep_every_scan_task_and_stay_in_the_jvm(session, small_dir, query):
+    assert not re.search(r"\bCoalesce |Arrow", _plan(query(session, small_dir)))
