@@ -1,6 +1,8 @@
 """Times in UTC, computed from the epoch so that the session's time zone plays no part."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
+
+from riskmill.functions.sql import EPOCH
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -23,6 +25,11 @@ def utc_instant(moment: Moment) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def utc_micros(moment: Moment) -> int:
+    """``utc_instant`` as microseconds since 1970."""
+    return (utc_instant(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 def parse_time(text: str) -> str:
     """ISO text as a timestamp, UTC unless it names an offset; anything else is null."""
 

@@ -5,29 +5,41 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from riskmill.functions.sql import extend, inline_table, literal, project
+from riskmill.functions.sql import aggregate, extend, inline_table, literal, project
 from riskmill.functions.times import utc_date, utc_instant
-from riskmill.operators.features import customer_aggregates
+from riskmill.operators.features import HEAVY_CUSTOMER_ROWS, aggregate_apart
 from riskmill.schema import BEHAVIOUR_TYPES, CUSTOMER, FEATURE_INPUTS, RECEIVED_AT
 from riskmill.sources import files
 from riskmill.sources.keyed_table import KeyedTable
+from riskmill.sources.scratch import Measured, measured
 from riskmill.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+SLOTS = 1 << 16
+PAGE_ROWS = 1_000
+# A scan is given at most this many ranges of slots; the nearest ones are joined to stay within it.
+SLOT_RANGES = 64
+
+_SLOT = f"int(pmod(xxhash64({CUSTOMER}), {SLOTS}))"
+
 
 @dataclass(frozen=True)
 class FeatureTable:
     """The behavioural features by customer, stored in ``folder`` with the rows behind them.
 
     Exact medians and distinct counts cannot be updated from totals, so the needed columns of every
-    delivery are kept. A new delivery regroups the history of its own customers and no others.
+    delivery are kept, along with its row count per customer. Both are sorted by a hash of the
+    customer, the ``slot``. A new delivery regroups only its own customers, and Parquet's page index
+    skips the slots of the others.
     """
 
     spark: SparkSession
     folder: str
+    heavy_rows: int = HEAVY_CUSTOMER_ROWS
 
     def read(self) -> DataFrame:
         """Every customer's features and ``last_delivery``."""
@@ -39,17 +51,20 @@ class FeatureTable:
     def apply(self, delivery: DataFrame, delivered_on: date) -> None:
         """Store the transactions of one delivery and merge them in, unless that has been done.
 
-        Deliveries are known by their date and must come in order. One that was stored but not
-        merged when the job stopped is merged first.
+        Deliveries are known by their date and must come in order. The same rows again, in any
+        order, change nothing; other rows under a known date are refused. A delivery that was stored
+        but not merged when the job stopped is merged first.
         """
         stored = self._stored_deliveries()
+        rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
         if delivered_on in stored:
+            if _digest(rows) != _digest(self._stored("history", [delivered_on])):
+                raise ValueError(f"a delivery with other rows is stored under {delivered_on}")
             logger.info("The delivery of %s has been stored before", delivered_on)
         elif stored and delivered_on < stored[-1]:
             raise ValueError(f"the delivery of {delivered_on} is older than the last one applied")
         else:
-            rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
-            write_table(rows, self._history(delivered_on), "parquet")
+            self._store("history", delivered_on, extend(rows, slot=_SLOT))
             stored.append(delivered_on)
 
         merged_through = self._features.last_version() or 0
@@ -68,20 +83,38 @@ class FeatureTable:
 
     def _merge(self, deliveries: Sequence[date]) -> None:
         """Upsert the features of the customers in the last of ``deliveries``."""
-        *earlier, latest = deliveries
-        arrived = self.spark.read.parquet(self._history(latest))
-        history = self.spark.read.schema(arrived.schema).parquet(*map(self._history, deliveries))
-        touched = project(arrived, CUSTOMER).distinct() if earlier else None
-        features = project(customer_aggregates(history, only=touched), CUSTOMER, *BEHAVIOUR_TYPES)
-        self._features.upsert(extend(features, last_delivery=literal(latest)), _version(latest))
+        latest = deliveries[-1]
+        arrived = aggregate(self._stored("history", [latest]), CUSTOMER, "slot", rows="count(1)")
+        self._store("sizes", latest, arrived)
+        touched = project(self._stored("sizes", [latest]), CUSTOMER, "slot")
+        ((slots,),) = aggregate(touched, slots="collect_set(slot)").collect()
+
+        def of_touched(kind: str) -> DataFrame:
+            in_slots = self._stored(kind, deliveries).where(_within(slots))
+            return in_slots.join(touched.drop("slot"), CUSTOMER, "left_semi")
+
+        heavy = self._heavy(of_touched("sizes"))
+        heavy_source = self._stored("history", deliveries).where(_within(heavy.facts.slots))
+        customers = aggregate_apart(of_touched("history"), heavy, heavy_source)
+        features = project(customers, CUSTOMER, *BEHAVIOUR_TYPES, last_delivery=literal(latest))
+        self._features.upsert(features, _version(latest))
         logger.info("Merged the delivery of %s", latest)
 
+    def _heavy(self, sizes: DataFrame) -> Measured:
+        totals = aggregate(sizes, CUSTOMER, rows="sum(rows)").where(f"rows > {self.heavy_rows}")
+        return measured(project(totals, CUSTOMER), slots=f"collect_set({_SLOT})")
+
     @property
     def _features(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/features", [CUSTOMER])
 
-    def _history(self, delivered_on: date) -> str:
-        return f"{self.folder}/history/{delivered_on.isoformat()}"
+    def _store(self, kind: str, delivered_on: date, rows: DataFrame) -> None:
+        path = f"{self.folder}/{kind}/{delivered_on}"
+        pages = {"parquet.page.row.count.limit": PAGE_ROWS}
+        write_table(rows.sortWithinPartitions("slot"), path, "parquet", **pages)
+
+    def _stored(self, kind: str, deliveries: Sequence[date]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/{kind}/{day}" for day in deliveries))
 
     def _stored_deliveries(self) -> list[date]:
         folders = files.finished_folders(self.spark, f"{self.folder}/history")
@@ -90,3 +123,23 @@ class FeatureTable:
 
 def _version(delivered_on: date) -> int:
     return int(delivered_on.strftime("%Y%m%d"))
+
+
+def _digest(rows: DataFrame) -> Row:
+    """A count and a sum of hashes, which don't depend on the order of the rows."""
+    # The hash skips nulls, so a flag tells which field was one.
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in FEATURE_INPUTS)
+    hashes = f"sum(CAST(xxhash64({fields}) AS DECIMAL(38)))"
+    return aggregate(rows, rows="count(1)", hashes=hashes).first()
+
+
+def _within(slots: Sequence[int]) -> str:
+    """A filter that passes all ``slots`` and that Parquet can test against its pages' extremes."""
+    if not slots:
+        return "false"
+    slots = np.sort(slots)
+    cuts = np.sort(np.argsort(-np.diff(slots))[: SLOT_RANGES - 1]) + 1
+    ranges = [(part[0], part[-1]) for part in np.split(slots, cuts)]
+    if sum(last - first for first, last in ranges) > SLOTS / 2:
+        return "true"
+    return " OR ".join(f"slot >= {first} AND slot <= {last}" for first, last in ranges)

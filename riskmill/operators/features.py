@@ -12,7 +12,7 @@ from riskmill.operators.quantiles import exact_quantiles
 from riskmill.operators.rfm import RFM_TOTALS, as_of, before_each, snapshot_time, with_recency
 from riskmill.operators.stacking import text_values
 from riskmill.schema import BEHAVIOUR_FEATURES, CUSTOMER, FEATURE_INPUTS, MODEL_FEATURES, START_TIME
-from riskmill.sources.scratch import checkpointed, measured
+from riskmill.sources.scratch import Measured, checkpointed, measured, staged
 
 # A customer with more rows than this is never gathered in one task.
 HEAVY_CUSTOMER_ROWS = 50_000
@@ -97,41 +97,46 @@ def model_features_as_of(transactions: DataFrame, snapshots: Sequence[Moment]) -
 
 
 def customer_aggregates(
-    transactions: DataFrame,
-    by: Sequence[str] = (),
-    only: DataFrame | None = None,
-    heavy_rows: int = HEAVY_CUSTOMER_ROWS,
+    transactions: DataFrame, by: Sequence[str] = (), heavy_rows: int = HEAVY_CUSTOMER_ROWS
 ) -> DataFrame:
     """Every exact per-customer measure, within the groups of ``by``.
 
-    Medians and distinct counts need a customer's values side by side. For most customers one
-    shuffle does that. Heavy ones, found by a count beforehand, take a slower route on which no task
-    holds all their rows; if there are too many to broadcast, everyone takes it.
-
-    ``only`` limits the work to the ``customer_id`` values that it lists.
+    The transactions are scanned once for their ids alone, to find the heavy customers; once for
+    the others' rows; and, if there are heavy ones, once for theirs.
     """
-    rows = project(transactions, *FEATURE_INPUTS, *by).where(f"{CUSTOMER} IS NOT NULL")
-    # Only the presence of an id is counted, so its text need not be shuffled.
-    rows = extend(rows, transaction_id="IF(transaction_id IS NULL, NULL, true)")
-    keys = [CUSTOMER, *by]
+    sizes = aggregate(transactions.where(f"{CUSTOMER} IS NOT NULL"), CUSTOMER, row_count="count(1)")
+    heavy = measured(project(sizes.where(f"row_count > {heavy_rows}"), CUSTOMER))
+    return aggregate_apart(transactions, heavy, transactions, by)
 
-    def wanted(df: DataFrame) -> DataFrame:
-        return df if only is None else df.join(only, CUSTOMER, "left_semi")
 
-    sizes = aggregate(rows, CUSTOMER, row_count="count(1)")
-    heavy = measured(project(sizes.where(f"row_count > {heavy_rows}"), CUSTOMER))
+def aggregate_apart(
+    transactions: DataFrame, heavy: Measured, heavy_source: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """``customer_aggregates`` for known ``heavy`` customers, whose rows ``heavy_source`` has too.
+
+    Medians and distinct counts need a customer's values side by side. For most customers one
+    shuffle does that. The rows of heavy ones are stored and take several passes, in which no task
+    holds them all; if there are too many to broadcast, everyone goes that way.
+    """
+    rows, keys = _feature_rows(transactions, by), [CUSTOMER, *by]
     if heavy.rows == 0:
-        customers = _aggregate_gathered(wanted(rows), keys)
+        customers = _aggregate_gathered(rows, keys)
     elif heavy.is_small:
-        light = wanted(rows.join(F.broadcast(heavy.table), CUSTOMER, "left_anti"))
-        heavy_ids = heavy.table if only is None else checkpointed(wanted(heavy.table))
-        spread = _aggregate_spread(rows.join(F.broadcast(heavy_ids), CUSTOMER, "left_semi"), keys)
-        customers = _aggregate_gathered(light, keys).unionByName(spread)
+        ids = F.broadcast(heavy.table)
+        heavy_part = staged(_feature_rows(heavy_source, by).join(ids, CUSTOMER, "left_semi"))
+        light = _aggregate_gathered(rows.join(ids, CUSTOMER, "left_anti"), keys)
+        customers = light.unionByName(_aggregate_spread(heavy_part, keys))
     else:
-        customers = _aggregate_spread(wanted(rows), keys)
+        customers = _aggregate_spread(staged(rows), keys)
     return with_tenure(with_ratios(customers))
 
 
+def _feature_rows(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    rows = project(transactions, *FEATURE_INPUTS, *by).where(f"{CUSTOMER} IS NOT NULL")
+    # Only the presence of an id is counted, so its text need not be shuffled.
+    return extend(rows, transaction_id="IF(transaction_id IS NULL, NULL, true)")
+
+
 def _aggregate_gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One shuffle. Rows go as they are: partial sets of scattered customers would be no smaller."""
     gathered = aggregate(

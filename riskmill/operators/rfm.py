@@ -6,22 +6,20 @@ arrives as one row per task.
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import total
-from riskmill.functions.sql import (
-    EPOCH,
-    aggregate,
-    array_of,
-    extend,
-    literal,
-    project,
-    quoted,
-    struct_of,
+from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted, struct_of
+from riskmill.functions.times import (
+    Moment,
+    day_later,
+    utc_date,
+    utc_instant,
+    utc_micros,
+    whole_days,
 )
-from riskmill.functions.times import Moment, day_later, utc_date, utc_instant, whole_days
 from riskmill.schema import CUSTOMER, RFM_FEATURES, START_TIME
 from riskmill.sources.scratch import checkpointed
 
@@ -58,18 +56,21 @@ def rfm_from_totals(totals: DataFrame, snapshot: Moment | None = None) -> DataFr
     return as_of(customers, snapshot or snapshot_time(totals, "last_transaction"))
 
 
-def snapshot_time(activity: DataFrame, column: str = START_TIME) -> datetime | None:
-    """24 hours after the latest time in ``column``, or None if there is none."""
+def snapshot_time(activity: DataFrame, column: str = START_TIME) -> int | None:
+    """24 hours after the latest time in ``column``, or None if there is none.
+
+    It is in microseconds since 1970, as the day after a placeholder in 9999 is no ``datetime``.
+    """
     latest = aggregate(activity, micros=f"unix_micros({day_later(f'max({quoted(column)})')})")
-    ((micros,),) = latest.collect()
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    return latest.first().micros
 
 
-def as_of(customers: DataFrame, snapshot: Moment | None) -> DataFrame:
-    """Add the ``snapshot_time`` and the ``recency`` at that moment."""
-    logger.info("Snapshot date: %s", snapshot)
-    instant = literal(snapshot and utc_instant(snapshot))
-    return with_recency(extend(customers, snapshot_time=f"CAST({instant} AS TIMESTAMP_LTZ)"))
+def as_of(customers: DataFrame, snapshot: Moment | int | None) -> DataFrame:
+    """Add the ``snapshot_time`` and the ``recency`` at that moment, or at those microseconds."""
+    micros = utc_micros(snapshot) if isinstance(snapshot, Moment) else snapshot
+    logger.info("Snapshot date: %s UTC", np.datetime64(micros, "us"))
+    instant = f"timestamp_micros(bigint({literal(micros)}))"
+    return with_recency(extend(customers, snapshot_time=instant))
 
 
 def with_recency(customers: DataFrame) -> DataFrame:

@@ -118,11 +118,23 @@ def test_heavy_customers_get_the_same_features(spark, small_dir, monkeypatch, br
     assert_same(found, duckdb_result(customers_sql.CUSTOMER_FEATURES, small_dir))
 
 
-def test_only_limits_the_work_to_the_listed_customers(spark):
-    payments = transactions(spark, GAPPY_PAYMENTS)
-    listed = frame(spark, "customer_id string", [("a",), ("b",), ("nobody",)])
-    found = features.customer_aggregates(payments, only=listed, heavy_rows=1)
-    assert_rows(found.select("customer_id", "frequency"), [("a", 2), ("b", 1)])
+def test_a_heavy_customer_costs_only_one_more_scan(spark, small_dir):
+    source, rows_read = transaction_table(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    features.customer_features(source.mapInArrow(counted, source.schema), heavy_rows=100).collect()
+    assert rows_read.value == 3 * source.count()
+
+
+def test_a_placeholder_time_in_the_year_9999_still_gives_a_snapshot(spark):
+    times = {"ann": "9999-12-31T23:59:59Z", "bo": "9999-12-01T00:00:00Z"}
+    payments = transactions(spark, [payment(name, time=time) for name, time in times.items()])
+    for table in (rfm(payments), features.model_features(payments)):
+        assert_rows(table.select("customer_id", "recency"), [("ann", 1), ("bo", 31)])
 
 
 def test_the_stage_form_survives_constant_input_columns(spark):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from riskmill.functions.sql import extend
 from riskmill.jobs import end_to_end
 from riskmill.jobs.end_to_end import STAGES, StageNotFinishedError, TransactionsToScores
 from riskmill.jobs.incremental import FeatureTable
@@ -43,6 +44,43 @@ def test_deliveries_add_up_to_the_features_of_all_rows(spark, tmp_path, monkeypa
         table.apply(transactions(spark, first), date(2024, 1, 15))
 
 
+def test_a_known_date_takes_the_same_rows_in_any_order_and_no_others(spark, tmp_path):
+    payments = [payment("ann", 1.0), payment("bo", 2.0, batch_id=None)]
+    table = FeatureTable(spark, str(tmp_path))
+    table.apply(transactions(spark, payments), JANUARY)
+    written = sorted(tmp_path.rglob("*"))
+    table.apply(transactions(spark, payments[::-1]), JANUARY)
+    with pytest.raises(ValueError, match="other rows is stored under 2024-01-01"):
+        table.apply(transactions(spark, [payments[0], payment("bo", 3.0)]), JANUARY)
+    assert sorted(tmp_path.rglob("*")) == written
+
+
+def _records_read(spark, job_group: str) -> int:
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_small_delivery_reads_a_small_part_of_the_history(spark, tmp_path):
+    numbered = transactions(spark, [payment()]).crossJoin(spark.range(200_000, numPartitions=2))
+    customer = "IF(id < 3000, 'heavy', concat('c', id % 10000))"
+    first = extend(numbered, customer_id=customer, amount="double(id % 997)").drop("id")
+    second = transactions(spark, [payment("c7", 5.0), payment("heavy", 5.0), payment("new")])
+    table = FeatureTable(spark, str(tmp_path), heavy_rows=3000)
+    table.apply(first, JANUARY)
+
+    spark.sparkContext.setJobGroup("small delivery", "")
+    table.apply(second, FEBRUARY)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert 0 < _records_read(spark, "small delivery") < 50_000
+    from_scratch = customer_features(first.unionByName(second))
+    assert_same(table.read().drop("last_delivery"), from_scratch)
+
+
 def test_stages_resume_without_trusting_unfinished_output(spark, data_dir, tmp_path, monkeypatch):
     source = read_table(spark, data_dir, "raw_transactions")
     source.write.parquet(f"{tmp_path}/in")
