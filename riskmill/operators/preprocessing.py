@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskmill.functions.numbers import as_double
 from riskmill.functions.sql import aggregate, array_of, extend, literal, project, quoted, struct_of
 from riskmill.operators import features
+from riskmill.operators.distributions import column_quantiles, with_fences
 from riskmill.operators.quantiles import QUARTILES, exact_quantiles
 from riskmill.operators.stacking import numeric_values
 from riskmill.operators.stages import Chain, Learner, Stage
@@ -149,24 +150,29 @@ class Rescale(Stage):
         return extend(dataset, **{c: self.applied(c, as_double(quoted(c))) for c in self.columns})
 
 
-def _standard_scale(values: DataFrame) -> DataFrame:
+Scales = dict[str, tuple[float | None, float | None]]
+
+
+def _scales_by(df: DataFrame, columns: Sequence[str], centre: str, spread: str) -> Scales:
+    """The aggregates ``centre`` and ``spread`` of ``{0}`` for every column, all in one row."""
+    both = f"array({centre}, {spread})"
+    scales = {name: both.format(as_double(quoted(name))) for name in columns}
+    return aggregate(df, **scales).first().asDict()
+
+
+def _standard_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
     # Rounding can give a constant column a tiny deviation, so its extremes decide.
-    varies = "min(value) < max(value)"
-    return aggregate(
-        values,
-        "column_no",
-        centre=f"IF({varies}, avg(value), min(value))",
-        spread=f"IF({varies}, stddev_pop(value), 0D)",
-    )
+    centre = "IF(min({0}) < max({0}), avg({0}), min({0}))"
+    return _scales_by(df, columns, centre, "IF(min({0}) < max({0}), stddev_pop({0}), 0D)")
 
 
-def _minmax_scale(values: DataFrame) -> DataFrame:
-    return aggregate(values, "column_no", centre="min(value)", spread="max(value) - min(value)")
+def _minmax_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
+    return _scales_by(df, columns, "min({0})", "max({0}) - min({0})")
 
 
-def _robust_scale(values: DataFrame) -> DataFrame:
-    quartiles = exact_quantiles(values, ["column_no"], QUARTILES)
-    return project(quartiles, "column_no", centre="median", spread="q3 - q1")
+def _robust_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
+    quartiles = column_quantiles(df, columns, QUARTILES).collect()
+    return {row.column_name: (row.median, row.q3 - row.q1) for row in quartiles}
 
 
 SCALINGS = {"standard": _standard_scale, "minmax": _minmax_scale, "robust": _robust_scale}
@@ -193,15 +199,47 @@ class Scaler(Learner):
         _check_scaling(self.scaling)
 
     def _fit(self, dataset: DataFrame) -> Rescale:
-        values = numeric_values(dataset, self.columns).where("value IS NOT NULL")
-        found = sorted(SCALINGS[self.scaling](values).collect())
+        scales = SCALINGS[self.scaling](dataset, self.columns)
+        fitted = [name for name in self.columns if name in scales and scales[name][0] is not None]
         return Rescale(
             self.columns,
-            centres={self.columns[row.column_no]: row.centre for row in found},
-            spreads={self.columns[row.column_no]: row.spread or 1.0 for row in found},
+            centres={name: scales[name][0] for name in fitted},
+            spreads={name: scales[name][1] or 1.0 for name in fitted},
         )
 
 
+@dataclass(eq=False)
+class CapOutliers(Stage):
+    """Moves values beyond a column's lower or upper fence to that fence; NaN becomes null.
+
+    ``<column>_is_outlier`` tells which were moved. A column without ``fences`` is never capped.
+    """
+
+    columns: Sequence[str]
+    fences: Mapping[str, Sequence[float]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        capped, flags = {}, {}
+        for name in self.columns:
+            x = as_double(quoted(name))
+            low, high = (as_double(literal(fence)) for fence in self.fences.get(name, (None, None)))
+            capped[name] = f"IF({x} < {low}, {low}, IF({x} > {high}, {high}, {x}))"
+            flags[f"{name}_is_outlier"] = f"({x} < {low} OR {x} > {high}) IS TRUE"
+        return extend(dataset, **capped, **flags)
+
+
+@dataclass(eq=False)
+class OutlierCapper(Learner):
+    """Fits the box-plot fences of each column from its exact quartiles."""
+
+    columns: Sequence[str]
+
+    def _fit(self, dataset: DataFrame) -> CapOutliers:
+        boxes = with_fences(column_quantiles(dataset, self.columns, QUARTILES)).collect()
+        fences = {box.column_name: [box.lower_fence, box.upper_fence] for box in sorted(boxes)}
+        return CapOutliers(self.columns, fences)
+
+
 @dataclass(eq=False)
 class FillCategories(Stage):
     """Puts the fitted ``values`` in place of nulls."""

@@ -13,6 +13,7 @@ from riskmill.operators.preprocessing import (
     MedianImputer,
     ModeImputer,
     OneHotEncoder,
+    OutlierCapper,
     Preprocessor,
     Scaler,
 )
@@ -85,6 +86,21 @@ def signed_log_amounts(
     return features.signed_logs(amounts, columns)
 
 
+def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its amount and value capped at the box-plot fences."""
+    transactions = transaction_table(spark, data_dir)
+    return project(
+        _fitted(OutlierCapper(MONEY_COLUMNS), transactions).transform(transactions),
+        "transaction_id",
+        CUSTOMER,
+        RECEIVED_AT,
+        amount_capped="amount",
+        value_capped="txn_value",
+        amount_is_outlier="amount_is_outlier",
+        value_is_outlier="txn_value_is_outlier",
+    )
+
+
 def constant_column_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transactions without their constant columns, and list what became of each."""
     transactions = blanks_as_null(read_table(spark, data_dir, "raw_transactions"))

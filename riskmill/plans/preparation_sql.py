@@ -30,12 +30,14 @@ _EXPORT_COLUMNS = ", ".join(
     _export_column(name, kind) for name, kind in TRANSACTION_TYPES.items() if name != RECEIVED_AT
 )
 
+SPLIT_LINES = f"""(
+    SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
+        [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+         FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
+    FROM export_lines)"""
+
 JUDGED_LINES = f"""(
-    WITH split AS (
-        SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
-            [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
-             FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
-        FROM export_lines)
+    WITH split AS {SPLIT_LINES}
     SELECT body.file_id, body.line_no, {_EXPORT_COLUMNS},
         CASE WHEN body.line_no = 1 THEN 'header'
              WHEN body.line_text = '' THEN 'empty'
@@ -67,6 +69,20 @@ SELECT transaction_id, received_at,
     sign(txn_value) * ln(1 + abs(txn_value::DOUBLE)) AS txn_value
 FROM {TRANSACTIONS}"""
 
+CAP_OUTLIERS = f"""
+WITH t AS {TRANSACTIONS},
+quartiles AS (
+    SELECT quantile_cont(amount, [0.25, 0.75]) AS a,
+        quantile_cont(txn_value::DOUBLE, [0.25, 0.75]) AS v
+    FROM t),
+reaches AS (SELECT a, v, 1.5 * (a[2] - a[1]) AS ra, 1.5 * (v[2] - v[1]) AS rv FROM quartiles)
+SELECT transaction_id, customer_id, received_at,
+    if(amount ISNULL, NULL, least(greatest(amount, a[1] - ra), a[2] + ra)) AS amount_capped,
+    if(txn_value ISNULL, NULL, least(greatest(txn_value, v[1] - rv), v[2] + rv)) AS value_capped,
+    coalesce(amount_capped != amount, false) AS amount_is_outlier,
+    coalesce(value_capped != txn_value, false) AS value_is_outlier
+FROM t, reaches"""
+
 _CONSTANT_TESTS = " UNION ALL ".join(
     f"SELECT {i} AS place, '{name}' AS name, count(DISTINCT {name}) <= 1 AS is_constant FROM t"
     for i, name in enumerate(TRANSACTION_TYPES)
