@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import project
+from riskmill.jobs.unknown_exports import profile_export_lines
 from riskmill.operators import correlation, distributions, portfolio, profiling
 from riskmill.operators.distributions import describe, numeric_summary
 from riskmill.operators.splitting import CLASSES
@@ -15,6 +16,7 @@ from riskmill.schema import (
     RECEIVED_AT,
     START_TIME,
 )
+from riskmill.sources.scratch import scratch_path
 from riskmill.sources.tables import blanks_as_null, read_table, transaction_table
 
 PREVIEW_ORDER = (RECEIVED_AT, "transaction_id", CUSTOMER, "product_category", "amount", START_TIME)
@@ -25,6 +27,12 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_overview(transaction_table(spark, data_dir))
 
 
+def inferred_csv_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred type, gaps, range and correlation with fraud of every column of the exports."""
+    lines, report_dir = read_table(spark, data_dir, "export_lines"), scratch_path(spark, "profile")
+    return profile_export_lines(lines, report_dir, {"amount": "double"}, missing=("?", "tbc"))
+
+
 def first_arrivals_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five transactions to arrive, in an order that doesn't depend on the files."""
     raw = project(read_table(spark, data_dir, "raw_transactions"), *PREVIEW_ORDER)

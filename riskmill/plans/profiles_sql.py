@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from itertools import combinations, product
 
 from riskmill.plans.customers_sql import CUSTOMER_BEHAVIOR
+from riskmill.plans.preparation_sql import SPLIT_LINES
 from riskmill.plans.shared_sql import (
     TRANSACTIONS,
     UNPARSED_TRANSACTIONS,
@@ -205,3 +206,32 @@ WITH t AS (FROM labelled_customers UNION ALL BY NAME SELECT unnest([0, 1]) AS is
 SELECT name AS feature, is_high_risk, {statistics(None)}
 FROM ({long_form("t", MODEL_FEATURES, "is_high_risk,")})
 WHERE is_high_risk IN (0, 1) GROUP BY name, is_high_risk"""
+
+INFERRED_CSV_PROFILE_JOB = rf"""
+WITH split AS {SPLIT_LINES},
+headers AS (FROM split WHERE line_no = 1 AND line_text != '' AND fields IS NOT NULL),
+names AS (SELECT DISTINCT name FROM (SELECT unnest(fields) AS name FROM headers) WHERE name != ''),
+cells AS (
+    SELECT file_id, body.line_no, name, body.fields[list_position(headers.fields, name)] AS given,
+        if(given IN ('', '?', 'tbc'), NULL, given) AS spelled,
+        if(regexp_full_match(spelled, '[+-]?\d+'), try_cast(spelled AS BIGINT), NULL) AS whole,
+        if(regexp_full_match(spelled, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND isfinite(try_cast(spelled AS DOUBLE)), try_cast(spelled AS DOUBLE), NULL) AS x
+    FROM split body JOIN headers USING (file_id), names
+    WHERE body.line_no > 1 AND body.line_text != '' AND len(body.fields) <= len(headers.fields)),
+kinds AS (
+    SELECT name, CASE
+        WHEN name = 'amount' OR count(spelled) = 0 THEN 'double'
+        WHEN count(whole) = count(spelled) THEN 'bigint'
+        WHEN count(x) = count(spelled) THEN 'double' ELSE 'string' END AS kind
+    FROM names LEFT JOIN cells USING (name) GROUP BY name),
+typed AS (
+    SELECT file_id, line_no, name, kind, spelled, if(kind = 'string', NULL, x) AS x
+    FROM kinds LEFT JOIN cells USING (name)),
+fraud AS (SELECT file_id, line_no, x AS y FROM typed WHERE name = 'fraud_result')
+SELECT name AS column_name, kind AS column_type,
+    if(kind = 'string', count(spelled), count(x)) AS value_count,
+    count(line_no) - value_count AS missing_count,
+    avg(x) AS mean, min(x) AS minimum, max(x) AS maximum,
+    if(isnan(corr(x, y)), NULL, {half_even("corr(x, y)", 2)}) AS fraud_correlation
+FROM typed LEFT JOIN fraud USING (file_id, line_no) GROUP BY name, kind"""

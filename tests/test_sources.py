@@ -1,11 +1,13 @@
 """The CSV text in these tests, damaged lines included, is made up."""
 
+import gzip
 from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
 
 from riskmill.jobs.ingest import ingest_files, ingest_lines
+from riskmill.jobs.unknown_exports import profile_export_files
 from riskmill.operators.preprocessing import SignedLog
 from riskmill.schema import (
     EXPORT_LINE_TYPES,
@@ -14,7 +16,7 @@ from riskmill.schema import (
     MissingColumnsError,
 )
 from riskmill.sources import export_lines, files, scratch
-from riskmill.sources.csv_files import read_csv
+from riskmill.sources.csv_files import Csv, read_csv
 from riskmill.sources.keyed_table import KeyedTable
 from riskmill.sources.tables import read_labelled_dataset, read_transactions, write_table
 from tests.support.compare import assert_rows, assert_same, rows_of
@@ -28,7 +30,65 @@ def test_transactions_survive_a_trip_through_csv(spark, tmp_path):
     path = str(tmp_path / "new" / "folder")
     write_table(frame(spark, TRANSACTION_TYPES, [payment("earlier output")]), path)
     write_table(frame(spark, TRANSACTION_TYPES, payments), path)
-    assert_same(read_transactions(spark, path), transactions(spark, payments))
+    assert_same(read_transactions(spark, path, Csv(multiline=True)), transactions(spark, payments))
+    on_one_line = [row for row in payments if "\n" not in row["product_category"]]
+    write_table(frame(spark, TRANSACTION_TYPES, on_one_line), path)
+    assert_same(read_transactions(spark, path), transactions(spark, on_one_line))
+
+
+@pytest.fixture
+def stray_quote(tmp_path):
+    lines = ["is_high_risk,customer_id", *(f"0,c{number}" for number in range(1000))]
+    lines[10] = '0,"c9'
+    (tmp_path / "stray.csv").write_text("\n".join(lines))
+    return str(tmp_path / "stray.csv")
+
+
+@pytest.mark.parametrize("options", ["csv", Csv(multiline=True)])
+def test_an_unclosed_quote_is_an_error_that_names_the_file(spark, stray_quote, options):
+    with pytest.raises(Exception, match="stray.csv has .*quot"):
+        read_labelled_dataset(spark, stray_quote, options)
+
+
+def test_two_stray_quotes_do_not_swallow_the_lines_between(spark, tmp_path):
+    (tmp_path / "two.csv").write_text('is_high_risk,customer_id\n0,"ann\n0,bo\n0,"cy\n')
+    with pytest.raises(Exception, match="two.csv"):
+        read_labelled_dataset(spark, str(tmp_path), Csv(multiline=True))
+
+
+def test_a_quarantine_takes_only_the_bad_line_and_the_file_is_split(spark, stray_quote, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    assert read_csv(session, stray_quote, LABELLED_TYPES).rdd.getNumPartitions() > 2
+    rows = read_labelled_dataset(session, stray_quote, Csv(quarantine=f"{tmp_path}/bad"))
+    (bad,) = spark.read.parquet(f"{tmp_path}/bad").collect()
+    assert rows.count() == 999 and bad.file.endswith("stray.csv") and bad.line_text == '0,"c9'
+
+
+def test_further_types_can_be_declared_also_for_compressed_files(spark, tmp_path):
+    text = "\ufeffcustomer_id,fee,till.no,fee\nann,1.5,7,9\n\nbo\n"
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
+    found = read_csv(spark, str(tmp_path), TRANSACTION_TYPES, options=Csv(types={"fee": "double"}))
+    assert rows_of(found) == [("ann", 1.5, "7"), ("bo", None, None)]
+
+
+def test_types_are_inferred_from_all_values_in_all_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('n,N,fraud_result,\n1,1,0,x\n+2,2,1,x\n?,3,1\n"open\n')
+    (tmp_path / "in" / "b.csv").write_text(f"N,big,a.`b`,fixed,blank\n 4,{2**63},1e1,many,\n")
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    profile = profile_export_files(spark, *folders, {"fixed": "bigint"}, ["?"])
+    assert rows_of(profile.drop("minimum", "maximum")) == [
+        ("N", "string", 4, 0, None, None),
+        ("a.`b`", "double", 1, 3, 10, None),
+        ("big", "double", 1, 3, 2.0**63, None),
+        ("blank", "double", 0, 4, None, None),
+        ("fixed", "bigint", 0, 4, None, None),
+        ("fraud_result", "bigint", 3, 1, 2 / 3, 1),
+        ("n", "bigint", 2, 2, 1.5, 1),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/out/correlations").count() == 36
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").first().line_no == 5
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
