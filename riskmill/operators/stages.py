@@ -4,6 +4,7 @@ A fitted stage is a dataclass of plain values. It is saved as one readable JSON
 place where ``PipelineModel`` looks for a stage's metadata, so it can also be saved as part of one.
 """
 
+import importlib
 import json
 from dataclasses import dataclass, fields
 from typing import Any, ClassVar
@@ -68,6 +69,9 @@ class Stage(Model, MLWritable, MLReadable):
     @staticmethod
     def from_document(document: dict[str, Any], path: str) -> "Stage":
         """The stage that ``to_document`` described."""
+        module = document["class"].rpartition(".")[0]
+        if module.startswith(f"{__package__}."):
+            importlib.import_module(module)
         return Stage._classes[document["class"]]._from_state(document["state"], path)
 
     def _state(self, path: str) -> dict[str, Any]:

@@ -8,8 +8,10 @@ from riskmill.functions.sql import project
 from riskmill.functions.times import Moment
 from riskmill.jobs import audits
 from riskmill.jobs.end_to_end import TransactionsToScores
+from riskmill.jobs.explaining import build_scorecard, explain_boosted_model
 from riskmill.jobs.training import train_model
 from riskmill.operators import splitting
+from riskmill.operators.scorecard import WoeBinner
 from riskmill.operators.splitting import SEED, TEST_SHARE
 from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet
 from riskmill.schema import CUSTOMER, LABEL, MODEL_FEATURES, RFM_FEATURES
@@ -63,6 +65,21 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.covering(MODEL_FEATURES).term_table(spark).drop("model_version", "feature_no")
 
 
+def feature_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's decile bins with their weight of evidence, and its information value."""
+    return WoeBinner(MODEL_FEATURES).fit(_labelled(spark, data_dir)).table(spark)
+
+
+def woe_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a logistic scorecard on binned features, which can be read bin by bin."""
+    return build_scorecard(_labelled(spark, data_dir), scratch_path(spark, "scorecard"))
+
+
+def boosted_explanations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributes to the boosted model's score of every customer."""
+    return explain_boosted_model(_labelled(spark, data_dir), scratch_path(spark, "explanations"))
+
+
 def train_without_rfm(
     spark: SparkSession, data_dir: str, exclude: Sequence[str] = RFM_FEATURES
 ) -> DataFrame:

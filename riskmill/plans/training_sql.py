@@ -1,5 +1,8 @@
 """DuckDB definitions of those queries in ``training`` that have one exact result."""
 
+from riskmill.plans.shared_sql import long_form
+from riskmill.schema import MODEL_FEATURES
+
 CLASS_WEIGHTS = """
 SELECT customer_id, is_high_risk,
     count(*) OVER () / (2 * count(*) OVER (PARTITION BY is_high_risk)) AS balanced_weight,
@@ -24,3 +27,27 @@ sides AS (
     FROM quotas)
 SELECT *, customer_count / nullif(sum(customer_count) OVER (PARTITION BY split), 0) AS share
 FROM sides"""
+
+FEATURE_WOE_BINS = f"""
+WITH labelled AS (FROM labelled_customers WHERE is_high_risk IN (0, 1)),
+cells AS ({long_form("labelled", MODEL_FEATURES, "is_high_risk,")}),
+sorted AS (SELECT name, list(x ORDER BY x) AS xs FROM cells WHERE x IS NOT NULL GROUP BY name),
+cuts AS (
+    SELECT name, list_sort(list_distinct([xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)]))
+        AS edges
+    FROM sorted),
+binned AS (
+    SELECT name, is_high_risk, if(x ISNULL, -1, len([e FOR e IN edges IF e < x]))::INT AS bin_no,
+        if(x ISNULL, NULL, edges[bin_no + 1]) AS upper_edge
+    FROM cells LEFT JOIN cuts USING (name)),
+bins AS (
+    SELECT name AS feature, bin_no, upper_edge, count(*) FILTER (is_high_risk = 0) AS good_count,
+        count(*) FILTER (is_high_risk = 1) AS bad_count
+    FROM binned GROUP BY ALL),
+shares AS (
+    SELECT *, (good_count + 5e-1) / sum(good_count + 5e-1) OVER (PARTITION BY feature) AS g,
+        (bad_count + 5e-1) / sum(bad_count + 5e-1) OVER (PARTITION BY feature) AS b
+    FROM bins)
+SELECT * EXCLUDE (g, b), ln(g / b) AS woe,
+    sum((g - b) * ln(g / b)) OVER (PARTITION BY feature) AS information_value
+FROM shares"""
