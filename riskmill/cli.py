@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmill.functions.times import utc_instant
 from riskmill.jobs.datasets import build_customer_features, build_labelled_dataset
 from riskmill.jobs.end_to_end import STAGES, TransactionsToScores
+from riskmill.jobs.explaining import build_scorecard, explain_boosted_model
 from riskmill.jobs.incremental import FeatureTable
 from riskmill.jobs.ingest import ingest_files
 from riskmill.jobs.profiling import write_profile_report
 from riskmill.jobs.scoring import score_customer_book, score_requests
 from riskmill.jobs.training import train_and_select
+from riskmill.jobs.unknown_exports import profile_export_files
 from riskmill.operators.segmentation import SEED, SEGMENTS
 from riskmill.operators.training import TRAINERS
 from riskmill.plans import (
@@ -31,8 +34,15 @@ from riskmill.plans import (
 )
 from riskmill.session import build_session
 from riskmill.sources import files
-from riskmill.sources.tables import WRITE_OPTIONS, read_feature_inputs, write_table
-from riskmill.streaming.base import StreamJob
+from riskmill.sources.csv_files import Csv
+from riskmill.sources.tables import (
+    WRITE_OPTIONS,
+    InputFormat,
+    read_feature_inputs,
+    read_labelled_dataset,
+    write_table,
+)
+from riskmill.streaming.base import BATCH_BYTES, StreamJob
 from riskmill.streaming.requests import LatestScoreStream, ScoringMonitorStream, ScoringStream
 from riskmill.streaming.transactions import (
     DailyFraudStream,
@@ -95,13 +105,35 @@ def _run(spark: SparkSession, stage: str | None, **settings) -> None:
 
 
 def _deliver(
-    spark: SparkSession, input_path: str, table_dir: str, delivered_on: str, input_format: str
+    spark: SparkSession,
+    input_path: str,
+    table_dir: str,
+    delivered_on: str,
+    input_format: InputFormat,
 ) -> None:
     """Merge one delivery of transactions into a stored table of customer features."""
     delivery = read_feature_inputs(spark, input_path, input_format)
     FeatureTable(spark, table_dir).apply(delivery, utc_instant(delivered_on).date())
 
 
+def _on_dataset(
+    job: Callable[[DataFrame, str], DataFrame],
+    spark: SparkSession,
+    dataset_path: str,
+    output_dir: str,
+    dataset_format: InputFormat,
+) -> None:
+    """Run a job that takes the labelled customers and an output folder."""
+    files.require_apart(spark, dataset_path, output_dir)
+    job(read_labelled_dataset(spark, dataset_path, dataset_format), output_dir)
+
+
+def _name_and_type(entry: str) -> tuple[str, str]:
+    name, kind = entry.rsplit("=", 1)
+    return name, kind
+
+
+_COLUMN_TYPES = {"nargs": "+", "type": _name_and_type, "metavar": "NAME=TYPE"}
 _TABLE_FORMAT = {"choices": ("csv", "parquet"), "default": "csv"}
 _RECORD_FORMAT = {"choices": ("parquet", "json"), "default": "parquet"}
 
@@ -129,6 +161,8 @@ _ARGUMENTS = {
     "--output-format": {"choices": tuple(WRITE_OPTIONS), "default": "csv"},
     "--output": {"help": "the folder to write, replacing what it holds"},
     "--snapshot": {"help": "the date for recency; by default the day after the last transaction"},
+    "--declared": {**_COLUMN_TYPES, "help": "columns whose type is not to be inferred"},
+    "--missing": {"nargs": "+", "default": (), "help": "texts that stand for a missing value"},
     "--segments": {"type": int, "default": SEGMENTS},
     "--seed": {"type": int, "default": SEED},
     "--exclude": {"nargs": "+", "default": (), "help": "columns not to use as features"},
@@ -136,10 +170,19 @@ _ARGUMENTS = {
     "--model-version": {"help": "take this version from a table of terms at model_path"},
     "--stage": {"choices": STAGES, "help": "run only this stage, anew"},
     "--interval": {"help": "keep running, such as every '10 seconds'; otherwise catch up and stop"},
-    "--max-files-per-batch": {"type": int},
+    "--max-files-per-batch": {"type": int, "help": "bound batches by files instead of by bytes"},
+    "--max-bytes-per-batch": {"type": int, "default": BATCH_BYTES},
 }
 
-_STREAM = "source_path output_dir --interval --max-files-per-batch"
+# These refine the format 'csv' of every job that reads a table.
+_TABLE_FORMATS = {"--input-format": "input_format", "--dataset-format": "dataset_format"}
+_CSV_OPTIONS = {
+    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--quarantine": {"help": "list unreadable CSV lines in this folder instead of failing"},
+    "--column-types": {**_COLUMN_TYPES, "help": "declare further columns"},
+}
+
+_STREAM = "source_path output_dir --interval --max-files-per-batch --max-bytes-per-batch"
 _RECORD_STREAM = f"{_STREAM} --source-format"
 _REQUEST_STREAM = f"{_RECORD_STREAM} model_path --model-version"
 _CONVERSION = "input_path output_path --input-format --output-format"
@@ -155,6 +198,11 @@ COMMANDS = {
         "input_path report_dir --input-format",
         "write the exploratory report on transactions",
     ),
+    "infer": Command(
+        profile_export_files,
+        "input_path report_dir --declared --missing",
+        "infer the types of unknown CSV columns and profile them",
+    ),
     "features": Command(
         build_customer_features, _CONVERSION, "write the behavioural features of every customer"
     ),
@@ -173,6 +221,16 @@ COMMANDS = {
         "dataset_path report_dir model_path --dataset-format --trainers --exclude",
         "compare the classifiers and save the best",
     ),
+    "scorecard": Command(
+        partial(_on_dataset, build_scorecard),
+        "dataset_path output_dir --dataset-format",
+        "fit a weight-of-evidence scorecard",
+    ),
+    "explain": Command(
+        partial(_on_dataset, explain_boosted_model),
+        "dataset_path output_dir --dataset-format",
+        "fit boosted trees and explain every score by Shapley values",
+    ),
     "score-requests": Command(
         score_requests,
         "request_path model_path output_dir --model-version --request-format",
@@ -216,9 +274,18 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=command.job)
         for argument in command.arguments.split():
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+            if argument in _TABLE_FORMATS:
+                for option, description in _CSV_OPTIONS.items():
+                    subparser.add_argument(option, default=argparse.SUPPRESS, **description)
     return parser
 
 
+def _csv_format(settings: dict) -> Csv:
+    """Take the CSV options out of the parsed ``settings``."""
+    types = dict(settings.pop("column_types", ()))
+    return Csv(settings.pop("multiline", False), settings.pop("quarantine", None), types)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name."""
     settings = vars(build_parser().parse_args(argv))
@@ -227,6 +294,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, interval = settings.pop("job"), settings.pop("interval", None)
     if chosen := settings.pop("trainers", None):
         settings["trainers"] = [trainer for trainer in TRAINERS if trainer.name in chosen]
+    for name in settings.keys() & _TABLE_FORMATS.values():
+        if (options := _csv_format(settings)) != Csv():
+            if settings[name] != "csv":
+                raise SystemExit("the CSV options apply only to the format csv")
+            settings[name] = options
     outcome = job(spark or build_session(), **settings)
     if isinstance(outcome, StreamJob):
         outcome.start(interval).awaitTermination()
