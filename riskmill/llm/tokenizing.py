@@ -6,33 +6,27 @@ and the ids of the resulting pre-tokens are cached by each worker under a 64-bit
 
 import os
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tokenizers
 
 from riskmill.llm.arrays import from_binary, hash_bytes, mix, offsets_of, ranges
 from riskmill.llm.hash_table import HashTable
 from riskmill.llm.storage import opened
+from riskmill.llm.vocabularies import IdLists, JsonVocabulary, PieceVocabulary, Vocabulary
 
 CACHED_PRE_TOKENS = 1_900_000
 CACHED_IDS = 12_000_000
 
-_ENCODE_AT_ONCE = 200
-# Put before pre-tokens from inside a text, so that the library doesn't take them for a beginning.
-_LEAD_IN = "a"
+_ENCODE_AT_ONCE = 600
 # The first bytes of all white space beyond ASCII in UTF-8, and of sentencepiece's own space sign.
 _WIDE_SPACE_LEAD = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 # Texts that a tokenizer must encode alike whole and cut.
 _PROBES = (" Two  words, it's 12 34.\nNext \n\n line\t x ", "é ü  ß\r\n中 文 ▁ x\n y")
 
-Encoded = tuple[list[int], Sequence[int]]
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -43,7 +37,7 @@ class Tokenizer:
     """
 
     content: bytes = field(repr=False)
-    is_json: bool
+    kind: type[Vocabulary]
     size: int
     separators: bytes
 
@@ -51,10 +45,10 @@ class Tokenizer:
     def load(cls, file: str, folder: str | None = None) -> "Tokenizer":
         """Read ``file``; a bare name is looked up in ``folder``, by default ``TOKENIZER_DIR``."""
         path = file if "/" in file else f"{folder or os.environ['TOKENIZER_DIR']}/{file}"
-        if not path.endswith((".json", ".model")):
+        if not (is_json := path.endswith(".json")) and not path.endswith(".model"):
             raise ValueError(f"a tokenizer must be a .json or .model file, not {path}")
         with opened(path) as stream:
-            return _examined(stream.read(), path.endswith(".json"))
+            return _examined(stream.read(), JsonVocabulary if is_json else PieceVocabulary)
 
     @property
     def id_type(self) -> str:
@@ -75,7 +69,7 @@ class Tokenizer:
 
     def cache(self) -> "PreTokenCache":
         """This process's cache, which lasts from task to task."""
-        return _process_cache(self.content, self.is_json)
+        return _process_cache(self.content, self.kind)
 
 
 class PreTokens:
@@ -118,56 +112,11 @@ def _may_follow_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (last <= 0x20) | _WIDE_SPACE_LEAD[second_last] | _WIDE_SPACE_LEAD[third_last]
 
 
-class _JsonModel:
-    def __init__(self, content: bytes):
-        # Spark gives a task one core, so the library must not start a thread for every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = tokenizers.Tokenizer.from_buffer(content)
-        self._model.no_truncation()
-        self._model.no_padding()
-
-    def encode_texts(self, texts: Sequence[str]) -> Encoded:
-        encodings = self._model.encode_batch_fast(texts, add_special_tokens=False)
-        return _flattened([encoding.ids for encoding in encodings])
-
-    def encode_inner(self, pre_tokens: Sequence[str]) -> Encoded:
-        # One joined text costs the library half as much as its parts would.
-        encoding = self._model.encode(_LEAD_IN + "".join(pre_tokens), add_special_tokens=False)
-        bounds = len(_LEAD_IN) + offsets_of(list(map(len, pre_tokens)))
-        offsets = np.searchsorted([end for _, end in encoding.offsets], bounds, "right")
-        return encoding.ids[offsets[0] :], np.diff(offsets).tolist()
-
-    def entries(self) -> list[str]:
-        size = max(self._model.get_vocab().values()) + 1
-        return self._model.decode_batch([[i] for i in range(size)], skip_special_tokens=False)
-
-
-class _PieceModel:
-    def __init__(self, content: bytes):
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self._lead_in_ids = len(self._model.encode(_LEAD_IN))
-
-    def encode_texts(self, texts: Sequence[str]) -> Encoded:
-        return _flattened(self._model.encode(list(texts), num_threads=1))
-
-    def encode_inner(self, pre_tokens: Sequence[str]) -> Encoded:
-        encoded = self._model.encode([_LEAD_IN + each for each in pre_tokens], num_threads=1)
-        return _flattened([ids[self._lead_in_ids :] for ids in encoded])
-
-    def entries(self) -> list[str]:
-        pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
-        return [piece.replace("▁", " ") for piece in pieces]
-
-
-def _flattened(id_lists: list[list[int]]) -> Encoded:
-    return list(chain.from_iterable(id_lists)), list(map(len, id_lists))
-
-
 class PreTokenCache:
     """The ids of the pre-tokens met so far. It starts afresh when it is full."""
 
-    def __init__(self, model: _JsonModel | _PieceModel):
-        self._model = model
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._clear()
 
     def _clear(self) -> None:
@@ -193,53 +142,50 @@ class PreTokenCache:
         new, new_places = chosen[missed[examples]], np.zeros(len(new_keys), dtype=np.int64)
         opens, trails = pre_tokens.opens_text[new], pre_tokens.may_end_in_space(new)
         for part, encode, at_once in (
-            (opens, self._model.encode_texts, _ENCODE_AT_ONCE),
-            (~opens & ~trails, self._model.encode_inner, _ENCODE_AT_ONCE),
+            (opens, self._vocabulary.encode_texts, _ENCODE_AT_ONCE),
+            (~opens & ~trails, self._vocabulary.encode_inner, _ENCODE_AT_ONCE),
             # Trailing white space would merge with the next pre-token's separator.
-            (~opens & trails, self._model.encode_inner, 1),
+            (~opens & trails, self._vocabulary.encode_inner, 1),
         ):
-            spellings = batched(pre_tokens.spelt(new[part]), at_once)
-            new_places[part] = self._keep(list(map(encode, spellings)))
+            wanted = np.flatnonzero(part)
+            for start in range(0, len(wanted), at_once):
+                some = wanted[start : start + at_once]
+                new_places[some] = self._keep(encode(pre_tokens.spelt(new[some])))
         self._places.add(new_keys, new_places)
         places[missed] = new_places[which]
         return places >> 32, places & 0xFFFFFFFF
 
-    def _keep(self, parts: list[Encoded]) -> np.ndarray:
+    def _keep(self, id_lists: IdLists) -> np.ndarray:
         """Append ids; the place of each pre-token is its start and its length in one number."""
-        lengths = np.fromiter(chain.from_iterable(sizes for _, sizes in parts), np.int64)
+        lengths = np.fromiter(map(len, id_lists), np.int64)
         offsets = self._used + offsets_of(lengths)
         if offsets[-1] > len(self._ids):
             self._ids = np.pad(self._ids, (0, offsets[-1] * 5 // 4 - len(self._ids)))
-        new_ids = chain.from_iterable(ids for ids, _ in parts)
-        self._ids[self._used : offsets[-1]] = np.fromiter(new_ids, np.uint32)
+        self._ids[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(id_lists), np.uint32)
         self._used = offsets[-1]
         return offsets[:-1] << 32 | lengths
 
 
-def _model(content: bytes, is_json: bool) -> _JsonModel | _PieceModel:
-    return _JsonModel(content) if is_json else _PieceModel(content)
-
-
 @lru_cache(maxsize=1)
-def _process_cache(content: bytes, is_json: bool) -> PreTokenCache:
-    return PreTokenCache(_model(content, is_json))
+def _process_cache(content: bytes, kind: type[Vocabulary]) -> PreTokenCache:
+    return PreTokenCache(kind(content))
 
 
 @lru_cache(maxsize=4)
-def _examined(content: bytes, is_json: bool) -> Tokenizer:
+def _examined(content: bytes, kind: type[Vocabulary]) -> Tokenizer:
     """The tokenizer with the separators that are safe for it; with none, texts are encoded whole.
 
     A separator is safe if cutting there changes neither the probes nor any vocabulary entry that
     holds one.
     """
-    model = _model(content, is_json)
-    entries = model.entries()
+    vocabulary = kind(content)
+    entries = vocabulary.entries()
     spanning = [entry for entry in entries if re.search("[ \n]", entry[1:])]
     probes = [*_PROBES, *(f"it{gap}{entry}{gap}is" for entry in spanning for gap in ("", " "))]
-    expected, _ = model.encode_texts(probes)
+    expected = list(chain.from_iterable(vocabulary.encode_texts(probes)))
 
     def is_safe(separator: int) -> bool:
-        ids, _ = PreTokenCache(model).ids_of(PreTokens(pa.array(probes), bytes([separator])))
-        return ids.tolist() == expected
+        cut = PreTokens(pa.array(probes), bytes([separator]))
+        return PreTokenCache(vocabulary).ids_of(cut)[0].tolist() == expected
 
-    return Tokenizer(content, is_json, len(entries), bytes(filter(is_safe, b" \n")))
+    return Tokenizer(content, kind, len(entries), bytes(filter(is_safe, b" \n")))

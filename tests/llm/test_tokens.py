@@ -36,6 +36,8 @@ def test_cutting_and_caching_change_no_id(library_ids, monkeypatch, file):
     parts = [*"     \n\n\r\tab.,'s1é▁中 ́ \x85\x7f", "the", "<|endoftext|>", "Σ"]
     draw = random.Random(2)
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4000)]
+    letters = [*map(chr, range(0x600)), *" " * 400, *"aeΣ.,!" * 60]
+    texts += ["".join(draw.choices(letters, k=60)) for _ in range(2000)]
     tokenizer, expected = Tokenizer.load(file), library_ids(file, texts)
     assert tokenizer.separators == b" \n"
     for part in (slice(0), slice(2), slice(500), slice(None), slice(200, 900)):
