@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import aggregate, project
-from riskmill.llm.frames import Batches, map_batches, stored, stored_with
+from riskmill.llm.frames import stored, stored_with
+from riskmill.workers import Batches, map_batches
 
 LINKS_PER_TASK = 500_000
 LINKS = "node long, root long"

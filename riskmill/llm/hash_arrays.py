@@ -2,8 +2,8 @@
 
 The range of hashes is divided evenly among shards, one file each. Within a shard the leading bits
 of a hash choose a bucket of four to eight entries, so only the next 32 bits need to be stored. An
-absent key is then mistaken for a present one about once in 500 million lookups. Each distinct row of
-values is stored once, and an entry holds its number. That comes to six or seven bytes an entry.
+absent key is then mistaken for a present one about once in 500 million lookups. Each distinct row
+of values is stored once, and an entry holds its number. That comes to six or seven bytes an entry.
 """
 
 from collections.abc import Iterator, Sequence

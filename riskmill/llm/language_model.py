@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import aggregate, extend, project
 from riskmill.llm.arrays import narrowed, ranges, row_hashes, sums
-from riskmill.llm.frames import Batches, id_and_text, map_batches, stored, stored_with
+from riskmill.llm.frames import id_and_text, stored, stored_with
 from riskmill.llm.hash_arrays import HashArrays
 from riskmill.llm.tallies import BLOCKS, Tally, pre_summed, received
 from riskmill.llm.words import Words, text_slices
 from riskmill.sources.files import qualified, read_text, require_replaceable, write_text
+from riskmill.workers import Batches, map_batches
 
 ORDER = 3
 SHARD_TOKENS = 1_000_000
@@ -77,11 +78,11 @@ class NgramModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and the ``perplexity``.
 
-        ``score`` is the model's log10 probability of the text, and ``unigram_score`` that of add-one
-        smoothed token counts, as a baseline. All unknown words are one token.
+        ``score`` is the model's log10 probability of the text, and ``unigram_score`` that of
+        add-one smoothed token counts, as a baseline. All unknown words are one token.
 
-        A null text is empty, and so is just the end token; a long one is scored whole. Repeated rows
-        and rows without an id are scored like the others. Other columns are ignored.
+        A null text is empty, and so is just the end token; a long one is scored whole. Repeated
+        rows and rows without an id are scored like the others. Other columns are ignored.
         """
         scores = map_batches(id_and_text(documents), partial(_score, self), _SCORES)
         return extend(scores, perplexity="pow(10, -score / n_tokens)")
@@ -165,7 +166,8 @@ class _Tokens:
         self.offsets = words.offsets + np.arange(len(words.offsets))
         ids, counts = model.vocabulary.lookup(row_hashes([words.hashes])).T
         self.counts = np.insert(counts, words.offsets[1:], model.documents)
-        self.positions = ranges(self.offsets[:-1] + padding * np.arange(1, len(sizes) + 1), sizes + 1)
+        marks_so_far = padding * np.arange(1, len(sizes) + 1)
+        self.positions = ranges(self.offsets[:-1] + marks_so_far, sizes + 1)
         self.padded = np.full(len(self.positions) + padding * len(sizes), _BEGIN)
         self.padded[self.positions] = np.insert(ids, words.offsets[1:], _END)
 
@@ -258,7 +260,7 @@ def _score(model: NgramModel, batches: Batches) -> Batches:
 
 
 def _probabilities(model: NgramModel, tokens: _Tokens) -> np.ndarray:
-    """Each token's probability, interpolated from the uniform distribution up through the orders."""
+    """Each token's probability, interpolated from the uniform one up through the orders."""
     probability = np.full(len(tokens.positions), 1 / (model.distinct_tokens + 1))
     context = np.array([model.empty_context])
     for order, discounts in enumerate(model.discounts, start=1):

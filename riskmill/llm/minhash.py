@@ -37,7 +37,7 @@ class MinHash:
 
     @cached_property
     def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the longest, and so most selective, bands that keep the recall."""
+        """Bands and rows per band: the longest and most selective bands that keep the recall."""
         for rows in range(self.hashes, 0, -1):
             band_misses = 1 - (self.percent / 100) ** rows
             for bands in range(1, self.hashes // rows + 1):
@@ -47,7 +47,7 @@ class MinHash:
 
     @cached_property
     def screen(self) -> float:
-        """The estimate below which a pair is ruled out, from the binomial law of agreeing minima."""
+        """The estimate below which a pair is ruled out, by the binomial law of agreements."""
         agree = 1 - (1 - self.percent / 100) * (1 - 0.5**self.bits)
         if agree == 1:
             return 1.0

@@ -40,8 +40,8 @@ class Mix:
     """What to take from a corpus.
 
     ``weights`` maps sources to their shares, or makes that mapping from the sorted sources; one
-    that it leaves out gets nothing. They divide ``total_share`` times the corpus's size. ``size`` is
-    a SQL expression over a document.
+    that it leaves out gets nothing. They divide ``total_share`` times the corpus's size. ``size``
+    is a SQL expression over a document.
 
     ``size_power`` says how the entropy counts. At 1 every document counts alike, so the longest
     ones move most. At 0 every word counts alike, and a source's documents all get one rate.
@@ -76,8 +76,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     """For each row of ``documents``, how much of it the mix takes.
 
     The columns are ``doc_id``, ``size``, ``source_size``, ``target`` (the source's), ``taken``
-    (``size`` times ``copies``), ``source``, ``rate`` and ``copies``. Rates are rounded up or down by
-    a hash, so that reruns agree and a source misses its target by at most half a document.
+    (``size`` times ``copies``), ``source``, ``rate`` and ``copies``. Rates are rounded up or down
+    by a hash, so that reruns agree and a source misses its target by at most half a document.
 
     The null source is a source like any other. A null or empty text has size 0 and no copies, and
     a long one is taken whole. Rows equal in id (also null), source and size get equal copies. An
@@ -85,7 +85,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     sized = stored(_sized(documents, mix).drop("document"))
     rows = extend(_with_copies(sized, _fit(sized, mix), mix), taken="size * copies")
-    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    amounts = ("size", "source_size", "target", "taken")
+    return rows.select("doc_id", *amounts, "source", "rate", "copies")
 
 
 def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -163,7 +164,8 @@ def _solve_dual(cells: DataFrame, sources: Mapping[str, Sequence], mix: Mix) ->
         rated_size, hessian = _moments(cells, {**sources, "multiplier": multiplier}, mix)
         gradient = rated_size - target
         is_open &= np.abs(gradient) > TOLERANCE * target
-        low, high = np.where(gradient < 0, multiplier, low), np.where(gradient > 0, multiplier, high)
+        low = np.where(gradient < 0, multiplier, low)
+        high = np.where(gradient > 0, multiplier, high)
         with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
             newton = multiplier - gradient / hessian
             step = np.where((low < newton) & (newton < high), newton, (low + high) / 2)
@@ -184,7 +186,7 @@ def _moments(cells: DataFrame, sources: Mapping[str, Sequence], mix: Mix) -> np.
 
 
 def _with_priority(rated: DataFrame, seed: int) -> DataFrame:
-    """Pareto order sampling: lower priorities round up first, with about the chance they are due."""
+    """Pareto order sampling: lower priorities round up first, at about their due chance."""
     draw = f"(shiftrightunsigned(xxhash64(doc_id, size, {seed}), 12) + 0.5D) / {1 << 52}"
     odds_against = "try_divide(ceil(rate) - rate, rate - floor(rate))"
     return extend(extend(rated, draw=draw), priority=f"draw / (1 - draw) * {odds_against}")

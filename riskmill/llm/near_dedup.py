@@ -23,7 +23,8 @@ def near_duplicates(
     component is null. Rows that share an id are each judged by their own text. An empty table gives
     no rows. Other columns are ignored.
     """
-    return _verdicts(documents, minhash, block).select("doc_id", "n_shingles", "component_id", "kept")
+    verdicts = _verdicts(documents, minhash, block)
+    return verdicts.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -35,7 +36,9 @@ def drop_near_duplicates(
     """
     verdicts = stored(_verdicts(documents, minhash, block))
     per_id = aggregate(verdicts, "doc_id", repeated="count(doc_id) > 1", kept="every(kept)")
-    affected, facts = stored_with(per_id.where("repeated OR NOT kept"), repeats="count_if(repeated)")
+    affected, facts = stored_with(
+        per_id.where("repeated OR NOT kept"), repeats="count_if(repeated)"
+    )
     rows = versioned(documents, document="struct(*)")
     survivors = rows.join(id_set(affected), "doc_id", "left_anti").select("document")
     if facts["repeats"]:

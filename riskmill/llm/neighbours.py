@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, extend, project
 from riskmill.llm.arrays import from_binary, runs, to_binary
-from riskmill.llm.frames import Batches, map_batches, stored, supply_library
+from riskmill.llm.frames import stored
+from riskmill.workers import Batches, map_batches, supply_library
 
 MIN_CODE_BITS = 256
 ERROR_DEVIATIONS = 2.5

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, extend, over, project
 from riskmill.llm.arrays import offsets_of, owners, ranges, to_binary
-from riskmill.llm.frames import Batches, id_and_text, map_batches, stored, with_total_before
+from riskmill.llm.frames import id_and_text, stored, with_total_before
 from riskmill.llm.tokenizing import Tokenizer
 from riskmill.llm.words import text_slices
+from riskmill.workers import Batches, map_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Only pieces longer than this share of the longest one open sequences. Shorter ones may yet find
@@ -131,7 +132,8 @@ class _Census:
     def sequences_needed(self) -> int:
         """A lower bound: for each size, what the pieces from it up need beyond the gaps they fit.
 
-        It is taken both by volume and by count, and is at least 1 if the longest piece fits nowhere.
+        It is taken both by volume and by count, and is at least 1 if the longest piece fits
+        nowhere.
         """
         sizes = np.arange(len(self.pieces))
         capacity = sizes[-1]

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import aggregate, project
 from riskmill.llm.arrays import offsets_of, ranges, runs
-from riskmill.llm.frames import Batches, id_set, map_batches, stored
+from riskmill.llm.frames import id_set, stored
 from riskmill.llm.words import Words, text_slices
+from riskmill.workers import Batches, map_batches
 
 _PLACE = ("doc_id", "version", "first_word")
 _RUNS = "doc_id long, version int, first_word long, n_words long, anchor long, content long"
@@ -72,7 +73,8 @@ def _anchor_runs(window: int, batches: Batches) -> Batches:
         window_counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
         firsts = ranges(words.offsets[:-1], window_counts)
         text_of = np.repeat(np.arange(rows.num_rows), window_counts)
-        shingles = words.span_hashes(np.arange(len(words.starts) - shingle_words + 1), shingle_words)
+        everywhere = np.arange(len(words.starts) - shingle_words + 1)
+        shingles = words.span_hashes(everywhere, shingle_words)
         anchors = _sliding_minima(shingles, window - shingle_words + 1)[firsts]
 
         offsets = runs(text_of, anchors)

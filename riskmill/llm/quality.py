@@ -104,7 +104,8 @@ def judge_quality(
     """
     measures = stored(_measured(documents, control).drop("document"))
     verdicts = _with_verdict(measures, _calibrated(measures, labels, control), control)
-    return verdicts.select("doc_id", *MEASURES[:-1], "base_failed", "kept", "n_lines", "failed_rules")
+    *counts, lines = MEASURES
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", lines, "failed_rules")
 
 
 def calibrate(

@@ -1,8 +1,8 @@
 """The corpus operators with production settings, over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Vocabulary files are looked up
-in ``TOKENIZER_DIR``. Archives, token files and models go to the shared folder.
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Vocabulary files are looked
+up in ``TOKENIZER_DIR``. Archives, token files and models go to the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +74,8 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with its checksum."""
-    documents, tokenizer = corpus_table(spark, sf_dir, "documents"), Tokenizer.load(PACKING_VOCABULARY)
+    documents = corpus_table(spark, sf_dir, "documents")
+    tokenizer = Tokenizer.load(PACKING_VOCABULARY)
     pieces = token_pieces(documents, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return pack(extend(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
 

@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import aggregate, extend, project
 from riskmill.llm.arrays import from_binary, to_binary
-from riskmill.llm.frames import Batches, id_set, map_batches, stored, stored_with
+from riskmill.llm.frames import id_set, stored, stored_with
 from riskmill.llm.linking import PairTest, linked_components
 from riskmill.llm.minhash import MinHash, set_digests
 from riskmill.llm.words import Words, text_slices
+from riskmill.workers import Batches, map_batches
 
 # From the words of some texts to each span's text, first word and number of words.
 Spans = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _SKETCHES = """doc_id long, version int, first_word long, n_words long, n_shingles long,
     digest binary, bands array<long>, signature binary"""
+_SETS = "digest binary, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def _shingle(spans: Spans, minhash: MinHash, batches: Batches) -> Batches:
     for rows in text_slices(batches):
         words = Words(rows["text"])
         sets = minhash.shingle_sets(words, *spans(words)[1:])
-        yield pa.record_batch({"digest": to_binary(set_digests(*sets)), "shingles": to_binary(*sets)})
+        digests = to_binary(set_digests(*sets))
+        yield pa.record_batch({"digest": digests, "shingles": to_binary(*sets)})
 
 
 def _screened_clusters(nodes: DataFrame, minhash: MinHash, block: BlockSize) -> DataFrame:
@@ -115,7 +118,7 @@ def _confirmed_components(
     blocks = f"ceil(greatest(count(1) / {block.members}, sum(n_shingles) / {block.shingles}))"
     sizes, facts = stored_with(aggregate(candidates, "grp", blocks=blocks), most="max(blocks)")
     suspects = texts.join(id_set(candidates), "doc_id", "left_semi").select("text")
-    sets = map_batches(suspects, partial(_shingle, spans, minhash), "digest binary, shingles binary")
+    sets = map_batches(suspects, partial(_shingle, spans, minhash), _SETS)
     members = candidates.join(sizes, "grp").join(sets.dropDuplicates(["digest"]), "digest")
     members = members.select("grp", "blocks", "node", "signature", "shingles")
     return linked_components(members, facts["most"] or 0, partial(_confirm, minhash))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, extend, project
-from riskmill.llm.frames import Batches, id_set, map_batches, stored, versioned
+from riskmill.llm.frames import id_set, stored, versioned
 from riskmill.llm.minhash import MinHash
 from riskmill.llm.passages import repeated_windows
 from riskmill.llm.similarity import BlockSize, similarity_classes
 from riskmill.llm.words import Words, text_slices
+from riskmill.workers import Batches, map_batches
 
 MIN_WORDS = 50
 PARAGRAPH_MINHASH = MinHash(hashes=128, bits=4, miss_chance=1e-3)
@@ -34,10 +35,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``removed_words`` and the ``removed_spans``.
 
-    Two things go: a paragraph of at least ``min_words`` words that is connected to an earlier one by
-    ``minhash``, and any ``min_words`` consecutive words that a document with a smaller id has too.
-    Shorter repeats, such as headings and licence lines, stay. A span is a ``first_word``, counted
-    from 0, and ``n_words``. A text that loses nothing is returned byte for byte.
+    Two things go: a paragraph of at least ``min_words`` words that is connected to an earlier one
+    by ``minhash``, and any ``min_words`` consecutive words that a document with a smaller id has
+    too. Shorter repeats, such as headings and licence lines, stay. A span is a ``first_word``,
+    counted from 0, and ``n_words``. A text that loses nothing is returned byte for byte.
 
     A null or empty text, and a row without an id, are left alone. A long text is searched whole.
     Repeated rows are each returned and cut alike; they don't count as repeats of each other. An
@@ -65,8 +66,8 @@ def repeated_paragraphs(
     classes = similarity_classes(texts, partial(_paragraphs, min_words), minhash, block)
     classes = extend(classes, place="struct(doc_id, version, first_word)")
     components = aggregate(classes, "class_no", first_place="min(place)", size="count(1)")
-    later = classes.join(stored(components.where("size > 1")), "class_no").where("place > first_place")
-    return later.select("doc_id", "version", "first_word", "n_words")
+    members = classes.join(stored(components.where("size > 1")), "class_no")
+    return members.where("place > first_place").select("doc_id", "version", "first_word", "n_words")
 
 
 def _paragraphs(min_words: int, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

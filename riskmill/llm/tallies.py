@@ -22,7 +22,7 @@ _SORTED_ID_BITS = 20
 
 @dataclass(frozen=True)
 class Tally:
-    """Rows of unsigned ``ids``, which make the key, and of ``values`` to sum; a list of columns each."""
+    """Columns of unsigned ``ids``, which together make a row's key, and of ``values`` to sum."""
 
     ids: list[np.ndarray]
     values: list[np.ndarray]
@@ -62,7 +62,8 @@ class Tally:
             rank |= np.minimum(column, np.uint32((1 << _SORTED_ID_BITS) - 1))
             free_bits -= _SORTED_ID_BITS
         order = order_by_leading_bits(rank << free_bits)
-        shards, *columns = (part.take(order) for part in (narrowed(shards), *self.ids, *self.values))
+        shards = narrowed(shards).take(order)
+        columns = [column.take(order) for column in self.ids + self.values]
         offsets = runs(shards)
         planes = [
             [_planes(_differences(columns[0][start:stop]))]

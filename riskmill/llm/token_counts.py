@@ -17,10 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskmill.llm.arrays import runs, sums
-from riskmill.llm.frames import Batches, id_and_text, map_batches
+from riskmill.llm.frames import id_and_text
 from riskmill.llm.hash_table import HashTable
 from riskmill.llm.tokenizing import PreTokens, Tokenizer
 from riskmill.llm.words import text_slices
+from riskmill.workers import Batches, map_batches
 
 FREQUENT_PRE_TOKENS = 1 << 16
 

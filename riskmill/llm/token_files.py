@@ -21,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import extend, over
-from riskmill.llm.frames import Batches, id_and_text, map_batches, releasing_shuffles
+from riskmill.llm.frames import id_and_text, releasing_shuffles
 from riskmill.llm.storage import created, mapped
 from riskmill.llm.tokenizing import Tokenizer
 from riskmill.llm.words import text_slices
 from riskmill.parallel import cluster_width
 from riskmill.sources.files import qualified, require_replaceable
 from riskmill.sources.tables import publish
+from riskmill.workers import Batches, map_batches
 
 _SHARDS = "shard int, id_type string, documents long, tokens long"
 _TOKENS_AT_ONCE = 1 << 21
@@ -58,7 +59,7 @@ def _file(folder: str, shard: int, kind: str) -> str:
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int
 ) -> DataFrame:
-    """Write the ids of every text and then ``end_id``, by ascending ``doc_id``; return the manifest.
+    """Write each text's ids and then ``end_id``, by ascending ``doc_id``; return the manifest.
 
     ``folder`` must be new or empty. Shards follow Spark's advisory partition size.
 

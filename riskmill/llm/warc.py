@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskmill.functions.sql import EPOCH, aggregate, extend, literal, project
-from riskmill.llm.frames import Batches, map_batches, stored
+from riskmill.llm.frames import stored
 from riskmill.llm.storage import created, opened
 from riskmill.sources.files import qualified, require_replaceable, write_text
+from riskmill.workers import Batches, map_batches
 
 CHUNK_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -144,7 +145,7 @@ def _captures(pages: DataFrame) -> DataFrame:
 
 
 def _record_id(page: str) -> str:
-    """A name-based UUID from the page and its payload, so that a revisit can derive its target's."""
+    """A name-based UUID from the page and its payload, so a revisit can derive its target's."""
     digits = f"md5(concat_ws(' ', {page}, hex(identity)))"
     uuid = f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.+)', '$1-$2-3$3-8$4-$5')"
     return f"concat('<urn:uuid:', {uuid}, '>')"
@@ -218,7 +219,7 @@ def _record_parts(first: dict, following: Iterator[dict]) -> Iterator[bytes]:
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of all records in the .warc and .warc.gz files at ``path``, with their ``archive``.
+    """The chunks of the .warc and .warc.gz files at ``path``, each with its ``archive``.
 
     Each file is streamed by one task. Payloads are given as stored, without undoing any HTTP
     encoding. A cut-off or damaged file is an error that names it.

@@ -70,7 +70,8 @@ def test_mixed_documents_follow_the_plan_in_any_order_without_a_shuffle(spark, p
 def test_counting_words_alike_gives_one_rate_and_an_unweighted_source_nothing(spark):
     rows = [(1, "w " * 10, "en", "a"), (2, "w " * 30, "en", "a"), (3, "w " * 40, "en", "b")]
     found = plan_mix(documents(spark, rows), Mix({"a": 1}, total_share=0.25, size_power=0))
-    assert [row.rate for row in found.sort("doc_id").collect()] == pytest.approx([0.5, 0.5, 0], 1e-5)
+    rates = [row.rate for row in found.sort("doc_id").collect()]
+    assert rates == pytest.approx([0.5, 0.5, 0], 1e-5)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -63,8 +63,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
 def test_estimates_are_corrected_for_chance_agreement(bits, shared):
     minhash, size = MinHash(bits=bits), 100 + shared // 2
     unions = mix(np.arange(500 * 200, dtype=np.uint64)).reshape(500, 200)
-    offsets = np.arange(501) * size
-    left, right = (minhash.minima(part.ravel(), offsets) for part in (unions[:, :size], unions[:, -size:]))
+    offsets, sets = np.arange(501) * size, (unions[:, :size], unions[:, -size:])
+    left, right = (minhash.minima(part.ravel(), offsets) for part in sets)
     estimates = minhash.estimate(minhash.signatures(left), minhash.signatures(right))
     assert minhash.signatures(left)[0].nbytes == 256 * bits // 8
     assert estimates.mean() == pytest.approx(shared / 200, abs=0.01)

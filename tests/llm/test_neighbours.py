@@ -43,7 +43,7 @@ def test_recall_against_brute_force_over_several_blocks(index, table, units):
     nearest = {(q, v) for q in range(0, len(units), 5) for v in np.argsort(-exact[q])[:5]}
     assert len(found) == len(nearest)
     assert len(nearest & set(zip(found["query_id"], found["vec_id"]))) >= 0.99 * len(nearest)
-    assert found["score"].tolist() == pytest.approx(exact[found["query_id"], found["vec_id"]], 1e-12)
+    assert (found["score"] - exact[found["query_id"], found["vec_id"]]).abs().max() < 1e-12
     in_order = found.sort_values(["query_id", "rank"]).groupby("query_id")["score"]
     assert in_order.is_monotonic_decreasing.all()
 

@@ -57,7 +57,8 @@ def test_a_piece_takes_the_tightest_gap_and_reruns_agree(spark, divided):
 def test_many_tiny_pieces_need_few_rounds(spark, monkeypatch):
     rounds, match = [], packing._match
     monkeypatch.setattr(packing, "_match", lambda *given: rounds.append(1) or match(*given))
-    assert len(sequences_of(pack(_pieces(spark, [2] * 5000), 1000), 1000)) == 10 and len(rounds) == 1
+    assert len(sequences_of(pack(_pieces(spark, [2] * 5000), 1000), 1000)) == 10
+    assert len(rounds) == 1
 
 
 @pytest.mark.parametrize("length", [0, 11, None])

@@ -18,7 +18,8 @@ def _measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + step for at in starts for step in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed

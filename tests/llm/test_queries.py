@@ -99,8 +99,8 @@ def test_near_duplicate_documents(spark, data_dir):
 def test_language_model_scores(spark, small_dir, texts):
     held_out = {no: zlib.crc32(str(no).encode()) % 7 == 2 for no in texts}
     plain = PlainKneserNey([text for no, text in texts.items() if not held_out[no]], 3)
-    scores = {no: plain.scores(text) for no, text in texts.items()}
+    scores, total = {no: plain.scores(text) for no, text in texts.items()}, plain.unigrams.total()
     assert_rows(
         queries.language_model_scores(spark, small_dir).drop("perplexity"),
-        [(no, held_out[no], *own[:2], plain.unigrams.total(), *own[2:]) for no, own in scores.items()],
+        [(no, held_out[no], *own[:2], total, *own[2:]) for no, own in scores.items()],
     )

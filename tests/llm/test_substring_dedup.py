@@ -57,7 +57,7 @@ def texts():
     spliced = []
     for no in range(60):
         starts = [draw.randrange(len(stock)) for _ in range(3)]
-        parts = [stock[at : at + draw.randint(40, 90)] + prose(f"{no} {at}", no % 4) for at in starts]
+        parts = [stock[at : at + draw.randint(40, 90)] + prose(at - no, no % 4) for at in starts]
         spliced.append("".join(word + draw.choice(" " * 70 + "\n") for word in sum(parts, [])))
     others = ["la " * 300, "la " * 70, f"{_text('long', 60_000)} {PASSAGE}", *ODD_TEXTS]
     return TEXTS | dict(enumerate(spliced + others, start=10))
