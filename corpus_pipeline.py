@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of every row, with its ``ids`` as 16-bit numbers and its place in a sequence."""
+    """Every row's pieces, with their 16-bit ``ids`` and their places in the sequences."""
     tokenizer = Tokenizer.load(PACKING_VOCABULARY)
     pieces = token_pieces(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS, tokenizer.id_type)
     return pack(pieces, SEQUENCE_TOKENS)
