@@ -63,6 +63,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             return links
 
 
+def group_links(entries: DataFrame) -> DataFrame:
+    """Links that connect every ``node`` of each ``grp``, one per entry."""
+    entries = stored(entries)
+    roots = stored(aggregate(entries, "grp", root="min(node)"))
+    return entries.join(roots, "grp").select("node", "root")
+
+
+def as_groups(components: DataFrame) -> DataFrame:
+    """``connected_components`` as rows of ``node`` and ``grp``, the smallest nodes included."""
+    roots = project(components.select("root").distinct(), "root", node="root")
+    return project(components.unionByName(roots), "node", grp="root")
+
+
 def _contract(links_at_once: int, batches: Batches) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in batches:

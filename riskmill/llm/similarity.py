@@ -5,6 +5,9 @@
    dissimilar pairs, and the rest form clusters.
 3. Only the clusters' members are shingled again. Their full sets confirm every link, and a class is
    a connected component of confirmed links.
+
+A bucket or cluster too large to compare block by block is a crowd. A crowded bucket becomes a
+cluster unscreened, and a crowded cluster is first broken up by its members' rare shingles.
 """
 
 from collections.abc import Callable
@@ -17,9 +20,11 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import aggregate, extend, project
 from riskmill.llm.arrays import from_binary, to_binary
+from riskmill.llm.components import as_groups, connected_components, group_links
 from riskmill.llm.frames import id_set, stored, stored_with
 from riskmill.llm.linking import PairTest, linked_components
 from riskmill.llm.minhash import MinHash, set_digests
+from riskmill.llm.prefix_filter import rare_shingle_groups
 from riskmill.llm.words import Words, text_slices
 from riskmill.workers import Batches, map_batches
 
@@ -33,10 +38,11 @@ _SETS = "digest binary, shingles binary"
 
 @dataclass(frozen=True)
 class BlockSize:
-    """How much of a bucket or cluster makes one block. It changes no result."""
+    """How much makes one block, and how many blocks a crowd. None of it changes a result."""
 
     members: int = 500
     shingles: int = 1_000_000
+    crowd: int = 32
 
 
 def similarity_classes(
@@ -100,10 +106,14 @@ def _screened_clusters(nodes: DataFrame, minhash: MinHash, block: BlockSize) ->
     buckets, facts = stored_with(
         project(shared, "grp", blocks=f"ceil(size / {block.members})"), most="max(blocks)"
     )
-    members = entries.join(buckets, "grp").join(nodes.select("node", "signature"), "node")
-    linked = linked_components(members, facts["most"] or 0, partial(_screen, minhash))
-    roots = project(linked.select("root").distinct(), "root", node="root")
-    return project(linked.unionByName(roots), "node", grp="root")
+    entries, most = entries.join(buckets, "grp"), facts["most"] or 0
+    signatures = nodes.select("node", "signature")
+    members = entries.where(f"blocks < {block.crowd}").join(signatures, "node")
+    linked = linked_components(members, most, partial(_screen, minhash))
+    if most >= block.crowd:
+        crowds = group_links(entries.where(f"blocks >= {block.crowd}"))
+        linked = connected_components(linked.unionByName(crowds))
+    return as_groups(linked)
 
 
 def _confirmed_components(
@@ -115,13 +125,26 @@ def _confirmed_components(
     block: BlockSize,
 ) -> DataFrame:
     candidates = stored(clusters.join(nodes.drop("bands"), "node"))
-    blocks = f"ceil(greatest(count(1) / {block.members}, sum(n_shingles) / {block.shingles}))"
-    sizes, facts = stored_with(aggregate(candidates, "grp", blocks=blocks), most="max(blocks)")
     suspects = texts.join(id_set(candidates), "doc_id", "left_semi").select("text")
     sets = map_batches(suspects, partial(_shingle, spans, minhash), _SETS)
-    members = candidates.join(sizes, "grp").join(sets.dropDuplicates(["digest"]), "digest")
-    members = members.select("grp", "blocks", "node", "signature", "shingles")
-    return linked_components(members, facts["most"] or 0, partial(_confirm, minhash))
+    members = candidates.join(sets.dropDuplicates(["digest"]), "digest")
+    sizes, most = _block_counts(candidates, block)
+    if most >= block.crowd:
+        members, crowds = stored(members), sizes.where(f"blocks >= {block.crowd}")
+        groups = rare_shingle_groups(members.join(crowds, "grp", "left_semi"), minhash.percent)
+        regrouped = as_groups(connected_components(group_links(groups)))
+        parts = members.drop("grp").join(regrouped, "node")
+        members = stored(members.join(crowds, "grp", "left_anti").unionByName(parts))
+        sizes, most = _block_counts(members, block)
+    members = members.join(sizes, "grp").select("grp", "blocks", "node", "signature", "shingles")
+    return linked_components(members, most, partial(_confirm, minhash))
+
+
+def _block_counts(members: DataFrame, block: BlockSize) -> tuple[DataFrame, int]:
+    """The ``blocks`` of each cluster, and the most that any has."""
+    blocks = f"ceil(greatest(count(1) / {block.members}, sum(n_shingles) / {block.shingles}))"
+    sizes, facts = stored_with(aggregate(members, "grp", blocks=blocks), most="max(blocks)")
+    return sizes, facts["most"] or 0
 
 
 def _screen(minhash: MinHash, members: pa.RecordBatch) -> PairTest:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskmill.llm import frames
@@ -8,6 +9,7 @@ from riskmill.llm.arrays import mix
 from riskmill.llm.components import connected_components
 from riskmill.llm.minhash import MinHash
 from riskmill.llm.near_dedup import drop_near_duplicates, near_duplicates
+from riskmill.llm.prefix_filter import rare_shingle_groups
 from riskmill.llm.similarity import BlockSize
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -41,7 +43,11 @@ def _texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("block", [BlockSize(), BlockSize(6, 2000)], ids=["whole", "in blocks"])
+@pytest.mark.parametrize(
+    "block",
+    [BlockSize(), BlockSize(6, 2000, crowd=999), BlockSize(6, crowd=8)],
+    ids=["whole", "in blocks", "as crowds"],
+)
 def test_components_are_those_of_comparing_all_pairs(spark, block):
     texts = _texts()
     sets = {no: shingles_of(words_of(text, lower=True), 5) for no, text in enumerate(texts)}
@@ -50,6 +56,17 @@ def test_components_are_those_of_comparing_all_pairs(spark, block):
     assert rows_of(found) == [(no, len(sets[no]), first[no], first[no] == no) for no in sets]
 
 
+def test_boilerplate_alone_holds_no_crowd_together(spark):
+    # Of 80 common shingles and some of their own; 0 and 1 are just alike, as are 2 and 3.
+    own = [[], range(100, 120), range(200, 230), range(200, 231)]
+    own += [range(1000 * no, 1000 * no + 21) for no in range(4, 50)]
+    sets = [np.array([*range(80), *more], np.int64).tobytes() for more in own]
+    members = pa.table({"grp": [7] * 50, "node": range(50), "shingles": sets})
+    groups = rare_shingle_groups(spark.createDataFrame(members), 80).toPandas()
+    together = {tuple(sorted(own)) for _, own in groups.groupby("grp")["node"] if len(own) > 1}
+    assert together == {(0, 1), (2, 3)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
     text, other = " ".join(prose(1, 50)), " ".join(prose(2, 50))
