@@ -7,8 +7,10 @@ the raw transactions after a loss.
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ BUSY_KEYS = 10_000
 
 _FIELD_BYTES = 8
 _setup_lock = threading.Lock()
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,9 +60,33 @@ def staged(df: DataFrame) -> DataFrame:
     """Store ``df`` as Parquet, for later passes that each read only some columns or rows."""
     path = scratch_path(df.sparkSession, "staged")
     df.write.parquet(path)
+    _staged_paths.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def leaves_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Once ``step`` returns, remove the tables that it ``staged`` and its result doesn't read."""
+
+    @wraps(step)
+    def tidily(*args, **kwargs) -> DataFrame:
+        scope = _staged_paths.set(made := [])
+        try:
+            result = step(*args, **kwargs)
+        finally:
+            _staged_paths.reset(scope)
+        spark = result.sparkSession
+        needed = {file.split("/")[-2] for file in result.inputFiles()}
+        for path in made:
+            table = spark._jvm.org.apache.hadoop.fs.Path(path)
+            if table.getName() in needed:
+                _staged_paths.get([]).append(path)
+            else:
+                table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        return result
+
+    return tidily
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table whose size is known."""

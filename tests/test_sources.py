@@ -207,6 +207,18 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, monkeypatch,
     assert_same(found, rows.join(table, "key", how))
 
 
+def test_a_step_removes_only_its_own_intermediate_tables(spark):
+    given, folders = scratch.staged(spark.range(3)), []
+
+    @scratch.leaves_only_its_result
+    def step():
+        between = scratch.staged(given.where("id > 0"))
+        folders.append(between.inputFiles()[0].rpartition("/")[0])
+        return scratch.staged(between.where("id > 1")).union(scratch.staged(between.limit(0)))
+
+    assert rows_of(step()) == [(2,)] and given.count() == 3 and not files.exists(spark, folders[0])
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
 
