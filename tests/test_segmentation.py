@@ -93,8 +93,8 @@ def test_every_start_runs_on_all_points_however_they_are_partitioned(spark, monk
     points = kmeans.points_of(frame(spark, "x double, y double", blobs.tolist()), ["x", "y"])
     calls, iterate = [], kmeans.iterate
 
-    def recording(points, starts):
-        calls.append((starts, fits := iterate(points, starts)))
+    def recording(points, starts, **settings):
+        calls.append((starts, fits := iterate(points, starts, **settings)))
         return fits
 
     monkeypatch.setattr(kmeans, "iterate", recording)
