@@ -1,9 +1,9 @@
 """Read-only maps from 64-bit hashes to rows of integers, as sorted arrays in memory-mapped files.
 
 The range of hashes is divided evenly among shards, one file each. Within a shard the leading bits
-of a hash choose a bucket of four to eight entries, so only the next 32 bits need to be stored. An
-absent key is then mistaken for a present one about once in 500 million lookups. Each distinct row
-of values is stored once, and an entry holds its number. That comes to six or seven bytes an entry.
+of a hash choose a bucket of 8 to 16 entries, so only the next 32 bits need to be stored. An
+absent key is then mistaken for a present one about once in 300 million lookups. Each distinct row
+of values is stored once, and an entry holds its number. That comes to about six bytes an entry.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,8 +18,8 @@ from riskmill.llm.storage import created, local_copy, mapped
 
 MAPPED_SHARDS = 20_000
 
-_BUCKET_ENTRIES = 8
-_HEADER_FIELDS = 5
+_BUCKET_ENTRIES = 16
+_HEADER_FIELDS = 6
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,11 @@ class HashArrays:
         equal_rows = Groups(row_hashes(values))
         rows = np.stack([column[equal_rows.examples] for column in values], axis=1)
         codes = narrowed(equal_rows.numbers())
-        header = np.array([bits, len(keys), len(rows), self.columns, codes.itemsize])
+        value_bytes = max(narrowed(rows).itemsize, 4)
+        header = np.array([bits, len(keys), len(rows), self.columns, value_bytes, codes.itemsize])
         with created(self._file(shard)) as stream:
             stream.write(header.astype("<i8"))
-            stream.write(rows.astype("<i8").ravel())
+            stream.write(rows.astype(f"<u{value_bytes}").ravel())
             stream.write(offsets_of(np.bincount(buckets, minlength=1 << bits)).astype("<u4"))
             stream.write(remainders.astype("<u4"))
             stream.write(codes.astype(f"<u{codes.itemsize}"))
@@ -75,7 +76,8 @@ class HashArrays:
     def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of values, and how many entries have each."""
         content = _Shard(mapped(self._file(shard)))
-        return content.rows, np.bincount(content.codes, minlength=len(content.rows))
+        entries = np.bincount(content.codes, minlength=len(content.rows))
+        return content.rows.astype(np.int64), entries
 
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +86,11 @@ def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 class _Shard:
     def __init__(self, content: np.ndarray):
-        self._bits, entries, rows, columns, code_bytes = (
+        self._bits, entries, rows, columns, value_bytes, code_bytes = (
             content[: 8 * _HEADER_FIELDS].view("<i8").tolist()
         )
         layout = [
-            ("<i8", rows * columns),
+            (f"<u{value_bytes}", rows * columns),
             ("<u4", (1 << self._bits) + 1),
             ("<u4", entries),
             (f"<u{code_bytes}", entries),

@@ -29,7 +29,7 @@ from riskmill.sources.files import qualified, read_text, require_replaceable, wr
 from riskmill.workers import Batches, map_batches
 
 ORDER = 3
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 1_600_000
 # For counts of 1, 2 and 3 or more, where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -37,7 +37,7 @@ _UNKNOWN, _BEGIN, _END, _FIRST_WORD = range(4)
 # An n-gram's own count; then, as a context, the sum of its followers' counts and how many of them
 # have a count of 1, of 2, and of 3 or more.
 _GRAM_VALUES = 5
-_VOCABULARY_BYTES_PER_TOKEN = 32
+_VOCABULARY_BYTES_PER_TOKEN = 16
 _SLICE_BYTES = 1 << 21
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
