@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.sql import aggregate, project
 from riskmill.llm.frames import stored, stored_with
+from riskmill.sources.scratch import leaves_only_its_result
 from riskmill.workers import Batches, map_batches
 
 LINKS_PER_TASK = 500_000
@@ -32,6 +33,7 @@ def links_to_labels(nodes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "root": nodes[labels[linked]]})
 
 
+@leaves_only_its_result
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every ``node`` of ``links`` with the smallest node that it reaches, as ``root``.
 

@@ -63,7 +63,8 @@ def stored_with(df: DataFrame, /, **facts: str) -> tuple[DataFrame, dict[str, An
     """``stored``, along with the aggregates in ``facts``, which are taken during the write."""
     observation = Observation()
     measures = [F.expr(sql).alias(name) for name, sql in facts.items()]
-    return stored(df.observe(observation, *measures)), observation.get
+    with releasing_shuffles(df.sparkSession):
+        return staged(_in_few_files(df).observe(observation, *measures)), observation.get
 
 
 def id_set(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskmill.functions.sql import aggregate, extend, literal, project
 from riskmill.llm.frames import stored, with_total_before
 from riskmill.llm.words import WORD_PATTERN
+from riskmill.sources.scratch import leaves_only_its_result
 
 MAX_SOURCES = 100_000
 MAX_ITERATIONS = 100
@@ -109,6 +110,7 @@ def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def _fit(sized: DataFrame, mix: Mix) -> DataFrame:
     """A row per source with its target, its multiplier and the cut that rounds its rates."""
     spark = sized.sparkSession

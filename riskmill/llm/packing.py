@@ -27,6 +27,7 @@ from riskmill.llm.arrays import offsets_of, owners, ranges, to_binary
 from riskmill.llm.frames import id_and_text, stored, with_total_before
 from riskmill.llm.tokenizing import Tokenizer
 from riskmill.llm.words import text_slices
+from riskmill.sources.scratch import leaves_only_its_result
 from riskmill.workers import Batches, map_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -89,19 +90,24 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             id="monotonically_increasing_id()",
         )
     )
+    placed = numbered.join(_placements(numbered, capacity), "id")
+    return placed.select("piece.*", "sequence_id", "offset")
+
+
+@leaves_only_its_result
+def _placements(numbered: DataFrame, capacity: int) -> DataFrame:
     waiting = project(numbered, "size", "tie", "id", is_gap="false")
     placements = [project(numbered.limit(0), "id", sequence_id="id", offset="size")]
     opened = 0
     while (census := _Census.of(waiting, capacity)).longest:
-        new = pieces.sparkSession.range(opened, opened := opened + census.sequences_needed())
+        new = numbered.sparkSession.range(opened, opened := opened + census.sequences_needed())
         gaps = project(new, "id", size=f"{capacity}L", tie="id", is_gap="true")
         outcome = stored(_match(waiting.unionByName(gaps), census.longest, capacity))
         placed = outcome.where("sequence_id IS NOT NULL")
         placements.append(placed.select("id", "sequence_id", "offset"))
         waiting = outcome.where(f"sequence_id IS NULL AND size >= {census.shortest}")
         waiting = waiting.drop("sequence_id", "offset")
-    placed = numbered.join(reduce(DataFrame.unionByName, placements), "id")
-    return placed.select("piece.*", "sequence_id", "offset")
+    return reduce(DataFrame.unionByName, placements)
 
 
 @dataclass(frozen=True)

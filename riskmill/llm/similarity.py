@@ -26,6 +26,7 @@ from riskmill.llm.linking import PairTest, linked_components
 from riskmill.llm.minhash import MinHash, set_digests
 from riskmill.llm.prefix_filter import rare_shingle_groups
 from riskmill.llm.words import Words, text_slices
+from riskmill.sources.scratch import leaves_only_its_result
 from riskmill.workers import Batches, map_batches
 
 # From the words of some texts to each span's text, first word and number of words.
@@ -45,6 +46,7 @@ class BlockSize:
     crowd: int = 32
 
 
+@leaves_only_its_result
 def similarity_classes(
     texts: DataFrame, spans: Spans, minhash: MinHash, block: BlockSize = BlockSize()
 ) -> DataFrame:

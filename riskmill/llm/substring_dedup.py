@@ -18,6 +18,7 @@ from riskmill.llm.minhash import MinHash
 from riskmill.llm.passages import repeated_windows
 from riskmill.llm.similarity import BlockSize, similarity_classes
 from riskmill.llm.words import Words, text_slices
+from riskmill.sources.scratch import leaves_only_its_result
 from riskmill.workers import Batches, map_batches
 
 MIN_WORDS = 50
@@ -78,17 +79,20 @@ def _paragraphs(min_words: int, words: Words) -> tuple[np.ndarray, np.ndarray, n
     return text_no, firsts, offsets[long_enough + 1] - firsts
 
 
+@leaves_only_its_result
+def _cuts(texts: DataFrame, min_words: int, minhash: MinHash, block: BlockSize) -> DataFrame:
+    """The ``spans`` to remove from each text that has any."""
+    paragraphs = repeated_paragraphs(texts, min_words, minhash, block)
+    spans = paragraphs.unionByName(repeated_windows(texts, min_words))
+    per_text = "collect_set(struct(first_word, n_words))"
+    return stored(aggregate(spans, "doc_id", "version", spans=per_text))
+
+
 def _cleaned(documents: DataFrame, min_words: int, minhash: MinHash, block: BlockSize) -> DataFrame:
     """Each row as a ``document`` whose text is cut, with what was removed."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = versioned(documents).where("doc_id IS NOT NULL")
-    spans = repeated_paragraphs(texts, min_words, minhash, block).unionByName(
-        repeated_windows(texts, min_words)
-    )
-    per_text = "collect_set(struct(first_word, n_words))"
-    cuts = stored(aggregate(spans, "doc_id", "version", spans=per_text))
-
+    cuts = _cuts(versioned(documents).where("doc_id IS NOT NULL"), min_words, minhash, block)
     rows, cut_ids = versioned(documents, document="struct(*)"), id_set(cuts)
     untouched = project(
         rows.join(cut_ids, "doc_id", "left_anti"),
