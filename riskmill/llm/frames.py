@@ -12,7 +12,13 @@ from riskmill.sources.scratch import staged
 
 BROADCAST_IDS = 4_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Free a write's shuffle files as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Intermediate tables grow with the corpus, and compress so well that their files say little
+    # about their size in memory. So only a side whose rows are bounded or counted is broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -27,21 +33,22 @@ def versioned(documents: DataFrame, /, **more: str) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, not at some later collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for writing an intermediate table, and then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    changed = [name for name, value in _WRITE_SETTINGS.items() if before[name] != value]
+    for name in changed:
+        spark.conf.set(name, _WRITE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it from there, whichever executors are lost."""
-    with releasing_shuffles(df.sparkSession):
+    with write_settings(df.sparkSession):
         return staged(_in_few_files(df))
 
 
@@ -63,7 +70,7 @@ def stored_with(df: DataFrame, /, **facts: str) -> tuple[DataFrame, dict[str, An
     """``stored``, along with the aggregates in ``facts``, which are taken during the write."""
     observation = Observation()
     measures = [F.expr(sql).alias(name) for name, sql in facts.items()]
-    with releasing_shuffles(df.sparkSession):
+    with write_settings(df.sparkSession):
         return staged(_in_few_files(df).observe(observation, *measures)), observation.get
 
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import extend, over
-from riskmill.llm.frames import id_and_text, releasing_shuffles
+from riskmill.llm.frames import id_and_text, write_settings
 from riskmill.llm.storage import created, mapped
 from riskmill.llm.tokenizing import Tokenizer
 from riskmill.llm.words import text_slices
@@ -78,7 +78,7 @@ def write_token_files(
         document_base=f"sum(documents) {over((), 'shard')} - documents",
         token_base=f"sum(tokens) {over((), 'shard')} - tokens",
     )
-    with releasing_shuffles(spark):
+    with write_settings(spark):
         return publish(manifest, f"{folder}/manifest")
 
 
