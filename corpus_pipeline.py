@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 given, extra ones included, whatever their names; an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.functions.sql import extend
@@ -21,6 +23,8 @@ from riskmill.llm.queries import (
 )
 from riskmill.llm.substring_dedup import without_repeats
 from riskmill.llm.tokenizing import Tokenizer
+from riskmill.session import build_session
+from riskmill.sources.files import require_replaceable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="a new folder for the packed pieces")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    require_replaceable(spark, arguments.output_path)
+    run(spark, arguments.data_dir).write.parquet(arguments.output_path, mode="append")
+
+
+if __name__ == "__main__":
+    main()
