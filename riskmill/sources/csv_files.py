@@ -46,9 +46,10 @@ _STRICT_RECORDS = {
 class Csv:
     """How to read CSV files. It may stand wherever a job takes the format 'csv'.
 
-    By default a record is one line, so files of any size are split over tasks. A short line is
-    padded with nulls. A line with bad quoting or too many fields is an error that names its file,
-    or with ``quarantine`` is left out and listed in a Parquet table at that path.
+    By default a record is one line, so files of any size are split over tasks. Empty lines and
+    copies of the header are no records, and a short line is padded with nulls. A line with bad
+    quoting or too many fields is an error that names its file, or with ``quarantine`` is left out
+    and listed in a Parquet table at that path.
 
     With ``multiline``, quoted fields may hold line breaks. Each file is then read by one task, and
     any damage is an error, since there is no telling where the next record begins.

@@ -4,11 +4,13 @@ import gzip
 from datetime import datetime
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from riskmill.jobs.ingest import ingest_files, ingest_lines
 from riskmill.jobs.unknown_exports import profile_export_files
 from riskmill.operators.preprocessing import SignedLog
+from riskmill.plans.preparation_sql import JUDGED_LINES
 from riskmill.schema import (
     EXPORT_LINE_TYPES,
     LABELLED_TYPES,
@@ -18,8 +20,13 @@ from riskmill.schema import (
 from riskmill.sources import export_lines, files, scratch
 from riskmill.sources.csv_files import Csv, read_csv
 from riskmill.sources.keyed_table import KeyedTable
-from riskmill.sources.tables import read_labelled_dataset, read_transactions, write_table
-from tests.support.compare import assert_rows, assert_same, rows_of
+from riskmill.sources.tables import (
+    read_labelled_dataset,
+    read_transactions,
+    table_path,
+    write_table,
+)
+from tests.support.compare import assert_rows, assert_same, duckdb_result, rows_of
 from tests.support.rows import NAN, frame, payment, transactions, write_parquet
 
 
@@ -65,6 +72,17 @@ def test_a_quarantine_takes_only_the_bad_line_and_the_file_is_split(spark, stray
     assert rows.count() == 999 and bad.file.endswith("stray.csv") and bad.line_text == '0,"c9'
 
 
+def test_every_line_of_the_exports_is_read_or_quarantined(spark, data_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = pd.read_parquet(table_path(data_dir, "export_lines")).sort_values("line_no")
+    for file_id, texts in lines.groupby("file_id")["line_text"]:
+        (tmp_path / "in" / f"{file_id}.csv").write_text("\n".join(texts))
+    rows = read_transactions(spark, f"{tmp_path}/in", Csv(quarantine=f"{tmp_path}/bad"))
+    outcomes = duckdb_result(f"SELECT outcome FROM {JUDGED_LINES}", data_dir)[0].to_pylist()
+    assert rows.count() == outcomes.count("accepted")
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == outcomes.count("quarantined")
+
+
 def test_further_types_can_be_declared_also_for_compressed_files(spark, tmp_path):
     text = "\ufeffcustomer_id,fee,till.no,fee\nann,1.5,7,9\n\nbo\n"
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
