@@ -113,3 +113,11 @@ def test_contributions_are_the_shapley_values_of_the_saved_trees(spark, tmp_path
     influence = _read_csv(tmp_path / "influence")
     assert set(influence["feature"][:2]) == {"a", "b"}
     assert list(influence["rank_no"]) == [*range(1, 7)]
+
+
+@pytest.mark.parametrize("job", [build_scorecard, explain_boosted_model])
+@pytest.mark.parametrize("labels", [[None], [0, 0, 0, 1, 1]], ids=["no labels", "no values"])
+def test_with_nothing_to_learn_every_labelled_customer_gets_even_odds(spark, tmp_path, job, labels):
+    rows = [(f"c{number}", None, label) for number, label in enumerate(labels)]
+    found = job(frame(spark, "customer_id string, x double, is_high_risk int", rows), str(tmp_path))
+    assert_rows(found.select("probability"), [(0.5,) for label in labels if label is not None])
