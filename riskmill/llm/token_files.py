@@ -11,7 +11,7 @@ The folder holds one shard per range of ``doc_id``. All numbers are little-endia
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -33,6 +33,9 @@ from riskmill.workers import Batches, map_batches
 _SHARDS = "shard int, id_type string, documents long, tokens long"
 _TOKENS_AT_ONCE = 1 << 21
 
+# From the ids of some documents and their offsets to a value for each.
+Derive = Callable[[np.ndarray, np.ndarray], pa.Array]
+
 
 class TokenShard:
     """One shard, memory-mapped. ``shard[i]`` is the ids of its document ``i``, without a copy."""
@@ -128,13 +131,13 @@ def _checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([zlib.crc32(wide[start:end]) for start, end in pairwise(offsets.tolist())])
 
 
-def _per_document(spark: SparkSession, folder: str, derive, column: str) -> DataFrame:
+def _per_document(spark: SparkSession, folder: str, derive: Derive, column: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest").repartition(cluster_width(spark))
     read = partial(_read_shards, qualified(spark, folder), derive, column.split()[0])
     return map_batches(manifest, read, f"doc_id long, start long, n_tokens long, {column}")
 
 
-def _read_shards(folder: str, derive, name: str, manifest: Batches) -> Batches:
+def _read_shards(folder: str, derive: Derive, name: str, manifest: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
         shard = TokenShard(folder, entry["shard"], entry["id_type"])
         for first, stop in _document_ranges(shard):

@@ -1,9 +1,6 @@
-"""Small corpora and plain-Python definitions. Every text here is made up for the tests."""
+"""Builders of small corpora. Every text here is made up for the tests."""
 
 import random
-import re
-import string
-from itertools import combinations
 
 from tests.support.rows import frame
 
@@ -31,8 +28,6 @@ ODD_TEXTS = [
     "x" * 70 + "a " + "x" * 70 + "b " + "y" * 5000,
 ]
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
 
 def prose(seed, length: int, vocabulary: int = 100_000) -> list[str]:
     draw = random.Random(seed)
@@ -49,29 +44,5 @@ def documents(spark, rows):
     return frame(spark, DOCUMENT_TYPES | dict.fromkeys(CLASHING, "string"), filled)
 
 
-def words_of(text: str | None, lower: bool = False) -> list[str]:
-    return re.findall("[^\x20\x09-\x0d]+", (text or "").translate(_LOWER if lower else {}))
-
-
-def shingles_of(words: list[str], width: int) -> set[tuple[str, ...]]:
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-
-
-def smallest_reachable(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            groups[one] |= groups[other]
-            groups |= dict.fromkeys(groups[other], groups[one])
-    return {node: min(group) for node, group in groups.items()}
-
-
-def similarity_components(sets: dict) -> dict:
-    """The smallest key that each reaches by links of Jaccard similarity 0.8, trying all pairs."""
-    pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a] & sets[b])
-    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    return smallest_reachable(sets, links)
-
-
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,19 +1,23 @@
 """The array kernels and file formats, without Spark."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskmill.llm import tallies
+from riskmill.llm import storage, tallies
 from riskmill.llm.arrays import from_binary, mix, to_binary, whole_groups
 from riskmill.llm.hash_arrays import HashArrays
 from riskmill.llm.hash_table import HashTable
 from riskmill.llm.storage import created, mapped
 from riskmill.llm.tallies import Tally
 from riskmill.llm.words import Words, text_slices
-from tests.llm.corpus import ODD_TEXTS, words_of
+from tests.llm.brute_force import words_of
+from tests.llm.corpus import ODD_TEXTS
 
 
 @settings(deadline=None, database=None)
@@ -89,3 +93,20 @@ def test_an_interrupted_write_leaves_no_file_under_the_name(tmp_path):
     with created(f"file://{tmp_path}/data") as stream:
         stream.write(b"whole")
     assert mapped(f"{tmp_path}/data").tobytes() == b"whole"
+
+
+def test_a_remote_file_is_fetched_once_and_then_mapped(tmp_path, monkeypatch):
+    # A local folder stands in for the bucket.
+    opened_stores = []
+
+    def from_uri(uri: str):
+        opened_stores.append(uri)
+        return pyarrow.fs.LocalFileSystem(), f"{tmp_path}/bucket/"
+
+    monkeypatch.setattr(storage.fs, "FileSystem", Mock(from_uri=from_uri))
+    monkeypatch.setattr(storage.SparkFiles, "get", lambda name: f"{tmp_path}/executor/{name}")
+    with created(uri := "s3a://bucket/model/shard") as stream:
+        stream.write(b"content")
+    assert mapped(uri).tobytes() == mapped(storage.local_copy(uri)).tobytes() == b"content"
+    assert storage.local_copy(uri).startswith(f"{tmp_path}/executor/")
+    assert opened_stores == ["s3://bucket/"] * 3

@@ -1,60 +1,12 @@
-import math
 import random
-from collections import Counter, defaultdict
 
 import pytest
 
-from riskmill.llm.language_model import FALLBACK_DISCOUNTS, NgramModel, train_model
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, words_of
+from riskmill.llm.language_model import NgramModel, train_model
+from tests.llm.brute_force import BEGIN, PlainKneserNey
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 from tests.support.compare import assert_rows
 
-BEGIN, END = object(), object()
-
-
-class PlainKneserNey:
-    """The textbook formulas on dictionaries."""
-
-    def __init__(self, texts, order: int):
-        self.order, self.followers, self.discounts = order, defaultdict(Counter), {}
-        self.unigrams = Counter(gram[-1] for text in texts for gram in self.grams(text))
-        counts = Counter(gram for text in texts for gram in self.grams(text))
-        for length in range(order, 0, -1):
-            n, lower = Counter(counts.values()), Counter()
-            y = n[1] / max(n[1] + 2 * n[2], 1)
-            found = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] else 0 for k in (1, 2, 3)]
-            self.discounts[length] = [0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS)]
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-                lower[gram[1:]] += count if gram[1:2] == (BEGIN,) else 1
-            counts = lower
-        self.masses = {
-            context: (seen.total(), sum(self.discount(context, count) for count in seen.values()))
-            for context, seen in self.followers.items()
-        }
-
-    def discount(self, context: tuple, count: int) -> float:
-        return self.discounts[len(context) + 1][min(count, 3)]
-
-    def grams(self, text) -> list[tuple]:
-        tokens = [BEGIN] * (self.order - 1) + words_of(text, lower=True) + [END]
-        return [tuple(tokens[at : at + self.order]) for at in range(len(tokens) - self.order + 1)]
-
-    def probability(self, gram: tuple) -> float:
-        if not gram:
-            return 1 / (len(self.unigrams) + 1)
-        context, lower = gram[:-1], self.probability(gram[1:])
-        if context not in self.masses:
-            return lower
-        (total, freed), count = self.masses[context], self.followers[context][gram[-1]]
-        return (count - self.discount(context, count) + freed * lower) / total
-
-    def scores(self, text) -> tuple:
-        counts = [self.unigrams[gram[-1]] for gram in self.grams(text)]
-        room = self.unigrams.total() + len(self.unigrams) + 1
-        add_one = sum(math.log10((count + 1) / room) for count in counts)
-        score = sum(math.log10(self.probability(gram)) for gram in self.grams(text))
-        return len(counts), sum(count > 0 for count in counts), add_one, score
-
 
 def _chain(seed: int, length: int) -> str:
     """Made-up words, each of which mostly follows from the one before."""

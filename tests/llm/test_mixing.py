@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from riskmill.llm.mixing import Mix, capped_targets, mix_documents, plan_mix, repeating_weights
-from tests.llm.corpus import documents, plan_of, words_of
+from tests.llm.brute_force import words_of
+from tests.llm.corpus import documents, plan_of
 
 MIX = Mix(repeating_weights(5, 2, 1), total_share=1.5)
 

@@ -11,15 +11,8 @@ from riskmill.llm.minhash import MinHash
 from riskmill.llm.near_dedup import drop_near_duplicates, near_duplicates
 from riskmill.llm.prefix_filter import rare_shingle_groups
 from riskmill.llm.similarity import BlockSize
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    documents,
-    prose,
-    shingles_of,
-    similarity_components,
-    smallest_reachable,
-    words_of,
-)
+from tests.llm.brute_force import shingles_of, similarity_components, smallest_reachable, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
 from tests.support.rows import frame
 

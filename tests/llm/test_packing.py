@@ -1,6 +1,5 @@
 import bisect
 import random
-from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -8,6 +7,7 @@ import pytest
 from riskmill.llm import packing
 from riskmill.llm.packing import assemble_sequences, pack, token_pieces
 from riskmill.llm.tokenizing import Tokenizer
+from tests.llm.brute_force import sequences_of
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.compare import rows_of
 from tests.support.rows import frame
@@ -27,17 +27,6 @@ def _sequential_best_fit(lengths, capacity: int) -> int:
     return len(gaps)
 
 
-def sequences_of(placed, capacity: int) -> list[list[int]]:
-    """The lengths in each sequence, after checking that it is gapless and not too long."""
-    sequences = []
-    in_order = sorted(placed.select("sequence_id", "offset", "length").collect())
-    for _, rows in groupby(in_order, lambda row: row.sequence_id):
-        _, offsets, lengths = map(list, zip(*rows))
-        assert offsets == [0, *accumulate(lengths)][:-1] and sum(lengths) <= capacity
-        sequences.append(lengths)
-    return sequences
-
-
 def test_packing_is_about_as_tight_as_sequential_best_fit(divided):
     draw = random.Random(6)
     lengths = [min(int(draw.lognormvariate(3.8, 0.9)) + 1, 256) for _ in range(2000)] + [37] * 1000

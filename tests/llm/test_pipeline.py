@@ -4,8 +4,8 @@ import pytest
 
 import corpus_pipeline
 from riskmill.llm.frames import stored
+from tests.llm.brute_force import sequences_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.llm.test_packing import sequences_of
 from tests.support.rows import write_parquet
 
 

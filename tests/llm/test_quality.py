@@ -6,7 +6,8 @@ import pytest
 
 from riskmill.llm import quality
 from riskmill.llm.quality import RiskControl, Rule, calibrate, judge_quality, keep_good_documents
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, words_of
+from tests.llm.brute_force import words_of
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.support.compare import rows_of
 from tests.support.rows import frame
 

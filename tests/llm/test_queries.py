@@ -11,10 +11,7 @@ import pytest
 from riskmill.llm import queries, queries_sql
 from riskmill.llm.quality import judge_quality
 from riskmill.sources.tables import table_path
-from tests.llm.corpus import words_of
-from tests.llm.test_language_model import PlainKneserNey
-from tests.llm.test_packing import sequences_of
-from tests.llm.test_substring_dedup import removed_positions
+from tests.llm.brute_force import PlainKneserNey, removed_positions, sequences_of, words_of
 from tests.support.compare import assert_rows, assert_same, rows_of
 
 

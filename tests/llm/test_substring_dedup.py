@@ -4,14 +4,8 @@ import pytest
 
 from riskmill.llm import frames
 from riskmill.llm.substring_dedup import remove_repeats, without_repeats
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    documents,
-    prose,
-    shingles_of,
-    similarity_components,
-    words_of,
-)
+from tests.llm.brute_force import removed_positions, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import by_key, rows_of
 
 
@@ -19,24 +13,6 @@ def _text(seed, length: int) -> str:
     return " ".join(prose(seed, length))
 
 
-def removed_positions(texts: dict, min_words: int = 50) -> dict[int, set[int]]:
-    """The words to remove, from listing every window and comparing all pairs of paragraphs."""
-    removed, first_seen, paragraphs = {no: set() for no in texts}, {}, {}
-    for no, text in sorted(texts.items()):
-        words, position = words_of(text, lower=True), 0
-        for at in range(len(words) - min_words + 1):
-            if first_seen.setdefault(hash(tuple(words[at : at + min_words])), no) < no:
-                removed[no].update(range(at, at + min_words))
-        for line in (text or "").split("\n"):
-            if len(own := words_of(line, lower=True)) >= min_words:
-                paragraphs[no, position, len(own)] = shingles_of(own, 5)
-            position += len(own)
-    for (no, at, size), first in similarity_components(paragraphs).items():
-        if first < (no, at, size):
-            removed[no].update(range(at, at + size))
-    return removed
-
-
 PASSAGE = _text("passage", 60)
 # No 50 words in a row are shared by the two, but most of their shingles are.
 PARAGRAPH, REWORDED = (f"{_text('a', 45)} {word} {_text('b', 45)}" for word in ("old", "new"))
