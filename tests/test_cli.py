@@ -38,6 +38,19 @@ def test_features_from_a_csv_file_with_camel_case_headers(spark, tmp_path, caplo
         cli.main(["features", f"{tmp_path}/in.csv", f"{tmp_path}/out"], spark)
 
 
+def test_csv_options_and_type_inference_from_the_command_line(spark, tmp_path):
+    source = tmp_path / "in.csv"
+    # A made-up export whose last line is cut off.
+    source.write_text(pd.DataFrame([payment(fee="2.5"), payment(fee="n/a")]).to_csv() + '2,"cut')
+    cli.main(["features", str(source), f"{tmp_path}/out", "--quarantine", f"{tmp_path}/bad"], spark)
+    assert pd.read_parquet(tmp_path / "bad")["line_text"].tolist() == ['2,"cut']
+
+    options = ["--declared", "txn_value=string", "--missing", "n/a"]
+    cli.main(["infer", str(source), f"{tmp_path}/report", *options], spark)
+    kinds = pd.read_parquet(tmp_path / "report" / "profile").set_index("column_name")["column_type"]
+    assert kinds[["fee", "txn_value", "fraud_result"]].tolist() == ["double", "string", "bigint"]
+
+
 def test_a_named_query_is_shown(spark, small_dir, capsys):
     cli.main(["query", "fraud_comparison", small_dir], spark)
     assert "Not Fraud" in capsys.readouterr().out
