@@ -5,6 +5,7 @@ correlation cannot skip nulls pair by pair; there each task reduces its rows wit
 products, and Spark pools the tasks' moments.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import combinations, product
 
@@ -24,6 +25,7 @@ from riskmill.functions.sql import (
     quoted,
     struct_of,
 )
+from riskmill.operators.stacking import with_every_column
 from riskmill.schema import ddl
 from riskmill.workers import Batches
 
@@ -55,19 +57,25 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def _from_aggregates(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = []
+    """Grouped by pair, since one wide row of running values is too large to compile as a whole."""
+    # A pair and its mirror image are one group.
+    spellings = defaultdict(list)
     for pair in pairs:
-        # In one order, a pair and its mirror image share their aggregates.
-        both = ", ".join(map(quoted, sorted(pair)))
-        pearson = ratio(f"regr_sxy({both})", f"sqrt(regr_sxx({both})) * sqrt(regr_syy({both}))")
-        rows.append(
-            struct_of(
-                **dict(zip(_PAIR, map(literal, pair))),
-                pair_count=f"regr_count({both})",
-                correlation=as_double(rounded(pearson, PLACES)),
-            )
-        )
-    return aggregate(numbers, rows=array_of(rows)).selectExpr("inline(rows)")
+        spellings[tuple(sorted(pair))].append(struct_of(**dict(zip(_PAIR, map(literal, pair)))))
+    values = array_of(struct_of(x=quoted(a), y=quoted(b)) for a, b in spellings)
+    stacked = numbers.selectExpr(f"posexplode({values}) AS (column_no, pair)")
+    pearson = ratio("regr_sxy(x, y)", "sqrt(regr_sxx(x, y)) * sqrt(regr_syy(x, y))")
+    complete = stacked.select("column_no", "pair.*").where("x IS NOT NULL AND y IS NOT NULL")
+    # Rounding can give a constant column a tiny spread, so its extremes decide.
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    found = aggregate(
+        with_every_column(complete, list(spellings)),
+        "column_no",
+        pair_count="regr_count(x, y)",
+        correlation=f"IF({both_vary}, {as_double(rounded(pearson, PLACES))}, NULL)",
+    )
+    names = array_of(map(array_of, spellings.values()))
+    return found.selectExpr(f"inline({names}[column_no])", "pair_count", "correlation")
 
 
 def _from_matrix_products(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -150,24 +150,26 @@ class Rescale(Stage):
         return extend(dataset, **{c: self.applied(c, as_double(quoted(c))) for c in self.columns})
 
 
-Scales = dict[str, tuple[float | None, float | None]]
+Scales = dict[str, tuple[float, float]]
 
 
-def _scales_by(df: DataFrame, columns: Sequence[str], centre: str, spread: str) -> Scales:
-    """The aggregates ``centre`` and ``spread`` of ``{0}`` for every column, all in one row."""
-    both = f"array({centre}, {spread})"
-    scales = {name: both.format(as_double(quoted(name))) for name in columns}
-    return aggregate(df, **scales).first().asDict()
+def _statistics(df: DataFrame, columns: Sequence[str], *functions: str) -> dict[str, list[float]]:
+    """The aggregate ``functions`` of every column that has values, all from one row."""
+    numbers = project(df, **{name: as_double(quoted(name)) for name in columns})
+    measures = {name: array_of(f"{f}({quoted(name)})" for f in functions) for name in columns}
+    (found,) = aggregate(numbers, **measures).collect()
+    return {name: values for name, values in found.asDict().items() if values[0] is not None}
 
 
 def _standard_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
+    found = _statistics(df, columns, "avg", "stddev_pop", "min", "max").items()
     # Rounding can give a constant column a tiny deviation, so its extremes decide.
-    centre = "IF(min({0}) < max({0}), avg({0}), min({0}))"
-    return _scales_by(df, columns, centre, "IF(min({0}) < max({0}), stddev_pop({0}), 0D)")
+    return {name: (mean, std) if low < high else (low, 0) for name, (mean, std, low, high) in found}
 
 
 def _minmax_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
-    return _scales_by(df, columns, "min({0})", "max({0}) - min({0})")
+    found = _statistics(df, columns, "min", "max").items()
+    return {name: (low, high - low) for name, (low, high) in found}
 
 
 def _robust_scale(df: DataFrame, columns: Sequence[str]) -> Scales:
@@ -200,7 +202,7 @@ class Scaler(Learner):
 
     def _fit(self, dataset: DataFrame) -> Rescale:
         scales = SCALINGS[self.scaling](dataset, self.columns)
-        fitted = [name for name in self.columns if name in scales and scales[name][0] is not None]
+        fitted = [name for name in self.columns if name in scales]
         return Rescale(
             self.columns,
             centres={name: scales[name][0] for name in fitted},

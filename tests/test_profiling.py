@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from riskmill.functions.sql import project
 from riskmill.jobs.profiling import write_profile_report
 from riskmill.operators import correlation, distributions, portfolio, profiling
 from riskmill.plans import profiles_sql
@@ -58,7 +59,19 @@ def test_histograms_hold_the_maximum_and_widen_a_constant(numbers):
     )
 
 
-def test_correlations_use_the_rows_of_each_pair(spark):
+@pytest.fixture(params=[correlation.SQL_PAIRS, 0], ids=["few pairs", "many pairs"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(correlation, "SQL_PAIRS", request.param)
+
+
+def test_a_constant_stays_constant_when_tasks_are_merged(spark, either_plan):
+    constants = {f"c{tenths}": f"{tenths / 10}D" for tenths in range(1, 20)}
+    df = project(spark.range(49 * 7, numPartitions=7), "id", **constants)
+    found = correlation.target_correlations(df, list(constants), "id")
+    assert [row.correlation for row in found.collect()] == [None] * len(constants)
+
+
+def test_correlations_use_the_rows_of_each_pair(spark, either_plan):
     rows = [(1e9 + 1, 6.0, 0.1), (1e9 + 2, 4.0, 0.1), (1e9 + 3, 2.0, 0.1), (None, 9.0, 7.0)]
     df = frame(spark, "a double, b double, c double", rows)
     found = correlation.correlation_triangle(df, ["a", "b", "c"])
