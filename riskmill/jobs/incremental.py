@@ -7,14 +7,23 @@ from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, extend, inline_table, literal, project
 from riskmill.functions.times import utc_date, utc_instant
 from riskmill.operators.features import HEAVY_CUSTOMER_ROWS, aggregate_apart
-from riskmill.schema import BEHAVIOUR_TYPES, CUSTOMER, FEATURE_INPUTS, RECEIVED_AT
+from riskmill.schema import (
+    BEHAVIOUR_TYPES,
+    CUSTOMER,
+    FEATURE_INPUTS,
+    RECEIVED_AT,
+    START_TIME,
+    TRANSACTION_TYPES,
+    ddl,
+)
 from riskmill.sources import files
 from riskmill.sources.keyed_table import KeyedTable
-from riskmill.sources.scratch import Measured, measured
+from riskmill.sources.scratch import measured
 from riskmill.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -25,6 +34,11 @@ PAGE_ROWS = 1_000
 SLOT_RANGES = 64
 
 _SLOT = f"int(pmod(xxhash64({CUSTOMER}), {SLOTS}))"
+_INPUT_TYPES = {name: TRANSACTION_TYPES[name] for name in FEATURE_INPUTS}
+_STORED_TYPES = {
+    "history": _INPUT_TYPES | {START_TIME: "timestamp_ltz"},
+    "sizes": {CUSTOMER: "string", "rows": "bigint"},
+}
 
 
 @dataclass(frozen=True)
@@ -56,7 +70,8 @@ class FeatureTable:
         but not merged when the job stopped is merged first.
         """
         stored = self._stored_deliveries()
-        rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), *FEATURE_INPUTS)
+        typed = {name: f"CAST({name} AS {kind})" for name, kind in _STORED_TYPES["history"].items()}
+        rows = project(delivery.where(f"{CUSTOMER} IS NOT NULL"), **typed)
         if delivered_on in stored:
             if _digest(rows) != _digest(self._stored("history", [delivered_on])):
                 raise ValueError(f"a delivery with other rows is stored under {delivered_on}")
@@ -83,27 +98,31 @@ class FeatureTable:
 
     def _merge(self, deliveries: Sequence[date]) -> None:
         """Upsert the features of the customers in the last of ``deliveries``."""
-        latest = deliveries[-1]
-        arrived = aggregate(self._stored("history", [latest]), CUSTOMER, "slot", rows="count(1)")
-        self._store("sizes", latest, arrived)
-        touched = project(self._stored("sizes", [latest]), CUSTOMER, "slot")
-        ((slots,),) = aggregate(touched, slots="collect_set(slot)").collect()
-
-        def of_touched(kind: str) -> DataFrame:
-            in_slots = self._stored(kind, deliveries).where(_within(slots))
-            return in_slots.join(touched.drop("slot"), CUSTOMER, "left_semi")
-
-        heavy = self._heavy(of_touched("sizes"))
+        *earlier, latest = deliveries
+        arrived = measured(
+            aggregate(self._stored("history", [latest]), CUSTOMER, "slot", rows="count(1)"),
+            slots="collect_set(slot)",
+        )
+
+        def of_arrived(kind: str) -> DataFrame:
+            in_slots = self._stored(kind, earlier).where(_within(arrived.facts.slots))
+            ids = project(arrived.table, CUSTOMER)
+            ids = F.broadcast(ids) if arrived.is_small else ids
+            return in_slots.join(ids, CUSTOMER, "left_semi")
+
+        self._store("sizes", latest, arrived.table)
+        sizes, rows = arrived.table, self._stored("history", [latest])
+        if earlier:
+            sizes = sizes.unionByName(of_arrived("sizes"))
+            rows = rows.unionByName(of_arrived("history"))
+        totals = aggregate(sizes, CUSTOMER, rows="sum(rows)").where(f"rows > {self.heavy_rows}")
+        heavy = measured(project(totals, CUSTOMER), slots=f"collect_set({_SLOT})")
         heavy_source = self._stored("history", deliveries).where(_within(heavy.facts.slots))
-        customers = aggregate_apart(of_touched("history"), heavy, heavy_source)
+        customers = aggregate_apart(rows, heavy, heavy_source)
         features = project(customers, CUSTOMER, *BEHAVIOUR_TYPES, last_delivery=literal(latest))
         self._features.upsert(features, _version(latest))
         logger.info("Merged the delivery of %s", latest)
 
-    def _heavy(self, sizes: DataFrame) -> Measured:
-        totals = aggregate(sizes, CUSTOMER, rows="sum(rows)").where(f"rows > {self.heavy_rows}")
-        return measured(project(totals, CUSTOMER), slots=f"collect_set({_SLOT})")
-
     @property
     def _features(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/features", [CUSTOMER])
@@ -114,7 +133,8 @@ class FeatureTable:
         write_table(rows.sortWithinPartitions("slot"), path, "parquet", **pages)
 
     def _stored(self, kind: str, deliveries: Sequence[date]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.folder}/{kind}/{day}" for day in deliveries))
+        paths = (f"{self.folder}/{kind}/{day}" for day in deliveries)
+        return self.spark.read.schema(ddl(_STORED_TYPES[kind] | {"slot": "int"})).parquet(*paths)
 
     def _stored_deliveries(self) -> list[date]:
         folders = files.finished_folders(self.spark, f"{self.folder}/history")
