@@ -25,7 +25,7 @@ from riskmill.workers import Batches, map_batches
 
 FREQUENT_PRE_TOKENS = 1 << 16
 
-_SUMMARIES_PER_TASK = 64
+_SUMMARIES_PER_TASK = 16
 _SUMMARY = "keys binary, counts binary, lengths binary"
 _SUMMARY_TYPES = (np.uint64, np.int64, np.uint32)
 
