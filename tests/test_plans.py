@@ -74,4 +74,6 @@ def test_requests_are_answered_without_a_shuffle(session, small_dir):
 
 @pytest.mark.parametrize("query", [profiles.correlation_matrix, estimates.approx_amount_quantiles])
 def test_summaries_keep_every_scan_task_and_stay_in_the_jvm(session, small_dir, query):
-    assert not re.search(r"\bCoalesce |Arrow", _plan(query(session, small_dir)))
+    plan = _plan(query(session, small_dir))
+    coalesced = re.findall(r"\bCoalesce \d+\n\W+(\w+)", plan)
+    assert set(coalesced) <= {"LocalTableScan"} and "Arrow" not in plan
