@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,18 +32,15 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in ``folder`` that match a glob ``pattern``, fetched lazily from the last name."""
-    for status in reversed(_statuses(spark, folder, pattern)):
+    file_system, hadoop_path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
+    for status in reversed(file_system.globStatus(hadoop_path) or ()):
         yield status.getPath().toString()
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths are ``matching``, without fetching them."""
-    return len(_statuses(spark, folder, pattern))
-
-
-def _statuses(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    file_system, hadoop_path = _resolve(spark, f"{glob_escaped(folder)}/{pattern}")
-    return file_system.globStatus(hadoop_path) or ()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``, or of all files under it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -3,6 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import count, takewhile
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from riskmill.sources.keyed_table import KeyedTable
 from riskmill.sources.tables import write_table
 
 BATCH_BYTES = 4 << 30
+COMPACTED_BATCHES = 128
+COMPACTED_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -98,18 +102,49 @@ class KeyedStreamJob(StreamJob):
 class AppendingStreamJob(StreamJob):
     """A stream with several outputs, each of which gains a folder per batch.
 
-    A replayed batch rewrites its own folders, so every row is written exactly once.
+    A replayed batch rewrites its own folders, so every row is written exactly once. Every
+    ``compact_every`` batches are copied into a few large files under ``<output>-compacted``. Reads
+    take those and the batches since, so the folders of earlier batches may be expired.
     """
 
+    compact_every: int = field(default=COMPACTED_BATCHES, kw_only=True)
+
     def output(self, name: str) -> DataFrame:
         """The rows of the batches that are completely written to an output."""
-        folder = f"{self.output_dir}/{name}"
-        # Batches are numbered from 0 and written in turn, so only the last can be unfinished.
-        finished = files.count_matching(self.spark, folder, "batch_no=*/_SUCCESS")
-        if not finished:
-            raise FileNotFoundError(f"nothing has been written to {folder}")
-        return self.spark.read.parquet(folder).where(f"batch_no < {finished}").drop("batch_no")
+        parts, compacted = [], self._compacted_batches(name)
+        if compacted:
+            runs = self.spark.read.parquet(self._compacted_folder(name))
+            parts.append(runs.where(f"before_batch <= {compacted}").drop("before_batch"))
+        later = (self._batch_folder(name, batch_no) for batch_no in count(compacted))
+        if finished := list(takewhile(lambda path: files.is_finished(self.spark, path), later)):
+            parts.append(self.spark.read.parquet(*finished))
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self.output_dir}/{name}")
+        return reduce(DataFrame.unionByName, parts)
 
     def _append(self, outputs: Mapping[str, DataFrame], batch_no: int) -> None:
         for name, rows in outputs.items():
-            write_table(rows, f"{self.output_dir}/{name}/batch_no={batch_no}", "parquet")
+            write_table(rows, self._batch_folder(name, batch_no), "parquet")
+        for name in outputs:
+            self._compact(name, batch_no)
+
+    def _compact(self, name: str, current_batch: int) -> None:
+        """Only the batches before the current one are taken, as they are never replayed."""
+        due = range(self._compacted_batches(name), current_batch)
+        if len(due) < max(self.compact_every, 1):
+            return
+        folders = [self._batch_folder(name, batch_no) for batch_no in due]
+        size = sum(files.size(self.spark, folder) for folder in folders)
+        rows = self.spark.read.parquet(*folders).coalesce(size // COMPACTED_FILE_BYTES + 1)
+        run = f"{self._compacted_folder(name)}/before_batch={current_batch:012}"
+        write_table(rows, run, "parquet")
+
+    def _compacted_batches(self, name: str) -> int:
+        markers = files.matching(self.spark, self._compacted_folder(name), "*=*/_SUCCESS")
+        return int(next(markers, "=0").removesuffix("/_SUCCESS").rpartition("=")[2])
+
+    def _compacted_folder(self, name: str) -> str:
+        return f"{self.output_dir}/{name}-compacted"
+
+    def _batch_folder(self, name: str, batch_no: int) -> str:
+        return f"{self.output_dir}/{name}/batch_no={batch_no}"

@@ -95,6 +95,32 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tables, folders):
     assert_same(job.result(), duckdb_result(streams_sql.SCORE_REQUESTS_STREAM, tables))
 
 
+def test_earlier_batches_are_compacted_and_then_read_only_from_there(spark, tables, folders):
+    requests = pq.read_table(table_path(tables, "score_requests"))
+    parts = [requests.take(rows) for rows in np.array_split(np.arange(len(requests)), 5)]
+    terms = table_path(tables, "model_terms")
+    job = ScoringStream(spark, *folders, terms, IN_SERVICE, max_files_per_batch=1, compact_every=2)
+    for no in range(3):
+        pq.write_table(parts[no], f"{folders[0]}/{no}.parquet")
+    job.start().awaitTermination()
+    # The batch that compacted loses its commit, and so is replayed.
+    for commit_record in Path(folders[1], "checkpoint", "commits").glob("*2*"):
+        commit_record.unlink()
+    for no in range(3, 5):
+        pq.write_table(parts[no], f"{folders[0]}/{no}.parquet")
+    job.start().awaitTermination()
+
+    compacted = Path(folders[1], "responses-compacted")
+    assert len(list(compacted.glob("*/*.parquet"))) == 2
+    (unfinished := compacted / "before_batch=000000000005").mkdir()
+    superseded = Path(folders[1], "responses").glob("batch_no=[0-3]/*.parquet")
+    for never_read in [*superseded, unfinished / "part-0.parquet"]:
+        never_read.write_text("damage made up for the test")
+    assert_same(job.result(), duckdb_result(streams_sql.SCORE_REQUESTS_STREAM, tables))
+    violations = job.output("rejections").selectExpr("request_id", "inline(violations)")
+    assert_same(violations, duckdb_result(scoring_sql.REQUEST_VIOLATIONS, tables))
+
+
 def test_the_service_does_not_start_without_its_model(spark, folders, tmp_path):
     with pytest.raises(ModelNotFoundError):
         ScoringStream(spark, *folders, str(tmp_path / "absent")).start()
