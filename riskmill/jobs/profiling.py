@@ -32,18 +32,17 @@ def _headlines(transactions: DataFrame) -> Tables:
 
 
 def _amounts(transactions: DataFrame) -> Tables:
-    summary = checkpointed(distributions.numeric_summary(transactions, MONEY_COLUMNS))
+    series = portfolio.amount_series(transactions)
+    moments = checkpointed(distributions.numeric_moments(series, series.columns))
+    summary = checkpointed(distributions.numeric_summary(series, MONEY_COLUMNS, moments=moments))
     return {
         "describe_amounts": distributions.describe(summary),
         "skew_profile": distributions.skew_profile(summary),
         "box_outlier_summary": distributions.box_summary(transactions, MONEY_COLUMNS, summary),
+        "amount_histograms": portfolio.amount_histograms(transactions, moments=moments),
     }
 
 
-def _histograms(transactions: DataFrame) -> Tables:
-    return {"amount_histograms": portfolio.amount_histograms(transactions)}
-
-
 def _correlations(transactions: DataFrame) -> Tables:
     numbers = profiling.columns_of_kind(transactions, "number")
     matrix = checkpointed(correlation.correlation_matrix(transactions, numbers))
@@ -71,7 +70,7 @@ def _fraud(transactions: DataFrame) -> Tables:
 
 
 # The tables of a section share their passes over the data; the sections run side by side.
-_SECTIONS = (_overview, _headlines, _amounts, _histograms, _correlations, _customers, _fraud)
+_SECTIONS = (_overview, _headlines, _amounts, _correlations, _customers, _fraud)
 
 
 def write_profile_report(

@@ -31,21 +31,39 @@ def column_quantiles(
 
 
 def numeric_summary(
+    df: DataFrame,
+    columns: Sequence[str],
+    groups: Mapping[str, Sequence] | None = None,
+    moments: DataFrame | None = None,
+) -> DataFrame:
+    """``numeric_moments`` with the exact quartiles of each column.
+
+    ``moments`` takes ones that are already known, of these columns and perhaps of more.
+    """
+    groups = groups or {}
+    if moments is None:
+        moments = numeric_moments(df, columns, groups)
+    else:
+        moments = moments.where(F.col("column_name").isin(*columns))
+    found = exact_quantiles(_reported(df, columns, groups), ["column_no", *groups], QUARTILES)
+    # One row per column and reported group, whatever the table's size.
+    quartiles = F.broadcast(named(found.drop("value_count"), columns))
+    return moments.join(quartiles, ["column_name", *groups], "left")
+
+
+def numeric_moments(
     df: DataFrame, columns: Sequence[str], groups: Mapping[str, Sequence] | None = None
 ) -> DataFrame:
-    """Count, mean, sample deviation, adjusted skewness, extremes and exact quartiles per column.
+    """Count, mean, sample deviation, adjusted skewness and extremes per column, in one pass.
 
     ``groups`` maps grouping columns to the values to report on, such as ``{"label": (0, 1)}``.
     """
     groups = groups or {}
-    for name, reported in groups.items():
-        df = df.where(f"{quoted(name)} IN ({', '.join(map(literal, reported))})")
-    keys = ["column_no", *groups]
-    values = numeric_values(df, columns, *groups)
     n, varies = "count(value)", "min(value) < max(value)"
     moments = aggregate(
-        with_every_column(values, columns, groups),
-        *keys,
+        with_every_column(_reported(df, columns, groups), columns, groups),
+        "column_no",
+        *groups,
         value_count=n,
         mean="avg(value)",
         std=f"CASE WHEN {varies} THEN stddev_samp(value) WHEN {n} > 1 THEN 0D END",
@@ -57,9 +75,13 @@ def numeric_summary(
         minimum="min(value)",
         maximum="max(value)",
     )
-    # One row per column and reported group, whatever the table's size.
-    quartiles = F.broadcast(exact_quantiles(values, keys, QUARTILES).drop("value_count"))
-    return named(moments.join(quartiles, keys, "left"), columns)
+    return named(moments, columns)
+
+
+def _reported(df: DataFrame, columns: Sequence[str], groups: Mapping[str, Sequence]) -> DataFrame:
+    for name, reported in groups.items():
+        df = df.where(f"{quoted(name)} IN ({', '.join(map(literal, reported))})")
+    return numeric_values(df, columns, *groups)
 
 
 def describe(summary: DataFrame, places: int | None = 2) -> DataFrame:
@@ -109,17 +131,22 @@ def box_summary(
     return named(summary, columns)
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str], bins: int, moments: DataFrame | None = None
+) -> DataFrame:
     """Counts in ``bins`` equal-width bins per ``series`` (column), empty bins included.
 
     The last bin holds the maximum. A constant column's range is widened by 0.5 each way, and a
-    column without values has no bins.
+    column without values has no bins. The columns' ``numeric_moments`` spare a pass, if known.
     """
     values = {name: as_double(quoted(name)) for name in columns}
-    extremes = {name: f"array(min({sql}), max({sql}))" for name, sql in values.items()}
-    (found,) = aggregate(df, **extremes).collect()
+    if moments is None:
+        bounds = {name: f"array(min({sql}), max({sql}))" for name, sql in values.items()}
+        extremes = aggregate(df, **bounds).collect()[0].asDict()
+    else:
+        extremes = {row.column_name: (row.minimum, row.maximum) for row in moments.collect()}
     ranges = {}
-    for name, (low, high) in found.asDict().items():
+    for name, (low, high) in extremes.items():
         is_constant = low is not None and low == high
         ranges[name] = (low - 0.5, high + 0.5) if is_constant else (low, high)
 

@@ -42,13 +42,20 @@ def portfolio_facts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_histograms(transactions: DataFrame, bins: int = AMOUNT_BINS) -> DataFrame:
-    """Histograms of all amounts, of purchases, of their logarithms and of values."""
+def amount_series(transactions: DataFrame) -> DataFrame:
+    """All amounts, values, purchases and the purchases' logarithms, as a column each."""
     purchase = "IF(amount > 0, amount, NULL)"
-    series = project(
+    return project(
         transactions, "amount", "txn_value", purchase=purchase, log_purchase=f"ln(1 + {purchase})"
     )
-    return histograms(series, series.columns, bins)
+
+
+def amount_histograms(
+    transactions: DataFrame, bins: int = AMOUNT_BINS, moments: DataFrame | None = None
+) -> DataFrame:
+    """Histograms of the ``amount_series``, whose ``numeric_moments`` may be given."""
+    series = amount_series(transactions)
+    return histograms(series, series.columns, bins, moments)
 
 
 def customer_activity(
