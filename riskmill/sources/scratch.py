@@ -125,7 +125,7 @@ def measured(df: DataFrame, /, **facts: str) -> Measured:
     widths = []
     for name, kind in table.dtypes:
         widths.append(f"{_FIELD_BYTES}L")
-        if kind == "string":
+        if kind in ("string", "binary"):
             widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith("array"):
             widths.append(f"{_FIELD_BYTES} * coalesce(array_size({quoted(name)}), 0)")
