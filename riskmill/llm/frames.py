@@ -18,6 +18,8 @@ _WRITE_SETTINGS = {
     # Intermediate tables grow with the corpus, and compress so well that their files say little
     # about their size in memory. So only a side whose rows are bounded or counted is broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Split a join's hot key over tasks even where a later step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
