@@ -4,11 +4,17 @@ A unit vector less the corpus's mean is rotated at random, and its code is the s
 With two correction scalars, bit counts against a query's code give an unbiased estimate of their
 inner product and a bound on its error. Only vectors whose upper bound reaches the best exact scores
 so far are compared exactly.
+
+A search writes both sides once, as blocks in the shared folder. Tasks get the names of the blocks
+and memory-map them, so no vector is copied through a shuffle for each block that it meets.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions.sql import aggregate, extend, project
-from riskmill.llm.arrays import from_binary, runs, to_binary
+from riskmill.llm.arrays import from_binary, runs, to_binary, whole_groups
 from riskmill.llm.frames import stored
-from riskmill.workers import Batches, map_batches, supply_library
+from riskmill.llm.storage import created, mapped
+from riskmill.sources.scratch import scratch_path
+from riskmill.workers import Batches, map_batches
 
 MIN_CODE_BITS = 256
 ERROR_DEVIATIONS = 2.5
 BLOCK_BYTES = 1 << 22
+# A task takes up to so many blocks of the index, as long as that leaves the search enough tasks.
+MAX_STRIPE_BLOCKS = 64
+ENOUGH_TASKS = 4096
 
 _QUERY_BITS = 4
 _PAIRS_AT_ONCE = 1 << 17
@@ -64,6 +75,7 @@ class BitIndex:
         k: int,
         deviations: float = ERROR_DEVIATIONS,
         block_bytes: int = BLOCK_BYTES,
+        stripe_blocks: int | None = None,
     ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -72,25 +84,28 @@ class BitIndex:
         several rows share is found once, with its best score; queries that share one are pooled.
 
         A true neighbour is missed only if its estimate is more than ``deviations`` standard
-        deviations too low. Both sides are dealt into blocks of about ``block_bytes``, and a task
-        compares one block of each at a time.
+        deviations too low. Both sides are dealt into blocks of about ``block_bytes``. A task takes
+        one block of queries through a stripe of ``stripe_blocks`` blocks of the index, and the
+        scores found in one spare it reranking in the next. By default the row counts set that
+        number, so the size of the cluster changes no result.
         """
-        spark, dimension = queries.sparkSession, len(self.quantiser.centre)
+        dimension = len(self.quantiser.centre)
         queries = _usable(queries).where(f"size(embedding) = {dimension}")
         block_rows = max(block_bytes // (8 * dimension), 1)
         query_blocks = max(math.ceil(queries.count() / block_rows), 1)
         index_blocks = max(math.ceil(self.rows / block_rows), 1)
-        tiles = ("query_block", "index_block")
-        query_side = _dealt(queries, "query_block", query_blocks, "index_block", index_blocks)
-        index_side = _dealt(self.table, "index_block", index_blocks, "query_block", query_blocks)
-        quantiser = self.quantiser
-
-        def search_tile(query_block: pa.Table, index_block: pa.Table) -> pa.Table:
-            return _search_tile(quantiser, k, deviations, query_block, index_block)
+        affordable = math.ceil(query_blocks * index_blocks / ENOUGH_TASKS)
+        stripe_blocks = stripe_blocks or min(affordable, MAX_STRIPE_BLOCKS)
 
-        supply_library(spark)
-        paired = query_side.groupBy(*tiles).cogroup(index_side.groupBy(*tiles))
-        found = paired.applyInArrow(search_tile, _FOUND)
+        stripes = aggregate(
+            extend(_in_blocks(self.table, index_blocks), stripe=f"block DIV {stripe_blocks}"),
+            "stripe",
+            index_files="sort_array(collect_list(file))",
+        )
+        tiles = extend(stripes, block=f"explode(sequence(0, {query_blocks - 1}))")
+        tiles = tiles.join(_in_blocks(queries, query_blocks), "block")
+        tiles = tiles.repartition(query_blocks * math.ceil(index_blocks / stripe_blocks))
+        found = map_batches(tiles, partial(_search_tiles, self.quantiser, k, deviations), _FOUND)
         best = aggregate(found.repartition("query_id"), "query_id", "vec_id", score="max(score)")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = best.withColumn("rank", F.row_number().over(nearest_first))
@@ -133,9 +148,26 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    in_block = extend(rows, **{own: f"int(pmod(xxhash64(vec_id), {own_blocks}))"})
-    return extend(in_block, **{other: f"explode(sequence(0, {other_blocks - 1}))"})
+def _in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal ``rows`` into Arrow files, and give the ``file`` of each ``block`` that got any."""
+    dealt = extend(rows, block=f"int(pmod(xxhash64(vec_id, embedding), {blocks}))")
+    in_order = dealt.repartition("block").sortWithinPartitions("block", "vec_id")
+    write = partial(_write_blocks, scratch_path(rows.sparkSession, "blocks"))
+    return stored(map_batches(in_order, write, "block int, file string"))
+
+
+def _write_blocks(folder: str, batches: Batches) -> Batches:
+    for batch in whole_groups(batches, "block"):
+        blocks = batch["block"].to_numpy()
+        for start, stop in pairwise(runs(blocks).tolist()):
+            file = f"{folder}/block-{blocks[start]:09d}.arrow"
+            with created(file) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+                writer.write_batch(batch.slice(start, stop - start))
+            yield pa.record_batch({"block": blocks[[start]], "file": [file]})
+
+
+def _read_block(file: str) -> pa.Table:
+    return pa.ipc.open_file(pa.py_buffer(mapped(file))).read_all()
 
 
 class _Vectors:
@@ -221,26 +253,67 @@ class CodeBlock:
         return self._scale * with_signs + self._shift + towards_centre, deviation
 
 
-def _search_tile(
-    quantiser: Quantiser, k: int, deviations: float, query_block: pa.Table, index_block: pa.Table
-) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if query_block.num_rows and index_block.num_rows:
-        query_ids, ids = query_block["vec_id"].to_numpy(), index_block["vec_id"].to_numpy()
-        queries = _Vectors(query_block["embedding"].combine_chunks())
-        vectors = _Vectors(index_block["embedding"].combine_chunks())
-        codes, units = CodeBlock(quantiser, index_block), queries.units()
-        # So many of the best rows are sure to hold k ids besides the query's own.
-        enough = min(k + 1 + len(ids) - len(np.unique(ids)), len(ids))
-        step = max(_PAIRS_AT_ONCE // len(ids), 1)
-        for start in range(0, len(units), step):
-            estimates, deviation = codes.estimate(units[start : start + step])
-            floor = _score_floor(estimates, enough, start, queries, vectors)
-            rows, columns = np.nonzero(estimates + deviations * deviation >= floor)
-            rows += start
-            scores = queries.cosines(rows, vectors, columns)
-            found.append(_best(query_ids[rows], ids[columns], scores, k))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+class _Found(NamedTuple):
+    """Pairs of a query and a vector, with their exact scores."""
+
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def best_of(cls, parts: Iterable["_Found"], k: int) -> "_Found":
+        """Each query's ``k`` best distinct ids other than its own, by query and best first."""
+        query_ids, ids, scores = map(np.concatenate, zip(*parts))
+        order = np.lexsort((-scores, ids, query_ids))
+        order = order[runs(query_ids[order], ids[order])[:-1]]
+        order = order[query_ids[order] != ids[order]]
+        order = order[np.lexsort((-scores[order], query_ids[order]))]
+        offsets = runs(query_ids[order])
+        order = order[np.arange(len(order)) - np.repeat(offsets[:-1], np.diff(offsets)) < k]
+        return cls(query_ids[order], ids[order], scores[order])
+
+    def scores_to_beat(self, query_ids: np.ndarray, k: int) -> np.ndarray:
+        """For a result of ``best_of``, each query's ``k``-th score; minus infinity without one."""
+        first, stop = (self.query_id.searchsorted(query_ids, side) for side in ("left", "right"))
+        return np.append(self.score, -np.inf)[np.where(stop - first == k, stop - 1, -1)]
+
+
+def _search_tiles(quantiser: Quantiser, k: int, deviations: float, tiles: Batches) -> Batches:
+    for tile in chain.from_iterable(batch.to_pylist() for batch in tiles):
+        queries = _read_block(tile["file"])
+        best = _Found(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for block in map(_read_block, tile["index_files"]):
+            reranked = _reranked(quantiser, k, deviations, queries, block, best)
+            best = _Found.best_of([best, *reranked], k)
+        yield pa.record_batch(best._asdict())
+
+
+def _reranked(
+    quantiser: Quantiser,
+    k: int,
+    deviations: float,
+    query_block: pa.Table,
+    index_block: pa.Table,
+    so_far: _Found,
+) -> Iterator[_Found]:
+    """The best of the pairs whose upper bound reaches a score that ``k`` others are known to."""
+    query_ids, ids = query_block["vec_id"].to_numpy(), index_block["vec_id"].to_numpy()
+    queries = _Vectors(query_block["embedding"].combine_chunks())
+    vectors = _Vectors(index_block["embedding"].combine_chunks())
+    codes, units = CodeBlock(quantiser, index_block), queries.units()
+    to_beat = so_far.scores_to_beat(query_ids, k)[:, None]
+    # So many of the best rows are sure to hold k ids besides the query's own.
+    enough = k + 1 + len(ids) - len(np.unique(ids))
+    step = max(_PAIRS_AT_ONCE // len(ids), 1)
+    for start in range(0, len(units), step):
+        estimates, deviation = codes.estimate(units[start : start + step])
+        floor = to_beat[start : start + step]
+        if enough <= len(ids) and np.isinf(floor).any():
+            floor = np.maximum(floor, _score_floor(estimates, enough, start, queries, vectors))
+        rows, columns = np.nonzero(estimates + deviations * deviation >= floor)
+        rows += start
+        scores = queries.cosines(rows, vectors, columns)
+        yield _Found.best_of([_Found(query_ids[rows], ids[columns], scores)], k)
 
 
 def _score_floor(
@@ -252,16 +325,3 @@ def _score_floor(
     rows = np.repeat(first_query + np.arange(len(estimates)), tried)
     scores = queries.cosines(rows, vectors, columns.ravel()).reshape(columns.shape)
     return np.sort(scores, axis=1)[:, [-enough]]
-
-
-def _best(
-    query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` best distinct ids other than its own."""
-    order = np.lexsort((-scores, ids, query_ids))
-    order = order[runs(query_ids[order], ids[order])[:-1]]
-    order = order[query_ids[order] != ids[order]]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
-    offsets = runs(query_ids[order])
-    order = order[np.arange(len(order)) - np.repeat(offsets[:-1], np.diff(offsets)) < k]
-    return query_ids[order], ids[order], scores[order]

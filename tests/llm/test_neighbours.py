@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from riskmill.llm.neighbours import CodeBlock, build_index
+from tests.llm.corpus import plan_of
 from tests.support.compare import assert_rows
 
 
@@ -36,8 +37,12 @@ def test_estimates_are_unbiased_and_their_bounds_hold_and_prune(index, units):
     assert np.mean(estimates + 2.5 * deviation >= np.sort(exact)[:, [-6]]) < 0.05
 
 
-def test_recall_against_brute_force_over_several_blocks(index, table, units):
-    found = index.search(table.where("vec_id % 5 = 0"), k=5, block_bytes=8 * 48 * 400).toPandas()
+@pytest.mark.parametrize("stripe_blocks", [None, 3, 8])
+def test_recall_against_brute_force_over_several_blocks(index, table, units, stripe_blocks):
+    queries = table.where("vec_id % 5 = 0")
+    search = index.search(queries, k=5, block_bytes=8 * 48 * 400, stripe_blocks=stripe_blocks)
+    assert "embedding" not in plan_of(search)
+    found = search.toPandas()
     exact = units @ units.T
     np.fill_diagonal(exact, -np.inf)
     nearest = {(q, v) for q in range(0, len(units), 5) for v in np.argsort(-exact[q])[:5]}
@@ -56,11 +61,25 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(0, 1, 2, 0.6), (0, 2, 3, 0.6), (0, 3, 1, -1)])
 
 
-def test_copies_of_one_vector_find_the_smallest_other_ids(spark):
+@pytest.mark.parametrize("stripe_blocks", [None, 3])
+def test_copies_of_one_vector_find_the_smallest_other_ids(spark, stripe_blocks):
     table = _table(spark, range(300), [[0.1, 0.2, 0.7]] * 300)
-    found = build_index(table).search(table.where("vec_id = 1"), k=3, block_bytes=8 * 3 * 100)
+    blocks = {"block_bytes": 8 * 3 * 100, "stripe_blocks": stripe_blocks}
+    found = build_index(table).search(table.where("vec_id = 1"), k=3, **blocks)
     assert_rows(found, [(1, 1, 0, 1), (1, 2, 2, 1), (1, 3, 3, 1)])
 
 
+def test_blocks_that_are_empty_or_smaller_than_k_lose_no_candidate(spark, units):
+    table = _table(spark, range(12), units[:12])
+    found = build_index(table).search(table.where("vec_id < 2"), 20, block_bytes=1, stripe_blocks=5)
+    exact = units[:2] @ units[:12].T
+    others = [enumerate(np.argsort(-scores)[1:].tolist(), 1) for scores in exact]
+    assert_rows(found, [(q, rank, v, exact[q, v]) for q in range(2) for rank, v in others[q]])
+
+
+def test_no_queries_give_no_rows(index, table):
+    assert index.search(table.where("vec_id < 0"), k=5).count() == 0
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert build_index(_table(spark, [], [])).search(_table(spark, [1], [[1]]), k=5).count() == 0
