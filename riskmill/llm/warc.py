@@ -35,6 +35,7 @@ from riskmill.functions.sql import EPOCH, aggregate, extend, literal, project
 from riskmill.llm.frames import stored
 from riskmill.llm.storage import created, opened
 from riskmill.sources.files import qualified, require_replaceable, write_text
+from riskmill.sources.scratch import measured
 from riskmill.workers import Batches, map_batches
 
 CHUNK_BYTES = 1 << 16
@@ -83,7 +84,8 @@ def page_chunks(
 
     The payload is the html in UTF-8, and the field ``Page-ID`` has the id. Among equal payloads of
     at least ``revisit_min_bytes``, that with the smallest id is a response and the others are
-    revisits, which refer to it and store no payload.
+    revisits, which refer to it and store no payload. While the digests of the repeated payloads are
+    few enough to broadcast, no payload is shuffled; beyond that, the most common ones still aren't.
 
     A null html is empty, and a null url becomes the record's own id. A page without an id is a
     response that nothing refers to. Repeated rows become repeated records, and rows that tie for
@@ -97,9 +99,9 @@ def page_chunks(
         original_page="min(page_id)",
         last_page="max(page_id)",
     )
-    repeated = stored(originals.where("original_page < last_page").drop("last_page"))
+    repeated = measured(originals.where("original_page < last_page").drop("last_page"))
     records = extend(
-        captures.join(repeated, "identity", "left"),
+        repeated.looked_up_by(captures, ["identity"], "left"),
         is_revisit="coalesce(page_id > original_page, false)",
         record_id=_record_id("coalesce(string(page_id), url)"),
     )

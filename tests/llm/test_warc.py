@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from riskmill.llm import warc
+from riskmill.sources import scratch
+from tests.llm.corpus import plan_of
 from tests.support.compare import rows_of
 from tests.support.rows import frame
 
@@ -110,6 +112,23 @@ def test_small_payloads_may_be_exempt_from_revisits(spark):
     assert rows_of(kinds) == [("response",)] * 3 + [("revisit",)]
 
 
+def test_payloads_are_shuffled_only_beyond_the_broadcast_limit_and_then_alike(spark, monkeypatch):
+    payloads = ["common"] * 20 + [f"pair {no // 2}" for no in range(10)] + ["single"]
+    pages = _pages(spark, [(no, "http://a.example/", html) for no, html in enumerate(payloads)])
+    expected = [(no, payloads.index(html) < no) for no, html in enumerate(payloads)]
+    shown = "bigint(headers['Page-ID'])", "headers['WARC-Type'] = 'revisit'"
+
+    chunks = warc.page_chunks(pages)
+    assert "Exchange hash" not in plan_of(chunks)
+    assert rows_of(chunks.selectExpr(*shown)) == expected
+
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(scratch, "BUSY_KEYS", 2)
+    chunks = warc.page_chunks(pages)
+    assert "SortMergeJoin" in plan_of(chunks)
+    assert rows_of(chunks.selectExpr(*shown)) == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(warc.page_chunks(_pages(spark, [])), str(tmp_path))
     assert warc.page_index(warc.read_archives(spark, str(tmp_path))).count() == 0
