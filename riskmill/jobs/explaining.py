@@ -15,8 +15,8 @@ from riskmill.schema import CUSTOMER, LABEL
 from riskmill.sources.tables import publish, write_table
 
 _IDENTITY = (CUSTOMER, LABEL, "split")
-# Explaining a row takes about a millisecond, far longer than reading it.
-_MIN_EXPLAINED_ROWS = 1_000
+# A task first tabulates the trees, which takes about as long as explaining this many rows.
+_MIN_EXPLAINED_ROWS = 25_000
 
 
 def build_scorecard(

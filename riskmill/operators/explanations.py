@@ -4,12 +4,14 @@ A set of features is worth the expected log-odds when nodes that test them follo
 other nodes take both branches in proportion to their training rows. That worth is a sum over
 leaves, and a leaf's part is a product with one factor per feature on its path. So the Shapley
 values of a leaf depend only on which of its few conditions a customer meets, and are tabulated
-once.
+once. Neighbouring leaves share most of their tests, so their tables are added up beforehand.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby, product
+from functools import cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,12 @@ from riskmill.operators.preprocessing import filled_number
 from riskmill.sources.scratch import scratch_path
 from riskmill.workers import Batches, map_batches
 
-# A tree's table grows fourfold with each level; at this depth it takes 4 MB.
+# A tree's tables grow fourfold with each level; at this depth they take over 2 MB.
 MAX_DEPTH = 8
 
-_ROWS_AT_ONCE = 512
+# Leaves share a table while their thresholds cut the feature space into no more cells than this.
+_MAX_CELLS = 256
+_ROWS_AT_ONCE = 10_000
 
 
 def tree_nodes(spark: SparkSession, model: TreeModel) -> DataFrame:
@@ -109,45 +113,85 @@ def _leaves(nodes: Mapping[int, Row], features: Sequence[str]) -> Iterator[_Leaf
         pending += [(left, conditions | {feature: below}), (right, conditions | {feature: beyond})]
 
 
-class _TreeTable:
-    """A tree's Shapley values by leaf, condition, and which of the leaf's conditions are met."""
+def _thresholds(leaves: Sequence[_Leaf]) -> dict[int, list[float]]:
+    """Where the paths to these leaves cut each feature that they test, in ascending order."""
+    found = defaultdict(set)
+    for leaf in leaves:
+        for feature, (above, at_most, _) in leaf.conditions.items():
+            found[feature].update(limit for limit in (above, at_most) if limit < np.inf)
+    return {feature: sorted(limits) for feature, limits in found.items()}
+
+
+def _neighbours(leaves: Sequence[_Leaf]) -> Iterator[list[_Leaf]]:
+    """A tree's leaves in runs that can share a table."""
+    run: list[_Leaf] = []
+    for leaf in leaves:
+        cells = math.prod(len(limits) + 1 for limits in _thresholds([*run, leaf]).values())
+        if run and cells > _MAX_CELLS:
+            yield run
+            run = []
+        run.append(leaf)
+    yield run
+
+
+@cache
+def _quadrature(degree: int) -> list[tuple[float, float]]:
+    """Points from 0 to 1 and their weights, which average a polynomial of ``degree`` exactly."""
+    points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
+    return list(zip((points + 1) / 2, weights / 2))
+
+
+def _shapley_values(leaf: _Leaf) -> np.ndarray:
+    """A leaf's values by condition, and by the conditions met as bits with the first highest."""
+    depth = len(leaf.conditions)
+    shares = np.array([condition.share for condition in leaf.conditions.values()])[:, None]
+    met = np.arange(2**depth) >> np.arange(depth)[::-1, None] & 1
+    # A Shapley value is the mean marginal worth when each other feature is present with the same
+    # chance (Owen, 1972). That is a polynomial in the chance, which quadrature sums exactly.
+    others = np.zeros(met.shape)
+    for chance, weight in _quadrature(depth):
+        factors = shares + chance * (met - shares)
+        others += weight * factors.prod(axis=0) / factors
+    return (met - shares) * others * leaf.log_odds
+
+
+class _CellTable:
+    """What some leaves add to the log-odds and the Shapley values, by cell between thresholds."""
 
     def __init__(self, leaves: Sequence[_Leaf]):
-        depth = max(1, *(len(leaf.conditions) for leaf in leaves))
-        # Short paths are filled up with conditions that all rows meet, which change no value.
-        filler = [(0, _Condition())] * depth
-        paths = [[*leaf.conditions.items(), *filler][:depth] for leaf in leaves]
-        self._features = np.array([[feature for feature, _ in path] for path in paths])
-        limits = np.array([[condition for _, condition in path] for path in paths])
-        self._above, self._at_most, shares = (limits[:, :, [part]] for part in range(3))
-        self._log_odds = np.array([leaf.log_odds for leaf in leaves])
-        self.base_value = self._log_odds @ shares.prod(axis=(1, 2))
-
-        # A Shapley value is the mean marginal worth when each other feature is present with the
-        # same chance (Owen, 1972). That is a polynomial in the chance, which quadrature sums
-        # exactly.
-        met = np.array(list(product((0, 1), repeat=depth))).T
-        self._values = np.zeros((len(leaves), depth, 2**depth))
-        for point, weight in zip(*np.polynomial.legendre.leggauss(depth // 2 + 1)):
-            factors = shares + (point + 1) / 2 * (met - shares)
-            others = factors.prod(axis=1, keepdims=True) / factors
-            self._values += weight / 2 * (met - shares) * others * self._log_odds[:, None, None]
+        self._thresholds = _thresholds(leaves)
+        # A cell's highest corner meets the same conditions as all the rest of it.
+        axes = ([*limits, np.inf] for limits in self._thresholds.values())
+        corners = dict(zip(self._thresholds, map(np.ravel, np.meshgrid(*axes, indexing="ij"))))
+        cells = math.prod(len(limits) + 1 for limits in self._thresholds.values())
+        self.base_value, self._log_odds = 0.0, np.zeros(cells)
+        self._values = {feature: np.zeros(cells) for feature in corners}
+        for leaf in leaves:
+            pattern = np.zeros(cells, np.intp)
+            for feature, (above, at_most, _) in leaf.conditions.items():
+                met = ~(corners[feature] <= above) & (corners[feature] <= at_most)
+                pattern = 2 * pattern + met
+            for feature, values in zip(leaf.conditions, _shapley_values(leaf)):
+                self._values[feature] += values[pattern]
+            self._log_odds[pattern == 2 ** len(leaf.conditions) - 1] = leaf.log_odds
+            self.base_value += leaf.log_odds * math.prod(c.share for c in leaf.conditions.values())
 
     def add(self, columns: np.ndarray, log_odds: np.ndarray, contributions: np.ndarray) -> None:
-        """Add this tree's part for rows given, like ``contributions``, with a row per feature."""
-        leaves, depth, patterns = self._values.shape
-        tested = columns[self._features]
-        met = ~(tested <= self._above) & (tested <= self._at_most)
-        pattern = np.packbits(met, axis=1)[:, 0] >> (8 - depth)
-        log_odds += self._log_odds[pattern.argmax(axis=0)]
-        starts = patterns * np.arange(leaves * depth).reshape(leaves, depth, 1)
-        parts = self._values.take(starts + pattern[:, None, :])
-        for feature in np.unique(self._features):
-            contributions[feature] += parts[self._features == feature].cumsum(axis=0)[-1]
+        """Add these leaves' part for rows given, like ``contributions``, with a row per feature."""
+        cells = np.zeros(len(log_odds), np.min_scalar_type(len(self._log_odds)))
+        for feature, limits in self._thresholds.items():
+            cells *= len(limits) + 1
+            for limit in limits:
+                cells += (columns[feature] > limit).view(np.uint8)
+        cells = cells.astype(np.intp)
+        # No cell is out of range; wrapping merely spares NumPy its slower check of the bounds.
+        log_odds += self._log_odds.take(cells, mode="wrap")
+        for feature, values in self._values.items():
+            contributions[feature] += values.take(cells, mode="wrap")
 
 
 def _explain(trees: Sequence[Sequence[_Leaf]], batches: Batches) -> Batches:
-    tables = list(map(_TreeTable, trees))
+    tables = [_CellTable(run) for leaves in trees for run in _neighbours(leaves)]
     base_value = sum(table.base_value for table in tables)
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):

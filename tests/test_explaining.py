@@ -5,9 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from riskmill.jobs.explaining import build_scorecard, explain_boosted_model
+from riskmill.operators import explanations
 from riskmill.operators.models import load_model
 from riskmill.operators.scorecard import WoeBinner
 from riskmill.operators.training import Boosted
@@ -121,3 +124,24 @@ def test_with_nothing_to_learn_every_labelled_customer_gets_even_odds(spark, tmp
     rows = [(f"c{number}", None, label) for number, label in enumerate(labels)]
     found = job(frame(spark, "customer_id string, x double, is_high_risk int", rows), str(tmp_path))
     assert_rows(found.select("probability"), [(0.5,) for label in labels if label is not None])
+
+
+def test_neighbouring_leaves_share_one_lookup_and_keep_their_exact_values():
+    draw, features = np.random.default_rng(2), ["a", "b", "c", "d"]
+    node = Row("feature", "threshold", "left_node", "right_node", "log_odds", "training_rows")
+    nodes = {n: node(None, None, None, None, draw.normal(), n % 7 + 1) for n in range(63, 127)}
+    for n in reversed(range(63)):
+        left, right = 2 * n + 1, 2 * n + 2
+        reached = nodes[left].training_rows + nodes[right].training_rows
+        nodes[n] = node(draw.choice(features), float(draw.integers(9)), left, right, None, reached)
+    leaves = list(explanations._leaves(nodes, features))
+    rows = [*draw.integers(10, size=(10, 4)).astype(float).tolist(), [math.inf, -math.inf] * 2]
+
+    (found,) = explanations._explain([leaves], [pa.record_batch({"feature_values": rows})])
+
+    assert len(list(explanations._neighbours(leaves))) <= len(leaves) / 4
+    keyed = {(0, n): node for n, node in nodes.items()}
+    for values, contributions in zip(rows, found["contributions"].to_pylist()):
+        row = dict(zip(features, values))
+        exact = [_shapley_value(keyed, row, f, [g for g in features if g != f]) for f in features]
+        assert contributions == pytest.approx(exact, abs=1e-12)
