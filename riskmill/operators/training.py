@@ -35,8 +35,9 @@ from riskmill.sources.scratch import checkpointed
 NEVER_FEATURES = (CUSTOMER, SEGMENT, LABEL, "split", "fold_no")
 
 MAX_TASK_ROWS = 500_000
-# A fit gets more tasks than this only where they would exceed MAX_TASK_ROWS.
-AMPLE_TASKS = 256
+# A fit gets more tasks than this only where they would exceed MAX_TASK_ROWS. At every level of
+# every tree, each task shuffles whole histograms and reports to Spark, however few its rows.
+AMPLE_TASKS = 12
 # The log-odds of the only class seen: finite, but with a probability that rounds to 1.
 CERTAIN_LOG_ODDS = 40.0
 

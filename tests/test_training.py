@@ -204,3 +204,26 @@ def test_out_of_time_validation_tells_describing_from_foretelling(spark):
             ("later period", 31, 11, 0, 0, 20, 1),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    rows = spark.range(160_000, numPartitions=4).selectExpr(
+        "string(id) AS customer_id", "id % 101 AS x", "int(id % 2) AS is_high_risk"
+    )
+    return TrainingSet(rows, {"x": 50.0}, {0: 80_000, 1: 80_000})
+
+
+def _widest_stage(spark, trainer, rows: TrainingSet) -> int:
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup(trainer.name, "")
+    trainer.fit(rows)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(trainer.name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_the_forest_shuffles_the_histograms_of_few_tasks(spark, many_rows):
+    assert _widest_stage(spark, Forest(trees=2, max_depth=1), many_rows) == 12
