@@ -227,3 +227,7 @@ def _widest_stage(spark, trainer, rows: TrainingSet) -> int:
 
 def test_the_forest_shuffles_the_histograms_of_few_tasks(spark, many_rows):
     assert _widest_stage(spark, Forest(trees=2, max_depth=1), many_rows) == 12
+
+
+def test_a_level_of_boosting_collects_the_results_of_few_tasks(spark, many_rows):
+    assert _widest_stage(spark, Boosted(trees=1, max_depth=1), many_rows) == 12
