@@ -7,7 +7,14 @@ import pytest
 from riskmill.jobs import audits
 from riskmill.jobs.training import train_and_select, train_model
 from riskmill.operators.models import load_model
-from riskmill.operators.training import Boosted, Forest, Logistic, TrainingSet, feature_columns
+from riskmill.operators.training import (
+    Boosted,
+    Forest,
+    Logistic,
+    TrainingSet,
+    feature_columns,
+    task_count,
+)
 from riskmill.parallel import map_concurrently
 from riskmill.plans import evaluation, training
 from riskmill.schema import BEHAVIOUR_FEATURES, LABELLED_TYPES, MODEL_FEATURES
@@ -231,3 +238,8 @@ def test_the_forest_shuffles_the_histograms_of_few_tasks(spark, many_rows):
 
 def test_a_level_of_boosting_collects_the_results_of_few_tasks(spark, many_rows):
     assert _widest_stage(spark, Boosted(trees=1, max_depth=1), many_rows) == 12
+
+
+def test_a_large_fit_gets_more_tasks_only_to_keep_each_within_bounds():
+    rows = [24_000, 240_000, 2_400_000, 14_400_000, 1_000_000_000]
+    assert [task_count(count, 8000) for count in rows] == [3, 12, 12, 29, 2000]
