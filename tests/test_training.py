@@ -243,3 +243,22 @@ def test_a_level_of_boosting_collects_the_results_of_few_tasks(spark, many_rows)
 def test_a_large_fit_gets_more_tasks_only_to_keep_each_within_bounds():
     rows = [24_000, 240_000, 2_400_000, 14_400_000, 1_000_000_000]
     assert [task_count(count, 8000) for count in rows] == [3, 12, 12, 29, 2000]
+
+
+def test_both_periods_come_from_one_reading_of_the_transactions(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_stop(period):
+        assert period.count() == 1
+        raise InterruptedError
+
+    rows = transactions(spark, [payment(time=f"2024-0{month}-05T00:00:00Z") for month in (1, 2)])
+    monkeypatch.setattr(audits, "labelled_dataset", read_and_stop)
+    with pytest.raises(InterruptedError):
+        audits.out_of_time_validation(rows.mapInArrow(counted, rows.schema), "2024-02-01")
+    assert rows_read.value == 2
