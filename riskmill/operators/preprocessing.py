@@ -26,6 +26,8 @@ from riskmill.sources.tables import clean_transactions
 
 # Every encoded row has an entry per category, so more than this is a mistake in the column list.
 MAX_CATEGORIES = 100_000
+# Spark compiles an aggregate with up to 100 running values, and a column's statistics take seven.
+_COLUMNS_SIDE_BY_SIDE = 14
 
 
 @dataclass(eq=False)
@@ -154,7 +156,11 @@ Scales = dict[str, tuple[float, float]]
 
 
 def _statistics(df: DataFrame, columns: Sequence[str], *functions: str) -> dict[str, list[float]]:
-    """The aggregate ``functions`` of every column that has values, all from one row."""
+    """The aggregate ``functions`` of every column that has values, all from one scan."""
+    if len(columns) > _COLUMNS_SIDE_BY_SIDE:
+        measures = array_of(f"{f}(value)" for f in functions)
+        rows = aggregate(numeric_values(df, columns), "column_no", measures=measures).collect()
+        return {columns[number]: values for number, values in rows if values[0] is not None}
     numbers = project(df, **{name: as_double(quoted(name)) for name in columns})
     measures = {name: array_of(f"{f}({quoted(name)})" for f in functions) for name in columns}
     (found,) = aggregate(numbers, **measures).collect()

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from riskmill.functions.numbers import DOUBLE_BITS, leading_bits
-from riskmill.functions.sql import aggregate, extend, literal, over, project
+from riskmill.functions.sql import aggregate, extend, literal, over, project, quoted
 from riskmill.sources.scratch import Measured, measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,11 +27,15 @@ def exact_quantiles(
     by: Sequence[str],
     quantiles: Mapping[str, float],
     sortable: int = SORTABLE_VALUES,
+    folds: int = 0,
 ) -> DataFrame:
     """Named quantiles of the double column ``value``, interpolated at position ``p * (n - 1)``.
 
     Returns ``by``, ``value_count`` and one column per quantile. Nulls are skipped, and groups
     without values or with a null key are left out.
+
+    With ``folds``, the last of ``by`` numbers that many folds from 0. Each fold then gets the
+    quantiles of the values in all the others, from passes that the folds share.
     """
     ranks, interpolated = {}, {}
     for i, (name, share) in enumerate(quantiles.items()):
@@ -40,7 +44,7 @@ def exact_quantiles(
         ranks |= {low: f"floor({position})", high: f"ceil({position})"}
         between = f"{low} + ({high} - {low}) * ({position} - floor({position}))"
         interpolated[name] = f"IF({low} = {high}, {low}, {between})"
-    found = values_at_ranks(values, by, ranks, sortable)
+    found = values_at_ranks(values, by, ranks, sortable, folds)
     return project(found, *by, "value_count", **interpolated)
 
 
@@ -49,6 +53,7 @@ def values_at_ranks(
     by: Sequence[str],
     ranks: Mapping[str, str],
     sortable: int = SORTABLE_VALUES,
+    folds: int = 0,
 ) -> DataFrame:
     """The ``value`` at each named rank of every group, with ``by`` and ``value_count``.
 
@@ -58,7 +63,7 @@ def values_at_ranks(
     cells = None
     for bits in CELL_BITS:
         cells = measured(
-            _cells_holding(ranks, values, by, bits, cells),
+            _cells_holding(ranks, values, by, bits, cells, folds),
             bits=literal(bits),
             largest_mixed="coalesce(max(IF(low < high, size, NULL)), 0)",
         )
@@ -67,7 +72,7 @@ def values_at_ranks(
     if cells.facts.largest_mixed == 0:
         singles = cells.table
     else:
-        singles = _cells_holding(ranks, values, by, DOUBLE_BITS, cells)
+        singles = _cells_holding(ranks, values, by, DOUBLE_BITS, cells, folds)
     picks = {name: f"max(IF({_holds(rank)}, low, NULL))" for name, rank in ranks.items()}
     return aggregate(singles, *by, value_count="max(value_count)", **picks)
 
@@ -82,21 +87,29 @@ def _cells_holding(
     by: Sequence[str],
     bits: int,
     coarser: Measured | None,
+    folds: int,
 ) -> DataFrame:
     """The cells with a wanted rank: their extremes, their size and the values ``below`` them.
 
     After the first pass, only the values inside the ``coarser`` cells are counted.
     """
     if coarser is None:
+        cells = _count_cells(values, by, bits)
         placed = extend(
-            _count_cells(values, by, bits),
+            _of_other_folds(cells, by, folds) if folds else cells,
             value_count=f"sum(size) {over(by)}",
             below=f"sum(size) {over(by, 'cell')} - size",
         )
     else:
         tagged = extend(values, cell=leading_bits("value", coarser.facts.bits))
+        if folds:
+            tagged = tagged.withColumnRenamed(by[-1], "own_fold")
+            matched = coarser.looked_up_by(tagged, [*by[:-1], "cell"])
+            matched = matched.where(f"own_fold != {quoted(by[-1])}")
+        else:
+            matched = coarser.looked_up_by(tagged, [*by, "cell"])
         # A cell may straddle two of the pass before, so its extremes say which part was counted.
-        inside = coarser.looked_up_by(tagged, [*by, "cell"]).where("value BETWEEN low AND high")
+        inside = matched.where("value BETWEEN low AND high")
         cells = _count_cells(inside, [*by, "value_count", "below"], bits).repartition(*by)
         placed = extend(cells, below=f"below + sum(size) {over([*by, 'below'], 'cell')} - size")
     return placed.where(" OR ".join(map(_holds, ranks.values())))
@@ -105,3 +118,9 @@ def _cells_holding(
 def _count_cells(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
     in_cells = extend(values, cell=leading_bits("value", bits))
     return aggregate(in_cells, *keys, "cell", size="count(1)", low="min(value)", high="max(value)")
+
+
+def _of_other_folds(cells: DataFrame, by: Sequence[str], folds: int) -> DataFrame:
+    others = f"explode(array_remove(sequence(0, {folds - 1}), {quoted(by[-1])}))"
+    dealt = extend(cells, **{by[-1]: others})
+    return aggregate(dealt, *by, "cell", size="sum(size)", low="min(low)", high="max(high)")

@@ -8,7 +8,7 @@ from typing import ClassVar, Protocol
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from riskmill.functions.sql import project
+from riskmill.functions.sql import aggregate, project, quoted
 from riskmill.operators.models import (
     ENSEMBLE_OUTPUTS,
     FEATURE_VECTOR,
@@ -20,6 +20,7 @@ from riskmill.operators.models import (
     with_feature_vector,
 )
 from riskmill.operators.preprocessing import MedianImputer, Scaler, filled_number
+from riskmill.operators.quantiles import exact_quantiles
 from riskmill.operators.splitting import (
     CLASSES,
     SEED,
@@ -28,6 +29,7 @@ from riskmill.operators.splitting import (
     labelled_rows,
     ratio_weight,
 )
+from riskmill.operators.stacking import numeric_values
 from riskmill.schema import CUSTOMER, LABEL, SEGMENT
 from riskmill.sources.scratch import checkpointed
 
@@ -73,6 +75,27 @@ class TrainingSet:
         medians = MedianImputer(features).fit(rows).values
         return cls(rows, dict(medians), class_counts(rows))
 
+    @classmethod
+    def outside_each_fold(
+        cls, folded: DataFrame, features: Sequence[str], folds: int
+    ) -> list["TrainingSet"]:
+        """For each ``fold_no``, the set of the other folds' rows. All share the same passes."""
+        rows = project(labelled_rows(folded), CUSTOMER, LABEL, *features, "fold_no")
+        values = numeric_values(rows, features, "fold_no")
+        found = exact_quantiles(values, ["column_no", "fold_no"], {"median": 0.5}, folds=folds)
+        medians = sorted(found.collect())
+        sizes = aggregate(rows, "fold_no", LABEL, size="count(1)").collect()
+
+        def outside(fold: int) -> TrainingSet:
+            others = [row for row in sizes if row.fold_no != fold]
+            return cls(
+                rows.where(f"fold_no != {fold}").drop("fold_no"),
+                {features[row.column_no]: row.median for row in medians if row.fold_no == fold},
+                {c: sum(row.size for row in others if row[LABEL] == c) for c in CLASSES},
+            )
+
+        return [outside(fold) for fold in range(folds)]
+
     @property
     def features(self) -> list[str]:
         """All features of the rows, also those without values."""
@@ -138,8 +161,11 @@ class Logistic:
         if not training.medians:
             return constant_model(self, training)
         medians, counts = training.medians, training.class_counts
-        features, filled = list(medians), training.filled_features()
-        scale = Scaler(features).fit(project(training.rows, **filled))
+        features = list(medians)
+        # Gaps are filled before the shuffle and values scaled after it. In one step, the two make
+        # a method too long for the JVM to compile.
+        filled = project(training.rows, CUSTOMER, LABEL, **training.filled_features())
+        scale = Scaler(features).fit(filled)
         # MLlib averages the loss over the total weight, which here is the number of rows.
         learner = LogisticRegression(
             **_COLUMNS,
@@ -149,8 +175,9 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        scaled = (scale.applied(name, value) for name, value in filled.items())
-        vectors = training.vectors(scaled, balanced_weight(counts), min_task_rows=100_000)
+        scaled = (scale.applied(name, quoted(name)) for name in features)
+        weight = balanced_weight(counts)
+        vectors = replace(training, rows=filled).vectors(scaled, weight, min_task_rows=100_000)
         fitted = learner.fit(vectors)
         terms = [
             Term(name, medians[name], scale.centres[name], scale.spreads[name], weight)

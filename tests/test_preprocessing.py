@@ -91,3 +91,13 @@ def test_stages_can_be_saved_within_an_mllib_pipeline(fitted_on, other, tmp_path
     fitted.save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     assert_same(reloaded.transform(other), fitted.transform(other))
+
+
+@pytest.mark.parametrize("scaling, scale", [("standard", (2.0, 1.0)), ("minmax", (1.0, 2.0))])
+def test_many_columns_are_scaled_like_a_few(spark, scaling, scale):
+    names = [f"x{number}" for number in range(20)]
+    rows = [(*[x] * len(names), 0.1, None) for x in (1.0, 3.0, NAN, None)]
+    table = frame(spark, dict.fromkeys([*names, "constant", "empty"], "double"), rows)
+    fitted = Scaler(table.columns, scaling).fit(table)
+    found = {name: (centre, fitted.spreads[name]) for name, centre in fitted.centres.items()}
+    assert found == dict.fromkeys(names, scale) | {"constant": (0.1, 1.0)}

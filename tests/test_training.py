@@ -262,3 +262,20 @@ def test_both_periods_come_from_one_reading_of_the_transactions(spark, monkeypat
     with pytest.raises(InterruptedError):
         audits.out_of_time_validation(rows.mapInArrow(counted, rows.schema), "2024-02-01")
     assert rows_read.value == 2
+
+
+def test_folds_share_their_passes_but_learn_from_the_other_folds_alone(spark):
+    draw, features = np.random.default_rng(5), ["spread", "crowded", "in_one_fold"]
+    rows = [
+        (f"c{n}", x + n % 3 if n % 7 else NAN, 1e6 + x, None if n % 3 else x, int(x > 1), n % 3)
+        for n, x in enumerate(draw.normal(size=200).tolist())
+    ]
+    types = {"customer_id": "string", **dict.fromkeys(features, "double")}
+    folded = frame(spark, types | {"is_high_risk": "int", "fold_no": "int"}, rows)
+    table = folded.toPandas()
+    for fold, found in enumerate(TrainingSet.outside_each_fold(folded, features, 4)):
+        others = table[table["fold_no"] != fold]
+        medians = others[features].median().dropna().to_dict()
+        assert found.medians == pytest.approx(medians, rel=1e-14)
+        assert found.class_counts == others["is_high_risk"].value_counts().to_dict()
+        assert (found.features, found.rows.count()) == (features, len(others))
