@@ -15,7 +15,7 @@ from riskmill.functions.times import parse_time
 from riskmill.parallel import map_concurrently
 from riskmill.schema import SEGMENT, START_TIME, camel_case, require_columns
 from riskmill.sources import files
-from riskmill.sources.csv_lines import FIELDS, line_fault
+from riskmill.sources.csv_lines import FIELDS, IS_WELL_QUOTED, line_fault
 from riskmill.sources.scratch import staged
 
 logger = logging.getLogger(__name__)
@@ -34,12 +34,14 @@ DIALECT = {
 OTHER_HEADERS = {"Value": "txn_value", "Cluster": SEGMENT, "start_time": START_TIME}
 
 _STRICT_RECORDS = {
-    "multiLine": "true",
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
     # With pruning, the parser would not count a record's fields.
     "columnPruning": "false",
 }
+# Reading by lines, the parser would skip a line of blanks instead of judging it as a record.
+_IS_WHOLE_RECORD = rf"""{IS_WELL_QUOTED}
+    AND (line_text >= '!' OR line_text NOT RLIKE r'^[\x00-\x20]++\z')"""
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ class Csv:
     quoting or too many fields is an error that names its file, or with ``quarantine`` is left out
     and listed in a Parquet table at that path.
 
-    With ``multiline``, quoted fields may hold line breaks. Each file is then read by one task, and
-    any damage is an error, since there is no telling where the next record begins.
+    With ``multiline``, quoted fields may hold line breaks. A file in which some do is read by one
+    task. Any damage is then an error, since there is no telling where the next record begins.
 
     ``types`` declares further columns, which would otherwise be text.
     """
@@ -137,19 +139,28 @@ def _lines(spark: SparkSession, paths: list[str], width: int, header: str) -> Da
 
 
 def _records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """The fields of records that may span lines."""
-    # The parser takes the end of a file for the end of an open quote, so quotes are counted first.
-    quotes = project(
-        spark.read.text(paths).where("""contains(value, '"')"""),
-        file="_metadata.file_path",
-        quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
+    """The fields of records that may span lines. Files in which none does are split over tasks."""
+    lines = project(spark.read.text(paths), file="_metadata.file_path", line_text="value")
+    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
+    facts = aggregate(
+        lines,
+        "file",
+        quotes=f"""sum(IF(contains(line_text, '"'), {quotes}, 0))""",
+        spans_lines=f"NOT every({_IS_WHOLE_RECORD})",
     )
-    if odd := aggregate(quotes, "file", quotes="sum(quotes)").where("quotes % 2 = 1").first():
-        raise ValueError(f"{odd.file} has an unclosed quote")
+    scans = defaultdict(list)
+    for file, quote_count, spans_lines in sorted(facts.collect()):
+        # The parser would take the end of a file for the end of an open quote.
+        if quote_count % 2:
+            raise ValueError(f"{file} has an unclosed quote")
+        scans[spans_lines].append(files.glob_escaped(unquote(file)))
     fields = ", ".join(f"field_{no} string" for no in range(width))
-    records = spark.read.options(**DIALECT, **_STRICT_RECORDS).schema(fields).csv(paths)
+    parts = (
+        spark.read.options(**DIALECT, **_STRICT_RECORDS).csv(own, fields, multiLine=spans_lines)
+        for spans_lines, own in scans.items()
+    )
     no_damage = "CAST(NULL AS struct<file string, line_text string, reason string>)"
-    return extend(records, damage=no_damage)
+    return extend(reduce(DataFrame.unionByName, parts), damage=no_damage)
 
 
 def _undamaged(rows: DataFrame, path: str, quarantine: str | None) -> DataFrame:

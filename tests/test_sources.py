@@ -248,3 +248,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_file_that_may_hold_line_breaks_is_split_if_it_holds_none(spark, tmp_path):
+    lines = ["is_high_risk,customer_id", *(f'0,"c,""{number}"' for number in range(1000))]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = read_csv(session, str(tmp_path), LABELLED_TYPES, options=Csv(multiline=True))
+    assert rows.rdd.getNumPartitions() > 5
+    assert sorted(rows.collect()) == sorted((f'c,"{number}', 0) for number in range(1000))
