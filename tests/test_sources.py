@@ -258,3 +258,11 @@ def test_a_file_that_may_hold_line_breaks_is_split_if_it_holds_none(spark, tmp_p
     rows = read_csv(session, str(tmp_path), LABELLED_TYPES, options=Csv(multiline=True))
     assert rows.rdd.getNumPartitions() > 5
     assert sorted(rows.collect()) == sorted((f'c,"{number}', 0) for number in range(1000))
+
+
+def test_written_text_with_line_breaks_is_read_back_by_several_tasks(spark, tmp_path):
+    rows = spark.range(300_000, numPartitions=1).selectExpr(r"concat(id, '\n.') AS customer_id")
+    write_table(rows, str(tmp_path))
+    found = read_csv(spark, str(tmp_path), LABELLED_TYPES, options=Csv(multiline=True))
+    by_task = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sorted(row["count"] for row in by_task.collect()) == [50_000, 250_000]
