@@ -266,3 +266,14 @@ def test_written_text_with_line_breaks_is_read_back_by_several_tasks(spark, tmp_
     found = read_csv(spark, str(tmp_path), LABELLED_TYPES, options=Csv(multiline=True))
     by_task = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert sorted(row["count"] for row in by_task.collect()) == [50_000, 250_000]
+
+
+def test_line_breaks_in_one_file_do_not_keep_the_others_whole(spark, tmp_path):
+    plain, broken = [f"#c{number}" for number in range(2000)], ["two\nlines", "a\n\nb"]
+    (tmp_path / "plain [1] 5%+.csv").write_text("\n".join(["customer_id", *plain]))
+    (tmp_path / "broken.csv").write_text("\n".join(["customer_id", *map('"{}"'.format, broken)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = read_csv(session, str(tmp_path), TRANSACTION_TYPES, options=Csv(multiline=True))
+    assert rows.rdd.getNumPartitions() > 5
+    assert sorted(row.customer_id for row in rows.collect()) == sorted(plain + broken)
