@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
+        # Tests read the metrics of their stages, and a full store drops even recent skipped ones.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("riskmill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
