@@ -15,7 +15,8 @@ from riskmill.functions.times import parse_time
 from riskmill.parallel import map_concurrently
 from riskmill.schema import SEGMENT, START_TIME, camel_case, require_columns
 from riskmill.sources import files
-from riskmill.sources.csv_lines import FIELDS, IS_WELL_QUOTED, line_fault
+from riskmill.sources.csv_lines import FIELDS, IS_WELL_QUOTED, QUOTE_COUNT, line_fault, width_fault
+from riskmill.sources.csv_records import joined_records
 from riskmill.sources.scratch import staged
 
 logger = logging.getLogger(__name__)
@@ -53,8 +54,9 @@ class Csv:
     quoting or too many fields is an error that names its file, or with ``quarantine`` is left out
     and listed in a Parquet table at that path.
 
-    With ``multiline``, quoted fields may hold line breaks. A file in which some do is read by one
-    task. Any damage is then an error, since there is no telling where the next record begins.
+    With ``multiline``, quoted fields may hold line breaks. Large files are still split, unless they
+    have a quote inside an unquoted field. Any damage is then an error, since there is no telling
+    where the next record begins.
 
     ``types`` declares further columns, which would otherwise be text.
     """
@@ -130,7 +132,11 @@ def _lines(spark: SparkSession, paths: list[str], width: int, header: str) -> Da
     """The fields of every line that isn't empty or a header, or else its ``damage``."""
     lines = project(spark.read.text(paths), file="_metadata.file_path", line_text="value")
     lines = lines.where(f"line_text NOT IN ('', {literal(header)})")
-    judged = extend_once(lines, "reason", line_fault(str(width)))
+    return _fields(lines, width, line_fault(str(width)))
+
+
+def _fields(lines: DataFrame, width: int, fault: str) -> DataFrame:
+    judged = extend_once(lines, "reason", fault)
     return project(
         extend(judged, fields=f"IF(reason IS NULL, {FIELDS}, NULL)"),
         damage="IF(reason IS NULL, NULL, struct(file, line_text, reason))",
@@ -139,28 +145,50 @@ def _lines(spark: SparkSession, paths: list[str], width: int, header: str) -> Da
 
 
 def _records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """The fields of records that may span lines. Files in which none does are split over tasks."""
-    lines = project(spark.read.text(paths), file="_metadata.file_path", line_text="value")
-    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
+    """The fields of records that may span lines.
+
+    Spark's parser cannot split a file in which some do, so in a large one the lines are joined.
+    """
+    lines = project(
+        spark.read.text(paths),
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        line_text="value",
+    )
     facts = aggregate(
         lines,
         "file",
-        quotes=f"""sum(IF(contains(line_text, '"'), {quotes}, 0))""",
+        quotes=f"sum({QUOTE_COUNT})",
         spans_lines=f"NOT every({_IS_WHOLE_RECORD})",
+        is_large="max(block) > 0",
     )
-    scans = defaultdict(list)
-    for file, quote_count, spans_lines in sorted(facts.collect()):
+    scans, by_line_end = defaultdict(list), defaultdict(list)
+    for file, quote_count, spans_lines, is_large in sorted(facts.collect()):
         # The parser would take the end of a file for the end of an open quote.
         if quote_count % 2:
             raise ValueError(f"{file} has an unclosed quote")
-        scans[spans_lines].append(files.glob_escaped(unquote(file)))
+        if spans_lines and is_large:
+            by_line_end[files.first_line_end(spark, unquote(file))].append(_pattern(file))
+        else:
+            scans[spans_lines].append(_pattern(file))
+
+    parts = []
+    for line_end, own in by_line_end.items():
+        records, left_out = joined_records(spark, own, line_end)
+        parts.append(_fields(records, width, width_fault(width)))
+        for file in left_out:
+            logger.warning("%s is read by one task, as its quotes or line ends are irregular", file)
+            scans[True].append(_pattern(file))
     fields = ", ".join(f"field_{no} string" for no in range(width))
-    parts = (
-        spark.read.options(**DIALECT, **_STRICT_RECORDS).csv(own, fields, multiLine=spans_lines)
-        for spans_lines, own in scans.items()
-    )
     no_damage = "CAST(NULL AS struct<file string, line_text string, reason string>)"
-    return extend(reduce(DataFrame.unionByName, parts), damage=no_damage)
+    for spans_lines, own in scans.items():
+        parser = spark.read.options(**DIALECT, **_STRICT_RECORDS)
+        parts.append(extend(parser.csv(own, fields, multiLine=spans_lines), damage=no_damage))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _pattern(file: str) -> str:
+    return files.glob_escaped(unquote(file))
 
 
 def _undamaged(rows: DataFrame, path: str, quarantine: str | None) -> DataFrame:

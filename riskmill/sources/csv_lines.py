@@ -14,6 +14,8 @@ _INTEGER = r"^[+-]?\d++\z"
 
 # Each of these spares the lines without quotes, which are most, the regular expressions.
 _HAS_QUOTE = """contains(line_text, '"')"""
+QUOTE_COUNT = f"""IF({_HAS_QUOTE},
+    octet_length(line_text) - octet_length(replace(line_text, '"')), 0)"""
 IS_WELL_QUOTED = f"(NOT {_HAS_QUOTE} OR line_text RLIKE r'{_RECORD}')"
 _SEPARATOR_COUNT = f"""IF({_HAS_QUOTE},
     octet_length(regexp_replace(line_text, '"[^"]*+"|[^",]++', '')),
@@ -33,6 +35,11 @@ def line_fault(width: str) -> str:
     END"""
 
 
+def width_fault(width: int) -> str:
+    """Why a well-quoted record doesn't have exactly ``width`` fields, or null if it has."""
+    return f"IF({_SEPARATOR_COUNT} = {width - 1}, NULL, 'too many or too few fields')"
+
+
 def strict_number(text: str, kind: str) -> str:
     """A field as a finite 'double' or as a whole number of a ``kind``; null if it spells none."""
     value = f"try_cast({text} AS {kind})"

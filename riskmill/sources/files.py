@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,21 +71,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line that isn't empty of a UTF-8 file, compressed or not, if there is one."""
+@contextmanager
+def _decompressed(spark: SparkSession, path: str):
     file_system, hadoop_path = _resolve(spark, path)
     hadoop = spark._jvm.org.apache.hadoop
     codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(hadoop_path)
     stream = file_system.open(hadoop_path)
     try:
         stream = stream if codec is None else codec.createInputStream(stream)
+        yield stream
+    finally:
+        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line that isn't empty of a UTF-8 file, compressed or not, if there is one."""
+    hadoop = spark._jvm.org.apache.hadoop
+    with _decompressed(spark, path) as stream:
         reader, line = hadoop.util.LineReader(stream), hadoop.io.Text()
         while reader.readLine(line):
             if text := line.toString().removeprefix("\ufeff"):
                 return text
         return None
-    finally:
-        stream.close()
+
+
+def first_line_end(spark: SparkSession, path: str) -> str:
+    """What ends the first line of a file, compressed or not; a line feed if nothing does."""
+    with _decompressed(spark, path) as stream:
+        while chunk := bytes(stream.readNBytes(4096)):
+            if found := re.search(rb"\r\n?|\n", chunk):
+                ending = (chunk + bytes(stream.readNBytes(1)))[found.start() :]
+                return "\r\n" if ending.startswith(b"\r\n") else found[0].decode()
+        return "\n"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,6 +1,8 @@
 """The CSV text in these tests, damaged lines included, is made up."""
 
 import gzip
+import random
+from collections import Counter
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -277,3 +279,45 @@ def test_line_breaks_in_one_file_do_not_keep_the_others_whole(spark, tmp_path):
     rows = read_csv(session, str(tmp_path), TRANSACTION_TYPES, options=Csv(multiline=True))
     assert rows.rdd.getNumPartitions() > 5
     assert sorted(row.customer_id for row in rows.collect()) == sorted(plain + broken)
+
+
+def _read_in_blocks(spark, path, block_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    return read_csv(session, str(path), {}, options=Csv(multiline=True))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_with_line_breaks_is_split_and_reads_as_if_whole(spark, tmp_path, line_end):
+    draw, bits = random.Random(3), ["a", "é", " ", ",", '""', "\\", "\r", line_end, line_end]
+
+    def text() -> str:
+        return f'"{"".join(draw.choices(bits, k=draw.randrange(6)))}"'
+
+    records = [f"{text()},{number},{text()}" for number in range(1500)]
+    longer_than_a_block = f"a,b,c{line_end}" * 1500
+    records[700:700] = ["", "a,b,c", " , ,", f'"{longer_than_a_block}",long,']
+    content = line_end.join(["\ufeffa,b,c", *records]).encode()
+    (tmp_path / "large [1] 5%+.csv").write_bytes(content)
+
+    rows = _read_in_blocks(spark, tmp_path, 4000).selectExpr("*", "spark_partition_id()").collect()
+
+    whole = _read_in_blocks(spark, tmp_path, 2**20).collect()
+    assert len(rows) == 1503
+    assert Counter(row[:3] for row in rows) == Counter(row[:3] for row in whole)
+    assert max(Counter(row[3] for row in rows).values()) < 400
+
+
+def test_quotes_inside_unquoted_fields_do_not_join_the_lines_between(spark, tmp_path):
+    plain = [f"c{number}" for number in range(1000)]
+    (tmp_path / "inches.csv").write_text("\n".join(["item", '5" nail', *plain, '7" nail']))
+    (tmp_path / "broken.csv").write_text("\n".join(["", "item", *plain, '"two\nlines"']))
+    found = [row.item for row in _read_in_blocks(spark, tmp_path, 2000).collect()]
+    assert sorted(found) == sorted([*plain, *plain, '5" nail', '7" nail', "two\nlines"])
+
+
+@pytest.mark.parametrize("damage", ['"too\nfew"', '"too\nmany",1,2', '0,"ann\n0,"cy'])
+def test_damage_in_a_large_file_with_line_breaks_names_the_file(spark, tmp_path, damage):
+    (tmp_path / "large.csv").write_text("\n".join(["a,b", *["0,plain"] * 500, damage]))
+    with pytest.raises(Exception, match="large.csv"):
+        _read_in_blocks(spark, tmp_path, 2000).collect()
